@@ -1,0 +1,32 @@
+"""Lookups in short lists that are part of the plan."""
+
+from collections.abc import Mapping, Sequence
+from itertools import chain
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+MASK_BITS = 63
+
+
+def look_up(key: Column, values: Mapping[object, int], default: int) -> Column:
+    """The value of ``key``. A hashed test comes first, because Spark searches maps linearly."""
+    if not values:
+        return F.lit(default)
+    table = F.create_map(*map(F.lit, chain.from_iterable(values.items())))
+    return F.when(key.isin(list(values)), table[key]).otherwise(default)
+
+
+def bit_of(key: str, members: Sequence[object]) -> Column:
+    """A bit of its own for each of up to ``MASK_BITS`` members, and 0 for any other key.
+
+    OR-ing these bits gives a set of members in a single bigint.
+    """
+    bits = {member: 1 << index for index, member in enumerate(members)}
+    return look_up(F.col(key), bits, default=0).cast("bigint")
+
+
+def bits_in(mask: str) -> str:
+    """SQL for the array of the single bits that are set in ``mask``."""
+    every_bit = f"transform(sequence(0, {MASK_BITS - 1}), i -> shiftleft(1L, i))"
+    return f"filter({every_bit}, bit -> (bit & ({mask})) != 0)"
