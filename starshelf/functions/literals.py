@@ -50,23 +50,27 @@ def _within_json(value: object) -> object:
     return value if isinstance(value, (str, int, float)) else None
 
 
+def _shape(value: object) -> dict:
+    return {"kind": _KINDS.get(type(value).__name__, "other"), "is_empty": value in ("", [], {})}
+
+
 def _rewrite(line: str | None) -> tuple[str | None, str | None]:
     record = None if line is None else _parse(line)
     if not isinstance(record, dict):
         return None, None
     plain = _within_json(record)
-    kinds = {key: _KINDS.get(type(record[key]).__name__, "other") for key in plain}
-    return json.dumps(plain), json.dumps(kinds)
+    return json.dumps(plain), json.dumps({key: _shape(record[key]) for key in plain})
 
 
 def _rewrite_batch(lines: pd.Series) -> pd.DataFrame:
     with warnings.catch_warnings(action="ignore"):
-        return pd.DataFrame(map(_rewrite, lines), columns=["record", "kinds"], dtype=object)
+        return pd.DataFrame(map(_rewrite, lines), columns=["record", "shapes"], dtype=object)
 
 
 def dict_as_json(line: Column) -> Column:
-    """A struct of two JSON texts: the line's ``record`` and the ``kinds`` of its values.
+    """A struct of two JSON texts: the line's ``record`` and the ``shapes`` of its values.
 
-    Both are null unless the line is exactly one dict literal or JSON object.
+    A shape is a value's ``kind`` and whether it ``is_empty``, as written. Both texts are null unless
+    the line is exactly one dict literal or JSON object.
     """
-    return F.pandas_udf(_rewrite_batch, "record string, kinds string")(line)
+    return F.pandas_udf(_rewrite_batch, "record string, shapes string")(line)

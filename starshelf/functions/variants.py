@@ -40,6 +40,12 @@ def number(value: str) -> str:
     return f"IF({kind(value)} IN ('integer', 'float'), try_cast({value} AS double), NULL)"
 
 
+def texts(value: str) -> str:
+    """The value as a list of strings. Only a mixed list is checked element by element."""
+    is_uniform = f"schema_of_variant({value}) = 'ARRAY<STRING>'"
+    return f"IF({is_uniform}, try_cast({value} AS array<string>), {list_of(text)(value)})"
+
+
 def list_of(element: Reader) -> Reader:
     """A reader of lists whose elements are read by ``element``."""
     return lambda value: (

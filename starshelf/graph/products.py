@@ -9,13 +9,13 @@ from starshelf.operators.frames import aggregate, union_all
 from starshelf.operators.joins import spread_join
 from starshelf.sources.scratch import materialize, reusable
 from starshelf.warehouse.model import Staging
-from starshelf.warehouse.profiles import known_asins, known_links
+from starshelf.warehouse.profiles import known_links
 
 
 def link_importance(staging: Staging) -> DataFrame:
     """Each product's PageRank, with its numbers of incoming and outgoing links."""
-    known = known_asins(staging)
-    links = materialize(known_links(staging.catalog, known))
+    known = staging.known_asins
+    links = materialize(known_links(staging))
     scores = page_rank(known.toDF("node"), links).toDF("asin", "score")
     ends = links.selectExpr("stack(2, source, true, target, false) AS (asin, is_outgoing)")
     return aggregate(
@@ -29,23 +29,23 @@ def link_importance(staging: Staging) -> DataFrame:
 
 def requested_affinity(staging: Staging, requests: DataFrame, length: int = 20) -> DataFrame:
     """The products that browsing from each requested product reaches most often."""
-    known = known_asins(staging)
+    known = staging.known_asins
     starts = known.join(requests, "asin", "left_semi").toDF("start")
-    visited = most_visited(starts, reusable(known_links(staging.catalog, known)), length)
+    visited = most_visited(starts, reusable(known_links(staging)), length)
     return visited.toDF("requested_asin", "pos", "asin", "score")
 
 
 def families(staging: Staging) -> DataFrame:
     """Each product's family: all that chains of bought-together links connect it to."""
-    known = known_asins(staging)
-    labels = connected_components(known_links(staging.catalog, known, "bought_together"))
+    known = staging.known_asins
+    labels = connected_components(known_links(staging, "bought_together"))
     return _groups(known, labels).toDF("asin", "family_id", "family_size")
 
 
 def communities(staging: Staging) -> DataFrame:
     """Each product's community of densely linked products."""
-    known = known_asins(staging)
-    labels = find_communities(known_links(staging.catalog, known))
+    known = staging.known_asins
+    labels = find_communities(known_links(staging))
     return _groups(known, labels).toDF("asin", "community_id", "community_size")
 
 

@@ -55,11 +55,11 @@ def catalog_key_profile(lines: DataFrame) -> DataFrame:
     """How many records, and what share of them, have each key with each kind of value."""
     records = parse_records(lines).where("record IS NOT NULL")
     entries = records.selectExpr(
-        "written_kinds", "posexplode_outer(record) AS (place, key_name, value)"
+        "shapes", "posexplode_outer(record) AS (place, key_name, value)"
     ).selectExpr(
         "key_name",
-        f"coalesce(written_kinds[key_name], {variants.kind('value')}) AS value_kind",
-        f"{variants.is_empty('value')} AS is_empty",
+        f"coalesce(shapes[key_name].kind, {variants.kind('value')}) AS value_kind",
+        f"coalesce(shapes[key_name].is_empty, {variants.is_empty('value')}) AS is_empty",
         "nvl(place, 0) = 0 AS opens_record",
     )
     counts = materialize(

@@ -1,12 +1,15 @@
 """Parses catalog lines, each a Python dict literal or JSON object, and decides which to accept."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.functions import variants
 from starshelf.functions.literals import dict_as_json
 from starshelf.functions.text import has_content
-from starshelf.operators.frames import with_columns_once
+from starshelf.operators.frames import evaluated_once
 
 # The keys that a record must have. Case matters; the values may be null.
 REQUIRED_KEYS = ("asin", "title", "price", "related", "salesRank", "brand", "categories")
@@ -17,17 +20,19 @@ COLUMNS = {
     "title": variants.text("record['title']"),
     "price": variants.number("record['price']"),
     "brand": variants.text("record['brand']"),
-    "related": variants.dict_of(variants.list_of(variants.text))("record['related']"),
+    "related": variants.dict_of(variants.texts)("record['related']"),
     "sales_ranks": variants.dict_of(variants.integer)("record['salesRank']"),
-    "categories": variants.list_of(variants.list_of(variants.text))("record['categories']"),
+    "categories": variants.list_of(variants.texts)("record['categories']"),
 }
 
 _RECORD = "map<string,variant>"
 _MISSING_KEYS = f"array_sort(array_except(array{REQUIRED_KEYS!r}, map_keys(record)))"
 
-# What Spark's JSON reader would take differently from Python: escapes, the JSON keywords and
-# integers that may not fit 64 bits.
-_AMBIGUOUS = r"\\|null|true|false|[0-9]{19}"
+
+def _is_ambiguous(line: Column) -> Column:
+    """Whether Spark might read the line otherwise than Python: escapes, keywords, huge integers."""
+    has_token = reduce(or_, map(line.contains, ("\\", "null", "true", "false")))
+    return has_token | line.rlike(r":\s*+-?[0-9]{19}")
 
 
 def _read_natively(line: Column) -> Column:
@@ -38,7 +43,7 @@ def _read_natively(line: Column) -> Column:
     """
     marked = F.concat(F.lit("["), line, F.lit(r', {"\n": 0}]'))
     values = F.from_json(
-        F.when(~line.rlike(_AMBIGUOUS), marked),
+        F.when(~_is_ambiguous(line), marked),
         f"array<{_RECORD}>",
         {"allowNonNumericNumbers": "false"},
     )
@@ -52,18 +57,16 @@ def parse_records(lines: DataFrame) -> DataFrame:
     """Add ``record``, which maps keys to variants and is null for a malformed line.
 
     Most lines are parsed in the JVM; only the others are sent to Python. For those,
-    ``written_kinds`` keeps the kinds of the values as they were before they became JSON.
+    ``shapes`` describes the values as they were before they became JSON.
     """
     line = F.col("raw_line")
-    native = with_columns_once(lines, record=_read_natively(line))
-    rewritten = with_columns_once(
-        native, rewritten=dict_as_json(F.when(F.isnull("record"), line))
-    )
-    parsed = with_columns_once(
-        rewritten, record=F.expr(f"coalesce(record, from_json(rewritten.record, '{_RECORD}'))")
+    native = evaluated_once(lines.withColumn("native", _read_natively(line)), "native")
+    parsed = native.withColumn("json", dict_as_json(F.when(F.isnull("native"), line))).selectExpr(
+        *lines.columns,
+        f"coalesce(native, from_json(json.record, '{_RECORD}')) AS record",
+        "from_json(json.shapes, 'map<string,struct<kind:string,is_empty:boolean>>') AS shapes",
     )
-    kinds = "from_json(rewritten.kinds, 'map<string,string>') AS written_kinds"
-    return parsed.selectExpr(*lines.columns, "record", kinds)
+    return evaluated_once(parsed, "record")
 
 
 def require_keys(records: DataFrame) -> DataFrame:

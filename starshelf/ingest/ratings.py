@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starshelf.functions.dates import day_of_epoch
 from starshelf.functions.text import decimal_number
-from starshelf.operators.frames import with_columns_once
+from starshelf.operators.frames import evaluated_once
 
 FIELDS = ("user_id", "asin", "rating", "timestamp")
 
@@ -49,9 +49,8 @@ def derive_review_date(fields: DataFrame, zone: str = "UTC") -> DataFrame:
 
 def parse_rating_lines(lines: DataFrame, zone: str = "UTC") -> DataFrame:
     """Add the typed fields, and the ``reason`` why a line is malformed, null if it isn't."""
-    fields = with_columns_once(split_fields(lines), **{name: F.col(name) for name in FIELDS})
+    fields = evaluated_once(split_fields(lines), *FIELDS)
     typed = derive_review_date(truncate_rating(fields), zone)
-    typed = with_columns_once(typed, rating=F.col("rating"), review_date=F.col("review_date"))
-    return typed.selectExpr(
+    return evaluated_once(typed, "rating", "review_date").selectExpr(
         *lines.columns, "user_id", "asin", "rating", "review_date", f"{_FAULT} AS reason"
     )

@@ -1,8 +1,5 @@
 """Loads delivered lines into the two staging tables and quarantines the rest."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 
 from starshelf.errors import MalformedInputError
@@ -34,35 +31,35 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return union_all([parsed.where("reason IS NOT NULL"), all_columns])
 
 
-@contextmanager
-def screened(
-    parsed: DataFrame, quarantine: Table, root: str, strict: bool = False
-) -> Iterator[DataFrame]:
-    """Quarantine the rejected lines under ``root`` and yield the accepted ones.
+def screen(parsed: DataFrame, quarantine: Table, root: str, strict: bool = False) -> DataFrame:
+    """Quarantine the rejected lines under ``root`` and return the accepted ones.
 
-    The text is parsed once for both. With ``strict``, a malformed line fails the load before
-    anything but the quarantine is written.
+    With ``strict``, a malformed line fails the load before anything but the quarantine is written.
     """
-    with cached(parsed):
-        quarantine.write(rejected(parsed), root)
-        if strict:
-            malformed = quarantine.read(parsed.sparkSession, root).where(_MALFORMED).count()
-            if malformed:
-                raise MalformedInputError(
-                    f"{malformed} malformed lines; see {quarantine.path(root)}"
-                )
-        yield accepted(parsed)
+    quarantine.write(rejected(parsed), root)
+    if strict:
+        malformed = quarantine.read(parsed.sparkSession, root).where(_MALFORMED).count()
+        if malformed:
+            raise MalformedInputError(f"{malformed} malformed lines; see {quarantine.path(root)}")
+    return accepted(parsed)
+
+
+def screen_ratings(
+    lines: DataFrame, root: str, zone: str = "UTC", strict: bool = False
+) -> DataFrame:
+    """The typed ratings of the well-formed lines. Parsing twice costs less than caching them."""
+    ratings = screen(parse_rating_lines(lines, zone), RATING_QUARANTINE, root, strict)
+    return ratings.select(*RATINGS_STAGING.columns)
 
 
 def stage_ratings(
     lines: DataFrame, root: str, zone: str = "UTC", strict: bool = False
 ) -> DataFrame:
     """Replace the ratings staging table and return it as read back. Days are cut in ``zone``."""
-    with screened(parse_rating_lines(lines, zone), RATING_QUARANTINE, root, strict) as ratings:
-        return RATINGS_STAGING.store(ratings, root)
+    return RATINGS_STAGING.store(screen_ratings(lines, root, zone, strict), root)
 
 
 def stage_catalog(lines: DataFrame, root: str, strict: bool = False) -> DataFrame:
     """Replace the catalog staging table and return it as read back."""
-    with screened(parse_catalog_lines(lines), CATALOG_QUARANTINE, root, strict) as catalog:
-        return CATALOG_STAGING.store(catalog, root)
+    with cached(parse_catalog_lines(lines)) as parsed:
+        return CATALOG_STAGING.store(screen(parsed, CATALOG_QUARANTINE, root, strict), root)

@@ -18,7 +18,6 @@ from starshelf.sources.sizes import across_cores
 from starshelf.sources.tables import Table
 from starshelf.warehouse.flatten import flatten_related
 from starshelf.warehouse.model import Staging
-from starshelf.warehouse.profiles import known_asins
 
 PRODUCT_VECTORS = Table("product_vectors", ("asin string", "vector array<float>"))
 
@@ -53,7 +52,7 @@ def product_vectors(staging: Staging, passes: int = 2) -> DataFrame:
 
 def _contexts(staging: Staging) -> DataFrame:
     """The distinct ``(asin, context)``. A context is a hash, whose bits are its random vector."""
-    known = known_asins(staging)
+    known = staging.known_asins
     reviewers = staging.ratings.where("user_id != ''")
     links = flatten_related(staging.catalog).where("related_asin IS NOT NULL")
     pairs = union_all(

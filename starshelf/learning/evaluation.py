@@ -29,7 +29,7 @@ def is_held_out_product() -> Column:
 
 def _opinions(staging: Staging, **more_keys: Column) -> DataFrame:
     valid = staging.ratings.where("user_id != '' AND rating BETWEEN 1 AND 5")
-    listed = spread_join(valid, staging.catalog.select("asin").distinct(), "asin", "left_semi")
+    listed = spread_join(valid, staging.listed_asins, "asin", "left_semi")
     keys = ["user_id", "asin", *more_keys]
     totals = ("count(*) AS ratings", "sum(rating) AS stars", "sum(rating * rating) AS squared_stars")
     return materialize(aggregate(listed.withColumns(more_keys), keys, *totals))

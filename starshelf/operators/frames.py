@@ -4,7 +4,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,15 +25,14 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
 
 
-def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Like ``withColumns``, but each expression runs once per row.
+def evaluated_once(rows: DataFrame, *names: str) -> DataFrame:
+    """Make sure that the named columns are computed once per row, whatever is done with them.
 
     Spark copies a projected expression into every filter that it pushes down, which would parse a
     line several times over. It never pushes a filter through a generator's output.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    kept = [name for name in rows.columns if name not in columns]
-    return rows.withColumn("_once", F.explode(F.array(values))).selectExpr(*kept, "_once.*")
+    kept = [name for name in rows.columns if name not in names]
+    return rows.select(*kept, F.inline(F.array(F.struct(*names))))
 
 
 @contextmanager

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starshelf.operators.frames import aggregate, union_all
 from starshelf.operators.joins import spread_join
 from starshelf.sources.scratch import materialize
+from starshelf.sources.sizes import is_small
 
 Order = Sequence[Column | str]
 
@@ -64,9 +65,13 @@ def number_rows(rows: DataFrame, order: Order) -> DataFrame:
 
 def number_rows_within(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add ``pos``, which numbers each group's rows from 1, and ``group_size``. No key is null."""
+    group = f"PARTITION BY {', '.join(keys)}"
+    if is_small(rows):
+        position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        numbered = rows.withColumn("pos", position.cast("bigint"))
+        return numbered.selectExpr("*", f"count(*) OVER ({group}) AS group_size")
     sliced = sort_into_slices(rows, [*keys, *order])
     pieces = aggregate(sliced, ["_slice", *keys], "count(*) AS _rows", "min(_place) AS _first")
-    group = f"PARTITION BY {', '.join(keys)}"
     shifts = pieces.selectExpr(
         "_slice",
         *keys,

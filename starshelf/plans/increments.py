@@ -3,15 +3,11 @@
 A delivery is applied once. By default it is recognised by its content.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starshelf.functions.reviews import merge_totals, review_stats
-from starshelf.ingest.ratings import parse_rating_lines
-from starshelf.ingest.staging import RATING_QUARANTINE, screened
+from starshelf.ingest.staging import screen_ratings
 from starshelf.operators.frames import aggregate, union_all
 from starshelf.sources.deliveries import fingerprint
 from starshelf.sources.keyed import KeyedTable
@@ -26,13 +22,9 @@ USER_TOTALS = Table(
 )
 
 
-@contextmanager
-def _delivered(
-    lines: DataFrame, catalog: DataFrame, root: str, delivery_id: str
-) -> Iterator[Staging]:
-    folder = f"{root}/deliveries/{checked_label(delivery_id)}"
-    with screened(parse_rating_lines(lines), RATING_QUARANTINE, folder) as ratings:
-        yield Staging(ratings.select("user_id", "asin", "rating", "review_date"), catalog)
+def _delivered(lines: DataFrame, catalog: DataFrame, root: str, delivery_id: str) -> Staging:
+    quarantine_root = f"{root}/deliveries/{checked_label(delivery_id)}"
+    return Staging(screen_ratings(lines, quarantine_root), catalog)
 
 
 def append_to_fact(
@@ -46,8 +38,7 @@ def append_to_fact(
     delivery_id = delivery_id or fingerprint(lines)
     # A scan keeps to the files that it listed when it was opened.
     before = aggregate(FACT.read(spark, root), DAY_FOLDERS, "count(*) AS old_count")
-    with _delivered(lines, catalog, root, delivery_id) as delivery:
-        FACT.append_once(review_fact(delivery), root, delivery_id)
+    FACT.append_once(review_fact(_delivered(lines, catalog, root, delivery_id)), root, delivery_id)
     after = aggregate(
         FACT.read(spark, root),
         [*DAY_FOLDERS, "review_date"],
@@ -82,11 +73,10 @@ def merge_into_user_totals(
     delivery_id = delivery_id or fingerprint(lines)
     table = user_totals(lines.sparkSession, root)
     if not table.has(delivery_id):
-        with _delivered(lines, catalog, root, delivery_id) as delivery:
-            new = reusable(user_review_totals(delivery))
-            action = "IF(count(*) > 1, 'updated', 'inserted') AS last_action"
-            merged = merge_totals(union_all([table.rows_for(new), new]), "user_id", action)
-            table.upsert(merged.withColumn("last_delivery", F.lit(delivery_id)), delivery_id)
+        new = reusable(user_review_totals(_delivered(lines, catalog, root, delivery_id)))
+        outcome = "IF(count(*) > 1, 'updated', 'inserted') AS last_action"
+        merged = merge_totals(union_all([table.rows_for(new), new]), "user_id", outcome)
+        table.upsert(merged.withColumn("last_delivery", F.lit(delivery_id)), delivery_id)
     action = F.when(F.col("last_delivery") == delivery_id, F.col("last_action"))
     totals = table.read().withColumn("merge_action", action.otherwise("unchanged"))
     return review_stats(totals, "user_id", "merge_action")

@@ -12,9 +12,10 @@ from starshelf.ingest.staging import (
     CATALOG_QUARANTINE,
     CATALOG_STAGING,
     RATINGS_STAGING,
-    screened,
+    screen,
     stage_ratings,
 )
+from starshelf.operators.frames import cached
 from starshelf.operators.joins import spread_join
 from starshelf.operators.ordering import first_per_group
 from starshelf.plans.load import stored_staging
@@ -33,7 +34,11 @@ _TOUCHED_DAYS = Table("touched_days", ("review_date timestamp_ntz",))
 
 
 def refresh_warehouse(
-    rating_lines: DataFrame, catalog_lines: DataFrame, root: str, delivery_id: str | None = None
+    rating_lines: DataFrame,
+    catalog_lines: DataFrame,
+    root: str,
+    delivery_id: str | None = None,
+    zone: str = "UTC",
 ) -> DataFrame:
     """Add the ratings, replace or add the products, and report row counts before and after.
 
@@ -45,7 +50,7 @@ def refresh_warehouse(
     folder = f"{root}/_refreshes/{delivery_id}"
     if not files.exists(spark, f"{folder}/_PREPARED"):
         _require_none_half_applied(spark, root)
-        _prepare(rating_lines, catalog_lines, root, folder)
+        _prepare(rating_lines, catalog_lines, root, folder, zone)
         files.mark(spark, f"{folder}/_PREPARED")
     if not files.exists(spark, f"{folder}/_APPLIED"):
         _apply(spark, root, folder, delivery_id)
@@ -61,12 +66,14 @@ def _require_none_half_applied(spark: SparkSession, root: str) -> None:
             raise RuntimeError(f"delivery {delivery_id} was stopped midway; rerun it first")
 
 
-def _prepare(rating_lines: DataFrame, catalog_lines: DataFrame, root: str, folder: str) -> None:
+def _prepare(
+    rating_lines: DataFrame, catalog_lines: DataFrame, root: str, folder: str, zone: str
+) -> None:
     spark = rating_lines.sparkSession
     old = stored_staging(spark, root)
     ratings, records, _ = concurrently(
         spark,
-        lambda: stage_ratings(rating_lines, folder),
+        lambda: stage_ratings(rating_lines, folder, zone),
         lambda: _last_records(catalog_lines, folder),
         lambda: _OLD_COUNTS.write(count_rows(Warehouse.load(spark, root).by_name()), folder),
     )
@@ -85,8 +92,9 @@ def _prepare(rating_lines: DataFrame, catalog_lines: DataFrame, root: str, folde
 
 
 def _last_records(catalog_lines: DataFrame, folder: str) -> DataFrame:
-    with screened(parse_catalog_lines(catalog_lines), CATALOG_QUARANTINE, folder) as records:
-        last = first_per_group(records.where("asin IS NOT NULL"), ["asin"], [F.desc("line_no")])
+    with cached(parse_catalog_lines(catalog_lines)) as parsed:
+        records = screen(parsed, CATALOG_QUARANTINE, folder).where("asin IS NOT NULL")
+        last = first_per_group(records, ["asin"], [F.desc("line_no")])
         return materialize(last.select(*CATALOG_STAGING.columns))
 
 

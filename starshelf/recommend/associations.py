@@ -18,14 +18,13 @@ LIKED_FROM_STARS = 4
 
 
 def _also_bought(staging: Staging) -> DataFrame:
-    known = profiles.known_asins(staging)
-    return materialize(profiles.known_links(staging.catalog, known, ALSO_BOUGHT))
+    return materialize(profiles.known_links(staging, ALSO_BOUGHT))
 
 
 def _signed_ratings(staging: Staging) -> DataFrame:
     """The ratings of catalog products that name their user, each once."""
     signed = staging.ratings.where("user_id != ''")
-    return spread_join(signed, staging.catalog.select("asin").distinct(), "asin", "left_semi")
+    return spread_join(signed, staging.listed_asins, "asin", "left_semi")
 
 
 def two_hop_recommendations(staging: Staging, length: int = 20) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 
 def input_bytes(rows: DataFrame) -> int:
     """The total size of everything that ``rows`` reads. An unknown size counts as huge."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = {leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}
+    return sum(int(str(source.stats().sizeInBytes())) for source in sources.values())
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -6,6 +6,7 @@ so an asin with two records has each rating twice. An asin is *known* if it has
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,21 @@ class Staging:
         """The staged history of a data folder."""
         return cls(STAGED_RATINGS.read(spark, data_dir), STAGED_CATALOG.read(spark, data_dir))
 
+    @cached_property
+    def rated_asins(self) -> DataFrame:
+        """The distinct asins of the ratings."""
+        return reusable(self.ratings.select("asin").distinct())
+
+    @cached_property
+    def listed_asins(self) -> DataFrame:
+        """The distinct asins of the catalog."""
+        return reusable(self.catalog.select("asin").distinct())
+
+    @cached_property
+    def known_asins(self) -> DataFrame:
+        """The asins that are both listed and rated."""
+        return reusable(self.listed_asins.join(self.rated_asins, "asin"))
+
 
 def record_counts(catalog: DataFrame) -> DataFrame:
     """``records``: how many catalog rows an asin has, and so how often its ratings count."""
@@ -69,23 +85,22 @@ def user_review_totals(staging: Staging) -> DataFrame:
     return review_totals(weighted_ratings(staging), "user_id", weight="records")
 
 
-def product_dimension(catalog: DataFrame, known: DataFrame) -> DataFrame:
+def product_dimension(staging: Staging) -> DataFrame:
     """The distinct versions of each known asin."""
-    versions = catalog.select(*schema.PRODUCTS.columns).distinct()
-    salt = F.hash("brand", "title", "price")
-    return spread_join(versions, known.select("asin"), "asin", "left_semi", salt)
+    versions = staging.catalog.select(*schema.PRODUCTS.columns)
+    return spread_join(versions, staging.rated_asins, "asin", "left_semi").distinct()
 
 
-def related_product_edges(catalog: DataFrame, known: DataFrame) -> DataFrame:
+def related_product_edges(staging: Staging) -> DataFrame:
     """The distinct links with a known asin at either end.
 
     An ``OR`` join would be a nested loop. The records are split by their own asin instead, and
-    only the links of unknown ones need their targets looked up.
+    only the links of unrated ones need their targets looked up.
     """
-    records = SpreadRows(catalog.select("asin", "related"), "asin")
-    outgoing = flatten_related(records.join(known.select("asin"), "left_semi"))
-    others = flatten_related(records.join(known.select("asin"), "left_anti"))
-    targets = known.selectExpr("asin AS related_asin")
+    records = SpreadRows(staging.catalog.select("asin", "related"), "asin")
+    outgoing = flatten_related(records.join(staging.rated_asins, "left_semi"))
+    others = flatten_related(records.join(staging.rated_asins, "left_anti"))
+    targets = staging.known_asins.toDF("related_asin")
     incoming = spread_join(others, targets, "related_asin", "left_semi")
     return outgoing.unionByName(incoming).distinct()
 
@@ -96,9 +111,10 @@ def sales_rank_by_category(catalog: DataFrame, products: DataFrame) -> DataFrame
     return flatten_sales_rank(records).selectExpr("asin", "sales_rank", _FOLDER_CATEGORY)
 
 
-def best_sales_rank(category_ranks: DataFrame) -> DataFrame:
-    """Each asin's lowest, that is best, rank in any category."""
-    return aggregate(category_ranks, ["asin"], "min(sales_rank) AS sales_rank")
+def best_sales_rank(staging: Staging) -> DataFrame:
+    """Each known asin's lowest, that is best, rank in any category."""
+    best = aggregate(flatten_sales_rank(staging.catalog), ["asin"], "min(sales_rank) AS sales_rank")
+    return best.join(staging.rated_asins, "asin", "left_semi")
 
 
 def product_categories(catalog: DataFrame, products: DataFrame) -> DataFrame:
@@ -107,18 +123,17 @@ def product_categories(catalog: DataFrame, products: DataFrame) -> DataFrame:
     return flatten_categories(records).selectExpr("asin", _FOLDER_CATEGORY)
 
 
-def derive(table: Table, staging: Staging, earlier: "Warehouse") -> DataFrame:
-    """The rows of one table, from staging and the tables that come before it."""
-    catalog = staging.catalog
+def derive(table: Table, staging: Staging, warehouse: "Warehouse") -> DataFrame:
+    """The rows of one table. The two category tables build on the warehouse's products."""
     recipes = {
         schema.FACT: lambda: review_fact(staging),
         schema.PRODUCT_REVIEWS: lambda: review_stats(product_review_totals(staging), "asin"),
         schema.USER_REVIEWS: lambda: review_stats(user_review_totals(staging), "user_id"),
-        schema.PRODUCTS: lambda: product_dimension(catalog, earlier.product_reviews),
-        schema.LINKS: lambda: related_product_edges(catalog, earlier.product_reviews),
-        schema.CATEGORY_RANKS: lambda: sales_rank_by_category(catalog, earlier.products),
-        schema.BEST_RANKS: lambda: best_sales_rank(earlier.category_ranks),
-        schema.CATEGORIES: lambda: product_categories(catalog, earlier.products),
+        schema.PRODUCTS: lambda: product_dimension(staging),
+        schema.LINKS: lambda: related_product_edges(staging),
+        schema.CATEGORY_RANKS: lambda: sales_rank_by_category(staging.catalog, warehouse.products),
+        schema.BEST_RANKS: lambda: best_sales_rank(staging),
+        schema.CATEGORIES: lambda: product_categories(staging.catalog, warehouse.products),
     }
     return recipes[table]()
 
@@ -163,8 +178,7 @@ class Warehouse:
 
         def open_table(table: Table) -> DataFrame:
             rows = derive(table, staging, warehouse)
-            feeds_others = table in (schema.PRODUCT_REVIEWS, schema.PRODUCTS)
-            return reusable(rows) if feeds_others else rows
+            return reusable(rows) if table == schema.PRODUCTS else rows
 
         warehouse = cls(open_table)
         return warehouse

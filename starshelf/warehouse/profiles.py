@@ -11,12 +11,6 @@ from starshelf.warehouse.flatten import flatten_categories, flatten_related, fla
 from starshelf.warehouse.model import Staging
 
 
-def known_asins(staging: Staging) -> DataFrame:
-    """The asins that are both in the catalog and rated."""
-    listed, rated = (rows.select("asin").distinct() for rows in (staging.catalog, staging.ratings))
-    return reusable(listed.join(rated, "asin"))
-
-
 def product_profiles(staging: Staging, *measures: str) -> DataFrame:
     """One row per known asin with the requested ``measures``; no others are computed.
 
@@ -63,10 +57,11 @@ def with_both_ends(links: DataFrame, profiles: DataFrame) -> DataFrame:
     return spread_join(from_known, targets, "related_asin")
 
 
-def known_links(catalog: DataFrame, known: DataFrame, relation_type: str | None = None) -> DataFrame:
+def known_links(staging: Staging, relation_type: str | None = None) -> DataFrame:
     """The distinct directed ``(source, target)`` links between two different known asins."""
-    links = listed_links(catalog, relation_type).where("asin != related_asin")
-    return with_both_ends(links, known).selectExpr("asin AS source", "related_asin AS target")
+    links = listed_links(staging.catalog, relation_type).where("asin != related_asin")
+    between_known = with_both_ends(reusable(links), staging.known_asins)
+    return between_known.selectExpr("asin AS source", "related_asin AS target")
 
 
 def browse_categories(catalog: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ TABLES = (
     USER_REVIEWS,
     PRODUCTS,
     LINKS,
-    CATEGORY_RANKS,
     BEST_RANKS,
+    CATEGORY_RANKS,
     CATEGORIES,
 )

@@ -24,13 +24,9 @@ def store_tables(staging: Staging, root: str, tables: Iterable[Table] = TABLES)
     warehouse = Warehouse(
         lambda table: writes[table].result() if table in wanted else unstored[table]
     )
-
-    def store(table: Table) -> DataFrame:
-        return table.store(derive(table, staging, warehouse), root)
-
     with job_pool(staging.ratings.sparkSession) as submit:
         for table in sorted(wanted, key=TABLES.index):
-            writes[table] = submit(store, table)
+            writes[table] = submit(table.store, derive(table, staging, warehouse), root)
     for write in writes.values():
         write.result()
     return warehouse
