@@ -21,10 +21,9 @@ from starshelf.warehouse.model import Staging
 
 PRODUCT_VECTORS = Table("product_vectors", ("asin string", "vector array<float>"))
 
-DIMENSIONS = 48
+DIMENSIONS = 32
 
 _AXES = [f"x{axis}" for axis in range(DIMENSIONS)]
-_SIGN_BITS = 32
 
 
 def product_vectors(staging: Staging, passes: int = 2) -> DataFrame:
@@ -32,7 +31,7 @@ def product_vectors(staging: Staging, passes: int = 2) -> DataFrame:
     contexts = _contexts(staging)
     by_product = SpreadRows(contexts, "asin", F.hash("context"))
     by_context = SpreadRows(contexts, "context", F.hash("asin"))
-    means = [f"float(avg({axis})) AS {axis}" for axis in _AXES]
+    means = [f"float(sum({axis}) / count(*)) AS {axis}" for axis in _AXES]
 
     signs = (f"2 * getbit(context, {bit}) - 1 AS {axis}" for bit, axis in enumerate(_AXES))
     vectors = aggregate(contexts.selectExpr("asin", *signs), ["asin"], *means)
@@ -41,13 +40,10 @@ def product_vectors(staging: Staging, passes: int = 2) -> DataFrame:
         vectors = aggregate(by_context.join(context_vectors), ["asin"], *means)
 
     vectors, centre = materialize_and_measure(vectors, *(f"avg({a}) AS {a}" for a in _AXES))
-    centred = ", ".join(f"{axis} - {centre[axis] or 0!r}D" for axis in _AXES)
-    length = "sqrt(aggregate(vector, 0D, (total, x) -> total + x * x)) AS length"
-    return (
-        vectors.selectExpr("asin", f"array({centred}) AS vector")
-        .selectExpr("*", length)
-        .selectExpr("asin", "transform(vector, x -> float(x / greatest(length, 1e-12))) AS vector")
-    )
+    centred = vectors.selectExpr("asin", *(f"{a} - {centre[a] or 0!r}D AS {a}" for a in _AXES))
+    length = f"greatest(sqrt({' + '.join(f'{a} * {a}' for a in _AXES)}), 1e-12) AS length"
+    unit = ", ".join(f"float({axis} / length)" for axis in _AXES)
+    return centred.selectExpr("*", length).selectExpr("asin", f"array({unit}) AS vector")
 
 
 def _contexts(staging: Staging) -> DataFrame:
@@ -77,7 +73,7 @@ def nearest_neighbours(
     shuffler = np.random.default_rng(0)
 
     def sign_code() -> str:
-        axes = shuffler.permutation(DIMENSIONS)[:_SIGN_BITS].tolist()
+        axes = shuffler.permutation(DIMENSIONS).tolist()
         return f"aggregate(array{tuple(axes)}, 0L, (code, i) -> 2 * code + int(vector[i] > 0))"
 
     def search(block: pd.DataFrame) -> pd.DataFrame:

@@ -22,7 +22,10 @@ def spark(tmp_path_factory):
         "spark.log.level": "FATAL",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
+        # On tiny inputs the time goes into compiling and describing plans.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # No result may depend on the session's zone, so the tests run in an awkward one.
         "spark.sql.session.timeZone": "America/St_Johns",
