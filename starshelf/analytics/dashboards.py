@@ -68,11 +68,12 @@ def calendar_rollup(staging: Staging) -> DataFrame:
     """
     reviews = weighted_ratings(staging).selectExpr("*", f"{_DAY} AS day")
     totals = aggregate(reviews, ["day"], *count_and_sum(weight="records"))
+    rated_on = aggregate(staging.ratings, ["asin"], f"collect_set({_DAY}) AS days")
     activity = union_all(
         [
             totals.selectExpr("array(day) AS days", "review_count", "rating_sum"),
             aggregate(reviews, ["user_id"], "collect_set(day) AS days"),
-            aggregate(reviews, ["asin"], "collect_set(day) AS days"),
+            rated_on.join(staging.listed_asins, "asin"),
         ]
     )
     periods = aggregate(

@@ -23,7 +23,7 @@ def _with_rank(warehouse: Warehouse) -> DataFrame:
 
 
 def _category_winners(warehouse: Warehouse, products: DataFrame, order: Order) -> DataFrame:
-    entrants = warehouse.categories.join(products, "asin")
+    entrants = warehouse.categories.distinct().join(products, "asin")
     winners = first_per_group(entrants, ["product_category"], order)
     return winners.select("product_category", *products.columns).orderBy("product_category")
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.operators.frames import aggregate, union_all
-from starshelf.operators.joins import SpreadRows, spread_join
+from starshelf.operators.joins import PackedRows, spread_join
 from starshelf.operators.ordering import number_rows, top_per_group
 from starshelf.sources.scratch import materialize, materialize_and_measure
 
@@ -85,7 +85,7 @@ def most_visited(
 
 
 def _leaders(
-    transitions: SpreadRows, lanes: DataFrame, width: int, count: int, tolerance: float
+    transitions: PackedRows, lanes: DataFrame, width: int, count: int, tolerance: float
 ) -> DataFrame:
     """The ``count`` highest ``(lane, node, score)`` of each lane's walk."""
     walks = [f"visits_{lane}" for lane in range(width)]
@@ -113,13 +113,13 @@ def _is_precise(progress: _Progress, score: float, tolerance: float) -> bool:
     return error / score + progress.scale_error <= tolerance or error < _ROUNDING_NOISE
 
 
-def _transitions(links: DataFrame) -> SpreadRows:
+def _transitions(links: DataFrame) -> PackedRows:
     shares = aggregate(links, ["source"], f"{DAMPING}D / count(*) AS share")
-    return SpreadRows(materialize(spread_join(links, shares, "source")), "source", F.hash("target"))
+    return PackedRows(materialize(spread_join(links, shares, "source")), "source")
 
 
 def _walk(
-    transitions: SpreadRows, starts: DataFrame, walks: Sequence[str]
+    transitions: PackedRows, starts: DataFrame, walks: Sequence[str]
 ) -> Iterator[tuple[DataFrame, list[_Progress]]]:
     """Yield ever better visits per ``node``, with one column for each of ``walks``."""
 
@@ -127,13 +127,15 @@ def _walk(
         return [template.format(walk) for walk in walks]
 
     def followed(visits: DataFrame) -> DataFrame:
-        moves = transitions.join_state(visits.withColumnRenamed("node", "source"))
+        moves = transitions.join(visits.withColumnRenamed("node", "source"))
         return moves.selectExpr("target AS node", *each("{0} * share AS {0}"))
 
     visits = starts = materialize(starts)
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT - 1):
             visits = aggregate(followed(visits).union(starts), ["node"], *each("sum({0}) AS {0}"))
+        # The join implies this filter. Stating it lets both uses below share one shuffle.
+        visits = visits.where("node IS NOT NULL")
         last_step = union_all(
             [
                 followed(visits),

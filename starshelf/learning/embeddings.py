@@ -26,7 +26,7 @@ DIMENSIONS = 32
 _AXES = [f"x{axis}" for axis in range(DIMENSIONS)]
 
 
-def product_vectors(staging: Staging, passes: int = 2) -> DataFrame:
+def product_vectors(staging: Staging, passes: int = 3) -> DataFrame:
     """A unit ``vector`` for each known asin. More ``passes`` favour coarser similarity."""
     contexts = _contexts(staging)
     by_product = SpreadRows(contexts, "asin", F.hash("context"))
@@ -62,7 +62,7 @@ def _contexts(staging: Staging) -> DataFrame:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, length: int = 10, orderings: int = 6, block_size: int = 1_000
+    vectors: DataFrame, length: int = 10, orderings: int = 6, block_size: int = 500
 ) -> DataFrame:
     """Each asin's approximately nearest ``(pos, similar_asin, similarity)`` by cosine.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starshelf.learning import evaluation
 from starshelf.operators.frames import aggregate
-from starshelf.operators.joins import SpreadRows, spread_join
+from starshelf.operators.joins import PackedRows, spread_join
 from starshelf.session import concurrently
 from starshelf.sources.scratch import materialize, materialize_and_measure
 from starshelf.sources.tables import Table
@@ -67,8 +67,8 @@ def fit_offsets(opinions: DataFrame, tolerance: float = 0.0009) -> OffsetModel:
     """Fit until the mean plus any product's offset is within a relative ``tolerance``."""
     mean = opinions.selectExpr("sum(stars) / sum(ratings)").first()[0] or NEUTRAL_RATING
     opinions = opinions.selectExpr("*", f"stars - {mean!r}D * ratings AS surplus")
-    by_product = SpreadRows(opinions, "asin", F.hash("user_id"))
-    by_user = SpreadRows(opinions, "user_id", F.hash("asin"))
+    by_product = PackedRows(opinions, "asin")
+    by_user = PackedRows(opinions, "user_id")
 
     def sweep(products: DataFrame) -> DataFrame:
         return _best_product_offsets(by_user, _best_user_offsets(by_product, products))
@@ -94,16 +94,16 @@ def fit_offsets(opinions: DataFrame, tolerance: float = 0.0009) -> OffsetModel:
         products = fitted.selectExpr("asin", shifted)
 
 
-def _best_user_offsets(by_product: SpreadRows, products: DataFrame) -> DataFrame:
+def _best_user_offsets(by_product: PackedRows, products: DataFrame) -> DataFrame:
     return aggregate(
-        by_product.join_state(products.select("asin", "product_offset")),
+        by_product.join(products.select("asin", "product_offset")),
         ["user_id"],
         "sum(ratings) AS user_ratings",
         f"sum(surplus - ratings * product_offset) / (sum(ratings) + {PENALTY}) AS user_offset",
     )
 
 
-def _best_product_offsets(by_user: SpreadRows, users: DataFrame) -> DataFrame:
+def _best_product_offsets(by_user: PackedRows, users: DataFrame) -> DataFrame:
     """The offsets, and three figures that steer the fit.
 
     ``contraction`` is the share of an error common to all products that one sweep removes here.
@@ -112,7 +112,7 @@ def _best_product_offsets(by_user: SpreadRows, users: DataFrame) -> DataFrame:
     """
     response = f"sum(ratings / (user_ratings + {PENALTY}))"
     return aggregate(
-        by_user.join_state(users),
+        by_user.join(users),
         ["asin"],
         "sum(ratings) AS rating_count",
         "sum(stars) / sum(ratings) AS raw_rating",

@@ -5,19 +5,18 @@ not so when one side is an aggregate on the join key. That is the usual shape he
 links against one row per product), so hot keys are salted explicitly.
 """
 
-import math
 from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starshelf.functions.lookups import look_up
+from starshelf.operators.frames import aggregate
+from starshelf.operators.skew import SALT, HotKeys
+from starshelf.sources.scratch import materialize
 from starshelf.sources.sizes import is_small
 
-MAX_HOT_KEYS = 500
-_PROBE_FRACTION = 0.01
-_SALTS_PER_PARTITION = 4
+_ROWS_PER_PACK = 1_000
 
 
 class SpreadRows:
@@ -25,15 +24,14 @@ class SpreadRows:
 
     Args:
         on: the join columns. Hot values are looked for in the first.
-        salt: an integer that varies among the rows of a hot key. The default, the input
-            partition, also separates identical rows and is the same when a task is retried.
-            A hash of other columns lets later filters be pushed through the join.
+        salt: what divides a hot key's rows; see :meth:`HotKeys.divide`.
     """
 
     def __init__(self, rows: DataFrame, on: str | Sequence[str], salt: Column | None = None):
         self._rows = rows
         self._keys = [on] if isinstance(on, str) else list(on)
         self._salt = salt
+        self._hot = HotKeys(rows, self._keys[0])
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """The same rows as a plain ``inner``, ``left``, ``left_semi`` or ``left_anti`` join.
@@ -45,45 +43,10 @@ class SpreadRows:
             raise ValueError(f"a {how} join cannot be salted")
         if is_small(lookup):
             return self._rows.join(F.broadcast(lookup), self._keys, how)
-        if is_small(self._rows) or not self._hot_keys:
+        if not self._hot:
             return self._rows.join(lookup, self._keys, how)
-        salts = self._salts_of_key()
-        salt = F.spark_partition_id() if self._salt is None else self._salt
-        divided = self._rows.withColumn("_salt", F.pmod(salt, salts))
-        repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return divided.join(repeated, [*self._keys, "_salt"], how).drop("_salt")
-
-    def join_state(self, state: DataFrame) -> DataFrame:
-        """The inner join for a step of an iteration, where these rows stay and ``state`` changes.
-
-        If the rows pass the size check, all steps share a single broadcast of them.
-        """
-        if is_small(self._rows):
-            return F.broadcast(self._rows).join(state, self._keys)
-        return self.join(state)
-
-    def _salts_of_key(self) -> Column:
-        key = F.col(self._keys[0])
-        salts = F.when(key.isNull(), self._hot_keys.get(None, 1))
-        by_value = {value: count for value, count in self._hot_keys.items() if value is not None}
-        return salts.otherwise(look_up(key, by_value, default=1))
-
-    @cached_property
-    def _hot_keys(self) -> dict[object, int]:
-        """The number of salts for each hot key, in proportion to its estimated share of the rows.
-
-        The estimate only decides which task joins a row, never whether it is joined.
-        """
-        key = self._keys[0]
-        probe = self._rows.select(key).sample(_PROBE_FRACTION, seed=0)
-        counts = probe.rollup(key).count().orderBy(F.desc("count"), key).take(MAX_HOT_KEYS + 1)
-        if not counts:
-            return {}
-        (_, total), *hottest = counts
-        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        pieces = partitions * _SALTS_PER_PARTITION
-        salts = {value: math.ceil(pieces * count / total) for value, count in hottest}
-        return {value: count for value, count in salts.items() if count > 1}
+        divided = self._hot.divide(self._rows, self._salt)
+        return divided.join(self._hot.repeat(lookup), [*self._keys, SALT], how).drop(SALT)
 
 
 def spread_join(
@@ -95,3 +58,38 @@ def spread_join(
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to ``lookup``. See :class:`SpreadRows`."""
     return SpreadRows(rows, on, salt).join(lookup, how)
+
+
+class PackedRows:
+    """Distinct rows that every step of an iteration joins to a state with one row per ``key``.
+
+    Rows that pass the size check are broadcast, and the steps share that broadcast. Others are
+    salted and stored once as short arrays per key, so that a step sorts arrays instead of rows.
+    """
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._rows = rows
+        self._key = key
+        self._hot = HotKeys(rows, key)
+
+    def join(self, state: DataFrame) -> DataFrame:
+        """The inner join of the rows and ``state``."""
+        if is_small(self._rows):
+            return state.join(F.broadcast(self._rows), self._key)
+        if self._hot:
+            joined = self._packs.join(self._hot.repeat(state), [self._key, SALT])
+        else:
+            joined = self._packs.join(state, self._key)
+        return joined.selectExpr(*state.columns, "inline(_rows)")
+
+    @cached_property
+    def _packs(self) -> DataFrame:
+        others = [name for name in self._rows.columns if name != self._key]
+        runs = (
+            self._hot.divide(self._rows, by=F.hash(*others))
+            .repartition(self._key, SALT)
+            .sortWithinPartitions(self._key, SALT)
+            .selectExpr("*", f"monotonically_increasing_id() DIV {_ROWS_PER_PACK} AS _pack")
+        )
+        packed = f"collect_list(struct({', '.join(others)})) AS _rows"
+        return materialize(aggregate(runs, [self._key, SALT, "_pack"], packed))

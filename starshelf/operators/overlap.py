@@ -13,7 +13,7 @@ from starshelf.operators.frames import aggregate, union_all
 from starshelf.operators.joins import spread_join
 from starshelf.operators.ordering import number_rows_within, top_per_group
 from starshelf.sources.scratch import materialize, reusable
-from starshelf.sources.sizes import across_cores, is_small
+from starshelf.sources.sizes import across_tasks
 
 HUB_DEGREE = 2_000
 TILE_SIZE = 500
@@ -105,16 +105,14 @@ def _meetings(entries: DataFrame, tile_size: int) -> DataFrame:
     tiled = spread_join(entries, baskets, "basket").selectExpr(
         "basket", "entry", f"pmod(xxhash64(entry.id), ceil(entries / {tile_size:d})) AS tile"
     )
-    tiles = aggregate(tiled, ["basket", "tile"], "collect_list(entry) AS entries")
+    tiles = reusable(aggregate(tiled, ["basket", "tile"], "collect_list(entry) AS entries"))
     partners = tiles.selectExpr("basket", "tile AS other_tile", "entries AS others")
     work = tiles.selectExpr("*", "explode(sequence(0L, tile)) AS other_tile").join(
         partners, ["basket", "other_tile"]
     )
-    unit = ("basket", "tile", "other_tile")
-    partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    work = across_cores(work, *unit) if is_small(work) else work.repartition(partitions, *unit)
     return (
-        work.selectExpr("tile != other_tile AS across", "others", "explode(entries) AS a")
+        across_tasks(work, "basket", "tile", "other_tile")
+        .selectExpr("tile != other_tile AS across", "others", "explode(entries) AS a")
         .selectExpr("across", "a", "explode(others) AS b")
         .where("across OR a.id < b.id")
         .selectExpr("IF(a.id < b.id, a, b) AS one", "IF(a.id < b.id, b, a) AS two")

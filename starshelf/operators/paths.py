@@ -12,11 +12,14 @@ from starshelf.functions.lookups import MASK_BITS, bit_of, bits_in
 from starshelf.operators.frames import aggregate, union_all
 from starshelf.operators.joins import spread_join
 from starshelf.operators.ordering import leading_rows, number_rows_within, top_per_group
+from starshelf.operators.skew import SALT, HotKeys
 from starshelf.sources.scratch import materialize
-from starshelf.sources.sizes import across_cores
+from starshelf.sources.sizes import across_cores, across_tasks
 
 HUB_DEGREE = 1_000
 
+_VETO = -1
+
 
 def top_two_step_targets(
     first: DataFrame,
@@ -35,17 +38,32 @@ def top_two_step_targets(
     """
     hubs = _find_hubs(first, second, hub_degree)
     first, second = (steps.withColumn("hub", bit_of("via", hubs)) for steps in (first, second))
-    paths = spread_join(
-        across_cores(first.where("hub = 0").drop("hub"), "source"),
-        second.where("hub = 0").drop("hub"),
-        "via",
-    )
-    counts = aggregate(paths, ["source", "target"], "count(*) AS paths")
+    ordinary = first.where("hub = 0").drop("hub")
+    paths = spread_join(across_cores(ordinary, "source"), second.where("hub = 0").drop("hub"), "via")
+    votes = [
+        paths.selectExpr("source", "target", "1 AS vote"),
+        excluded.selectExpr("source", "target", f"{_VETO} AS vote"),
+    ]
     if hubs:
-        onto_hubs, from_hubs = first.where("hub != 0"), second.where("hub != 0")
-        counts = _add_hub_paths(counts, onto_hubs, from_hubs, excluded, limit)
-    allowed = counts.join(excluded, ["source", "target"], "left_anti")
-    return top_per_group(allowed, ["source"], [F.desc("paths"), "target"], limit)
+        counts = _count_with_hubs(votes, first, second, excluded, limit)
+    else:
+        counts = _count(votes, HotKeys(first, "source"))
+    return top_per_group(counts, ["source"], [F.desc("paths"), "target"], limit)
+
+
+def _count(votes: list[DataFrame], hot_sources: HotKeys) -> DataFrame:
+    """Sum the votes of each pair that has no veto.
+
+    All votes of an ordinary source meet in one task, which can then drop all but its best targets.
+    """
+    salted = hot_sources.divide(union_all(votes), by=F.hash("target"))
+    totals = aggregate(
+        across_tasks(salted, "source", SALT),
+        ["source", SALT, "target"],
+        "sum(vote) AS paths",
+        "min(vote) AS lowest",
+    )
+    return totals.where(f"lowest != {_VETO}").select("source", "target", "paths")
 
 
 def _find_hubs(first: DataFrame, second: DataFrame, hub_degree: int) -> list[object]:
@@ -57,14 +75,15 @@ def _find_hubs(first: DataFrame, second: DataFrame, hub_degree: int) -> list[obj
     return [row.via for row in costliest]
 
 
-def _add_hub_paths(
-    counts: DataFrame, onto_hubs: DataFrame, from_hubs: DataFrame, excluded: DataFrame, limit: int
+def _count_with_hubs(
+    votes: list[DataFrame], first: DataFrame, second: DataFrame, excluded: DataFrame, limit: int
 ) -> DataFrame:
-    """Add the paths through hubs, and the best targets that only hubs lead to.
+    """Count in the paths through hubs, and the best targets that only hubs lead to.
 
     A target that is further down a source's hub ranking than ``limit`` plus the source's
     exclusions, and has no other path, is beaten by at least ``limit`` allowed targets.
     """
+    onto_hubs, from_hubs = first.where("hub != 0"), second.where("hub != 0")
     sources = materialize(aggregate(onto_hubs, ["source"], "bit_or(hub) AS hubs"))
     targets = aggregate(from_hubs, ["target"], "bit_or(hub) AS reached_from")
 
@@ -77,10 +96,8 @@ def _add_hub_paths(
     readers = sources.join(exclusions, "source", "left").selectExpr(
         "source", "hubs", f"{limit:d} + nvl(exclusions, 0) AS depth"
     )
-    leaders = leading_rows(readers, rankings, "hubs").selectExpr("source", "target", "0L AS paths")
-    candidates = materialize(
-        aggregate(union_all([counts, leaders]), ["source", "target"], "sum(paths) AS paths")
-    )
+    leaders = leading_rows(readers, rankings, "hubs").selectExpr("source", "target", "0 AS vote")
+    candidates = materialize(_count([*votes, leaders], HotKeys(first, "source")))
     with_targets = spread_join(candidates, targets, "target", "left")
     return spread_join(with_targets, sources, "source", "left").selectExpr(
         "source", "target", "paths + nvl(bit_count(hubs & reached_from), 0) AS paths"

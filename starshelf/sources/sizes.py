@@ -15,8 +15,20 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle of a large input."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def across_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input out to all cores ahead of costly work. A large one is split already."""
     if not is_small(rows):
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def across_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` into a fixed number of tasks, which Spark won't merge by input size."""
+    if is_small(rows):
+        return across_cores(rows, *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)

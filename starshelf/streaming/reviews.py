@@ -71,7 +71,7 @@ class TrendingProducts(RatingJob):
 
     def __init__(self, spark: SparkSession, root: str, catalog: DataFrame, length: int = 20):
         super().__init__(spark, root)
-        self._listed = catalog.select("asin").distinct()
+        self._listed = reusable(catalog.select("asin").distinct())
         self._length = length
         self._key = ["window_start", "asin"]
         self._counts = KeyedTable(spark, root, WINDOW_COUNTS, self._key)
@@ -82,7 +82,7 @@ class TrendingProducts(RatingJob):
         single = events.withColumn("window", window).selectExpr(
             "window.start AS window_start", "asin", "1L AS rating_count", "rating AS rating_sum"
         )
-        new = reusable(aggregate(single, self._key, *sums).join(self._listed, "asin", "left_semi"))
+        new = reusable(aggregate(single, self._key, *sums).join(self._listed, "asin"))
         both = union_all([self._counts.rows_for(new), new])
         self._counts.upsert(aggregate(both, self._key, *sums), label)
 

@@ -1,4 +1,6 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -43,6 +45,32 @@ def large_input_plans(spark):
         yield
 
 
+@pytest.fixture(scope="session")
+def large_input_session(spark):
+    session = spark.newSession()
+    for key, value in LARGE_INPUT_SETTINGS.items():
+        session.conf.set(key, value)
+    return session
+
+
+@pytest.fixture(scope="module")
+def started_queries(request):
+    """The future columns and rows of each ``(query, data, session)`` that the module's tests use.
+
+    A query on tiny tables keeps only one core busy, so they run side by side.
+    """
+
+    def run(query, data_dir, session):
+        result = query(session, data_dir)
+        return result.columns, result.collect()
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [itemgetter("query", "data", "session")(test.callspec.params) for test in tests]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(run, case[0], *map(request.getfixturevalue, case[1:])) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(params=["small_input", "large_input"])
 def either_plan(request):
     if request.param == "large_input":

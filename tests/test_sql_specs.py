@@ -9,20 +9,13 @@ from tests.support import bag, run_duckdb
 QUERIES = [pytest.param(query, id=name) for name, query in entry_points().items() if has_sql(query)]
 
 
-def assert_matches_sql(spark, query, data_dir):
-    columns, expected = run_duckdb(data_dir, sql_for(query))
-    result = query(spark, data_dir)
-    assert expected
-    assert result.columns == columns
-    assert bag(result) == bag(expected)
-
-
 @pytest.mark.parametrize("query", QUERIES)
-def test_on_the_sample(spark, sample_dir, query):
-    assert_matches_sql(spark, query, sample_dir)
-
-
-@pytest.mark.usefixtures("large_input_plans")
-@pytest.mark.parametrize("query", QUERIES)
-def test_on_odd_rows_with_the_plans_for_large_inputs(spark, odd_dir, query):
-    assert_matches_sql(spark, query, odd_dir)
+@pytest.mark.parametrize(
+    ("data", "session"), [("sample_dir", "spark"), ("odd_dir", "large_input_session")]
+)
+def test_the_query_returns_the_rows_of_its_sql(request, started_queries, query, data, session):
+    columns, rows = started_queries[query, data, session].result()
+    expected_columns, expected = run_duckdb(request.getfixturevalue(data), sql_for(query))
+    assert expected
+    assert columns == expected_columns
+    assert bag(rows) == bag(expected)
