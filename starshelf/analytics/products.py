@@ -18,8 +18,8 @@ from starshelf.warehouse.model import Staging, record_counts
 STARS = (1, 2, 3, 4, 5)
 
 
-def totals_per_period(staging: Staging, name: str, period: str) -> DataFrame:
-    """``review_count`` and ``rating_sum`` per asin and ``period`` (SQL), which is called ``name``."""
+def _totals_per_period(staging: Staging, name: str, period: str) -> DataFrame:
+    """``review_count`` and ``rating_sum`` per asin and ``period`` (SQL), as column ``name``."""
     dated = staging.ratings.withColumn(name, F.expr(period))
     totals = aggregate(dated, ["asin", name], *count_and_sum())
     return totals.join(record_counts(staging.catalog), "asin").selectExpr(
@@ -27,11 +27,6 @@ def totals_per_period(staging: Staging, name: str, period: str) -> DataFrame:
     )
 
 
-def daily_totals(staging: Staging) -> DataFrame:
-    """``review_count`` and ``rating_sum`` per asin and ``review_date``."""
-    return totals_per_period(staging, "review_date", "review_date")
-
-
 def rating_histogram(staging: Staging) -> DataFrame:
     """Each product's reviews per star, and the exact median that follows from these counts."""
     bins = {f"stars_{star}": f"rating = {star}" for star in STARS}
@@ -56,7 +51,7 @@ def rating_histogram(staging: Staging) -> DataFrame:
 
 def monthly_trend(staging: Staging) -> DataFrame:
     """Each product's reviews per month, with running totals and the month before."""
-    months = totals_per_period(staging, "month_start", "trunc(date(review_date), 'month')")
+    months = _totals_per_period(staging, "month_start", "trunc(date(review_date), 'month')")
     history = "OVER (PARTITION BY asin ORDER BY month_start)"
     follows_on = f"lag(month_start) {history} = add_months(month_start, -1)"
     running = months.selectExpr(
@@ -125,7 +120,7 @@ def review_bursts(
         "OVER (PARTITION BY asin ORDER BY unix_date(date(review_date))"
         f" RANGE BETWEEN {prior_days:d} PRECEDING AND 1 PRECEDING)"
     )
-    days = daily_totals(staging).selectExpr(
+    days = _totals_per_period(staging, "review_date", "review_date").selectExpr(
         "*", f"nvl(sum(review_count) {before}, 0) AS prior_count"
     )
     bursts = days.where(

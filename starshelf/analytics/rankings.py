@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from starshelf.functions.reviews import count_and_sum, mean_rating
 from starshelf.operators.frames import aggregate
+from starshelf.operators.joins import spread_join
 from starshelf.operators.ordering import Order, first_per_group, number_rows
 from starshelf.warehouse.model import Warehouse
+from starshelf.warehouse.schema import PRODUCTS
 
 
 def _leaderboard(products: DataFrame, *order: Column | str) -> DataFrame:
@@ -14,12 +16,12 @@ def _leaderboard(products: DataFrame, *order: Column | str) -> DataFrame:
 
 
 def _with_reviews(warehouse: Warehouse) -> DataFrame:
-    return warehouse.products.join(warehouse.product_reviews, "asin")
+    return spread_join(warehouse.products, warehouse.product_reviews, "asin")
 
 
 def _with_rank(warehouse: Warehouse) -> DataFrame:
-    products = warehouse.products
-    return products.join(warehouse.best_ranks, "asin").select("sales_rank", *products.columns)
+    ranked = spread_join(warehouse.products, warehouse.best_ranks, "asin")
+    return ranked.select("sales_rank", *PRODUCTS.columns)
 
 
 def _category_winners(warehouse: Warehouse, products: DataFrame, order: Order) -> DataFrame:
@@ -31,7 +33,8 @@ def _category_winners(warehouse: Warehouse, products: DataFrame, order: Order) -
 def _with_reviews_in(warehouse: Warehouse, period: Column) -> DataFrame:
     totals = aggregate(warehouse.fact.where(period), ["asin"], *count_and_sum())
     figures = totals.selectExpr("asin", "review_count", f"{mean_rating()} AS avg_rating")
-    return figures.join(warehouse.products, "asin")
+    products = spread_join(warehouse.products, figures, "asin")
+    return products.select(*figures.columns, "brand", "title", "price")
 
 
 def best_rated_products(warehouse: Warehouse) -> DataFrame:

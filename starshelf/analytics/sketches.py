@@ -63,8 +63,9 @@ def price_quantiles(staging: Staging) -> DataFrame:
         "count(*) AS product_count",
         f"percentile_approx(price, array{shares}, {_QUANTILE_ACCURACY}) AS prices",
     )
+    point = f"array{PERCENT_POINTS}[band] AS percent_point"
     return bands.selectExpr("*", "posexplode(prices) AS (band, price)").selectExpr(
-        "product_category", f"array{PERCENT_POINTS}[band] AS percent_point", "product_count", "price"
+        "product_category", point, "product_count", "price"
     )
 
 

@@ -6,7 +6,8 @@ WITH figures AS (
 )
 SELECT
     row_number() OVER (
-        ORDER BY avg_rating DESC, review_count DESC, price NULLS FIRST, asin, brand, title NULLS FIRST
+        ORDER BY avg_rating DESC, review_count DESC,
+            price NULLS FIRST, asin, brand, title NULLS FIRST
     ) AS pos,
     *
 FROM figures JOIN products USING (asin)

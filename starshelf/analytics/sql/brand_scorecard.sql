@@ -1,5 +1,7 @@
 WITH ranges AS (
-    SELECT lower(trim(brand, ' ')) AS brand_key, asin, min(price) AS price FROM products GROUP BY ALL
+    SELECT lower(trim(brand, ' ')) AS brand_key, asin, min(price) AS price
+    FROM products
+    GROUP BY ALL
 )
 SELECT
     brand_key,

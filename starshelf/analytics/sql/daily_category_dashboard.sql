@@ -6,7 +6,8 @@ WITH days AS (
         count(DISTINCT user_id) AS reviewer_count,
         count(*) FILTER (rating <= 2) AS poor_count,
         round(100 * sum(rating) / count(*)) / 100 AS avg_rating
-    FROM reviews JOIN (SELECT DISTINCT asin, path[1] AS root_category FROM listed_paths) USING (asin)
+    FROM reviews
+    JOIN (SELECT DISTINCT asin, path[1] AS root_category FROM listed_paths) USING (asin)
     WHERE root_category <> ''
     GROUP BY root_category, review_date
 )

@@ -7,7 +7,8 @@ FROM (
         (
             SELECT count(*)
             FROM reviews p
-            WHERE p.asin = r.asin AND date_diff('day', p.review_date, r.review_date) BETWEEN 1 AND 28
+            WHERE p.asin = r.asin
+                AND date_diff('day', p.review_date, r.review_date) BETWEEN 1 AND 28
         ) AS prior_count,
         count(DISTINCT user_id) AS reviewer_count,
         round(100 * sum(rating) / count(*)) / 100 AS avg_rating

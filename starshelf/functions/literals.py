@@ -70,7 +70,7 @@ def _rewrite_batch(lines: pd.Series) -> pd.DataFrame:
 def dict_as_json(line: Column) -> Column:
     """A struct of two JSON texts: the line's ``record`` and the ``shapes`` of its values.
 
-    A shape is a value's ``kind`` and whether it ``is_empty``, as written. Both texts are null unless
-    the line is exactly one dict literal or JSON object.
+    A shape is a value's ``kind`` and whether it ``is_empty``, as written. Both texts are null
+    unless the line is exactly one dict literal or JSON object.
     """
     return F.pandas_udf(_rewrite_batch, "record string, shapes string")(line)

@@ -54,10 +54,9 @@ def find_communities(links: DataFrame, min_gain: float = 0.1, max_levels: int =
 def _graph(edges: DataFrame) -> _Graph:
     """The graph, with the modularity of leaving each node on its own."""
     edges = materialize(edges)
+    inside = "sum(IF(source = target, weight, 0)) AS inside"
     nodes, sums = materialize_and_measure(
-        aggregate(
-            edges, ["source"], "sum(weight) AS degree", "sum(weight * int(source = target)) AS inside"
-        ),
+        aggregate(edges, ["source"], "sum(weight) AS degree", inside),
         "sum(degree) AS total",
         "sum(inside) / sum(degree) - sum(pow(degree, 2)) / pow(sum(degree), 2) AS modularity",
     )
@@ -73,8 +72,9 @@ def _move_nodes(graph: _Graph, level: int) -> DataFrame:
         volumes = aggregate(state, ["community"], "sum(degree) AS volume")
         placed = spread_join(state, volumes, "community")
         offers = neighbours.join(placed.selectExpr("node AS target", "community", "volume"))
+        # Only a node's own row has a degree, which takes the node out of its community's volume.
         options = aggregate(
-            union_all([offers.selectExpr("source AS node", "community", "volume", "weight"), placed]),
+            union_all([offers.withColumnRenamed("source", "node"), placed]),
             ["node", "community"],
             "nvl(sum(weight), 0) AS ties",
             "max(volume) - nvl(max(degree), 0) AS volume",

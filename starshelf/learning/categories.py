@@ -66,8 +66,8 @@ class CategoryModel:
         scored = spread_join(evidence.join(lengths, "asin"), self.priors, "category")
         likeliest = "max(struct(log_prior + length * log_unseen + evidence, category)).category"
         best = aggregate(scored, ["asin"], f"{likeliest} AS likeliest")
-        guesses = with_totals(products.join(best, "asin", "left"), self.priors, commonest=_COMMONEST)
-        return guesses.selectExpr(
+        guesses = products.join(best, "asin", "left")
+        return with_totals(guesses, self.priors, commonest=_COMMONEST).selectExpr(
             *products.columns, "nvl(likeliest, commonest) AS predicted_category"
         )
 

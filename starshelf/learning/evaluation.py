@@ -20,6 +20,7 @@ EVALUATION = Table(
 )
 
 _HELD_OUT_ONE_IN = 5
+_TOTALS = ("count(*) AS ratings", "sum(rating) AS stars", "sum(rating * rating) AS squared_stars")
 
 
 def is_held_out_product() -> Column:
@@ -31,8 +32,7 @@ def _opinions(staging: Staging, **more_keys: Column) -> DataFrame:
     valid = staging.ratings.where("user_id != '' AND rating BETWEEN 1 AND 5")
     listed = spread_join(valid, staging.listed_asins, "asin", "left_semi")
     keys = ["user_id", "asin", *more_keys]
-    totals = ("count(*) AS ratings", "sum(rating) AS stars", "sum(rating * rating) AS squared_stars")
-    return materialize(aggregate(listed.withColumns(more_keys), keys, *totals))
+    return materialize(aggregate(listed.withColumns(more_keys), keys, *_TOTALS))
 
 
 def opinions(staging: Staging) -> DataFrame:

@@ -47,8 +47,8 @@ def reviewer_segments(staging: Staging, root: str, segments: int = 5) -> DataFra
         assigned = materialize(model.transform(features).drop("features"))
     else:
         assigned = points.withColumn("segment", F.lit(0))
-    centres = (f"avg({name}) AS {name}" for name in COORDINATES)
-    SEGMENT_CENTRES.write(aggregate(assigned, ["segment"], "count(*) AS user_count", *centres), root)
+    means = (f"avg({name}) AS {name}" for name in COORDINATES)
+    SEGMENT_CENTRES.write(aggregate(assigned, ["segment"], "count(*) AS user_count", *means), root)
     return assigned.select(*figures.columns, "segment")
 
 

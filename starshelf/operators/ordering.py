@@ -18,8 +18,6 @@ from starshelf.sources.sizes import is_small
 
 Order = Sequence[Column | str]
 
-SLICE_COLUMNS = ("_slice", "_place")
-
 # monotonically_increasing_id holds the partition above, and the row's index below, this bit.
 _PARTITION_BIT = 33
 _POSITIONS_PER_ARRAY = 10_000
@@ -64,7 +62,10 @@ def number_rows(rows: DataFrame, order: Order) -> DataFrame:
 
 
 def number_rows_within(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Add ``pos``, which numbers each group's rows from 1, and ``group_size``. No key is null."""
+    """Add ``pos``, which numbers each group's rows from 1, and ``group_size``. No key is null.
+
+    A plain window is used only if the whole input passes the size check.
+    """
     group = f"PARTITION BY {', '.join(keys)}"
     if is_small(rows):
         position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

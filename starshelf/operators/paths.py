@@ -38,8 +38,8 @@ def top_two_step_targets(
     """
     hubs = _find_hubs(first, second, hub_degree)
     first, second = (steps.withColumn("hub", bit_of("via", hubs)) for steps in (first, second))
-    ordinary = first.where("hub = 0").drop("hub")
-    paths = spread_join(across_cores(ordinary, "source"), second.where("hub = 0").drop("hub"), "via")
+    arriving, leaving = (steps.where("hub = 0").drop("hub") for steps in (first, second))
+    paths = spread_join(across_cores(arriving, "source"), leaving, "via")
     votes = [
         paths.selectExpr("source", "target", "1 AS vote"),
         excluded.selectExpr("source", "target", f"{_VETO} AS vote"),

@@ -36,7 +36,8 @@ class HotKeys:
         ``by`` is an integer that varies among a hot key's rows. The default, the input partition,
         also separates identical rows and is the same when a task is retried.
         """
-        return rows.withColumn(SALT, F.pmod(F.spark_partition_id() if by is None else by, self._salts))
+        varying = F.spark_partition_id() if by is None else by
+        return rows.withColumn(SALT, F.pmod(varying, self._salts))
 
     def repeat(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every ``SALT`` of its key."""

@@ -53,14 +53,15 @@ def _stage_once(
     stage: Callable[..., DataFrame],
     **options: object,
 ) -> DataFrame:
+    folder = table.path(root)
     listing = spark.read.format("binaryFile").load(pattern)
     source = listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
     def receipt() -> str:
         """A name that changes with the input files, the options and the table's own files."""
-        parts = [name for name in files.names_in(spark, table.path(root)) if name.startswith("part")]
+        parts = [name for name in files.names_in(spark, folder) if name.startswith("part")]
         digest = hashlib.sha256(repr((source, sorted(options.items()), parts)).encode())
-        return f"{table.path(root)}/_STAGED-{digest.hexdigest()[:24]}"
+        return f"{folder}/_STAGED-{digest.hexdigest()[:24]}"
 
     if files.exists(spark, receipt()):
         return table.read(spark, root)

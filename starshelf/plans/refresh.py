@@ -81,7 +81,8 @@ def _prepare(
     catalog = spread_join(old.catalog, delivered, "asin", "left_anti").unionByName(records)
 
     # Old reviews change only where an asin didn't have exactly one record before.
-    reweighted = delivered.join(record_counts(old.catalog).where("records = 1"), "asin", "left_anti")
+    listed_once = record_counts(old.catalog).where("records = 1")
+    reweighted = delivered.join(listed_once, "asin", "left_anti")
     affected = spread_join(old.ratings, reusable(reweighted), "asin", "left_semi")
     days = ratings.unionByName(affected).select("review_date").distinct()
     concurrently(

@@ -78,6 +78,5 @@ def latest_rating_per_reviewer(ratings: DataFrame) -> DataFrame:
         "min(review_date) AS first_review_date",
         "count(*) AS rating_count",
     )
-    return pairs.select(
-        "user_id", "asin", "latest.rating", "latest.review_date", "first_review_date", "rating_count"
-    )
+    latest = ("latest.rating", "latest.review_date")
+    return pairs.select("user_id", "asin", *latest, "first_review_date", "rating_count")

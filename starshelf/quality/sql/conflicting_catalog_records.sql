@@ -5,7 +5,8 @@ SELECT
     IF(count(DISTINCT [brand]) > 1, ['brand'], [])
         || IF(count(DISTINCT [price]) > 1, ['price'], [])
         || IF(count(DISTINCT [title]) > 1, ['title'], []) AS differing_fields,
-    (count(*) - 1) * (SELECT count(*) FROM staged_ratings r WHERE r.asin = c.asin) AS surplus_reviews
+    (count(*) - 1) * (SELECT count(*) FROM staged_ratings r WHERE r.asin = c.asin)
+        AS surplus_reviews
 FROM staged_catalog c
 WHERE asin IS NOT NULL
 GROUP BY asin

@@ -7,7 +7,6 @@ first in their category's ranking, so its best ones are all on that category's s
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starshelf.operators.frames import aggregate
 from starshelf.operators.joins import spread_join
 from starshelf.operators.ordering import Order, number_rows_within, top_per_group
 from starshelf.sources.scratch import reusable
@@ -73,7 +72,8 @@ def better_selling_index(staging: Staging, length: int = LIST_LENGTH) -> DataFra
     """For each browsable product and rank category, the best products that outrank it there."""
     known = profiles.product_profiles(staging, "price", "is_browsable")
     ranked = reusable(profiles.category_ranks(staging.catalog).join(known, "asin"))
-    leaders = top_per_group(ranked, ["product_category"], ["category_rank", "price", "asin"], length)
+    order = ["category_rank", "price", "asin"]
+    leaders = top_per_group(ranked, ["product_category"], order, length)
     shortlists = leaders.selectExpr(
         "product_category", "pos", "asin AS recommended_asin", "category_rank AS sales_rank"
     )

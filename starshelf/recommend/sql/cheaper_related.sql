@@ -1,7 +1,8 @@
 SELECT
     request_id,
     row_number() OVER (
-        PARTITION BY request_id ORDER BY relation_type, p.price, p.asin, p.brand, p.title NULLS FIRST
+        PARTITION BY request_id
+        ORDER BY relation_type, p.price, p.asin, p.brand, p.title NULLS FIRST
     ) AS pos,
     relation_type,
     p.*

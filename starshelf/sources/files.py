@@ -29,6 +29,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder that this run has created."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+
+
 def publish(spark: SparkSession, source: str, target: str) -> None:
     """Move the data files under ``source`` to the same subfolders of ``target``."""
     system, origin = _resolve(spark, source)

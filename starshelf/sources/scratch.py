@@ -2,14 +2,20 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starshelf.sources import files
 from starshelf.sources.sizes import is_small
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without naming one."""
@@ -38,6 +44,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "step")
     rows.write.parquet(path)
+    _made_in_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -51,3 +58,16 @@ def materialize_and_measure(rows: DataFrame, *aggregates: str) -> tuple[DataFram
 def reusable(rows: DataFrame) -> DataFrame:
     """Prepare ``rows`` to be read several times. Small inputs are cheaper to recompute."""
     return rows if is_small(rows) else materialize(rows)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On exit, remove the tables that :func:`materialize` itself created inside the block."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            files.discard(spark, path)

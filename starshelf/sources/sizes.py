@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+_MAX_TASKS_FOR_SMALL_INPUT = 64
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The total size of everything that ``rows`` reads. An unknown size counts as huge."""
@@ -24,7 +26,8 @@ def across_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input out to all cores ahead of costly work. A large one is split already."""
     if not is_small(rows):
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(cores, _MAX_TASKS_FOR_SMALL_INPUT), *keys)
 
 
 def across_tasks(rows: DataFrame, *keys: str) -> DataFrame:

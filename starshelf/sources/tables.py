@@ -11,6 +11,7 @@ from starshelf.sources import files
 from starshelf.sources.sizes import across_cores, is_small
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_MIN_LISTING_TASKS = 16
 
 
 def checked_label(label: str) -> str:
@@ -59,7 +60,8 @@ class Table:
 
     def read(self, spark: SparkSession, root: str) -> DataFrame:
         """Scan the table. Its folders are listed by one task per core, not one per folder."""
-        with default_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        tasks = max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)
+        with default_setting(spark, _LISTING_TASKS, tasks):
             rows = spark.read.schema(self.schema).parquet(self.path(root))
         return rows.selectExpr(*self.columns) if self.folders else rows
 

@@ -92,7 +92,9 @@ line_numbers AS (
         [
             try_cast(regexp_extract(
                 field,
-                '^[\s\v\pZ\x85\x1c-\x1f]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[\s\v\pZ\x85\x1c-\x1f]*$',
+                '^[\s\v\pZ\x85\x1c-\x1f]*'
+                    || '([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)'
+                    || '[\s\v\pZ\x85\x1c-\x1f]*$',
                 1
             ) AS DOUBLE)
             FOR field IN fields

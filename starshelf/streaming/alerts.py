@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starshelf.functions.dates import span_of
 from starshelf.functions.reviews import POOR_UP_TO_STARS
 from starshelf.operators.frames import aggregate, union_all
 from starshelf.operators.joins import spread_join
@@ -51,10 +52,12 @@ class PoorRatingAlerts(RatingJob):
 
     def absorb(self, events: DataFrame, label: str) -> None:
         reopened = reusable(aggregate(events, ["asin"], "min(rated_at) AS since"))
-        history = spread_join(self.history(), reopened, "asin")
+        history = spread_join(self.history(), reopened, "asin", salt=F.hash("event_id"))
+        earliest, _ = span_of(events, "rated_at", "rated_at")
+        recent = history.where(f"rated_at >= since AND rated_at >= {earliest}")
         latest_first = [F.desc("rated_at"), F.desc("event_id")]
-        lead_in = top_per_group(history.where("rated_at < since"), ["asin"], latest_first, RUN_LENGTH)
-        stretch = union_all([lead_in.drop("pos"), history.where("rated_at >= since")])
+        earlier = history.where("rated_at < since")
+        stretch = union_all([top_per_group(earlier, ["asin"], latest_first, RUN_LENGTH), recent])
 
         due = reusable(_alerts_in(stretch).where("alerted_at >= since"))
         stored = spread_join(self._alerts.read(), reopened, "asin").where("alerted_at >= since")

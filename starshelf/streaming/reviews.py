@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starshelf.functions.reviews import merge_totals, review_stats
 from starshelf.operators.frames import aggregate, union_all
+from starshelf.operators.joins import spread_join
 from starshelf.operators.ordering import top_per_group
 from starshelf.sources.keyed import KeyedTable
 from starshelf.sources.scratch import reusable
@@ -25,6 +26,12 @@ WINDOW_COUNTS = Table(
 )
 
 
+def _with_their_records(events: DataFrame, catalog: DataFrame) -> Staging:
+    """The events and their part of the catalog, so that a batch doesn't shuffle all of it."""
+    rated = reusable(events.select("asin").distinct())
+    return Staging(events, spread_join(catalog.select("asin"), rated, "asin", "left_semi"))
+
+
 class ReviewFact(RatingJob):
     """Appends each live rating of a catalog product to the folder of its day."""
 
@@ -35,7 +42,8 @@ class ReviewFact(RatingJob):
         self._catalog = catalog
 
     def absorb(self, events: DataFrame, label: str) -> None:
-        TRACED_FACT.append_once(review_fact(Staging(events, self._catalog)), self.root, label)
+        reviews = review_fact(_with_their_records(events, self._catalog))
+        TRACED_FACT.append_once(reviews, self.root, label)
 
     def result(self) -> DataFrame:
         return TRACED_FACT.read_if_any(self.spark, self.root)
@@ -54,7 +62,7 @@ class ProductReviewStats(RatingJob):
         self._totals.replace(staged, "history")
 
     def absorb(self, events: DataFrame, label: str) -> None:
-        live = product_review_totals(Staging(events, self._catalog))
+        live = product_review_totals(_with_their_records(events, self._catalog))
         new = reusable(live.selectExpr("*", "review_count AS live_count"))
         both = union_all([self._totals.rows_for(new), new])
         self._totals.upsert(merge_totals(both, "asin", "sum(live_count) AS live_count"), label)

@@ -10,6 +10,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starshelf.sources.scratch import scratch_scope
 from starshelf.sources.tables import Table
 
 # Keeps a backlog from becoming one giant micro-batch.
@@ -45,9 +46,7 @@ class StreamJob(ABC):
         """Process ``stream`` at an interval such as ``"1 minute"``, or else what is there now."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(
-                lambda batch, number: self.process(batch, f"{self.name}-{number}")
-            )
+            stream.writeStream.foreachBatch(self._on_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -57,3 +56,7 @@ class StreamJob(ABC):
         """Process all input that has arrived since the last run, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
+
+    def _on_batch(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope(self.spark):
+            self.process(batch, f"{self.name}-{number}")

@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starshelf.functions.dates import with_calendar
 from starshelf.functions.reviews import EXTREMES, review_stats, review_totals

@@ -67,7 +67,10 @@ def started_queries(request):
     tests = [item for item in request.session.items if item.module is request.module]
     cases = [itemgetter("query", "data", "session")(test.callspec.params) for test in tests]
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {case: pool.submit(run, case[0], *map(request.getfixturevalue, case[1:])) for case in cases}
+    yield {
+        (query, *names): pool.submit(run, query, *map(request.getfixturevalue, names))
+        for query, *names in cases
+    }
     pool.shutdown(cancel_futures=True)
 
 

@@ -66,7 +66,9 @@ def _with_repeats(random: Random, rows: list) -> list:
 
 
 def _rated_asin(random: Random) -> str:
-    return HOT_ASIN if random.random() < 1 / 3 else random.choice(ASINS[:-6] + ASINS[-3:] + UNLISTED)
+    """A third are the hot asin; three listed asins are never rated."""
+    others = ASINS[:-6] + ASINS[-3:] + UNLISTED
+    return HOT_ASIN if random.random() < 1 / 3 else random.choice(others)
 
 
 def _record(random: Random, asin: str | None) -> tuple:

@@ -59,7 +59,8 @@ def test_a_refresh_reaches_the_dashboard(warehouse_root, tmp_path, capsys):
 
 def test_any_listed_query_can_be_run_into_a_folder(spark, odd_dir, tmp_path, capsys):
     main(["list"])
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(entry_points())
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
+    assert listed == list(entry_points())
     main(["run", "best_sales_rank", "--data", odd_dir, "--output", f"{tmp_path}/out"])
     expected = entry_points()["best_sales_rank"](spark, odd_dir)
     assert bag(spark.read.parquet(f"{tmp_path}/out")) == bag(expected)

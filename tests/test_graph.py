@@ -43,7 +43,8 @@ def modularity(links, labels):
     edges = {frozenset(link) for link in links}
     inside = sum(len({labels[end] for end in edge}) == 1 for edge in edges)
     volumes = Counter(labels[end] for edge in edges for end in edge)
-    return inside / len(edges) - sum((volume / (2 * len(edges))) ** 2 for volume in volumes.values())
+    by_chance = sum((volume / (2 * len(edges))) ** 2 for volume in volumes.values())
+    return inside / len(edges) - by_chance
 
 
 def assert_most_visited(rows, starts, nodes, links, limit):
@@ -77,7 +78,8 @@ def test_page_rank_with_a_cycle_a_dead_end_and_an_unlinked_node(spark):
     nodes, links = list(range(6)), [(0, 1), (1, 2), (2, 0), (2, 3), (4, 0)]
     visits = visits_from_each_start(nodes, links).sum(axis=1)
     scores = walks.page_rank(frame(spark, zip(nodes), "node int"), frame(spark, links, LINK))
-    assert dict(scores.collect()) == pytest.approx(dict(enumerate(visits / visits.sum())), rel=0.001)
+    exact = dict(enumerate(visits / visits.sum()))
+    assert dict(scores.collect()) == pytest.approx(exact, rel=0.001)
 
 
 def test_affinity_is_within_a_hundredth(spark, sample_dir):
@@ -90,7 +92,9 @@ def test_walks_in_several_passes_list_only_what_they_can_reach(spark, monkeypatc
     monkeypatch.setattr(walks, "WALKS_PER_PASS", 2)
     nodes, links = list(range(8)), [(node, node + 1) for node in range(6)]
     starts = [0, 4, 7]
-    visited = walks.most_visited(frame(spark, zip(starts), "start int"), frame(spark, links, LINK), 3)
+    visited = walks.most_visited(
+        frame(spark, zip(starts), "start int"), frame(spark, links, LINK), limit=3
+    )
     assert_most_visited(visited.collect(), starts, nodes, links, limit=3)
 
 

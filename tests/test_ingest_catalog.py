@@ -187,9 +187,10 @@ def test_each_cleaning_step_on_its_own(spark, sample_dir, sample_records):
 
 
 def test_both_staging_tables_are_counted_as_read_back(spark, sample_dir, sample_lines):
+    ratings = select(sample_dir, "FROM delivered_ratings")
     assert bag(queries.stage_parquet(spark, sample_dir)) == bag(
         [
-            ("product_review_record_staging", len(select(sample_dir, "FROM delivered_ratings")), True),
+            ("product_review_record_staging", len(ratings), True),
             ("metadata_staging", len(accepted_rows(sample_lines.values())), True),
         ]
     )

@@ -82,10 +82,10 @@ def test_held_out_ratings_do_not_affect_predictions(spark, odd_dir, tmp_path):
     mirrored = F.expr("IF(review_date >= TIMESTAMP_NTZ '2015-04-01', 6 - rating, rating)")
     tampered = Staging(staging.ratings.withColumn("rating", mirrored), staging.catalog)
     first, second = (
-        bag(offsets.predict_ratings(rows, CUTOFF.date(), str(tmp_path / name)).drop("actual_rating"))
+        offsets.predict_ratings(rows, CUTOFF.date(), str(tmp_path / name)).drop("actual_rating")
         for name, rows in (("first", staging), ("second", tampered))
     )
-    assert first == second
+    assert bag(first) == bag(second)
 
 
 def test_learned_lists_hit_as_often_as_best_sellers_and_vary_more(spark, sample_dir, root):
@@ -189,7 +189,8 @@ def test_a_stored_category_model_scores_new_products(spark, root):
     catalog = [product(asin, title=title, categories=[[name]]) for asin, title, name in shelved]
     categories.predict_root_category(staging_of(spark, [], catalog).catalog, root)
 
-    arrivals = [product("pan", title="PAN!", brand="New"), product("blank", title=None, brand="New")]
+    titles = {"pan": "PAN!", "blank": None}
+    arrivals = [product(asin, title=title, brand="New") for asin, title in titles.items()]
     new = staging_of(spark, [], arrivals).catalog
     model = categories.CategoryModel.load(spark, root)
     predicted = model.predict(categories.product_tokens(new), new.select("asin"))

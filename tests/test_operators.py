@@ -39,7 +39,7 @@ def test_a_spread_join_gives_the_rows_of_a_plain_join(spark, how):
     rows, lookup = skewed_rows(spark, "IF(id % 4 = 0, '8', NULL)"), lookup_rows(spark)
     spread, plain = spread_join(rows, lookup, "key", how), rows.join(lookup, "key", how)
     assert spread.columns == plain.columns
-    assert bag(spread.groupBy(*spread.columns).count()) == bag(plain.groupBy(*plain.columns).count())
+    assert bag(spread.groupBy(plain.columns).count()) == bag(plain.groupBy(plain.columns).count())
 
 
 @pytest.mark.usefixtures("large_input_plans")
@@ -74,7 +74,8 @@ def test_a_group_is_numbered_across_slices(spark):
 
 
 def test_each_reader_gets_the_top_of_its_list(spark):
-    readers = frame(spark, [("a", 25_001), ("a", 1), ("a", 10**5), ("b", 3)], "key string, depth long")
+    depths = [("a", 25_001), ("a", 1), ("a", 10**5), ("b", 3)]
+    readers = frame(spark, depths, "key string, depth long")
     lists = spark.range(1, 30_001).selectExpr("'a' AS key", "id AS pos")
     read = leading_rows(readers, lists, "key").groupBy("depth").agg(F.count("*"), F.max("pos"))
     assert bag(read) == bag([(25_001, 25_001, 25_001), (1, 1, 1), (10**5, 30_000, 30_000)])

@@ -38,7 +38,8 @@ def delivered(odd_dir, odd_tables):
 
 
 def history_folder(folder, ratings, catalog):
-    return write_data_folder(folder, {inputs.STAGED_RATINGS: ratings, inputs.STAGED_CATALOG: catalog})
+    tables = {inputs.STAGED_RATINGS: ratings, inputs.STAGED_CATALOG: catalog}
+    return write_data_folder(folder, tables)
 
 
 def test_the_load_from_text_counts_all_ten_tables(spark, odd_dir, delivered, tmp_path):

@@ -24,7 +24,8 @@ def test_reviewer_estimates_are_close(spark, sample_dir):
 
 
 def test_the_empty_user_counts_and_nobody_counts_twice(spark):
-    ratings = [(user, "P", 5, dt.datetime(year, 1, 1)) for user in ("", "U") for year in (2014, 2015)]
+    days = (dt.datetime(2014, 1, 1), dt.datetime(2015, 1, 1))
+    ratings = [(user, "P", 5, day) for user in ("", "U") for day in days]
     catalog = [product("P", categories=[["Toys", ""], None, ["Toys"]])] * 2
     summaries = sketches.reviewer_sketches(staging_of(spark, ratings * 2, catalog))
     assert bag(sketches.reviewer_estimates(summaries)) == bag(

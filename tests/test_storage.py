@@ -6,7 +6,7 @@ from starshelf.errors import QualityCheckError
 from starshelf.session import default_setting
 from starshelf.sources import files
 from starshelf.sources.keyed import KeyedTable
-from starshelf.sources.scratch import materialize, shared_folder
+from starshelf.sources.scratch import materialize, scratch_scope, shared_folder
 from starshelf.sources.tables import Table
 from starshelf.warehouse.schema import CATEGORIES, TABLES
 from starshelf.warehouse.storage import build_warehouse
@@ -104,6 +104,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_a_scratch_scope_removes_its_own_tables_only(spark):
+    before = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = materialize(before)
+    after = materialize(before)
+    remaining = [files.exists(spark, rows.inputFiles()[0]) for rows in (before, inside, after)]
+    assert remaining == [True, False, True]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -57,7 +57,9 @@ def feed(job, label, *events):
         queries.stream_better_alternatives,
     ],
 )
-def test_shuffled_batches_with_stops(spark, odd_dir, odd_tables, tmp_path, root, monkeypatch, query):
+def test_shuffled_batches_with_stops(
+    spark, odd_dir, odd_tables, tmp_path, root, monkeypatch, query
+):
     data_dir = str(tmp_path / "data")
     for table in (inputs.STAGED_RATINGS, inputs.STAGED_CATALOG):
         write_rows(Path(table.path(data_dir)), table, odd_tables[table])
