@@ -12,7 +12,7 @@ from starshelf.operators.joins import spread_join
 from starshelf.sources.keyed import KeyedTable
 from starshelf.sources.tables import Table
 from starshelf.warehouse.flatten import flatten_paths
-from starshelf.warehouse.model import Staging, record_counts, weighted_ratings
+from starshelf.warehouse.model import Staging, weighted_ratings
 
 CALENDAR_ROLLUP = Table(
     "review_calendar_rollup",
@@ -115,7 +115,7 @@ def category_days(
         .selectExpr("asin", "get(path, 0) AS root_category")
         .where("root_category != ''")
         .distinct()
-        .join(record_counts(staging.catalog), "asin")
+        .join(staging.record_counts, "asin")
     )
     days = aggregate(
         spread_join(staging.ratings.where(_within(lead_in, last_day)), roots, "asin"),

@@ -13,7 +13,7 @@ from starshelf.operators.joins import spread_join
 from starshelf.operators.ordering import number_rows_within
 from starshelf.sources.scratch import reusable
 from starshelf.warehouse import profiles
-from starshelf.warehouse.model import Staging, record_counts
+from starshelf.warehouse.model import Staging
 
 STARS = (1, 2, 3, 4, 5)
 
@@ -22,7 +22,7 @@ def _totals_per_period(staging: Staging, name: str, period: str) -> DataFrame:
     """``review_count`` and ``rating_sum`` per asin and ``period`` (SQL), as column ``name``."""
     dated = staging.ratings.withColumn(name, F.expr(period))
     totals = aggregate(dated, ["asin", name], *count_and_sum())
-    return totals.join(record_counts(staging.catalog), "asin").selectExpr(
+    return totals.join(staging.record_counts, "asin").selectExpr(
         "asin", name, "review_count * records AS review_count", "rating_sum * records AS rating_sum"
     )
 
@@ -34,19 +34,18 @@ def rating_histogram(staging: Staging) -> DataFrame:
     counts = aggregate(
         staging.ratings, ["asin"], *(f"count_if({test}) AS {name}" for name, test in bins.items())
     )
-    histogram = counts.join(record_counts(staging.catalog), "asin").selectExpr(
+    histogram = counts.join(staging.record_counts, "asin").selectExpr(
         "asin", *(f"{name} * records AS {name}" for name in bins)
     )
-
-    def up_to(star: int) -> str:
-        return "(" + " + ".join(f"stars_{lower}" for lower in STARS[:star]) + ")"
-
-    def star_at(position: str) -> str:
-        return f"CASE {' '.join(f'WHEN {up_to(s)} >= {position} THEN {s}' for s in STARS)} END"
-
-    total = up_to(STARS[-1])
-    middle = f"({star_at(f'({total} + 1) DIV 2')} + {star_at(f'({total} + 2) DIV 2')}) / 2"
-    return histogram.selectExpr("*", f"IF({total} > 0, {middle}, NULL) AS median_rating")
+    running = (" + ".join(f"stars_{lower}" for lower in STARS[:star]) for star in STARS)
+    counted = histogram.selectExpr("*", f"array({', '.join(running)}) AS up_to_star")
+    # The review at a position has one star more than there are running counts below that position.
+    lower, upper = (
+        f"1 + array_size(filter(up_to_star, n -> n < (array_max(up_to_star) + {extra}) DIV 2))"
+        for extra in (1, 2)
+    )
+    median = f"IF(array_max(up_to_star) > 0, ({lower} + {upper}) / 2, NULL) AS median_rating"
+    return counted.selectExpr(*histogram.columns, median)
 
 
 def monthly_trend(staging: Staging) -> DataFrame:
@@ -76,9 +75,8 @@ def declining_products(staging: Staging, recent_days: int = 90, min_reviews: int
 
     The days are counted back from the latest review, so the day of the run doesn't matter.
     """
-    last_rated = aggregate(staging.ratings, ["asin"], "max(review_date) AS last_date")
-    last_reviewed = last_rated.join(record_counts(staging.catalog), "asin")
-    ratings = with_totals(staging.ratings, last_reviewed, today="date(max(last_date))").selectExpr(
+    known = staging.rating_totals.join(staging.listed_asins, "asin")
+    ratings = with_totals(staging.ratings, known, today="date(max(last_review_date))").selectExpr(
         "asin",
         "double(rating) AS rating",
         f"datediff(today, date(review_date)) < {recent_days:d} AS is_recent",
@@ -97,7 +95,7 @@ def declining_products(staging: Staging, recent_days: int = 90, min_reviews: int
         " <= CAST(earlier_sum AS decimal(38, 0)) * recent"
     )
     return (
-        sides.join(record_counts(staging.catalog), "asin")
+        sides.join(staging.record_counts, "asin")
         .where(f"least(earlier, recent) * records >= {min_reviews:d} AND {has_fallen}")
         .selectExpr(
             "asin",

@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from starshelf.analytics import rankings
 from starshelf.analytics.dashboards import fill_category_dashboard
 from starshelf.errors import DataError
-from starshelf.plans.load import load_from_text, stored_staging
+from starshelf.ingest.staging import RATINGS_STAGING
+from starshelf.plans.load import load_from_text
 from starshelf.plans.refresh import refresh_warehouse
 from starshelf.quality.checks import integrity_checks, require_rows
 from starshelf.recommend import requests
 from starshelf.registry import entry_points
 from starshelf.sources.deliveries import read_lines, read_numbered_lines
 from starshelf.warehouse.model import Warehouse
-from starshelf.warehouse.storage import run_sql
+from starshelf.warehouse.storage import create_staging_views, run_sql, stored_staging
 
 Arguments = argparse.Namespace
 
@@ -91,7 +92,9 @@ def _rank_since(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run a SQL statement over the eight tables."""
+    """Run a SQL statement over the warehouse and staging tables."""
+    if RATINGS_STAGING.exists(spark, args.root):
+        create_staging_views(stored_staging(spark, args.root))
     parameters = dict(args.text) | {name: json.loads(value) for name, value in args.number}
     return run_sql(Warehouse.load(spark, args.root), args.statement, parameters)
 

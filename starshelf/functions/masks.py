@@ -1,0 +1,23 @@
+"""Sets of up to ``MASK_BITS`` members as the bits of a bigint."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+MASK_BITS = 63
+
+
+def bit_of(key: str, members: Sequence[object]) -> Column:
+    """A bit of its own for each of the members, the first lowest, and 0 for any other key."""
+    if not members:
+        return F.expr("0L")
+    index = F.array_position(F.lit(list(members)), F.col(key)).cast("int") - 1
+    bit = F.call_function("shiftleft", F.expr("1L"), index)
+    return F.when(F.col(key).isin(list(members)), bit).otherwise(0)
+
+
+def bits_in(mask: str) -> str:
+    """SQL for the array of the single bits that are set in ``mask``."""
+    every_bit = f"transform(sequence(0, {MASK_BITS - 1}), i -> shiftleft(1L, i))"
+    return f"filter({every_bit}, bit -> (bit & ({mask})) != 0)"

@@ -1,8 +1,5 @@
 """Parses catalog lines, each a Python dict literal or JSON object, and decides which to accept."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,27 +25,32 @@ COLUMNS = {
 _RECORD = "map<string,variant>"
 _MISSING_KEYS = f"array_sort(array_except(array{REQUIRED_KEYS!r}, map_keys(record)))"
 
+# Any escape but \xNN and those that JSON shares with Python. Surrogates are left to Python too.
+_OTHER_ESCAPE = r"""\\(?![xtnr"']|u(?![dD][89a-fA-F]))"""
+_HUGE_INTEGER = r":\s*+-?[0-9]{19}"
+
 
 def _is_ambiguous(line: Column) -> Column:
-    """Whether Spark might read the line otherwise than Python: escapes, keywords, huge integers."""
-    has_token = reduce(or_, map(line.contains, ("\\", "null", "true", "false")))
-    return has_token | line.rlike(r":\s*+-?[0-9]{19}")
+    """Whether Spark's JSON reader might take the line otherwise than Python would."""
+    has_keyword = line.contains("null") | line.contains("true") | line.contains("false")
+    has_other_escape = line.contains("\\") & line.rlike(_OTHER_ESCAPE)
+    return has_keyword | has_other_escape | line.rlike(_HUGE_INTEGER)
 
 
 def _read_natively(line: Column) -> Column:
     """The line's record if Spark's JSON reader is sure to get it right, else null.
 
     That reader ignores whatever follows the first value. So the line is read inside a list that
-    ends with a marker, which no line without a backslash can spell.
+    ends with a boolean marker, which a line without JSON keywords cannot imitate.
     """
-    marked = F.concat(F.lit("["), line, F.lit(r', {"\n": 0}]'))
+    escaped = F.replace(line, F.lit(r"\x"), F.lit(r"\u00"))
     values = F.from_json(
-        F.when(~_is_ambiguous(line), marked),
+        F.when(~_is_ambiguous(line), F.concat(F.lit("["), escaped, F.lit(', {"end": true}]'))),
         f"array<{_RECORD}>",
         {"allowNonNumericNumbers": "false"},
     )
     record = F.get(values, 0)
-    is_whole_line = (F.size(values) == 2) & F.map_contains_key(F.get(values, 1), "\n")
+    is_whole_line = (F.size(values) == 2) & (F.to_json(F.get(values, 1)["end"]) == "true")
     has_unique_keys = F.size(F.array_distinct(F.map_keys(record))) == F.size(record)
     return F.when(is_whole_line & has_unique_keys, record)
 

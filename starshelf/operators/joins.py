@@ -22,16 +22,14 @@ _ROWS_PER_PACK = 1_000
 class SpreadRows:
     """The large side of one or more equi-joins; its hot keys are looked for only once.
 
-    Args:
-        on: the join columns. Hot values are looked for in the first.
-        salt: what divides a hot key's rows; see :meth:`HotKeys.divide`.
+    ``salt`` says what divides a hot key's rows; see :meth:`HotKeys.divide`.
     """
 
     def __init__(self, rows: DataFrame, on: str | Sequence[str], salt: Column | None = None):
         self._rows = rows
         self._keys = [on] if isinstance(on, str) else list(on)
         self._salt = salt
-        self._hot = HotKeys(rows, self._keys[0])
+        self._hot = HotKeys(rows, *self._keys)
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """The same rows as a plain ``inner``, ``left``, ``left_semi`` or ``left_anti`` join.

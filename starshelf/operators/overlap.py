@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starshelf.functions.lookups import MASK_BITS, bit_of, bits_in
+from starshelf.functions.masks import MASK_BITS, bit_of, bits_in
 from starshelf.operators.frames import aggregate, union_all
 from starshelf.operators.joins import spread_join
 from starshelf.operators.ordering import number_rows_within, top_per_group

@@ -6,29 +6,28 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starshelf.functions.lookups import look_up
 from starshelf.sources.sizes import is_small, shuffle_partitions
 
 SALT = "_salt"
-MAX_HOT_KEYS = 500
+MAX_HOT_KEYS = 1_000
 
 _PROBE_FRACTION = 0.01
 _SALTS_PER_PARTITION = 4
 
 
 class HotKeys:
-    """How many salts each value of ``key`` needs, in proportion to its share of ``rows``.
+    """How many salts each value of a key needs, in proportion to its share of ``rows``.
 
-    Shares are estimated from a probe of the key column. The estimate only decides which task gets
+    Shares are estimated from a probe of the key columns. The estimate only decides which task gets
     a row, never whether the row is processed. A small input is not probed and has no hot keys.
     """
 
-    def __init__(self, rows: DataFrame, key: str):
+    def __init__(self, rows: DataFrame, *key_columns: str):
         self._rows = rows
-        self._key = key
+        self._key_columns = key_columns
 
     def __bool__(self) -> bool:
-        return bool(self._salts_by_value)
+        return bool(self._salts_by_hash)
 
     def divide(self, rows: DataFrame, by: Column | None = None) -> DataFrame:
         """Add ``SALT``: 0 for an ordinary key, and one of its salts for a hot one.
@@ -37,23 +36,34 @@ class HotKeys:
         also separates identical rows and is the same when a task is retried.
         """
         varying = F.spark_partition_id() if by is None else by
-        return rows.withColumn(SALT, F.pmod(varying, self._salts))
+        return rows.withColumn(SALT, F.pmod(varying, F.expr(self._salts)))
 
     def repeat(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every ``SALT`` of its key."""
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts - 1)))
+        return rows.selectExpr("*", f"explode(sequence(0, {self._salts} - 1)) AS {SALT}")
 
     @cached_property
-    def _salts(self) -> Column:
-        key, salts = F.col(self._key), dict(self._salts_by_value)
-        return F.when(key.isNull(), salts.pop(None, 1)).otherwise(look_up(key, salts, default=1))
+    def _hash(self) -> str:
+        """SQL for one number per key, nulls included, that doesn't depend on a column's width."""
+        types = dict(self._rows.dtypes)
+        columns = (f"try_cast({name} AS {types[name]})" for name in self._key_columns)
+        return f"xxhash64({', '.join(columns)})"
 
     @cached_property
-    def _salts_by_value(self) -> dict[object, int]:
+    def _salts(self) -> str:
+        """SQL for a row's number of salts. The hashed test spares most rows the search of a map."""
+        if not self:
+            return "1"
+        hashes = ", ".join(f"{value}L" for value in self._salts_by_hash)
+        entries = ", ".join(f"{value}L, {salts}" for value, salts in self._salts_by_hash.items())
+        return f"IF({self._hash} IN ({hashes}), map({entries})[{self._hash}], 1)"
+
+    @cached_property
+    def _salts_by_hash(self) -> dict[int, int]:
         if is_small(self._rows):
             return {}
-        probe = self._rows.select(self._key).sample(_PROBE_FRACTION, seed=0)
-        total_first = probe.rollup(self._key).count().orderBy(F.desc("count"), self._key)
+        probe = self._rows.sample(_PROBE_FRACTION, seed=0).selectExpr(f"{self._hash} AS key")
+        total_first = probe.rollup("key").count().orderBy(F.desc("count"), "key")
         (_, total), *hottest = total_first.take(MAX_HOT_KEYS + 1) or [(None, 0)]
         pieces = shuffle_partitions(self._rows) * _SALTS_PER_PARTITION
         salts = {value: math.ceil(pieces * count / total) for value, count in hottest}

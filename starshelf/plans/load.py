@@ -16,11 +16,6 @@ from starshelf.warehouse.model import Staging
 from starshelf.warehouse.storage import store_tables
 
 
-def stored_staging(spark: SparkSession, root: str) -> Staging:
-    """The staging tables of the warehouse at ``root``."""
-    return Staging(RATINGS_STAGING.read(spark, root), CATALOG_STAGING.read(spark, root))
-
-
 def load_from_text(
     spark: SparkSession,
     ratings_pattern: str,

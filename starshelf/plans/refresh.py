@@ -18,16 +18,15 @@ from starshelf.ingest.staging import (
 from starshelf.operators.frames import cached
 from starshelf.operators.joins import spread_join
 from starshelf.operators.ordering import first_per_group
-from starshelf.plans.load import stored_staging
 from starshelf.quality.checks import count_rows, require_rows
 from starshelf.session import concurrently
 from starshelf.sources import files
 from starshelf.sources.deliveries import fingerprint
 from starshelf.sources.scratch import materialize, reusable
 from starshelf.sources.tables import Table, checked_label
-from starshelf.warehouse.model import Staging, Warehouse, record_counts, review_fact
+from starshelf.warehouse.model import Staging, Warehouse, review_fact
 from starshelf.warehouse.schema import FACT, TABLES
-from starshelf.warehouse.storage import store_tables
+from starshelf.warehouse.storage import store_tables, stored_staging
 
 _OLD_COUNTS = Table("old_counts", ("table_name string", "row_count bigint"))
 _TOUCHED_DAYS = Table("touched_days", ("review_date timestamp_ntz",))
@@ -81,7 +80,7 @@ def _prepare(
     catalog = spread_join(old.catalog, delivered, "asin", "left_anti").unionByName(records)
 
     # Old reviews change only where an asin didn't have exactly one record before.
-    listed_once = record_counts(old.catalog).where("records = 1")
+    listed_once = old.record_counts.where("records = 1")
     reweighted = delivered.join(listed_once, "asin", "left_anti")
     affected = spread_join(old.ratings, reusable(reweighted), "asin", "left_semi")
     days = ratings.unionByName(affected).select("review_date").distinct()

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from starshelf.functions.dates import with_calendar
 from starshelf.operators.frames import aggregate, union_all
 from starshelf.warehouse.flatten import flatten_related
-from starshelf.warehouse.model import Staging, record_counts
+from starshelf.warehouse.model import Staging
 
 _COMPARED_FIELDS = ("brand", "price", "title")
 
@@ -15,7 +15,7 @@ def review_count_reconciliation(staging: Staging) -> DataFrame:
     month = ["review_year", "review_month"]
     counts = aggregate(with_calendar(staging.ratings), ["asin", *month], "count(*) AS ratings")
     return aggregate(
-        counts.join(record_counts(staging.catalog), "asin", "left"),
+        counts.join(staging.record_counts, "asin", "left"),
         month,
         "sum(ratings) AS staged_count",
         "sum(IF(records IS NULL, ratings, 0)) AS dropped_count",
@@ -42,7 +42,7 @@ def conflicting_catalog_records(staging: Staging) -> DataFrame:
         "count(*) AS version_count",
         f"array_compact(array({differing})) AS differing_fields",
     ).where("record_count > 1")
-    ratings = aggregate(staging.ratings, ["asin"], "count(*) AS ratings")
+    ratings = staging.rating_totals.selectExpr("asin", "review_count AS ratings")
     return conflicts.join(ratings, "asin", "left").selectExpr(
         *conflicts.columns, "(record_count - 1) * nvl(ratings, 0) AS surplus_reviews"
     )

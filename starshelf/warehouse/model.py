@@ -37,14 +37,24 @@ class Staging:
         return cls(STAGED_RATINGS.read(spark, data_dir), STAGED_CATALOG.read(spark, data_dir))
 
     @cached_property
+    def rating_totals(self) -> DataFrame:
+        """The ratings summed up per asin. One pass over them serves all work on products."""
+        return reusable(review_totals(self.ratings, "asin"))
+
+    @cached_property
+    def record_counts(self) -> DataFrame:
+        """``records``: how many catalog rows an asin has, and so how often its ratings count."""
+        return reusable(aggregate(self.catalog, ["asin"], "count(*) AS records"))
+
+    @property
     def rated_asins(self) -> DataFrame:
         """The distinct asins of the ratings."""
-        return reusable(self.ratings.select("asin").distinct())
+        return self.rating_totals.select("asin")
 
-    @cached_property
+    @property
     def listed_asins(self) -> DataFrame:
         """The distinct asins of the catalog."""
-        return reusable(self.catalog.select("asin").distinct())
+        return self.record_counts.select("asin")
 
     @cached_property
     def known_asins(self) -> DataFrame:
@@ -52,14 +62,9 @@ class Staging:
         return reusable(self.listed_asins.join(self.rated_asins, "asin"))
 
 
-def record_counts(catalog: DataFrame) -> DataFrame:
-    """``records``: how many catalog rows an asin has, and so how often its ratings count."""
-    return aggregate(catalog, ["asin"], "count(*) AS records")
-
-
 def weighted_ratings(staging: Staging) -> DataFrame:
     """The ratings of catalog products, each once, with its weight as ``records``."""
-    return spread_join(staging.ratings, record_counts(staging.catalog), "asin")
+    return spread_join(staging.ratings, staging.record_counts, "asin")
 
 
 def review_fact(staging: Staging) -> DataFrame:
@@ -70,7 +75,7 @@ def review_fact(staging: Staging) -> DataFrame:
 
 def product_review_totals(staging: Staging) -> DataFrame:
     """Review totals per asin. Ratings are summed before they meet the catalog."""
-    totals = review_totals(staging.ratings, "asin").join(record_counts(staging.catalog), "asin")
+    totals = staging.rating_totals.join(staging.record_counts, "asin")
     return totals.selectExpr(
         "asin",
         "review_count * records AS review_count",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starshelf.functions.reviews import count_and_sum, mean_rating
+from starshelf.functions.reviews import mean_rating
 from starshelf.operators.frames import aggregate
 from starshelf.operators.joins import spread_join
 from starshelf.sources.scratch import reusable
@@ -25,8 +25,7 @@ def product_profiles(staging: Staging, *measures: str) -> DataFrame:
         "min(array_min(map_values(sales_ranks))) AS sales_rank",
         "bool_or(exists(categories, path -> array_size(path) > 0) IS TRUE) AS is_browsable",
     )
-    rated = aggregate(staging.ratings, ["asin"], *count_and_sum())
-    profiles = listed.join(rated, "asin").selectExpr(
+    profiles = listed.join(staging.rating_totals, "asin").selectExpr(
         "asin",
         "price",
         "sales_rank",

@@ -3,15 +3,22 @@
 from collections.abc import Iterable, Mapping
 from concurrent.futures import Future
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from starshelf.ingest.staging import CATALOG_STAGING, RATINGS_STAGING
 from starshelf.quality.checks import require_rows
 from starshelf.session import job_pool
 from starshelf.sources.tables import Table
+from starshelf.warehouse.flatten import flatten_categories, flatten_related, flatten_sales_rank
 from starshelf.warehouse.model import Staging, Warehouse, derive
 from starshelf.warehouse.schema import TABLES
 
 
+def stored_staging(spark: SparkSession, root: str) -> Staging:
+    """The staging tables of the warehouse at ``root``."""
+    return Staging(RATINGS_STAGING.read(spark, root), CATALOG_STAGING.read(spark, root))
+
+
 def store_tables(staging: Staging, root: str, tables: Iterable[Table] = TABLES) -> Warehouse:
     """Replace ``tables`` under ``root``, and return a warehouse that reads them from there.
 
@@ -43,6 +50,23 @@ def run_sql(
     warehouse: Warehouse, statement: str, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
     """Run SQL over the tables' full names. ``:name`` parameters are bound as values."""
-    for name, rows in warehouse.by_name().items():
-        rows.createOrReplaceTempView(name)
+    _create_views(warehouse.by_name())
     return warehouse.products.sparkSession.sql(statement, args=dict(parameters or {}))
+
+
+def create_staging_views(staging: Staging) -> None:
+    """Let SQL also see both staging tables and the catalog's three unnested collections."""
+    _create_views(
+        {
+            RATINGS_STAGING.name: staging.ratings,
+            CATALOG_STAGING.name: staging.catalog,
+            "product_related_product_staging": flatten_related(staging.catalog),
+            "product_sales_rank_staging": flatten_sales_rank(staging.catalog),
+            "product_category_staging": flatten_categories(staging.catalog),
+        }
+    )
+
+
+def _create_views(tables: Mapping[str, DataFrame]) -> None:
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)

@@ -25,6 +25,7 @@ def printed_rows(capsys):
     [
         (["recommend", "cheaper_related", "P1"], ["P2", "P4", "P2"]),
         (["rank", "worst_selling_products", "--show", "2"], ["P6", "P3"]),
+        (["sql", "SELECT asin FROM product_sales_rank_staging WHERE sales_rank = 1"], ["P5"]),
         (["rank-since", "most_reviewed_since", "2015", "1"], ["P2"]),
         (
             [

@@ -41,6 +41,7 @@ def sample_records(sample_lines):
 def test_python_and_json_spellings_are_decoded(spark):
     titles = {
         r"{'title': 'Caf\xe9'}": "Café",
+        r"""{'title': '\"a\'\t\u20ac\x00\x27'}""": "\"a'\t€\0'",
         r"{u'title': u'\U0001f381', }": "\U0001f381",
         r'{"title": "🎁 a\/b", "x": null}': "\U0001f381 a/b",
         r"{'title': 'it\'s \\x41', 'x': True}": "it's \\x41",
@@ -59,7 +60,8 @@ def test_anything_but_exactly_one_record_is_malformed(spark):
         COMPLETE[:-9],
         COMPLETE + COMPLETE,
         f"{COMPLETE}, {COMPLETE}",
-        f"{COMPLETE}, {{}}] rest",
+        COMPLETE + r", {'end': '\x74rue'}] rest",
+        r"{'short escape': '\x4'}",
         f"[{COMPLETE}]",
         "{'mixed': null}",
         '{"price": NaN}',

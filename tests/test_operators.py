@@ -12,6 +12,7 @@ from starshelf.operators.joins import spread_join
 from starshelf.operators.ordering import as_of_join, leading_rows, number_rows, number_rows_within
 from starshelf.operators.overlap import similar_pairs, top_overlaps
 from starshelf.operators.paths import top_two_step_targets
+from starshelf.operators.skew import HotKeys
 from tests.support import bag, frame, plan_of, settings
 
 
@@ -52,6 +53,14 @@ def test_a_hot_key_is_shared_among_tasks_without_a_broadcast(spark, hot_key):
     assert "Broadcast" not in plan_of(joined)
 
 
+@pytest.mark.usefixtures("large_input_plans")
+def test_only_the_lookup_rows_of_a_whole_hot_key_are_repeated(spark):
+    rows = skewed_rows(spark, "'8'").selectExpr("'same' AS list", "int(key) AS pos")
+    lookup = spark.range(1000).selectExpr("'same' AS list", "id AS pos")
+    copies = bag(HotKeys(rows, "list", "pos").repeat(lookup).select("pos"))
+    assert [pos for (pos,), count in copies.items() if count > 1] == [8]
+
+
 @pytest.mark.usefixtures("either_plan")
 @pytest.mark.parametrize("count", [0, 1, 500])
 def test_rows_are_numbered_without_gaps(spark, count):

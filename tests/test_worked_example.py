@@ -6,12 +6,12 @@ import pytest
 
 from starshelf.analytics import rankings
 from starshelf.errors import QualityCheckError
-from starshelf.plans.load import load_from_text, stored_staging
+from starshelf.plans.load import load_from_text
 from starshelf.quality.checks import integrity_checks
 from starshelf.recommend import requests
 from starshelf.warehouse.model import Warehouse
 from starshelf.warehouse.schema import TABLES
-from starshelf.warehouse.storage import run_sql
+from starshelf.warehouse.storage import run_sql, stored_staging
 from tests import example
 from tests.support import bag, in_order, plan_of, product, staging_of
 
