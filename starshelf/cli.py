@@ -8,6 +8,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starshelf.analytics import rankings
@@ -192,7 +193,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = builder.config(map=DEFAULT_SETTINGS | dict(args.conf)).getOrCreate()
     try:
         result = args.action(spark, args)
-    except DataError as error:
+    except (AnalysisException, DataError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     if args.output:

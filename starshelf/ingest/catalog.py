@@ -7,6 +7,7 @@ from starshelf.functions import variants
 from starshelf.functions.literals import dict_as_json
 from starshelf.functions.text import has_content
 from starshelf.operators.frames import evaluated_once
+from starshelf.sources.sizes import across_cores
 
 # The keys that a record must have. Case matters; the values may be null.
 REQUIRED_KEYS = ("asin", "title", "price", "related", "salesRank", "brand", "categories")
@@ -62,7 +63,8 @@ def parse_records(lines: DataFrame) -> DataFrame:
     ``shapes`` describes the values as they were before they became JSON.
     """
     line = F.col("raw_line")
-    native = evaluated_once(lines.withColumn("native", _read_natively(line)), "native")
+    native = across_cores(lines).withColumn("native", _read_natively(line))
+    native = evaluated_once(native, "native")
     parsed = native.withColumn("json", dict_as_json(F.when(F.isnull("native"), line))).selectExpr(
         *lines.columns,
         f"coalesce(native, from_json(json.record, '{_RECORD}')) AS record",

@@ -29,37 +29,42 @@ def load_from_text(
     A staging table that was already finished from the very same files is not parsed again, so a
     rerun after a stop goes on from there. An empty table fails the load.
     """
-    stage = partial(_stage_once, spark, root, strict=strict)
+    stage = partial(_stage_once, root, strict=strict)
+    rating_files, catalog_files = _Files(spark, ratings_pattern), _Files(spark, catalog_pattern)
     ratings, catalog = concurrently(
         spark,
-        lambda: stage(RATINGS_STAGING, ratings_pattern, stage_ratings, zone=zone),
-        lambda: stage(CATALOG_STAGING, catalog_pattern, stage_catalog),
+        lambda: stage(RATINGS_STAGING, rating_files, stage_ratings, zone=zone),
+        lambda: stage(CATALOG_STAGING, catalog_files, stage_catalog),
     )
     warehouse = store_tables(Staging(ratings, catalog), root)
     staged = {RATINGS_STAGING.name: ratings, CATALOG_STAGING.name: catalog}
     return require_rows(staged | warehouse.by_name())
 
 
+class _Files:
+    """The lines of the matching files, and a ``version`` that changes if any of the files does."""
+
+    def __init__(self, spark: SparkSession, pattern: str):
+        self.lines = read_lines(spark, pattern)
+        listing = spark.read.format("binaryFile").load(pattern)
+        (self.version,) = listing.selectExpr(
+            "bit_xor(xxhash64(path, length, modificationTime))"
+        ).first()
+
+
 def _stage_once(
-    spark: SparkSession,
-    root: str,
-    table: Table,
-    pattern: str,
-    stage: Callable[..., DataFrame],
-    **options: object,
+    root: str, table: Table, source: _Files, stage: Callable[..., DataFrame], **options: object
 ) -> DataFrame:
-    folder = table.path(root)
-    listing = spark.read.format("binaryFile").load(pattern)
-    source = listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+    spark, folder = source.lines.sparkSession, table.path(root)
 
     def receipt() -> str:
         """A name that changes with the input files, the options and the table's own files."""
         parts = [name for name in files.names_in(spark, folder) if name.startswith("part")]
-        digest = hashlib.sha256(repr((source, sorted(options.items()), parts)).encode())
+        digest = hashlib.sha256(repr((source.version, sorted(options.items()), parts)).encode())
         return f"{folder}/_STAGED-{digest.hexdigest()[:24]}"
 
     if files.exists(spark, receipt()):
         return table.read(spark, root)
-    staged = stage(read_lines(spark, pattern), root, **options)
+    staged = stage(source.lines, root, **options)
     files.mark(spark, receipt())
     return staged
