@@ -2,9 +2,10 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from operator import itemgetter
 from pathlib import Path
+from typing import NamedTuple
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 from tests import odd_data
 from tests.support import settings, write_data_folder
@@ -15,6 +16,14 @@ LARGE_INPUT_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+_CASE = itemgetter("query", "data", "session")
+
+
+class QueryRun(NamedTuple):
+    data_dir: str
+    columns: list[str]
+    rows: list[Row]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -24,6 +33,7 @@ def spark(tmp_path_factory):
         "spark.log.level": "FATAL",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.maxMetadataStringLength": "1000",
         # On tiny inputs the time goes into compiling and describing plans.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         "spark.sql.codegen.cache.maxEntries": "5000",
@@ -45,6 +55,12 @@ def large_input_plans(spark):
         yield
 
 
+@pytest.fixture(scope="session")
+def plain_session(spark):
+    """A session that the ``large_input_plans`` of another test don't affect."""
+    return spark.newSession()
+
+
 @pytest.fixture(scope="session")
 def large_input_session(spark):
     session = spark.newSession()
@@ -55,17 +71,14 @@ def large_input_session(spark):
 
 @pytest.fixture(scope="module")
 def started_queries(request):
-    """The future columns and rows of each ``(query, data, session)`` that the module's tests use.
-
-    A query on tiny tables keeps only one core busy, so they run side by side.
-    """
+    """Starts the queries of a module's tests side by side; each keeps only one core busy."""
 
     def run(query, data_dir, session):
         result = query(session, data_dir)
-        return result.columns, result.collect()
+        return QueryRun(data_dir, result.columns, result.collect())
 
-    tests = [item for item in request.session.items if item.module is request.module]
-    cases = [itemgetter("query", "data", "session")(test.callspec.params) for test in tests]
+    tests = (test for test in request.session.items if test.module is request.module)
+    cases = [_CASE(test.callspec.params) for test in tests if "outcome" in test.fixturenames]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {
         (query, *names): pool.submit(run, query, *map(request.getfixturevalue, names))
@@ -74,6 +87,12 @@ def started_queries(request):
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture
+def outcome(started_queries, query, data, session):
+    """The future run of ``query``. The parameters ``data`` and ``session`` name fixtures."""
+    return started_queries[query, data, session]
+
+
 @pytest.fixture(params=["small_input", "large_input"])
 def either_plan(request):
     if request.param == "large_input":

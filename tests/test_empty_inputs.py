@@ -22,11 +22,10 @@ def empty_dir(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("query", entry_points().values())
-@pytest.mark.parametrize(("data", "session"), [("empty_dir", "spark")])
-def test_empty_inputs(started_queries, query, data, session):
-    outcome = started_queries[query, data, session]
+@pytest.mark.parametrize(("data", "session"), [("empty_dir", "plain_session")])
+def test_empty_inputs(query, outcome):
     if query.__name__ in BUILDS - UNCHECKED - set(REPORTS):
         assert isinstance(outcome.exception(), QualityCheckError)
     else:
-        _, rows = outcome.result()
+        rows = outcome.result().rows
         assert [row[1] for row in rows] == [0] * REPORTS.get(query.__name__, 0)

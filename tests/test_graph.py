@@ -14,6 +14,11 @@ from tests.support import bag, frame, select
 LINK = "source int, target int"
 
 
+def on_sample_and_odd_rows(query):
+    cases = [(query, data, "plain_session") for data in ("sample_dir", "odd_dir")]
+    return pytest.mark.parametrize(("query", "data", "session"), cases)
+
+
 def graph_of(data_dir, condition="true"):
     nodes = [asin for (asin,) in select(data_dir, "SELECT asin FROM known")]
     links = "SELECT DISTINCT asin, related_asin FROM known_links WHERE asin <> related_asin"
@@ -63,10 +68,11 @@ def assert_most_visited(rows, starts, nodes, links, limit):
             assert score == pytest.approx(best[pos - 1], rel=0.01)
 
 
-def test_link_importance_is_within_a_thousandth(spark, sample_dir):
-    nodes, links = graph_of(sample_dir)
+@on_sample_and_odd_rows(queries.product_link_importance)
+def test_link_importance_is_within_a_thousandth(outcome):
+    data_dir, _, result = outcome.result()
+    nodes, links = graph_of(data_dir)
     visits = visits_from_each_start(nodes, links).sum(axis=1)
-    result = queries.product_link_importance(spark, sample_dir).collect()
     exact = dict(zip(nodes, visits / visits.sum()))
     assert {row.asin: row.score for row in result} == pytest.approx(exact, rel=0.001)
     leaving, arriving = (Counter(ends) for ends in zip(*links))
@@ -82,10 +88,11 @@ def test_page_rank_with_a_cycle_a_dead_end_and_an_unlinked_node(spark):
     assert dict(scores.collect()) == pytest.approx(exact, rel=0.001)
 
 
-def test_affinity_is_within_a_hundredth(spark, sample_dir):
-    requested = select(sample_dir, "SELECT asin FROM known SEMI JOIN product_requests USING (asin)")
-    rows = queries.requested_product_affinity(spark, sample_dir).collect()
-    assert_most_visited(rows, [asin for (asin,) in requested], *graph_of(sample_dir), limit=20)
+@on_sample_and_odd_rows(queries.requested_product_affinity)
+def test_affinity_is_within_a_hundredth(outcome):
+    data_dir, _, rows = outcome.result()
+    requested = select(data_dir, "SELECT asin FROM known SEMI JOIN product_requests USING (asin)")
+    assert_most_visited(rows, [asin for (asin,) in requested], *graph_of(data_dir), limit=20)
 
 
 def test_walks_in_several_passes_list_only_what_they_can_reach(spark, monkeypatch):
@@ -98,13 +105,11 @@ def test_walks_in_several_passes_list_only_what_they_can_reach(spark, monkeypatc
     assert_most_visited(visited.collect(), starts, nodes, links, limit=3)
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
-def test_families_are_the_connected_components(spark, request, data):
-    data_dir = request.getfixturevalue(data)
+@on_sample_and_odd_rows(queries.product_families)
+def test_families_are_the_connected_components(outcome):
+    data_dir, _, rows = outcome.result()
     groups = components_of(*graph_of(data_dir, "relation_type = 'bought_together'"))
-    assert bag(queries.product_families(spark, data_dir)) == bag(
-        (asin, min(group), len(group)) for asin, group in groups.items()
-    )
+    assert bag(rows) == bag((asin, min(group), len(group)) for asin, group in groups.items())
 
 
 @pytest.mark.usefixtures("large_input_plans")
@@ -115,11 +120,12 @@ def test_a_long_chain_and_a_large_star_are_two_components(spark):
     assert bag(labels.select("label")) == {(0,): 299, (1_000,): 2_000}
 
 
-def test_communities_come_close_to_the_browse_roots(spark, sample_dir):
-    nodes, links = graph_of(sample_dir)
+@on_sample_and_odd_rows(queries.product_communities)
+def test_communities_come_close_to_the_browse_roots(outcome):
+    data_dir, _, result = outcome.result()
+    nodes, links = graph_of(data_dir)
     roots = "SELECT asin, min(nullif(path[1], '')) FROM listed_paths GROUP BY asin"
-    by_root = defaultdict(lambda: None, select(sample_dir, roots))
-    result = queries.product_communities(spark, sample_dir).collect()
+    by_root = defaultdict(lambda: None, select(data_dir, roots))
     labels = {row.asin: row.community_id for row in result}
     sizes, components = Counter(labels.values()), components_of(nodes, links)
 

@@ -27,14 +27,19 @@ def parse(spark, lines):
     return parse_catalog_lines(lines_of(spark, lines)).orderBy("line_no").collect()
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def sample_lines(sample_dir):
-    return dict(select(sample_dir, "FROM catalog_lines"))
+def delivered_lines(data_dir):
+    return dict(select(data_dir, "FROM catalog_lines"))
 
 
 @pytest.fixture(scope="module")
-def sample_records(sample_lines):
-    records = {number: record_of(line) for number, line in sample_lines.items()}
+def records(delivered_lines):
+    records = {number: record_of(line) for number, line in delivered_lines.items()}
     return {number: record for number, record in records.items() if record is not None}
 
 
@@ -142,57 +147,57 @@ def test_the_profile_names_kinds_as_they_were_written(spark):
     )
 
 
-def test_the_sample_is_staged_or_quarantined_line_by_line(spark, sample_dir, sample_lines, root):
-    staged = queries.stage_catalog(spark, sample_dir, root)
-    assert bag(staged) == bag(accepted_rows(sample_lines.values()))
-    assert staged.count() + CATALOG_QUARANTINE.read(spark, root).count() == len(sample_lines)
+def test_each_line_is_staged_or_quarantined(spark, data_dir, delivered_lines, root):
+    staged = queries.stage_catalog(spark, data_dir, root)
+    assert bag(staged) == bag(accepted_rows(delivered_lines.values()))
+    assert staged.count() + CATALOG_QUARANTINE.read(spark, root).count() == len(delivered_lines)
 
 
-def test_the_sample_rejects_are_explained_and_kept(spark, sample_dir, sample_lines, root):
+def test_rejects_are_explained_and_kept(spark, data_dir, delivered_lines, root):
     expected = []
-    for number, line in sample_lines.items():
+    for number, line in delivered_lines.items():
         record = record_of(line)
         missing = None if record is None else sorted(REQUIRED - set(record))
         if reason_of(record):
             expected.append((number, reason_of(record), columns_of(record or {})[0], missing, line))
-    assert bag(queries.catalog_rejects(spark, sample_dir, root)) == bag(r[:-1] for r in expected)
+    assert bag(queries.catalog_rejects(spark, data_dir, root)) == bag(r[:-1] for r in expected)
     assert bag(audit.CATALOG_REJECTS.read(spark, root)) == bag(expected)
 
 
-def test_the_sample_profile_counts_every_key(spark, sample_dir, sample_records):
+def test_the_profile_counts_every_key(spark, data_dir, records):
     kinds = {"NoneType": "null", "bool": "boolean", "int": "integer", "str": "string"}
     seen, empty = Counter(), Counter()
-    for record in sample_records.values():
+    for record in records.values():
         for key, value in record.items():
             kind = kinds.get(type(value).__name__, type(value).__name__)
             seen[key, kind] += 1
             empty[key, kind] += value in ("", [], {})
-    assert bag(queries.catalog_key_profile(spark, sample_dir)) == bag(
-        (*entry, count, empty[entry], count / len(sample_records)) for entry, count in seen.items()
+    assert bag(queries.catalog_key_profile(spark, data_dir)) == bag(
+        (*entry, count, empty[entry], count / len(records)) for entry, count in seen.items()
     )
 
 
-def test_each_cleaning_step_on_its_own(spark, sample_dir, sample_records):
-    typed = {number: columns_of(record) for number, record in sample_records.items()}
-    assert bag(queries.ingest_metadata(spark, sample_dir)) == bag(
-        (sorted(sample_records[number]), *row) for number, row in typed.items()
+def test_each_cleaning_step_on_its_own(spark, data_dir, records):
+    typed = {number: columns_of(record) for number, record in records.items()}
+    assert bag(queries.ingest_metadata(spark, data_dir)) == bag(
+        (sorted(records[number]), *row) for number, row in typed.items()
     )
-    assert bag(queries.require_catalog_keys(spark, sample_dir)) == bag(
-        (number, row[0]) for number, row in typed.items() if REQUIRED <= set(sample_records[number])
+    assert bag(queries.require_catalog_keys(spark, data_dir)) == bag(
+        (number, row[0]) for number, row in typed.items() if REQUIRED <= set(records[number])
     )
-    assert bag(queries.require_brand(spark, sample_dir)) == bag(
+    assert bag(queries.require_brand(spark, data_dir)) == bag(
         (number, row[0], row[3]) for number, row in typed.items() if (row[3] or "").split()
     )
-    assert bag(queries.project_catalog(spark, sample_dir)) == bag(
+    assert bag(queries.project_catalog(spark, data_dir)) == bag(
         (number, *row) for number, row in typed.items()
     )
 
 
-def test_both_staging_tables_are_counted_as_read_back(spark, sample_dir, sample_lines):
-    ratings = select(sample_dir, "FROM delivered_ratings")
-    assert bag(queries.stage_parquet(spark, sample_dir)) == bag(
+def test_both_staging_tables_are_counted_as_read_back(spark, data_dir, delivered_lines):
+    ratings = select(data_dir, "FROM delivered_ratings")
+    assert bag(queries.stage_parquet(spark, data_dir)) == bag(
         [
             ("product_review_record_staging", len(ratings), True),
-            ("metadata_staging", len(accepted_rows(sample_lines.values())), True),
+            ("metadata_staging", len(accepted_rows(delivered_lines.values())), True),
         ]
     )

@@ -217,6 +217,28 @@ def test_estimated_prices_beat_the_median(spark, sample_dir, root):
     assert bag(result) <= bag(prices.score_prices(features, root).drop("features"))
 
 
+def test_prices_follow_the_category_and_ignore_held_out_prices(spark, root):
+    def price(asin, usual):
+        return 1e6 if is_held_out(asin) else usual
+
+    shelves = {"Pins": 2.0, "Pianos": 900.0}
+    priced = [
+        product(f"{name}{n}", price=price(f"{name}{n}", usual), categories=[[name]])
+        for name, usual in shelves.items()
+        for n in range(200)
+    ]
+    unpriced = [
+        *[product("pin", price=None, categories=[None, ["Pins", None, ""]])] * 2,
+        product("piano", price=0.0, categories=[["Pianos"]]),
+        product("bare", price=-1.0, title=None, brand="New", categories=None),
+        product(None, price=None),
+    ]
+    result = prices.estimate_missing_prices(staging_of(spark, [], priced + unpriced).catalog, root)
+    estimates = dict(result.where("actual_price IS NULL").drop("actual_price").collect())
+    assert 2 < estimates.pop("bare") < 900
+    assert estimates == pytest.approx({"pin": 2, "piano": 900}, rel=0.1)
+
+
 def test_five_segments_explain_most_of_the_spread(spark, sample_dir, root):
     result = queries.reviewer_segments(spark, sample_dir, root).collect()
     figures = """

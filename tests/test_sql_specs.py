@@ -11,11 +11,11 @@ QUERIES = [pytest.param(query, id=name) for name, query in entry_points().items(
 
 @pytest.mark.parametrize("query", QUERIES)
 @pytest.mark.parametrize(
-    ("data", "session"), [("sample_dir", "spark"), ("odd_dir", "large_input_session")]
+    ("data", "session"), [("sample_dir", "plain_session"), ("odd_dir", "large_input_session")]
 )
-def test_the_query_returns_the_rows_of_its_sql(request, started_queries, query, data, session):
-    columns, rows = started_queries[query, data, session].result()
-    expected_columns, expected = run_duckdb(request.getfixturevalue(data), sql_for(query))
+def test_the_query_returns_the_rows_of_its_sql(query, outcome):
+    run = outcome.result()
+    columns, expected = run_duckdb(run.data_dir, sql_for(query))
     assert expected
-    assert columns == expected_columns
-    assert bag(rows) == bag(expected)
+    assert run.columns == columns
+    assert bag(run.rows) == bag(expected)
