@@ -75,15 +75,16 @@ def substitute_products(
 
 def link_follow_through(staging: Staging) -> DataFrame:
     """Per relation type, how often a product's reviewers go on to review the linked product."""
-    daily = aggregate(
+    earliest = aggregate(
         _signed_ratings(staging),
         ["user_id", "asin"],
-        "min(struct(review_date, ~rating AS highest_first, rating)) AS earliest",
+        "min(struct(review_date, ~rating AS highest_first, rating)) AS first",
     )
-    firsts = materialize(
-        daily.select("user_id", "asin", "earliest.review_date", "earliest.rating")
+    firsts = materialize(earliest.select("user_id", "asin", "first.review_date", "first.rating"))
+    # A product that only nameless users rated is known too, with no reviewers.
+    reviewers = reusable(
+        aggregate(union_all([firsts, staging.known_asins]), ["asin"], "count(user_id) AS reviewers")
     )
-    reviewers = reusable(aggregate(firsts, ["asin"], "count(*) AS reviewers"))
     listed = flatten_related(staging.catalog).where("asin != related_asin").distinct()
     links = reusable(profiles.with_both_ends(reusable(listed), reviewers))
 

@@ -66,7 +66,7 @@ def _with_repeats(random: Random, rows: list) -> list:
 
 
 def _rated_asin(random: Random) -> str:
-    """A third are the hot asin; three listed asins are never rated."""
+    """A third are the hot asin; three listed asins never come up."""
     others = ASINS[:-6] + ASINS[-3:] + UNLISTED
     return HOT_ASIN if random.random() < 1 / 3 else random.choice(others)
 
@@ -105,7 +105,8 @@ def _ratings(random: Random) -> list:
         for _ in range(400)
     ]
     falling = [("U1", ASINS[2], 5, DAYS[1])] * 20 + [("U2", ASINS[2], 1, DAYS[-1])] * 20
-    return _with_repeats(random, rows + falling)
+    only_nameless = [("", ASINS[-4], 3, DAYS[2])]
+    return _with_repeats(random, rows + falling + only_nameless)
 
 
 def _rating_lines(random: Random) -> list:
