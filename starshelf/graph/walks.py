@@ -5,6 +5,7 @@ scores are ``v`` scaled to sum to 1. In this form a node without links needs no
 The change of ``v`` in the last step bounds the error that remains.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -22,11 +23,17 @@ WALKS_PER_PASS = 16
 _STEPS_PER_CHECKPOINT = 8
 _ROUNDING_NOISE = 1e-13
 
+# The slowest changes shrink by about 0.8 a step, so four times the last one is still to come.
+_LEAP = "greatest({0} + 4 * {0}_change, {0} / 2) AS {0}"
+_PROGRESS = """
+    struct(
+        sum({0}), sum(greatest({0}_change, 0)), sum(greatest(-{0}_change, 0)), max(abs({0}_change))
+    ) AS {0}"""
+
 
 class _Progress(NamedTuple):
     """Sums over all nodes for one walk."""
 
-    started: float
     visits: float
     gained: float
     lost: float
@@ -41,11 +48,6 @@ class _Progress(NamedTuple):
         """A bound on the relative error of ``visits``."""
         return self.unsettled * DAMPING / (1 - DAMPING) / self.visits
 
-    @property
-    def correction(self) -> float:
-        """The factor that balances the visits gained and lost, which removes the slowest drift."""
-        return self.started / (self.started - self.gained + self.lost)
-
 
 def page_rank(nodes: DataFrame, links: DataFrame, tolerance: float = 0.0009) -> DataFrame:
     """The ``score`` of every ``node``, each within a relative ``tolerance``.
@@ -131,33 +133,25 @@ def _walk(
         return moves.selectExpr("target AS node", *each("{0} * share AS {0}"))
 
     visits = starts = materialize(starts)
+    leaps, unsettled = True, math.inf
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT - 1):
             visits = aggregate(followed(visits).union(starts), ["node"], *each("sum({0}) AS {0}"))
         # The join implies this filter. Stating it lets both uses below share one shuffle.
         visits = visits.where("node IS NOT NULL")
-        last_step = union_all(
-            [
-                followed(visits),
-                starts.selectExpr("*", *each("{0} AS {0}_start")),
-                visits.selectExpr("node", *each("{0} AS {0}_before")),
-            ]
-        )
-        state, sums = materialize_and_measure(
-            aggregate(
-                last_step,
-                ["node"],
-                *each("nvl(sum({0}), 0) AS {0}"),
-                *each("sum({0}_start) AS {0}_start"),
-                *each("nvl(sum({0}), 0) - nvl(sum({0}_before), 0) AS {0}_change"),
-            ),
-            *each(
-                "struct(sum({0}_start), sum({0}), sum(greatest({0}_change, 0)),"
-                " sum(greatest(-{0}_change, 0)), max(abs({0}_change))) AS {0}"
-            ),
+        before = visits.selectExpr("node", *each("{0} AS {0}_before"))
+        last_step = aggregate(
+            union_all([followed(visits), starts, before]),
+            ["node"],
+            *each("nvl(sum({0}), 0) AS {0}"),
+            *each("nvl(sum({0}), 0) - nvl(sum({0}_before), 0) AS {0}_change"),
         )
+        state, sums = materialize_and_measure(last_step, *each(_PROGRESS))
         progress = [_Progress(*sums[walk]) for walk in walks]
         yield state, progress
-        visits = state.selectExpr(
-            "node", *(f"{w} * {p.correction!r}D AS {w}" for w, p in zip(walks, progress))
-        )
+
+        # Leaping ahead is given up as soon as it does worse than plain steps are sure to.
+        guaranteed = unsettled * DAMPING**_STEPS_PER_CHECKPOINT
+        unsettled = sum(walk.unsettled for walk in progress)
+        leaps = leaps and unsettled <= guaranteed
+        visits = state.selectExpr("node", *each(_LEAP if leaps else "{0}"))

@@ -24,7 +24,7 @@ USER_TOTALS = Table(
 
 def _delivered(lines: DataFrame, catalog: DataFrame, root: str, delivery_id: str) -> Staging:
     quarantine_root = f"{root}/deliveries/{checked_label(delivery_id)}"
-    return Staging(screen_ratings(lines, quarantine_root), catalog)
+    return Staging(reusable(screen_ratings(lines, quarantine_root)), catalog)
 
 
 def append_to_fact(

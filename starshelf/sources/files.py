@@ -4,41 +4,36 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path objects for ``path``."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty file that records a finished step."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     system.create(location, True).close()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is missing."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def discard(spark: SparkSession, folder: str) -> None:
-    """Remove a scratch folder that this run has created."""
-    system, location = _resolve(spark, folder)
-    system.delete(location, True)
-
-
 def publish(spark: SparkSession, source: str, target: str) -> None:
     """Move the data files under ``source`` to the same subfolders of ``target``."""
-    system, origin = _resolve(spark, source)
-    _, destination = _resolve(spark, target)
+    system, origin = resolve(spark, source)
+    _, destination = resolve(spark, target)
     system.mkdirs(destination)
     for status in system.listStatus(origin):
         name = status.getPath().getName()

@@ -70,4 +70,5 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for path in made:
-            files.discard(spark, path)
+            system, own_table = files.resolve(spark, path)
+            system.delete(own_table, True)

@@ -115,6 +115,7 @@ def test_category_winners_and_reviewers(warehouse):
 def test_sql_parameters_are_values(warehouse):
     statement = "SELECT asin FROM product_dimension WHERE brand = :brand AND price > :price"
     assert bag(run_sql(warehouse, statement, {"brand": "Acme", "price": 5})) == {("P1",): 1}
+    # A made-up injection attempt.
     assert not bag(run_sql(warehouse, statement, {"brand": "x' OR '1'='1", "price": 0}))
 
 
