@@ -1,5 +1,7 @@
 """The few file operations that commits need, on whatever file system a path names."""
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -30,6 +32,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def last_names_first(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names of the matching files in descending order, fetched only as they are needed."""
+    system, location = resolve(spark, pattern)
+    matches = system.globStatus(location) or []
+    return (matches[index].getPath().getName() for index in reversed(range(len(matches))))
+
+
 def publish(spark: SparkSession, source: str, target: str) -> None:
     """Move the data files under ``source`` to the same subfolders of ``target``."""
     system, origin = resolve(spark, source)

@@ -1,6 +1,6 @@
 """Tables that are updated by key, in atomic commits that can be repeated safely."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,11 +50,11 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._commits())
+        return any(self._newest_first())
 
     def has(self, label: str) -> bool:
         """Whether a commit with this label has completed."""
-        return any(commit.label == label for commit in self._commits())
+        return any(commit.label == label for commit in self._newest_first(checked_label(label)))
 
     def read(self) -> DataFrame:
         """The current rows. Later commits don't affect the returned DataFrame."""
@@ -99,19 +99,24 @@ class KeyedTable:
         if len(self._live_commits()) > self._compact_after:
             self._commit(self.read(), SNAPSHOT, label)
 
-    def _commits(self) -> list[_Commit]:
-        names = files.names_in(self._spark, f"{self._folder}/_commits")
-        return [_Commit(*name.split("-", 2)) for name in names]
+    def _newest_first(self, ending: str = "") -> Iterator[_Commit]:
+        names = files.last_names_first(self._spark, f"{self._folder}/_commits/[0-9]*{ending}")
+        return (_Commit(*name.split("-", 2)) for name in names)
 
     def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        snapshots = [index for index, commit in enumerate(commits) if commit.kind == SNAPSHOT]
-        return commits[snapshots[-1] :] if snapshots else []
+        """The latest snapshot and the changes after it, oldest first."""
+        live = []
+        for commit in self._newest_first():
+            live.insert(0, commit)
+            if commit.kind == SNAPSHOT:
+                break
+        return live
 
     def _scan(self, commit: _Commit, schema: str) -> DataFrame:
         return self._spark.read.schema(schema).parquet(f"{self._folder}/{commit.name}")
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
-        commit = _Commit(f"{len(self._commits()):010d}", kind, checked_label(label))
+        number = next((int(latest.number) + 1 for latest in self._newest_first()), 0)
+        commit = _Commit(f"{number:010d}", kind, label)
         rows.write.mode("overwrite").parquet(f"{self._folder}/{commit.name}")
         files.mark(self._spark, f"{self._folder}/_commits/{commit.name}")

@@ -14,7 +14,7 @@ from starshelf.sources.tables import Table
 from starshelf.specs import sql_for
 from starshelf.warehouse.model import Staging, Warehouse
 from starshelf.warehouse.schema import FACT, TABLES
-from starshelf.warehouse.storage import store_tables
+from starshelf.warehouse.storage import store_tables, stored_staging
 from tests import example
 from tests.catalog_model import accepted_rows
 from tests.support import (
@@ -92,7 +92,7 @@ def test_a_stopped_and_repeated_refresh_equals_a_full_build(
     assert bag(queries.refresh_warehouse(spark, odd_dir, root)) == report
     assert data_files(root) == written
 
-    merged, staged = Staging.read(spark, merged_dir), load.stored_staging(spark, root)
+    merged, staged = Staging.read(spark, merged_dir), stored_staging(spark, root)
     assert (bag(staged.ratings), bag(staged.catalog)) == (bag(merged.ratings), bag(merged.catalog))
     for table in TABLES:
         assert bag(table.read(spark, root)) == bag(Warehouse.from_staging(merged)[table])

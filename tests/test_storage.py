@@ -82,7 +82,7 @@ def test_a_keyed_table_applies_each_commit_once_and_in_order(spark, root, compac
     assert not bag(table.read())
     table.replace(pairs(spark, ("a", 1), ("a", 1), ("b", 1), ("c", 1), (None, 1)), "start")
     table.upsert(pairs(spark, ("a", 2), ("d", 2)), "two", removed=pairs(spark, ("b",), ("a",)))
-    table.upsert(pairs(spark, ("b", 3)), "three", removed=pairs(spark, ("d",), ("b",)))
+    table.upsert(pairs(spark, ("b", 3)), "before-four", removed=pairs(spark, ("d",), ("b",)))
     table.upsert(pairs(spark, ("a", 99)), "two")
     table.upsert(pairs(spark, ("e", 4)), "four")
     assert bag(table.read()) == bag([("a", 2), ("b", 3), ("c", 1), ("e", 4), (None, 1)])
