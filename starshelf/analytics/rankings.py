@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starshelf.functions.reviews import count_and_sum, mean_rating
-from starshelf.operators.frames import aggregate
+from starshelf.functions.reviews import mean_rating
 from starshelf.operators.joins import spread_join
 from starshelf.operators.ordering import Order, first_per_group, number_rows
 from starshelf.warehouse.model import Warehouse
@@ -31,7 +30,7 @@ def _category_winners(warehouse: Warehouse, products: DataFrame, order: Order) -
 
 
 def _with_reviews_in(warehouse: Warehouse, period: Column) -> DataFrame:
-    totals = aggregate(warehouse.fact.where(period), ["asin"], *count_and_sum())
+    totals = warehouse.product_totals_in(period)
     figures = totals.selectExpr("asin", "review_count", f"{mean_rating()} AS avg_rating")
     products = spread_join(warehouse.products, figures, "asin")
     return products.select(*figures.columns, "brand", "title", "price")

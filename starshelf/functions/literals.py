@@ -7,6 +7,7 @@ import ast
 import json
 import sys
 import warnings
+from contextlib import suppress
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 # The helpers travel with the UDF, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_UNREADABLE = (ValueError, SyntaxError, TypeError, OverflowError, MemoryError, RecursionError)
 _KINDS = {
     "NoneType": "null",
     "bool": "boolean",
@@ -32,15 +34,6 @@ def _parse_json(line: str) -> object:
     return json.loads(line, parse_constant=int)
 
 
-def _parse(line: str) -> object:
-    for parser in (_parse_json, ast.literal_eval):
-        try:
-            return parser(line)
-        except (ValueError, SyntaxError, TypeError, OverflowError, MemoryError, RecursionError):
-            continue
-    return None
-
-
 def _within_json(value: object) -> object:
     """Drop the keys, and null the values, that JSON has no form for."""
     if isinstance(value, dict):
@@ -55,11 +48,15 @@ def _shape(value: object) -> dict:
 
 
 def _rewrite(line: str | None) -> tuple[str | None, str | None]:
-    record = None if line is None else _parse(line)
-    if not isinstance(record, dict):
+    if line is None:
         return None, None
-    plain = _within_json(record)
-    return json.dumps(plain), json.dumps({key: _shape(record[key]) for key in plain})
+    for parse in (_parse_json, ast.literal_eval):
+        with suppress(*_UNREADABLE):
+            record = parse(line)
+            if isinstance(record, dict):
+                plain = _within_json(record)
+                return json.dumps(plain), json.dumps({key: _shape(record[key]) for key in plain})
+    return None, None
 
 
 def _rewrite_batch(lines: pd.Series) -> pd.DataFrame:

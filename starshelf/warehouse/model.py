@@ -8,7 +8,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from starshelf.functions.dates import with_calendar
 from starshelf.functions.reviews import EXTREMES, review_stats, review_totals
@@ -158,8 +158,9 @@ class Warehouse:
     best_ranks = _table_property(schema.BEST_RANKS)
     categories = _table_property(schema.CATEGORIES)
 
-    def __init__(self, open_table: Callable[[Table], DataFrame]):
+    def __init__(self, open_table: Callable[[Table], DataFrame], staging: Staging | None = None):
         self._open_table = open_table
+        self._staging = staging
         self._opened: dict[Table, DataFrame] = {}
 
     def __getitem__(self, table: Table) -> DataFrame:
@@ -171,6 +172,17 @@ class Warehouse:
         """All eight tables under their full names."""
         return {table.name: self[table] for table in schema.TABLES}
 
+    def product_totals_in(self, period: Column) -> DataFrame:
+        """Review totals per asin over a ``period``, a condition on the fact's calendar fields.
+
+        A stored fact is pruned to the period's folders. An unstored one is not built at all:
+        the period's ratings are summed before they meet the catalog.
+        """
+        if self._staging is None:
+            return review_totals(self.fact.where(period), "asin")
+        ratings = with_calendar(self._staging.ratings).where(period)
+        return product_review_totals(Staging(ratings, self._staging.catalog))
+
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "Warehouse":
         """The tables stored under ``root``."""
@@ -184,7 +196,7 @@ class Warehouse:
             rows = derive(table, staging, warehouse)
             return reusable(rows) if table == schema.PRODUCTS else rows
 
-        warehouse = cls(open_table)
+        warehouse = cls(open_table, staging)
         return warehouse
 
     @classmethod

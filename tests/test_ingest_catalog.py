@@ -73,6 +73,7 @@ def test_anything_but_exactly_one_record_is_malformed(spark):
         "{'a', 'set'}",
         "{[]: 1}",
         "{'deep': " + "[" * 5_000,
+        '{"deep": ' + "[" * 1_500 + "]" * 1_500 + "}",
     ]
     assert {row.reason for row in parse(spark, lines)} == {"malformed"}
 

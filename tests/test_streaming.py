@@ -12,6 +12,7 @@ from starshelf.sources.deliveries import stream_lines
 from starshelf.specs import sql_for
 from starshelf.streaming import queries
 from starshelf.streaming.alerts import PoorRatingAlerts
+from starshelf.streaming.runner import read_feed
 from starshelf.streaming.sessions import ReviewerSessions
 from starshelf.streaming.staging import RatingFiles
 from tests.odd_data import LIVE_START
@@ -97,6 +98,19 @@ def test_landed_files_join_the_staging_table_once(spark, tmp_path, root, monkeyp
     assert bag(users) == {("old",): 1, ("U",): 2, ("V",): 1}
 
 
+def test_a_continuous_job_takes_a_backlog_file_by_file(spark, tmp_path, root):
+    folder = Path(inputs.RATING_FEED.path(str(tmp_path)))
+    for number in range(2):
+        write_rows(folder / f"{number}.parquet", inputs.RATING_FEED, [event(number, 20 * number)])
+    job = ReviewerSessions(spark, root)
+    events = read_feed(spark, inputs.RATING_FEED, str(tmp_path), maxFilesPerTrigger=1)
+    query = job.start(events, every="1 second")
+    query.processAllAvailable()
+    query.stop()
+    assert query.lastProgress["batchId"] >= 1
+    assert [row.rating_count for row in job.result().collect()] == [2]
+
+
 def test_a_late_event_joins_two_sessions(spark, root):
     job = ReviewerSessions(spark, root)
     apart = feed(job, "first", event(1, 0), event(2, 60), event(3, 91))
