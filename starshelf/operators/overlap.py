@@ -18,6 +18,7 @@ from starshelf.sources.sizes import across_tasks
 HUB_DEGREE = 2_000
 TILE_SIZE = 500
 
+_MAX_FUTILE_MEMBERS = 200
 _SIMILARITY = "shared / (size + other_size - shared) AS similarity"
 
 
@@ -73,7 +74,9 @@ def similar_pairs(
 
     # A set may skip one member fewer than it must share with any partner.
     skipped = f"({threshold.numerator} * group_size - 1) DIV {threshold.denominator}"
-    rarest = ordered.where(f"degree > 1 AND pos <= group_size - {skipped}").selectExpr(
+    prefixes = ordered.where(f"degree > 1 AND pos <= group_size - {skipped}")
+    futile = _futile_members(prefixes.where(F.col("degree") > tile_size), threshold, tile_size)
+    rarest = prefixes.where(~F.col("member").isin(futile)).selectExpr(
         "member AS basket",
         f"struct(item AS id, group_size AS size, {skipped} AS skipped) AS entry",
     )
@@ -82,7 +85,7 @@ def similar_pairs(
         "one.size AS size",
         "two.id AS other",
         "two.size AS other_size",
-        "greatest(one.skipped, two.skipped) AS unseen",
+        f"greatest(one.skipped, two.skipped) + {len(futile)} AS unseen",
     )
     pair = ["item", "size", "other", "other_size"]
     bounds = aggregate(meetings, pair, "count(*) + max(unseen) AS at_most")
@@ -95,6 +98,19 @@ def similar_pairs(
     return verified.selectExpr("item", "other", "shared", _SIMILARITY)
 
 
+def _futile_members(prefixes: DataFrame, threshold: Fraction, crowd: int) -> list[object]:
+    """The members that would pair up a crowd of sets without being needed to find any pair.
+
+    The first member that two similar sets share leaves at least ``2t / (1 + t)`` of the smaller
+    one to come. A member that stands later than that in all its sets is never such a first.
+    """
+    share = 2 * threshold / (1 + threshold)
+    is_early = f"{share.denominator} * (group_size - pos + 1) >= {share.numerator} * group_size"
+    members = aggregate(prefixes, ["member"], "count(*) AS items", f"bool_or({is_early}) AS needed")
+    crowded = members.where(f"items > {crowd:d} AND NOT needed").orderBy(F.desc("items"), "member")
+    return [row.member for row in crowded.take(_MAX_FUTILE_MEMBERS)]
+
+
 def _meetings(entries: DataFrame, tile_size: int) -> DataFrame:
     """The ``(one, two)`` of ``entry`` structs that share a ``basket``, with ``one.id < two.id``.
 

@@ -178,3 +178,13 @@ def test_no_similar_pair_is_missed(spark, memberships, threshold):
     ]
     rows = frame(spark, memberships | {(99, m) for m in sets[99]}, "item int, member int")
     assert bag(similar_pairs(rows, threshold, min_size=3, tile_size=7)) == bag(expected)
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_a_crowd_just_under_the_threshold_is_not_paired_up(spark):
+    """Pairing these sets, which share five of seven members, would take 800 million rows."""
+    own_members = "2 * id, IF(id = 1, 1, 2 * id + 1)"
+    rows = spark.range(40_000).selectExpr(
+        "id AS item", f"explode(array(-1, -2, -3, -4, -5, {own_members})) AS member"
+    )
+    assert bag(similar_pairs(rows, Fraction(3, 5))) == {(0, 1, 6, 0.75): 1}
