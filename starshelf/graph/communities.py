@@ -8,10 +8,9 @@ graph. Labels travel only along edges, so unconnected nodes never share one.
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starshelf.operators.frames import aggregate, union_all
-from starshelf.operators.joins import SpreadRows, spread_join
+from starshelf.operators.joins import spread_join
 from starshelf.sources.scratch import materialize, materialize_and_measure, reusable
 
 _SWEEPS_PER_LEVEL = 4
@@ -66,12 +65,13 @@ def _graph(edges: DataFrame) -> _Graph:
 
 def _move_nodes(graph: _Graph, level: int) -> DataFrame:
     """``(node, community)`` after a few sweeps that start from one community per node."""
-    neighbours = SpreadRows(graph.edges.where("source != target"), "target", F.hash("source"))
+    neighbours = graph.edges.where("source != target")
     state = graph.nodes.selectExpr("*", "node AS community")
     for sweep in range(_SWEEPS_PER_LEVEL):
         volumes = aggregate(state, ["community"], "sum(degree) AS volume")
         placed = spread_join(state, volumes, "community")
-        offers = neighbours.join(placed.selectExpr("node AS target", "community", "volume"))
+        targets = placed.selectExpr("node AS target", "community", "volume")
+        offers = spread_join(neighbours, targets, "target")
         # Only a node's own row has a degree, which takes the node out of its community's volume.
         options = aggregate(
             union_all([offers.withColumnRenamed("source", "node"), placed]),

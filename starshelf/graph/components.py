@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame
 
 from starshelf.operators.frames import aggregate
 from starshelf.operators.joins import spread_join
-from starshelf.sources.scratch import materialize_and_measure, reusable
-
-_CHECKSUM = ("count(*) AS edges", "bit_xor(xxhash64(high, low)) AS content")
+from starshelf.sources.scratch import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,13 +18,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
     edges = edges.where("high != low")
-    previous = None
-    while True:
-        edges, checksum = materialize_and_measure(edges.distinct(), *_CHECKSUM)
-        if checksum == previous:
-            return edges.toDF("node", "label")
-        previous = checksum
-        edges = _small_star(reusable(_large_star(edges)))
+    edges = materialize(edges.distinct())
+    while not _are_stars(edges):
+        halfway = materialize(_large_star(edges))
+        release(edges)
+        edges = materialize(_small_star(halfway).distinct())
+        release(halfway)
+    return edges.toDF("node", "label")
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other neighbour."""
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+    nodes = aggregate(ends, ["node"], "count(*) AS degree", "bool_or(is_high) AS has_smaller")
+    return nodes.where("has_smaller AND degree > 1").count() == 0
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

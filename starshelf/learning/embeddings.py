@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.operators.frames import aggregate, union_all
-from starshelf.operators.joins import SpreadRows, spread_join
+from starshelf.operators.joins import spread_join
 from starshelf.operators.ordering import number_rows, top_per_group
 from starshelf.sources.scratch import materialize, materialize_and_measure
 from starshelf.sources.sizes import across_cores
@@ -29,15 +29,13 @@ _AXES = [f"x{axis}" for axis in range(DIMENSIONS)]
 def product_vectors(staging: Staging, passes: int = 3) -> DataFrame:
     """A unit ``vector`` for each known asin. More ``passes`` favour coarser similarity."""
     contexts = _contexts(staging)
-    by_product = SpreadRows(contexts, "asin", F.hash("context"))
-    by_context = SpreadRows(contexts, "context", F.hash("asin"))
     means = [f"float(sum({axis}) / count(*)) AS {axis}" for axis in _AXES]
 
     signs = (f"2 * getbit(context, {bit}) - 1 AS {axis}" for bit, axis in enumerate(_AXES))
     vectors = aggregate(contexts.selectExpr("asin", *signs), ["asin"], *means)
     for _ in range(passes):
-        context_vectors = aggregate(by_product.join(vectors), ["context"], *means)
-        vectors = aggregate(by_context.join(context_vectors), ["asin"], *means)
+        context_vectors = aggregate(spread_join(contexts, vectors, "asin"), ["context"], *means)
+        vectors = aggregate(spread_join(contexts, context_vectors, "context"), ["asin"], *means)
 
     vectors, centre = materialize_and_measure(vectors, *(f"avg({a}) AS {a}" for a in _AXES))
     centred = vectors.selectExpr("asin", *(f"{a} - {centre[a] or 0!r}D AS {a}" for a in _AXES))

@@ -25,6 +25,15 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
 
 
+def unused_name(purpose: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of ``frames`` has, in any letter case."""
+    taken = {name.lower() for rows in frames for name in rows.columns}
+    name = f"_{purpose}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def evaluated_once(rows: DataFrame, *names: str) -> DataFrame:
     """Make sure that the named columns are computed once per row, whatever is done with them.
 

@@ -1,17 +1,19 @@
 """Joins that spread a hot key over many tasks.
 
-Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which is
-not so when one side is an aggregate on the join key. That is the usual shape here (ratings or
-links against one row per product), so hot keys are salted explicitly.
+Adaptive execution cuts an oversized join partition into pieces, on either side and from measured
+sizes. It does so only if both sides come straight from a shuffle and nothing downstream relies on
+the join's partitioning. Neither holds in the usual shape here, where ratings or links meet an
+aggregate on the join key and are then grouped by it again. Joining on a hash of the key as well
+gives the join shuffles of its own, so it can always be split.
 """
 
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starshelf.operators.frames import aggregate
+from starshelf.operators.frames import aggregate, unused_name
 from starshelf.operators.skew import SALT, HotKeys
 from starshelf.sources.scratch import materialize
 from starshelf.sources.sizes import is_small
@@ -19,43 +21,24 @@ from starshelf.sources.sizes import is_small
 _ROWS_PER_PACK = 1_000
 
 
-class SpreadRows:
-    """The large side of one or more equi-joins; its hot keys are looked for only once.
-
-    ``salt`` says what divides a hot key's rows; see :meth:`HotKeys.divide`.
-    """
-
-    def __init__(self, rows: DataFrame, on: str | Sequence[str], salt: Column | None = None):
-        self._rows = rows
-        self._keys = [on] if isinstance(on, str) else list(on)
-        self._salt = salt
-        self._hot = HotKeys(rows, *self._keys)
-
-    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """The same rows as a plain ``inner``, ``left``, ``left_semi`` or ``left_anti`` join.
-
-        A lookup that passes the size check is broadcast. Otherwise a hot key's rows are divided
-        among several salts, and its lookup rows are repeated for each.
-        """
-        if how not in ("inner", "left", "left_semi", "left_anti"):
-            raise ValueError(f"a {how} join cannot be salted")
-        if is_small(lookup):
-            return self._rows.join(F.broadcast(lookup), self._keys, how)
-        if not self._hot:
-            return self._rows.join(lookup, self._keys, how)
-        divided = self._hot.divide(self._rows, self._salt)
-        return divided.join(self._hot.repeat(lookup), [*self._keys, SALT], how).drop(SALT)
-
-
 def spread_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    salt: Column | None = None,
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to ``lookup``. See :class:`SpreadRows`."""
-    return SpreadRows(rows, on, salt).join(lookup, how)
+    """The rows of a plain ``inner``, ``left``, ``left_semi`` or ``left_anti`` join.
+
+    A key may be hot in ``rows``, and for an inner join in ``lookup`` too. The plan is lazy and the
+    same at every size; Spark broadcasts a side only if that side's own rows are small enough.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join cannot be split")
+    keys = [on] if isinstance(on, str) else list(on)
+    route = unused_name("route", rows, lookup)
+    types, lookup_types = dict(rows.dtypes), dict(lookup.dtypes)
+    # Equal numbers of different widths have different hashes, but the same text.
+    parts = (key if types[key] == lookup_types[key] else f"string({key})" for key in keys)
+    hashed = f"hash({', '.join(parts)}) AS {route}"
+    joined = rows.selectExpr("*", hashed).join(lookup.selectExpr("*", hashed), [*keys, route], how)
+    return joined.drop(route)
 
 
 class PackedRows:

@@ -5,6 +5,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from starshelf.sources.sizes import is_small
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+_own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,10 +26,14 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starshelf-"))
-    return context.getCheckpointDir()
+    return _folder_of_this_process()
+
+
+@cache
+def _folder_of_this_process() -> str:
+    return tempfile.mkdtemp(prefix="starshelf-")
 
 
 def new_folder(spark: SparkSession, purpose: str = "output") -> str:
@@ -45,7 +52,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = new_folder(spark, "step")
     rows.write.parquet(path)
     _made_in_scope.get([]).append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _own_tables[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned and that nothing will read again.
+
+    Any other DataFrame is left alone.
+    """
+    for table in tables:
+        if table in _own_tables:
+            _remove(table.sparkSession, _own_tables.pop(table))
+
+
+def _remove(spark: SparkSession, own_table: str) -> None:
+    system, location = files.resolve(spark, own_table)
+    system.delete(location, True)
 
 
 def materialize_and_measure(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, dict]:
@@ -70,5 +94,4 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for path in made:
-            system, own_table = files.resolve(spark, path)
-            system.delete(own_table, True)
+            _remove(spark, path)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from starshelf.functions.dates import with_calendar
 from starshelf.functions.reviews import EXTREMES, review_stats, review_totals
 from starshelf.operators.frames import aggregate
-from starshelf.operators.joins import SpreadRows, spread_join
+from starshelf.operators.joins import spread_join
 from starshelf.sources.inputs import STAGED_CATALOG, STAGED_RATINGS
 from starshelf.sources.scratch import reusable
 from starshelf.sources.tables import Table
@@ -101,9 +101,9 @@ def related_product_edges(staging: Staging) -> DataFrame:
     An ``OR`` join would be a nested loop. The records are split by their own asin instead, and
     only the links of unrated ones need their targets looked up.
     """
-    records = SpreadRows(staging.catalog.select("asin", "related"), "asin")
-    outgoing = flatten_related(records.join(staging.rated_asins, "left_semi"))
-    others = flatten_related(records.join(staging.rated_asins, "left_anti"))
+    records = staging.catalog.select("asin", "related")
+    outgoing = flatten_related(spread_join(records, staging.rated_asins, "asin", "left_semi"))
+    others = flatten_related(spread_join(records, staging.rated_asins, "asin", "left_anti"))
     targets = staging.known_asins.toDF("related_asin")
     incoming = spread_join(others, targets, "related_asin", "left_semi")
     return outgoing.unionByName(incoming).distinct()
