@@ -9,7 +9,8 @@ _CODES = 256
 _DIMENSIONS_PER_SUBSPACE = 8
 _MAX_PASSES = 25
 _SETTLED_GAIN = 0.005
-_CALIBRATION_PAIRS = 2_000
+_CALIBRATION_PAIRS = 4_000
+_HELD_OUT_ONE_IN = 5
 _ROWS_PER_STEP = 2_048
 
 
@@ -72,10 +73,12 @@ def fit_quantizer(
     random = np.random.default_rng(seed)
     subspaces = -(-int(np.median([len(vector) for vector in sample])) // _DIMENSIONS_PER_SUBSPACE)
     vectors = unit_rows(sample, subspaces * _DIMENSIONS_PER_SUBSPACE)
-    centroids = _k_means(vectors, n_lists, random)
+    # The vectors that the lists were fitted on lie closer to their centres than all others do.
+    held_out, fitted = np.split(vectors, [len(vectors) // _HELD_OUT_ONE_IN])
+    centroids = _k_means(fitted, n_lists, random)
     residuals = _subspaces(vectors - centroids[_nearest(vectors, centroids)])
     codebooks = np.array([_k_means(residual, _CODES, random) for residual in residuals])
-    needed = _probes_needed(vectors, centroids, min_cosine, random)
+    needed = _probes_needed(held_out if len(held_out) else fitted, centroids, min_cosine, random)
     probes = int(np.quantile(needed, recall, method="higher"))
     return ProductQuantizer(centroids, codebooks, probes, float((needed <= probes).mean()))
 
