@@ -25,6 +25,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
 
 
+def distinct_values(rows: DataFrame, expression: str) -> set:
+    """The values of a SQL expression that can have only few, such as a day or a bucket."""
+    return {value for (value,) in rows.selectExpr(expression).distinct().collect()}
+
+
 def unused_name(purpose: str, *frames: DataFrame) -> str:
     """A name for a working column that none of ``frames`` has, in any letter case."""
     taken = {name.lower() for rows in frames for name in rows.columns}

@@ -11,17 +11,19 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starshelf.operators.frames import aggregate, unused_name
 from starshelf.operators.skew import SALT, HotKeys
-from starshelf.sources.scratch import materialize
-from starshelf.sources.sizes import is_small
+from starshelf.sources.scratch import materialize, materialize_and_measure, release
+from starshelf.sources.sizes import is_broadcast, shuffle_partitions
+
+PAIRS_PER_TILE = 1_000_000
 
 _ROWS_PER_PACK = 1_000
+_COPIES_IN_PLACE = 16
 
 
-def spread_join(
+def split_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """The rows of a plain ``inner``, ``left``, ``left_semi`` or ``left_anti`` join.
@@ -41,36 +43,90 @@ def spread_join(
     return joined.drop(route)
 
 
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A :func:`split_join` that also copes with crowds of identical ``rows``, by salting them."""
+    keys = [on] if isinstance(on, str) else list(on)
+    hot = HotKeys(rows, *keys)
+    if hot.can_probe and not is_broadcast(lookup) and hot:
+        return split_join(hot.divided(), hot.repeat(lookup), [*keys, SALT], how).drop(SALT)
+    return split_join(rows, lookup, keys, how)
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: str, pairs_per_tile: int = PAIRS_PER_TILE
+) -> DataFrame:
+    """The inner join of two sets of distinct rows, where few rows of a key can make very many.
+
+    Spark sees only what goes into a join. So the pairs of each key are counted first, and a key
+    with too many is cut into tiles by hashes of its rows. Both sides are read twice.
+    """
+    heights, widths = (aggregate(side, [key], "double(count(*)) AS n") for side in (left, right))
+    sizes = heights.join(widths.toDF(key, "m"), key).where(f"n * m > {pairs_per_tile:d}")
+    grids, found = materialize_and_measure(
+        sizes.selectExpr("*", f"n * m / {pairs_per_tile:d} AS tiles")
+        .selectExpr("*", "int(ceil(least(tiles, sqrt(tiles * n / m)))) AS _row_count")
+        .selectExpr(key, "_row_count", "int(ceil(tiles / _row_count)) AS _column_count"),
+        "count(*) AS keys",
+    )
+    if not found["keys"]:
+        return split_join(left, right, key)
+    tile = [key, "_row", "_column"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        placed = split_join(rows, grids, key, "left").selectExpr(
+            *rows.columns,
+            f"int(pmod(xxhash64({', '.join(rows.columns)}), nvl({own}_count, 1))) AS {own}",
+            f"explode(sequence(0, nvl({other}_count, 1) - 1)) AS {other}",
+        )
+        return placed.repartition(shuffle_partitions(rows), *tile)
+
+    return dealt(left, "_row", "_column").join(dealt(right, "_column", "_row"), tile).drop(*tile[1:])
+
+
+def repeat_rows(rows: DataFrame, counts: DataFrame, key: str, times: str) -> DataFrame:
+    """Each row as often as the one row of ``counts`` for its ``key`` says in the column ``times``.
+
+    A large number of copies is cut into √n ranges, which are dealt out to all tasks and only then
+    expanded. Spark skips that branch when no key needs it.
+    """
+    counted = spread_join(rows, counts, key)
+    few, many = (counted.where(f"{times} {test} {_COPIES_IN_PLACE}") for test in ("<=", ">"))
+    step = f"ceil(sqrt({times}))"
+    ranges = many.selectExpr("*", f"explode(sequence(1, {times}, {step})) AS _from")
+    spread = ranges.repartition(shuffle_partitions(rows)).selectExpr(
+        *rows.columns, f"explode(sequence(_from, least({times}, _from + {step} - 1))) AS _copy"
+    )
+    in_place = few.selectExpr(*rows.columns, f"explode(sequence(1, {times})) AS _copy")
+    return in_place.union(spread).drop("_copy")
+
+
 class PackedRows:
-    """Distinct rows that every step of an iteration joins to a state with one row per ``key``.
+    """Rows that every step of an iteration joins to a state with one row per ``key``.
 
-    Rows that pass the size check are broadcast, and the steps share that broadcast. Others are
-    salted and stored once as short arrays per key, so that a step sorts arrays instead of rows.
+    They are stored once as short arrays per key, so that a step sorts arrays instead of rows.
     """
 
     def __init__(self, rows: DataFrame, key: str):
         self._rows = rows
         self._key = key
-        self._hot = HotKeys(rows, key)
 
     def join(self, state: DataFrame) -> DataFrame:
         """The inner join of the rows and ``state``."""
-        if is_small(self._rows):
-            return state.join(F.broadcast(self._rows), self._key)
-        if self._hot:
-            joined = self._packs.join(self._hot.repeat(state), [self._key, SALT])
-        else:
-            joined = self._packs.join(state, self._key)
+        joined = split_join(self._packs, state, self._key)
         return joined.selectExpr(*state.columns, "inline(_rows)")
 
     @cached_property
     def _packs(self) -> DataFrame:
         others = [name for name in self._rows.columns if name != self._key]
         runs = (
-            self._hot.divide(self._rows, by=F.hash(*others))
-            .repartition(self._key, SALT)
-            .sortWithinPartitions(self._key, SALT)
+            self._rows.hint("rebalance", self._key)
+            .sortWithinPartitions(self._key)
             .selectExpr("*", f"monotonically_increasing_id() DIV {_ROWS_PER_PACK} AS _pack")
         )
         packed = f"collect_list(struct({', '.join(others)})) AS _rows"
-        return materialize(aggregate(runs, [self._key, SALT, "_pack"], packed))
+        numbered = materialize(runs)
+        packs = materialize(aggregate(numbered, [self._key, "_pack"], packed).drop("_pack"))
+        release(numbered)
+        return packs

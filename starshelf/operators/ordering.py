@@ -51,8 +51,14 @@ def sort_into_slices(rows: DataFrame, order: Order) -> DataFrame:
     )
 
 
-def number_rows(rows: DataFrame, order: Order) -> DataFrame:
-    """Number all rows from 1, as the first column ``pos``."""
+def number_rows(rows: DataFrame, order: Order, limit: int | None = None) -> DataFrame:
+    """Number all rows from 1, as the first column ``pos``.
+
+    With a ``limit``, only the first rows are picked, by a lazy top-k that sorts and stores nothing.
+    """
+    if limit is not None:
+        position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+        return rows.orderBy(*order).limit(limit).select(position.alias("pos"), "*")
     sliced = sort_into_slices(rows, order)
     # One count per shuffle partition.
     sizes = dict(sliced.groupBy("_slice").count().collect())

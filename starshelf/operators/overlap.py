@@ -1,6 +1,6 @@
 """Exact Jaccard similarity between items, each of which is a set of members.
 
-The input is always the distinct ``(item, member)`` rows. No set is ever gathered in one value.
+The input is always the distinct ``(item, member)`` rows. Only an item's hubs are gathered.
 """
 
 from fractions import Fraction
@@ -8,17 +8,16 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starshelf.functions.masks import MASK_BITS, bit_of, bits_in
 from starshelf.operators.frames import aggregate, union_all
-from starshelf.operators.joins import spread_join
-from starshelf.operators.ordering import number_rows_within, top_per_group
+from starshelf.operators.joins import spread_join, tiled_join
+from starshelf.operators.ordering import number_rows, number_rows_within, top_per_group
 from starshelf.sources.scratch import materialize, reusable
 from starshelf.sources.sizes import across_tasks
 
 HUB_DEGREE = 2_000
 TILE_SIZE = 500
 
-_MAX_FUTILE_MEMBERS = 200
+_SHARED_HUBS = "array_size(array_intersect(hubs, other_hubs))"
 _SIMILARITY = "shared / (size + other_size - shared) AS similarity"
 
 
@@ -28,20 +27,19 @@ def top_overlaps(
     """Each item's most similar ``(item, other, shared, similarity, pos)``, sharing two or more.
 
     A member of more than ``hub_degree`` items, a *hub*, would pair up a large part of all items.
-    The largest hubs are kept out of the pairing: each item carries those it has as a bit mask.
+    All hubs are kept out of the pairing: each item carries the numbers of those it has.
     ``hub_degree`` and ``tile_size`` affect only the cost, never the result.
     """
     memberships = materialize(memberships)
     degrees = aggregate(memberships, ["member"], "count(*) AS degree")
-    largest = degrees.where(F.col("degree") > hub_degree).orderBy(F.desc("degree"), "member")
-    hubs = [row.member for row in largest.take(MASK_BITS)]
+    hubs = number_rows(degrees.where(F.col("degree") > hub_degree), [F.desc("degree"), "member"])
 
-    marked = memberships.withColumn("hub", bit_of("member", hubs))
-    items = aggregate(marked, ["item"], "count(*) AS size", "bit_or(hub) AS hubs").where("size > 1")
-    items = materialize(items.withColumn("id", F.monotonically_increasing_id()))
+    marked = spread_join(memberships, hubs.selectExpr("member", "pos AS hub"), "member", "left")
+    items = aggregate(marked, ["item"], "count(*) AS size", "sort_array(collect_list(hub)) AS hubs")
+    items = materialize(items.where("size > 1").withColumn("id", F.monotonically_increasing_id()))
 
-    pairs = _pairs_with_ordinary_member(marked.where("hub = 0"), items, tile_size)
-    if hubs:
+    pairs = _pairs_with_ordinary_member(marked.where("hub IS NULL"), items, tile_size)
+    if not hubs.isEmpty():
         pairs = aggregate(
             union_all([pairs, _best_pairs_by_hubs(items, limit, tile_size)]),
             ["item", "size", "other", "other_size"],
@@ -74,31 +72,36 @@ def similar_pairs(
 
     # A set may skip one member fewer than it must share with any partner.
     skipped = f"({threshold.numerator} * group_size - 1) DIV {threshold.denominator}"
-    prefixes = ordered.where(f"degree > 1 AND pos <= group_size - {skipped}")
+    prefixes = materialize(ordered.where(f"degree > 1 AND pos <= group_size - {skipped}"))
     futile = _futile_members(prefixes.where(F.col("degree") > tile_size), threshold, tile_size)
-    rarest = prefixes.where(~F.col("member").isin(futile)).selectExpr(
+    passed_over, used = (
+        spread_join(prefixes, futile, "member", how) for how in ("left_semi", "left_anti")
+    )
+    left_out = materialize(aggregate(passed_over, ["item"], "count(*) AS futile"))
+    rarest = spread_join(used, left_out, "item", "left").selectExpr(
         "member AS basket",
-        f"struct(item AS id, group_size AS size, {skipped} AS skipped) AS entry",
+        f"struct(item AS id, group_size AS size, {skipped} AS skipped, nvl(futile, 0) AS futile)"
+        " AS entry",
     )
     meetings = _meetings(rarest, tile_size).selectExpr(
         "one.id AS item",
         "one.size AS size",
         "two.id AS other",
         "two.size AS other_size",
-        f"greatest(one.skipped, two.skipped) + {len(futile)} AS unseen",
+        "greatest(one.skipped, two.skipped) + least(one.futile, two.futile) AS unseen",
     )
     pair = ["item", "size", "other", "other_size"]
     bounds = aggregate(meetings, pair, "count(*) + max(unseen) AS at_most")
     candidates = materialize(bounds.where(reaches("least(at_most, size, other_size)")))
 
-    common = spread_join(memberships, candidates, "item").join(
+    common = tiled_join(memberships, candidates, "item").join(
         memberships.withColumnRenamed("item", "other"), ["other", "member"], "left_semi"
     )
     verified = aggregate(common, pair, "count(*) AS shared").where(reaches("shared"))
     return verified.selectExpr("item", "other", "shared", _SIMILARITY)
 
 
-def _futile_members(prefixes: DataFrame, threshold: Fraction, crowd: int) -> list[object]:
+def _futile_members(prefixes: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
     """The members that would pair up a crowd of sets without being needed to find any pair.
 
     The first member that two similar sets share leaves at least ``2t / (1 + t)`` of the smaller
@@ -107,8 +110,7 @@ def _futile_members(prefixes: DataFrame, threshold: Fraction, crowd: int) -> lis
     share = 2 * threshold / (1 + threshold)
     is_early = f"{share.denominator} * (group_size - pos + 1) >= {share.numerator} * group_size"
     members = aggregate(prefixes, ["member"], "count(*) AS items", f"bool_or({is_early}) AS needed")
-    crowded = members.where(f"items > {crowd:d} AND NOT needed").orderBy(F.desc("items"), "member")
-    return [row.member for row in crowded.take(_MAX_FUTILE_MEMBERS)]
+    return materialize(members.where(f"items > {crowd:d} AND NOT needed").select("member"))
 
 
 def _meetings(entries: DataFrame, tile_size: int) -> DataFrame:
@@ -137,17 +139,21 @@ def _meetings(entries: DataFrame, tile_size: int) -> DataFrame:
 
 def _pairs_with_ordinary_member(ordinary: DataFrame, items: DataFrame, tile_size: int) -> DataFrame:
     """Both directions of the pairs that share a member other than a hub, hubs counted in."""
-    entries = spread_join(ordinary, items, "item").selectExpr(
-        "member AS basket", "struct(id, hubs) AS entry"
-    )
+    # Items whose sketches have no bit in common share no hub, which rules out most pairs cheaply.
+    sketch = "aggregate(hubs, 0L, (bits, hub) -> bits | shiftleft(1L, int(hub % 64))) AS sketch"
+    sketched = items.selectExpr("item", f"struct(id, {sketch}) AS entry")
+    entries = spread_join(ordinary, sketched, "item").selectExpr("member AS basket", "entry")
     meetings = _meetings(entries, tile_size).selectExpr(
-        "one.id AS id", "two.id AS other_id", "bit_count(one.hubs & two.hubs) AS shared_hubs"
+        "one.id AS id", "two.id AS other_id", "one.sketch & two.sketch != 0 AS may_share_hub"
+    )
+    counts = aggregate(
+        meetings, ["id", "other_id"], "count(*) AS shared", "max(may_share_hub) AS may_share_hub"
     )
-    counts = aggregate(meetings, ["id", "other_id"], "count(*) + max(shared_hubs) AS shared")
-    pairs = materialize(counts.where("shared > 1"))
-    pairs = spread_join(pairs, items.select("id", "item", "size"), "id")
-    others = items.selectExpr("id AS other_id", "item AS other", "size AS other_size")
-    return spread_join(pairs, others, "other_id").selectExpr(
+    pairs = materialize(counts.where("shared > 1 OR may_share_hub"))
+    others = items.toDF("other", "other_size", "other_hubs", "other_id")
+    pairs = spread_join(spread_join(pairs, items, "id"), others, "other_id")
+    pairs = pairs.withColumn("shared", F.expr(f"shared + {_SHARED_HUBS}"))
+    return pairs.where("shared > 1").selectExpr(
         "shared",
         "stack(2, item, size, other, other_size, other, other_size, item, size)"
         " AS (item, size, other, other_size)",
@@ -158,24 +164,27 @@ def _best_pairs_by_hubs(items: DataFrame, limit: int, tile_size: int) -> DataFra
     """For each item, the best partners if only hubs were shared.
 
     Among partners that share equally many hubs with an item, the smallest are the most similar.
-    So masks are matched instead of items, and each offers only its smallest items.
+    So sets of hubs are matched instead of items, and each offers only its smallest items.
     """
-    items = items.where("bit_count(hubs) > 1")
-    masks = items.select("hubs").distinct()
-    # Masks with two hubs in common still meet when each leaves out its largest, the lowest bit.
-    entries = masks.selectExpr(
-        f"explode({bits_in('hubs & (hubs - 1)')}) AS basket", "struct(hubs AS id) AS entry"
+    items = items.where("array_size(hubs) > 1")
+    sets = materialize(aggregate(items, ["hubs"], "min(id) AS hub_set"))
+    items = spread_join(items, sets, "hubs")
+    # Sets with two hubs in common still meet when each leaves out its largest, the first.
+    entries = sets.selectExpr(
+        "explode(slice(hubs, 2, array_size(hubs))) AS basket", "struct(hub_set AS id) AS entry"
     )
-    both_ways = "stack(2, one.id, two.id, two.id, one.id) AS (hubs, other_hubs)"
+    both_ways = "stack(2, one.id, two.id, two.id, one.id) AS (hub_set, other_set)"
     met = _meetings(entries, tile_size).distinct().selectExpr(both_ways)
-    matches = union_all([met, masks.selectExpr("hubs", "hubs AS other_hubs")])
-    matches = matches.selectExpr("*", "bigint(bit_count(hubs & other_hubs)) AS shared")
+    matches = union_all([met, sets.selectExpr("hub_set", "hub_set AS other_set")])
+    matches = spread_join(
+        spread_join(matches, sets, "hub_set"), sets.toDF("other_hubs", "other_set"), "other_set"
+    ).selectExpr("hub_set", "other_set", f"bigint({_SHARED_HUBS}) AS shared")
 
     def smallest(partners: DataFrame, *keys: str) -> DataFrame:
         return top_per_group(partners, keys, ["other_size", "other"], limit + 1).drop("pos")
 
-    offers = items.selectExpr("hubs AS other_hubs", "item AS other", "size AS other_size")
-    offered = matches.where("shared > 1").join(smallest(offers, "other_hubs"), "other_hubs")
-    shortlists = materialize(smallest(offered, "hubs", "shared"))
-    pairs = spread_join(items, shortlists, "hubs").where("item != other")
+    offers = items.selectExpr("hub_set AS other_set", "item AS other", "size AS other_size")
+    offered = spread_join(matches.where("shared > 1"), smallest(offers, "other_set"), "other_set")
+    shortlists = materialize(smallest(offered, "hub_set", "shared"))
+    pairs = spread_join(items, shortlists, "hub_set").where("item != other")
     return pairs.select("item", "size", "other", "other_size", "shared")

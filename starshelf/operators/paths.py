@@ -8,17 +8,16 @@ share one ranking of the hubs' targets, and each reads only the top of it.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starshelf.functions.masks import MASK_BITS, bit_of, bits_in
 from starshelf.operators.frames import aggregate, union_all
-from starshelf.operators.joins import spread_join
+from starshelf.operators.joins import split_join, tiled_join
 from starshelf.operators.ordering import leading_rows, number_rows_within, top_per_group
-from starshelf.operators.skew import SALT, HotKeys
-from starshelf.sources.scratch import materialize
+from starshelf.sources.scratch import materialize, materialize_and_measure
 from starshelf.sources.sizes import across_cores, across_tasks
 
 HUB_DEGREE = 1_000
 
 _VETO = -1
+_STEPS_PER_TASK = 1_000
 
 
 def top_two_step_targets(
@@ -36,69 +35,80 @@ def top_two_step_targets(
         excluded: ``(source, target)`` pairs that must not be returned.
         hub_degree: affects only the cost, never the result.
     """
-    hubs = _find_hubs(first, second, hub_degree)
-    first, second = (steps.withColumn("hub", bit_of("via", hubs)) for steps in (first, second))
-    arriving, leaving = (steps.where("hub = 0").drop("hub") for steps in (first, second))
-    paths = spread_join(across_cores(arriving, "source"), leaving, "via")
+    hubs, found = materialize_and_measure(_hubs(first, second, hub_degree), "count(*) AS hubs")
+    arriving, leaving = (split_join(steps, hubs, "via", "left_anti") for steps in (first, second))
+    paths = tiled_join(across_cores(arriving, "source"), leaving, "via")
     votes = [
         paths.selectExpr("source", "target", "1 AS vote"),
         excluded.selectExpr("source", "target", f"{_VETO} AS vote"),
     ]
-    if hubs:
-        counts = _count_with_hubs(votes, first, second, excluded, limit)
+    if found["hubs"]:
+        counts = _count_with_hubs(votes, hubs, first, second, excluded, limit)
     else:
-        counts = _count(votes, HotKeys(first, "source"))
+        counts = _count(votes, first, excluded)
     return top_per_group(counts, ["source"], [F.desc("paths"), "target"], limit)
 
 
-def _count(votes: list[DataFrame], hot_sources: HotKeys) -> DataFrame:
+def _count(votes: list[DataFrame], first: DataFrame, excluded: DataFrame) -> DataFrame:
     """Sum the votes of each pair that has no veto.
 
     All votes of an ordinary source meet in one task, which can then drop all but its best targets.
+    A busy source's targets are divided among as many tasks as its number of steps calls for.
     """
-    salted = hot_sources.divide(union_all(votes), by=F.hash("target"))
+    steps = union_all(rows.select("source") for rows in (first, excluded))
+    busy = aggregate(steps, ["source"], f"ceil(count(*) / {_STEPS_PER_TASK}) AS tasks")
+    marked = split_join(union_all(votes), materialize(busy.where("tasks > 1")), "source", "left")
+    salted = marked.selectExpr("*", "pmod(hash(target), nvl(tasks, 1)) AS salt")
     totals = aggregate(
-        across_tasks(salted, "source", SALT),
-        ["source", SALT, "target"],
+        across_tasks(salted, "source", "salt"),
+        ["source", "salt", "target"],
         "sum(vote) AS paths",
         "min(vote) AS lowest",
     )
     return totals.where(f"lowest != {_VETO}").select("source", "target", "paths")
 
 
-def _find_hubs(first: DataFrame, second: DataFrame, hub_degree: int) -> list[object]:
-    def busy(steps: DataFrame, name: str) -> DataFrame:
-        return aggregate(steps, ["via"], f"count(*) AS {name}").where(F.col(name) > hub_degree)
+def _hubs(first: DataFrame, second: DataFrame, hub_degree: int) -> DataFrame:
+    """Every hub's ``via`` and a number for it, ``hub``."""
 
-    hubs = busy(second, "leaving").join(busy(first, "arriving"), "via")
-    costliest = hubs.orderBy(F.expr("arriving * leaving").desc(), "via").take(MASK_BITS)
-    return [row.via for row in costliest]
+    def busy(steps: DataFrame) -> DataFrame:
+        return steps.groupBy("via").count().where(F.col("count") > hub_degree).drop("count")
+
+    return busy(second).join(busy(first), "via").withColumn("hub", F.monotonically_increasing_id())
 
 
 def _count_with_hubs(
-    votes: list[DataFrame], first: DataFrame, second: DataFrame, excluded: DataFrame, limit: int
+    votes: list[DataFrame],
+    hubs: DataFrame,
+    first: DataFrame,
+    second: DataFrame,
+    excluded: DataFrame,
+    limit: int,
 ) -> DataFrame:
     """Count in the paths through hubs, and the best targets that only hubs lead to.
 
     A target that is further down a source's hub ranking than ``limit`` plus the source's
     exclusions, and has no other path, is beaten by at least ``limit`` allowed targets.
     """
-    onto_hubs, from_hubs = first.where("hub != 0"), second.where("hub != 0")
-    sources = materialize(aggregate(onto_hubs, ["source"], "bit_or(hub) AS hubs"))
-    targets = aggregate(from_hubs, ["target"], "bit_or(hub) AS reached_from")
+    onto_hubs, from_hubs = (split_join(steps, hubs, "via").drop("via") for steps in (first, second))
+    sources = aggregate(onto_hubs, ["source"], "sort_array(collect_list(hub)) AS hubs")
+    sources = materialize(sources.selectExpr("*", "unhex(md5(to_json(hubs))) AS hub_set"))
+    from_hubs = materialize(from_hubs)
+    targets = aggregate(from_hubs, ["target"], "collect_list(hub) AS reached_from")
 
-    hub_sets = sources.select("hubs").distinct()
-    members = hub_sets.selectExpr("hubs", f"explode({bits_in('hubs')}) AS hub")
-    reach = aggregate(spread_join(from_hubs, members, "hub"), ["hubs", "target"], "count(*) AS n")
-    rankings = number_rows_within(reach, ["hubs"], [F.desc("n"), "target"])
+    hub_sets = sources.select("hub_set", "hubs").distinct()
+    members = hub_sets.selectExpr("hub_set", "explode(hubs) AS hub")
+    reach = aggregate(tiled_join(from_hubs, members, "hub"), ["hub_set", "target"], "count(*) AS n")
+    rankings = number_rows_within(reach, ["hub_set"], [F.desc("n"), "target"])
 
     exclusions = aggregate(excluded, ["source"], "count(*) AS exclusions")
     readers = sources.join(exclusions, "source", "left").selectExpr(
-        "source", "hubs", f"{limit:d} + nvl(exclusions, 0) AS depth"
+        "source", "hub_set", f"{limit:d} + nvl(exclusions, 0) AS depth"
     )
-    leaders = leading_rows(readers, rankings, "hubs").selectExpr("source", "target", "0 AS vote")
-    candidates = materialize(_count([*votes, leaders], HotKeys(first, "source")))
-    with_targets = spread_join(candidates, targets, "target", "left")
-    return spread_join(with_targets, sources, "source", "left").selectExpr(
-        "source", "target", "paths + nvl(bit_count(hubs & reached_from), 0) AS paths"
+    leaders = leading_rows(readers, rankings, "hub_set").selectExpr("source", "target", "0 AS vote")
+    candidates = materialize(_count([*votes, leaders], first, excluded))
+    with_targets = split_join(candidates, targets, "target", "left")
+    through_hubs = "nvl(array_size(array_intersect(hubs, reached_from)), 0)"
+    return split_join(with_targets, sources, "source", "left").selectExpr(
+        "source", "target", f"paths + {through_hubs} AS paths"
     )

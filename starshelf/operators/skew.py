@@ -1,25 +1,31 @@
-"""Finds the hot values of a key, and divides their rows among several *salts*."""
+"""Finds the hot values of a key in a scan, and divides their rows among several *salts*.
+
+Adaptive execution judges a partition by its compressed size, and so overlooks a crowd of identical
+rows. Such crowds come straight from tables, where counting them is cheap.
+"""
 
 import math
+from collections import defaultdict
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.sources.sizes import is_small, shuffle_partitions
 
 SALT = "_salt"
-MAX_HOT_KEYS = 1_000
 
 _PROBE_FRACTION = 0.01
 _SALTS_PER_PARTITION = 4
+_ROW_BY_ROW_STEPS = {"Project", "Filter", "Generate", "SubqueryAlias"}
 
 
 class HotKeys:
     """How many salts each value of a key needs, in proportion to its share of ``rows``.
 
     Shares are estimated from a probe of the key columns. The estimate only decides which task gets
-    a row, never whether the row is processed. A small input is not probed and has no hot keys.
+    a row, never whether the row is processed. Only a large plain scan is probed, so no join or
+    aggregate ever runs twice; anything else has no hot keys.
     """
 
     def __init__(self, rows: DataFrame, *key_columns: str):
@@ -27,21 +33,34 @@ class HotKeys:
         self._key_columns = key_columns
 
     def __bool__(self) -> bool:
-        return bool(self._salts_by_hash)
-
-    def divide(self, rows: DataFrame, by: Column | None = None) -> DataFrame:
-        """Add ``SALT``: 0 for an ordinary key, and one of its salts for a hot one.
+        return bool(self._hashes_by_salts)
 
-        ``by`` is an integer that varies among a hot key's rows. The default, the input partition,
-        also separates identical rows and is the same when a task is retried.
+    @cached_property
+    def can_probe(self) -> bool:
+        """Whether the rows are a large scan with nothing but row-by-row steps after it."""
+        step = self._rows._jdf.queryExecution().analyzed()
+        while step.nodeName() in _ROW_BY_ROW_STEPS:
+            step = step.child()
+        return step.children().isEmpty() and not is_small(self._rows)
+
+    def divided(self) -> DataFrame:
+        """The rows with a ``SALT``: 0 for an ordinary key, and one of its salts for a hot one.
+
+        The salt follows from a row's place in its file. That separates identical rows, and being
+        deterministic, it lets later filters reach the scan.
         """
-        varying = F.spark_partition_id() if by is None else by
-        return rows.withColumn(SALT, F.pmod(varying, F.expr(self._salts)))
+        place = "hash(_metadata)" if self._is_from_files() else "spark_partition_id()"
+        salt = f"IF({self._salts} > 1, pmod({place}, {self._salts}), 0) AS {SALT}"
+        return self._rows.selectExpr("*", salt)
 
     def repeat(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every ``SALT`` of its key."""
         return rows.selectExpr("*", f"explode(sequence(0, {self._salts} - 1)) AS {SALT}")
 
+    def _is_from_files(self) -> bool:
+        source = self._rows._jdf.queryExecution().analyzed().collectLeaves().head()
+        return source.nodeName() == "LogicalRelation" and source.metadataOutput().nonEmpty()
+
     @cached_property
     def _hash(self) -> str:
         """SQL for one number per key, nulls included, that doesn't depend on a column's width."""
@@ -51,20 +70,24 @@ class HotKeys:
 
     @cached_property
     def _salts(self) -> str:
-        """SQL for a row's number of salts. The hashed test spares most rows the search of a map."""
-        if not self:
-            return "1"
-        hashes = ", ".join(f"{value}L" for value in self._salts_by_hash)
-        entries = ", ".join(f"{value}L, {salts}" for value, salts in self._salts_by_hash.items())
-        return f"IF({self._hash} IN ({hashes}), map({entries})[{self._hash}], 1)"
+        """SQL for a row's number of salts: one test of a hashed set for each power of two."""
+        cases = "".join(
+            f"WHEN {self._hash} IN ({', '.join(f'{value}L' for value in hashes)}) THEN {salts} "
+            for salts, hashes in self._hashes_by_salts.items()
+        )
+        return f"CASE {cases}ELSE 1 END" if cases else "1"
 
     @cached_property
-    def _salts_by_hash(self) -> dict[int, int]:
-        if is_small(self._rows):
+    def _hashes_by_salts(self) -> dict[int, list[int]]:
+        if not self.can_probe:
             return {}
+        # A hot key has more than one piece's share of the rows, so there are fewer than pieces.
+        pieces = shuffle_partitions(self._rows) * _SALTS_PER_PARTITION
         probe = self._rows.sample(_PROBE_FRACTION, seed=0).selectExpr(f"{self._hash} AS key")
         total_first = probe.rollup("key").count().orderBy(F.desc("count"), "key")
-        (_, total), *hottest = total_first.take(MAX_HOT_KEYS + 1) or [(None, 0)]
-        pieces = shuffle_partitions(self._rows) * _SALTS_PER_PARTITION
-        salts = {value: math.ceil(pieces * count / total) for value, count in hottest}
-        return {value: count for value, count in salts.items() if count > 1}
+        (_, total), *hottest = total_first.take(pieces + 1) or [(None, 0)]
+        found = defaultdict(list)
+        for value, count in hottest:
+            if pieces * count > total:
+                found[2 ** math.ceil(math.log2(pieces * count / total))].append(value)
+        return found

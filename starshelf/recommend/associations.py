@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from starshelf.operators.frames import aggregate, union_all
-from starshelf.operators.joins import spread_join
+from starshelf.operators.joins import spread_join, tiled_join
 from starshelf.operators.overlap import similar_pairs, top_overlaps
 from starshelf.operators.paths import top_two_step_targets
 from starshelf.sources.scratch import materialize, reusable
@@ -115,7 +115,7 @@ def _followed_links(links: DataFrame, firsts: DataFrame) -> DataFrame:
     far_reviews = firsts.selectExpr(
         "user_id", "asin AS far_asin", "review_date AS far_date", "rating AS far_rating"
     )
-    both = spread_join(firsts, oriented, "asin").join(far_reviews, ["user_id", "far_asin"])
+    both = tiled_join(firsts, oriented, "asin").join(far_reviews, ["user_id", "far_asin"])
     return both.where("IF(is_forward, far_date > review_date, review_date > far_date)").selectExpr(
         "relation_type", "IF(is_forward, far_rating > rating, rating > far_rating) AS is_higher"
     )

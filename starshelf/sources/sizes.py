@@ -1,7 +1,9 @@
-"""The size check behind every choice between a small-input and a large-input plan."""
+"""Size checks for the choices that Spark cannot make. Whether to broadcast is left to Spark."""
 
 from pyspark.sql import DataFrame
 
+MAX_INLINE_ROWS = 10_000
+
 _MAX_TASKS_FOR_SMALL_INPUT = 64
 
 
@@ -17,6 +19,21 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def is_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark knows beforehand that these very rows are few enough to broadcast."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def inline_if_few(rows: DataFrame) -> DataFrame:
+    """Put up to ``MAX_INLINE_ROWS`` rows into the plan itself, and leave more as they are.
+
+    Spark then knows their size beforehand, and needn't shuffle the table that they are joined to.
+    """
+    few = rows.limit(MAX_INLINE_ROWS + 1).toArrow()
+    return rows if len(few) > MAX_INLINE_ROWS else rows.sparkSession.createDataFrame(few, rows.schema)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle of a large input."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

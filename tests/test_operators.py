@@ -1,5 +1,6 @@
 """The generic operators against brute force, on inputs with hot keys."""
 
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
@@ -8,13 +9,26 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from starshelf.operators.joins import spread_join
+from starshelf.operators import overlap
+from starshelf.operators.joins import repeat_rows, split_join, spread_join, tiled_join
 from starshelf.operators.ordering import as_of_join, leading_rows, number_rows, number_rows_within
 from starshelf.operators.overlap import similar_pairs, top_overlaps
 from starshelf.operators.paths import top_two_step_targets
 from starshelf.operators.skew import HotKeys
+from starshelf.sources.scratch import materialize
 from tests.support import bag, frame, plan_of, settings
 
+# What counts as an oversized partition, scaled down to the size of these inputs.
+SMALL_PARTITIONS = {
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+}
+
+
+def rows_per_task(rows):
+    return [load for _, load in rows.groupBy(F.spark_partition_id()).count().collect()]
+
 
 def skewed_rows(spark, hot_key):
     """60,000 rows, of which half are identical copies."""
@@ -61,6 +75,57 @@ def test_only_the_lookup_rows_of_a_whole_hot_key_are_repeated(spark):
     assert [pos for (pos,), count in copies.items() if count > 1] == [8]
 
 
+@pytest.mark.usefixtures("large_input_plans")
+def test_salts_separate_identical_stored_rows_and_let_filters_reach_the_files(spark):
+    rows = materialize(skewed_rows(spark, "'8'").coalesce(1))
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        joined = spread_join(rows, lookup_rows(spark), "key")
+        loads = rows_per_task(joined)
+    assert max(loads) < sum(loads) / 5
+    assert re.search(r"PushedFilters: .*EqualTo\(value,1\)", plan_of(joined.where("value = 1")))
+    assert not HotKeys(joined, "key").can_probe
+
+
+@pytest.mark.usefixtures("large_input_plans")
+@pytest.mark.parametrize("is_hot_in_lookup", [False, True])
+def test_a_hot_key_is_split_although_it_meets_an_aggregate(spark, is_hot_in_lookup):
+    varied = skewed_rows(spark, "'8'").withColumn("value", F.xxhash64(F.rand(1)))
+    sides = [varied, lookup_rows(spark).groupBy("key").count()]
+    with settings(spark, SMALL_PARTITIONS):
+        joined = split_join(*(sides[::-1] if is_hot_in_lookup else sides), "key")
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("value")).collect()
+    assert max(task[1] for task in tasks) < sum(task[1] for task in tasks) / 5
+
+
+def test_a_lookup_that_grows_from_a_small_input_is_not_broadcast(spark):
+    small = spark.range(2_000).selectExpr("id % 2 AS key", "id AS detail")
+    grown = small.join(small.select("key"), "key")
+    plan = plan_of(spread_join(spark.range(9).toDF("key"), grown, "key", "left"))
+    assert re.search(r"SortMergeJoin .*LeftOuter", plan)
+
+
+@pytest.mark.usefixtures("large_input_plans")
+def test_many_copies_of_few_rows_are_made_by_all_tasks(spark):
+    rows = spark.range(2_000).selectExpr("id % 100 AS key")
+    counts = spark.range(99).selectExpr("id AS key", "IF(id = 7, 10001, id % 3 + 1) AS copies")
+    with settings(spark, SMALL_PARTITIONS):
+        repeated = repeat_rows(rows, counts, "key", "copies")
+        loads = rows_per_task(repeated)
+    assert dict(repeated.groupBy("key").count().collect()) == {k: 20 * n for k, n in counts.collect()}
+    assert max(loads) < 2 * sum(loads) / 16
+
+
+@pytest.mark.usefixtures("large_input_plans")
+def test_a_key_that_is_frequent_on_both_sides_is_joined_in_tiles(spark):
+    left = spark.range(60).selectExpr("IF(id < 40, 0, id) AS key", "id AS one")
+    right = spark.range(560).selectExpr("IF(id < 500, 0, id - 500) AS key", "id AS other")
+    with settings(spark, SMALL_PARTITIONS):
+        joined = tiled_join(left, right, "key", pairs_per_tile=100)
+        loads = rows_per_task(joined)
+    assert bag(joined) == bag(left.join(right, "key"))
+    assert max(loads) < sum(loads) / 5
+
+
 @pytest.mark.usefixtures("either_plan")
 @pytest.mark.parametrize("count", [0, 1, 500])
 def test_rows_are_numbered_without_gaps(spark, count):
@@ -126,6 +191,17 @@ def test_two_step_targets_are_exact_with_hubs(spark, hub_degree):
     first = {(random.randrange(40), via()) for _ in range(400)}
     second = {(via(), random.randrange(80)) for _ in range(500)}
     excluded = {(random.randrange(30), random.randrange(30)) for _ in range(300)}
+    check_two_step_targets(spark, first, second, excluded, hub_degree)
+
+
+def test_two_step_targets_are_exact_with_200_hubs(spark):
+    random = Random(6)
+    first = {(source, via) for via in range(200) for source in random.sample(range(60), 6)}
+    second = {(via, target) for via in range(200) for target in random.sample(range(90), 6)}
+    check_two_step_targets(spark, first | {(1, 999)}, second | {(999, 5)}, {(1, 2)}, hub_degree=5)
+
+
+def check_two_step_targets(spark, first, second, excluded, hub_degree):
     onward, expected = sets_of(second), []
     for source, vias in sets_of(first).items():
         counts = Counter(t for v in vias for t in onward[v] if (source, t) not in excluded)
@@ -150,9 +226,7 @@ def memberships():
     return common | {(random.randrange(80), random.randrange(5, 90)) for _ in range(220)}
 
 
-@pytest.mark.usefixtures("either_plan")
-@pytest.mark.parametrize("hub_degree", [0, 20, 1_000])
-def test_top_overlaps_are_exact_with_hubs_and_tiles(spark, memberships, hub_degree):
+def plain_top_overlaps(memberships):
     sets, expected = sets_of(memberships), []
     for item, own in sets.items():
         scored = [
@@ -162,8 +236,25 @@ def test_top_overlaps_are_exact_with_hubs_and_tiles(spark, memberships, hub_degr
         ]
         best = sorted(scored, key=lambda entry: (-entry[2], -entry[1], entry[0]))[:3]
         expected += [(item, *entry, pos) for pos, entry in enumerate(best, start=1)]
+    return bag(expected)
+
+
+@pytest.mark.usefixtures("either_plan")
+@pytest.mark.parametrize("hub_degree", [0, 20, 1_000])
+def test_top_overlaps_are_exact_with_hubs_and_tiles(spark, memberships, hub_degree):
     rows = frame(spark, memberships, "item int, member int")
-    assert bag(top_overlaps(rows, 3, hub_degree, tile_size=7)) == bag(expected)
+    assert bag(top_overlaps(rows, 3, hub_degree, tile_size=7)) == plain_top_overlaps(memberships)
+
+
+def test_none_of_200_hubs_has_its_items_paired_up(spark, monkeypatch):
+    memberships = {(item, hub) for hub in range(200) for item in range(hub % 4 * 10, 80)}
+    memberships |= {(item, 1_000 + item // 2) for item in range(80)}
+    meetings, met = overlap._meetings, []
+    monkeypatch.setattr(overlap, "_meetings", lambda *args: met.append(meetings(*args)) or met[-1])
+    result = top_overlaps(frame(spark, memberships, "item int, member int"), 3, hub_degree=40)
+    assert bag(result) == plain_top_overlaps(memberships)
+    # The 40 small members, and the four different sets of hubs.
+    assert [rows.distinct().count() for rows in met] == [40, 6]
 
 
 @pytest.mark.parametrize("threshold", [Fraction(3, 5), Fraction(1, 3), Fraction(1)])
