@@ -20,7 +20,7 @@ from starshelf.llm.frames import stored, training_sample, with_fields
 from starshelf.llm.quantizer import ProductQuantizer, fit_quantizer, unit_rows
 from starshelf.llm.tiles import TILE_ROWS, map_tiles, spanning_stars, with_components
 from starshelf.operators.frames import aggregate
-from starshelf.operators.joins import spread_join
+from starshelf.operators.joins import split_join
 from starshelf.sources.scratch import release
 
 SAMPLE_VECTORS = 20_000
@@ -55,7 +55,7 @@ def embedding_groups(
 
     The index is fitted on at most ``sample_vectors`` vectors and holds all of them. It takes enough
     probes to find the share ``recall`` of pairs right at the threshold; closer pairs are found more
-    often. ``expected_recall`` is that share as measured on the sample.
+    often. ``expected_recall`` is that share as measured on a held-out part of the sample.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("a cosine lies between -1 and 1")
@@ -75,7 +75,7 @@ def embedding_groups(
         links = _search(distinct, index, min_cosine, tile_rows)
         found = aggregate(links, ["source"], "sum(n_links) AS found").toDF("node", "found")
         nodes = distinct.join(found, "node", "left")
-        members = spread_join(comparable, nodes, ["scope", "vector"]).selectExpr(
+        members = split_join(comparable, nodes, ["scope", "vector"]).selectExpr(
             "vec_id", "node", "copies - 1 + coalesce(found, 0) AS n_links"
         )
         groups = groups.union(with_components(members, links, "vec_id").select(*groups.columns))

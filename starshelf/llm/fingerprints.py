@@ -22,7 +22,7 @@ from starshelf.llm.frames import stored, utf8, with_fields
 from starshelf.llm.simhash import BITS, signed, simhash
 from starshelf.llm.tiles import TILE_ROWS, map_tiles, meetings
 from starshelf.operators.frames import aggregate, unused_name
-from starshelf.operators.joins import spread_join
+from starshelf.operators.joins import split_join
 from starshelf.sources.scratch import release
 
 RADIUS = 3
@@ -100,10 +100,10 @@ def count_similar(
     both_ways = similar_fingerprints(copies, radius, "other").selectExpr(
         "stack(2, fingerprint, other, other, fingerprint) AS (node, other)"
     )
-    others = spread_join(both_ways, copies, "other").select("node", "count")
+    others = split_join(both_ways, copies, "other").select("node", "count")
     key, total = unused_name("fingerprint", rows), unused_name("similar", rows)
     totals = aggregate(others.union(copies), ["node"], "sum(count) - 1").toDF(key, total)
-    counted = spread_join(rows.withColumn(key, F.col(fingerprint)), stored(totals), key, "left")
+    counted = split_join(rows.withColumn(key, F.col(fingerprint)), stored(totals), key, "left")
     release(copies)
     return counted.withColumn("n_similar", F.coalesce(total, F.lit(0))).drop(key, total)
 

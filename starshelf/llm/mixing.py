@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starshelf.llm.frames import as_column, stored, with_computed
 from starshelf.operators.frames import aggregate, unused_name, with_totals
-from starshelf.operators.joins import spread_join
+from starshelf.operators.joins import split_join
 from starshelf.sources.scratch import release
 
 LEVELS = ("domain", "lang", "source")
@@ -92,7 +92,7 @@ def mix_sources(
     own, leaf, stop = (unused_name(name, docs) for name in ("card", "leaf", "stop"))
     carded = with_computed(docs, own, card).where(f"{own}.tokens > 0")
     stops = stops.select(F.col("path").alias(leaf), F.struct("epochs", "last_turn").alias(stop))
-    placed = spread_join(carded.withColumn(leaf, F.col(own)["path"]), stops, leaf)
+    placed = split_join(carded.withColumn(leaf, F.col(own)["path"]), stops, leaf)
     epochs = F.col(stop)["epochs"]
     in_last = _turn(recipe.seed, epochs, F.col(own)["identity"]) <= F.col(stop)["last_turn"]
     uses = epochs + F.when(in_last, 1).otherwise(0)
@@ -158,7 +158,7 @@ def _stopping_points(cards: DataFrame, budgets: DataFrame, seed: int) -> DataFra
         f"{2**63 - 1} DIV ceil(sqrt(documents)) AS range_width",
     )
     turns = (
-        spread_join(cards, plans.where("wanted > 0"), "path")
+        split_join(cards, plans.where("wanted > 0"), "path")
         .withColumn("turn", _turn(seed, F.col("epochs"), F.col("identity")))
         .selectExpr("path", "wanted", "turn DIV range_width AS turn_range", "turn", "tokens")
     )
@@ -171,7 +171,7 @@ def _stopping_points(cards: DataFrame, budgets: DataFrame, seed: int) -> DataFra
         return left.where("wanted BETWEEN 1 AND tokens")
 
     last_range = crossing(turns, "turn_range").drop("tokens")
-    within = spread_join(turns.drop("wanted"), last_range, ["path", "turn_range"])
+    within = split_join(turns.drop("wanted"), last_range, ["path", "turn_range"])
     last = crossing(within, "turn").selectExpr(
         "path", "IF(2 * wanted >= tokens, turn, turn - 1) AS last_turn"
     )

@@ -17,14 +17,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.llm.batches import Columns, expand_rows, map_groups, per_row
 from starshelf.llm.frames import digest, stored, utf8, with_fields
 from starshelf.llm.suffix_array import Repeat, find_anchors, maximal_repeats, seed_length
 from starshelf.operators.frames import aggregate, union_all, unused_name
-from starshelf.operators.joins import spread_join
+from starshelf.operators.joins import split_join
 from starshelf.operators.ordering import first_per_group
 from starshelf.sources.scratch import release
 
@@ -73,9 +73,9 @@ def without_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, text: str = "
     return cut.withColumn("row", F.col("row").withField(text, cut.kept)).select("row.*")
 
 
-def keyed_texts(docs: DataFrame, text: str) -> DataFrame:
+def keyed_texts(docs: DataFrame, text: str, *carried: Column) -> DataFrame:
     """``(text_key, data)``: each row's bytes and their digest, so that ids play no part."""
-    return docs.select(digest(utf8(text)).alias("text_key"), utf8(text).alias("data"))
+    return docs.select(digest(utf8(text)).alias("text_key"), utf8(text).alias("data"), *carried)
 
 
 def build_index(texts: DataFrame, min_length: int, bucket_rows: int) -> SuffixIndex:
@@ -111,7 +111,7 @@ def _repeated_anchors(texts: DataFrame, min_length: int) -> DataFrame:
     anchors = stored(expand_rows(texts, "data", partial(_list_anchors, min_length), fields))
     repeated = stored(anchors.groupBy("seed").count().where("count > 1").select("seed"))
     by_text = aggregate(
-        spread_join(anchors, repeated, "seed", "left_semi"),
+        split_join(anchors, repeated, "seed", "left_semi"),
         ["text_key"],
         "sort_array(collect_set(anchor)) AS anchors",
         "count(*) DIV size(collect_set(anchor)) AS copies",
@@ -166,7 +166,7 @@ def _in_bounded_buckets(
         if not crowded.count():
             settled.append(banded)
             break
-        marked = spread_join(banded, crowded, "bucket", "left")
+        marked = split_join(banded, crowded, "bucket", "left")
         is_open = F.expr(f"is_uniform <=> false AND {width} > 1")
         # The entries of a uniform bucket repeat each other, and need not meet to find that out.
         settled.append(
@@ -223,7 +223,7 @@ def _repeated_spans(texts: DataFrame, min_length: int, bucket_rows: int) -> Data
     scan = partial(_widest_repeats, min_length)
     reaches = map_groups(index.entries, ["bucket"], scan, "context binary, back int, ahead int")
     reaches = stored(aggregate(reaches, ["context"], "max(back) AS back", "max(ahead) AS ahead"))
-    pieces = spread_join(index.places, reaches, "context").selectExpr(
+    pieces = split_join(index.places, reaches, "context").selectExpr(
         "text_key", "place - back AS start", "place + ahead AS end"
     )
     earlier = "PARTITION BY text_key ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING AND"
@@ -240,7 +240,7 @@ def _with_kept(
 ) -> DataFrame:
     key, found = unused_name("text_key", docs), unused_name("spans", docs)
     spans = _repeated_spans(keyed_texts(docs, text), min_length, bucket_rows).toDF(key, found)
-    joined = spread_join(docs.withColumn(key, digest(utf8(text))), spans, key, "left")
+    joined = split_join(docs.withColumn(key, digest(utf8(text))), spans, key, "left")
     removed = F.coalesce(found, F.array().cast(_SPANS))
     kept = per_row(lambda: cut, kept_type, utf8(text), removed["start"], removed["end"])
     record = F.struct(removed.alias("removed_spans"), kept.alias("kept"))

@@ -15,7 +15,7 @@ from starshelf.graph.components import connected_components
 from starshelf.llm.batches import Columns, map_groups
 from starshelf.llm.frames import stored
 from starshelf.operators.frames import aggregate
-from starshelf.operators.joins import spread_join
+from starshelf.operators.joins import split_join
 
 TILE_ROWS = 512
 
@@ -43,7 +43,7 @@ def map_tiles(
     )
     carried = [name for name in points.columns if name != "is_resident"]
     tiles = (
-        spread_join(points, grids, cell)
+        split_join(points, grids, cell)
         .selectExpr("*", "explode(IF(is_resident, array(false, true), array(true))) AS is_visiting")
         .selectExpr("*", "explode(sequence(0, IF(is_visiting, _height, _width) - 1)) AS _across")
         .selectExpr(
@@ -90,9 +90,9 @@ def with_components(members: DataFrame, links: DataFrame, id_column: str) -> Dat
     """
     labels = connected_components(links)
     labelled = stored(
-        spread_join(members, labels, "node", "left").selectExpr(
+        split_join(members, labels, "node", "left").selectExpr(
             *members.columns, "coalesce(label, node) AS component"
         )
     )
     smallest = aggregate(labelled, ["component"], f"min({id_column}) AS component_id")
-    return spread_join(labelled, smallest, "component")
+    return split_join(labelled, smallest, "component")

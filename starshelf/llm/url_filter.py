@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starshelf.llm.boosting import BoostedTrees, fit_boosted_trees
 from starshelf.llm.frames import stored, training_sample, with_computed, with_fields
 from starshelf.operators.frames import aggregate, unused_name
-from starshelf.operators.joins import spread_join
+from starshelf.operators.joins import split_join
 
 ALLOW = "allow"
 BLOCK = "block"
@@ -177,7 +177,7 @@ def _with_features(rows: DataFrame, url: str, suffix_counts: DataFrame, name: st
         key, urls, blocked = (unused_name(f"{label}_{part}", rows) for part in ("key", "n", "bad"))
         counts = suffix_counts.where(F.col("kind") == kind).select("suffix", "urls", "blocked")
         rows = rows.withColumn(key, suffix)
-        rows = spread_join(rows, counts.toDF(key, urls, blocked), key, "left")
+        rows = split_join(rows, counts.toDF(key, urls, blocked), key, "left")
         seen, bad = F.coalesce(urls, F.lit(0)), F.coalesce(blocked, F.lit(0))
         features[f"{label}_urls"] = seen
         features[f"{label}_blocked_share"] = (bad + _PSEUDO_URLS) / (seen + 2 * _PSEUDO_URLS)
