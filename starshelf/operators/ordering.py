@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starshelf.operators.frames import aggregate, union_all
+from starshelf.operators.frames import aggregate, union_all, unused_name
 from starshelf.operators.joins import spread_join
 from starshelf.sources.scratch import materialize
 from starshelf.sources.sizes import is_small
@@ -35,7 +35,8 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The first row of each group."""
-    return top_per_group(rows, keys, order, 1).drop("pos")
+    name, window = unused_name("pos", rows), Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumn(name, F.row_number().over(window)).where(f"{name} = 1").drop(name)
 
 
 def sort_into_slices(rows: DataFrame, order: Order) -> DataFrame:
