@@ -11,3 +11,7 @@ class MalformedInputError(DataError):
 
 class QualityCheckError(DataError):
     """A table is empty or breaks an integrity rule."""
+
+
+class UnfinishedTableError(DataError):
+    """A table that a job needs was never written, or its write was stopped midway."""

@@ -1,10 +1,13 @@
 """The few file operations that commits need, on whatever file system a path names."""
 
-from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_CONCURRENT_MOVES = 16
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path objects for ``path``."""
@@ -18,10 +21,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def mark(spark: SparkSession, path: str) -> None:
-    """Create an empty file that records a finished step."""
+def mark(spark: SparkSession, path: str, note: str = "") -> None:
+    """Create a file that records a finished step. It appears with its whole ``note`` or not at all."""
+    system, location = resolve(spark, path)
+    draft = resolve(spark, f"{path.rpartition('/')[0]}/_draft")[1] if note else location
+    stream = system.create(draft, True)
+    stream.write(note.encode())
+    stream.close()
+    if note and not system.rename(draft, location):
+        raise OSError(f"could not create {path}")
+
+
+def note_of(spark: SparkSession, path: str) -> str:
+    """What :func:`mark` wrote at ``path``."""
     system, location = resolve(spark, path)
-    system.create(location, True).close()
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller itself has made in this run."""
+    system, location = resolve(spark, path)
+    system.delete(location, True)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
@@ -32,23 +53,31 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def last_names_first(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The names of the matching files in descending order, fetched only as they are needed."""
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """The greatest name among the matching files."""
     system, location = resolve(spark, pattern)
     matches = system.globStatus(location) or []
-    return (matches[index].getPath().getName() for index in reversed(range(len(matches))))
+    return matches[len(matches) - 1].getPath().getName() if len(matches) else None
 
 
-def publish(spark: SparkSession, source: str, target: str) -> None:
-    """Move the data files under ``source`` to the same subfolders of ``target``."""
+def publish(spark: SparkSession, source: str, target: str, prefix: str) -> None:
+    """Move the data files under ``source`` to the same subfolders of ``target``, with a prefix."""
     system, origin = resolve(spark, source)
     _, destination = resolve(spark, target)
     system.mkdirs(destination)
+
+    def move(name: str) -> None:
+        if not system.rename(origin.suffix(f"/{name}"), destination.suffix(f"/{prefix}{name}")):
+            raise OSError(f"could not move {source}/{name} to {target}")
+
+    data_files = []
     for status in system.listStatus(origin):
         name = status.getPath().getName()
         if name.startswith(("_", ".")):
             continue
         if status.isDirectory():
-            publish(spark, f"{source}/{name}", f"{target}/{name}")
-        elif not system.rename(status.getPath(), destination.suffix(f"/{name}")):
-            raise OSError(f"could not move {source}/{name} to {target}")
+            publish(spark, f"{source}/{name}", f"{target}/{name}", prefix)
+        else:
+            data_files.append(name)
+    with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
+        list((pool.map if len(data_files) > _CONCURRENT_MOVES else map)(move, data_files))

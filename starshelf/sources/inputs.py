@@ -33,3 +33,4 @@ CATALOG_UPDATES = Table(
     ("update_id bigint", "crawled_at timestamp_ntz", "delisted boolean", *CATALOG_FIELDS),
 )
 PRODUCT_REQUESTS = Table("product_requests", ("request_id bigint", "asin string"))
+ERASURE_REQUESTS = Table("erasure_requests", ("request_id bigint", "user_id string"))

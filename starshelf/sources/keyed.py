@@ -1,37 +1,47 @@
 """Tables that are updated by key, in atomic commits that can be repeated safely."""
 
-from collections.abc import Iterator, Sequence
+import json
+from collections import defaultdict
+from collections.abc import Container, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starshelf.operators.frames import union_all
-from starshelf.operators.joins import spread_join
+from starshelf.operators.frames import distinct_values, union_all
+from starshelf.operators.joins import split_join
 from starshelf.operators.ordering import first_per_group
 from starshelf.sources import files
 from starshelf.sources.tables import Table, checked_label
 
-SNAPSHOT = "snapshot"
-CHANGES = "changes"
+BUCKETS = 16
 
+_OWN_FIELDS = ("_removed boolean", "_commit int", "_folder int", "folder int")
+# Per table, the commits that this process has written. It removes no others.
+_own_commits: dict[str, set[int]] = defaultdict(set)
 
-class _Commit(NamedTuple):
-    number: str
-    kind: str
-    label: str
 
-    @property
-    def name(self) -> str:
-        return "-".join(self)
+def bucket_of(*columns: str) -> str:
+    """SQL for a folder number that spreads keys evenly."""
+    return f"pmod(hash({', '.join(columns)}), {BUCKETS})"
+
+
+class _State(NamedTuple):
+    """The latest commit, and for each folder the commits that make up its rows, oldest first."""
+
+    number: int
+    label: str | None
+    layers: dict[int, list[int]]
 
 
 class KeyedTable:
-    """A Parquet snapshot plus the rows that have changed since, for a single writer.
+    """Parquet folders that each hold a snapshot and the rows changed since, for a single writer.
 
-    A commit writes a new folder and then a mark, so a stop midway leaves the previous state
-    readable. It carries a label, and a label is committed only once. An upsert writes only the
-    changed rows; after ``compact_after`` of them, they are folded into a new snapshot.
+    A commit writes new files and then a mark, so a stop midway leaves the previous state readable.
+    It carries a label, and a label is committed only once. An upsert writes only the changed rows,
+    and a folder is rewritten after ``compact_after`` upserts have touched it. ``folder`` is the SQL
+    of a row's non-null folder number, by default a bucket of its key.
     """
 
     def __init__(
@@ -41,82 +51,101 @@ class KeyedTable:
         table: Table,
         key: Sequence[str],
         compact_after: int = 16,
+        folder: str | None = None,
     ):
         self._spark = spark
-        self._folder = f"{root}/{table.name}"
+        self._path = f"{root}/{table.name}"
         self._table = table
         self._key = list(key)
         self._compact_after = compact_after
-
-    def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return any(self._newest_first())
+        self._folder = folder or bucket_of(*key)
 
     def has(self, label: str) -> bool:
         """Whether a commit with this label has completed."""
-        return any(commit.label == label for commit in self._newest_first(checked_label(label)))
-
-    def read(self) -> DataFrame:
-        """The current rows. Later commits don't affect the returned DataFrame."""
-        live = self._live_commits()
-        if not live:
+        return files.exists(self._spark, self._receipt(label)) or self._state().label == label
+
+    def read(self, folders: Container[int] | None = None) -> DataFrame:
+        """The current rows, of all folders or of some. They stay readable for one compaction."""
+        layers = {
+            folder: [f"{self._layer(number).path(self._path)}/folder={folder}" for number in own]
+            for folder, own in self._state().layers.items()
+            if folders is None or folder in folders
+        }
+        if not layers:
             return self._table.empty(self._spark)
-        snapshot, *later = live
-        kept = self._scan(snapshot, self._table.schema)
-        if not later:
-            return kept
-        schema = f"{self._table.schema}, _removed boolean"
-        changes = union_all(
-            self._scan(commit, schema).withColumn("_commit", F.lit(number))
-            for number, commit in enumerate(later)
-        )
-        kept = spread_join(kept, changes.select(*self._key), self._key, "left_anti")
-        if len(later) > 1:
-            changes = first_per_group(changes, self._key, [F.desc("_commit"), "_removed"])
-        current = (kept, changes.where("NOT _removed"))
-        return union_all(rows.selectExpr(*self._table.columns) for rows in current)
+        reader = self._spark.read.schema(self._layer(0).schema)
+        rows = reader.parquet(*(paths[0] for paths in layers.values()))
+        if later := [path for paths in layers.values() for path in paths[1:]]:
+            changes, key = reader.parquet(*later), [*self._key, "_folder"]
+            newest = first_per_group(changes, key, [F.desc("_commit"), "_removed"])
+            rows = union_all([split_join(rows, changes.select(*key), key, "left_anti"), newest])
+        return rows.where("NOT _removed").selectExpr(*self._table.columns)
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``keys``."""
-        return spread_join(self.read(), keys.select(*self._key), self._key, "left_semi")
+        """The current rows whose key occurs in ``keys``. Only their folders are read."""
+        near = self.read(distinct_values(keys, self._folder))
+        return split_join(near, keys.select(*self._key), self._key, "left_semi")
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the whole table. Keys may be repeated or null here."""
         if not self.has(label):
-            self._commit(rows.selectExpr(*self._table.columns), SNAPSHOT, label)
+            self._commit(self._placed(rows), label, rewritten=list(self._state().layers))
 
     def upsert(self, rows: DataFrame, label: str, removed: DataFrame | None = None) -> None:
-        """Delete the keys in ``removed``, then put each of ``rows`` in place of its key's rows."""
-        if not self.exists():
-            self.replace(rows, label)
+        """Delete the keys in ``removed``, then put each of ``rows`` in place of its key's rows.
+
+        A row that moves to another folder must be ``removed`` with its former values.
+        """
         if self.has(label):
             return
-        changes = rows.selectExpr(*self._table.columns, "false AS _removed")
-        if removed is not None:
-            tombstones = removed.selectExpr(*self._key, "true AS _removed")
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        self._commit(changes, CHANGES, label)
-        if len(self._live_commits()) > self._compact_after:
-            self._commit(self.read(), SNAPSHOT, label)
-
-    def _newest_first(self, ending: str = "") -> Iterator[_Commit]:
-        names = files.last_names_first(self._spark, f"{self._folder}/_commits/[0-9]*{ending}")
-        return (_Commit(*name.split("-", 2)) for name in names)
-
-    def _live_commits(self) -> list[_Commit]:
-        """The latest snapshot and the changes after it, oldest first."""
-        live = []
-        for commit in self._newest_first():
-            live.insert(0, commit)
-            if commit.kind == SNAPSHOT:
-                break
-        return live
-
-    def _scan(self, commit: _Commit, schema: str) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(f"{self._folder}/{commit.name}")
-
-    def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
-        number = next((int(latest.number) + 1 for latest in self._newest_first()), 0)
-        commit = _Commit(f"{number:010d}", kind, label)
-        rows.write.mode("overwrite").parquet(f"{self._folder}/{commit.name}")
-        files.mark(self._spark, f"{self._folder}/_commits/{commit.name}")
+        changes = self._placed(rows)
+        if removed is not None and self._state().layers:
+            gone = removed.selectExpr(*self._key, f"{self._folder} AS _folder", "true AS _removed")
+            changes = union_all([changes, gone])
+        layers = self._commit(changes, label)
+        if due := [folder for folder, own in layers.items() if len(own) > self._compact_after]:
+            self._commit(self._placed(self.read(due)), label, rewritten=due)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        own = f"{self._folder} AS _folder", "false AS _removed"
+        return rows.selectExpr(*self._table.columns, *own)
+
+    def _layer(self, number: int) -> Table:
+        fields = (*self._table.fields, *_OWN_FIELDS)
+        return replace(self._table, name=f"{number:010d}", fields=fields, folders=("folder",))
+
+    def _mark(self, number: int) -> str:
+        return f"{self._path}/_commits/{number:010d}"
+
+    def _receipt(self, label: str) -> str:
+        return f"{self._path}/_labels/{checked_label(label)}"
+
+    def _state(self) -> _State:
+        latest = files.last_name(self._spark, f"{self._path}/_commits/[0-9]*")
+        if latest is None:
+            return _State(-1, None, {})
+        label, layers = json.loads(files.note_of(self._spark, self._mark(int(latest))))
+        return _State(int(latest), label, dict(layers))
+
+    def _commit(
+        self, rows: DataFrame, label: str, rewritten: Sequence[int] = ()
+    ) -> dict[int, list[int]]:
+        before = self._state()
+        number, layer = before.number + 1, self._layer(before.number + 1)
+        layer.write(rows.selectExpr("*", f"{number} AS _commit", "_folder AS folder"), self._path)
+        layers = {folder: own for folder, own in before.layers.items() if folder not in rewritten}
+        for folder in layer.folder_numbers(self._spark, self._path):
+            layers[folder] = [*layers.get(folder, []), number]
+        if before.label not in (None, label):
+            files.mark(self._spark, self._receipt(before.label))
+        files.mark(self._spark, self._mark(number), json.dumps([label, list(layers.items())]))
+        if rewritten:
+            self._release(needed={before.number}.union(*before.layers.values()))
+        _own_commits[self._path].add(number)
+        return layers
+
+    def _release(self, needed: set[int]) -> None:
+        for number in _own_commits[self._path] - needed:
+            files.remove_own(self._spark, self._layer(number).path(self._path))
+            files.remove_own(self._spark, self._mark(number))
+        _own_commits[self._path] &= needed

@@ -64,12 +64,7 @@ def release(*tables: DataFrame) -> None:
     """
     for table in tables:
         if table in _own_tables:
-            _remove(table.sparkSession, _own_tables.pop(table))
-
-
-def _remove(spark: SparkSession, own_table: str) -> None:
-    system, location = files.resolve(spark, own_table)
-    system.delete(location, True)
+            files.remove_own(table.sparkSession, _own_tables.pop(table))
 
 
 def materialize_and_measure(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, dict]:
@@ -94,4 +89,4 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for path in made:
-            _remove(spark, path)
+            files.remove_own(spark, path)

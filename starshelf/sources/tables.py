@@ -1,17 +1,19 @@
 """Parquet tables with a declared schema and layout."""
 
 import re
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Container, Iterable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from starshelf.errors import UnfinishedTableError
 from starshelf.session import default_setting
 from starshelf.sources import files
 from starshelf.sources.sizes import across_cores, is_small
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MIN_LISTING_TASKS = 16
+_COMMITTER_MARKS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def checked_label(label: str) -> str:
@@ -25,6 +27,8 @@ def checked_label(label: str) -> str:
 class Table:
     """A table stored at ``<root>/<name>.parquet``.
 
+    All its marks lie in that folder, so replacing the table also forgets what was appended to it.
+
     Attributes:
         fields: one ``"name type"`` per column. Reads never infer types, so a folder value such
             as ``007`` stays text and an empty table stays readable.
@@ -51,64 +55,119 @@ class Table:
         return f"{root}/{self.name}.parquet"
 
     def exists(self, spark: SparkSession, root: str) -> bool:
-        return files.exists(spark, self.path(root))
+        """Whether the table is there in full. The folder of a stopped write doesn't count."""
+        return files.exists(spark, self._finish_mark(root))
+
+    def require(self, spark: SparkSession, root: str) -> "Table":
+        """Fail unless the table :meth:`exists`."""
+        if not self.exists(spark, root):
+            raise UnfinishedTableError(f"{self.path(root)} is missing or was not finished")
+        return self
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in the table's schema."""
         nulls = ["CAST(NULL AS {1}) AS {0}".format(*field.split(" ", 1)) for field in self.fields]
         return spark.range(0).selectExpr(*nulls).limit(0)
 
-    def read(self, spark: SparkSession, root: str) -> DataFrame:
+    def read(self, spark: SparkSession, root: str, **options: str) -> DataFrame:
         """Scan the table. Its folders are listed by one task per core, not one per folder."""
         tasks = max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)
         with default_setting(spark, _LISTING_TASKS, tasks):
-            rows = spark.read.schema(self.schema).parquet(self.path(root))
+            rows = spark.read.schema(self.schema).options(**options).parquet(self.path(root))
         return rows.selectExpr(*self.columns) if self.folders else rows
 
     def read_if_any(self, spark: SparkSession, root: str) -> DataFrame:
-        """Scan the table, which has no rows if it was never written."""
+        """Scan the table, which has no rows if it was never finished."""
         return self.read(spark, root) if self.exists(spark, root) else self.empty(spark)
 
-    def read_folders(self, spark: SparkSession, root: str, numbers: Iterable[int]) -> DataFrame:
-        """Scan the top-level folders with these numbers, without listing the rest of the table."""
-        wanted = (f"{self.path(root)}/{self.folders[0]}={number:d}" for number in numbers)
-        present = [folder for folder in wanted if files.exists(spark, folder)]
+    def read_folders(self, spark: SparkSession, root: str, numbers: Container[int]) -> DataFrame:
+        """Scan the top-level folders with these numbers, without listing the other ones' files."""
+        path, stored = self.path(root), self.folder_numbers(spark, root)
+        present = [f"{path}/{self.folders[0]}={number}" for number in stored if number in numbers]
         if not present:
             return self.empty(spark)
-        reader = spark.read.schema(self.schema).option("basePath", self.path(root))
+        reader = spark.read.schema(self.schema).option("basePath", path)
         return reader.parquet(*present).selectExpr(*self.columns)
 
-    def write(self, rows: DataFrame, root: str) -> None:
-        """Replace the whole table, leaving no folder of an earlier run."""
+    def folder_numbers(self, spark: SparkSession, root: str) -> list[int]:
+        """The values of the top-level folders, which must be whole numbers."""
+        names = (name.partition("=") for name in files.names_in(spark, self.path(root)))
+        return [int(value) for column, _, value in names if column == self.folders[0]]
+
+    def write(self, rows: DataFrame, root: str, includes: Iterable[str] = ()) -> None:
+        """Replace the whole table, leaving no folder of an earlier run.
+
+        ``includes`` names the appends whose rows are among ``rows``, and so must not be made again.
+        """
         self._writer(rows, "static").parquet(self.path(root))
+        files.mark(rows.sparkSession, self._finish_mark(root), "\n".join(includes))
 
-    def store(self, rows: DataFrame, root: str) -> DataFrame:
+    def store(self, rows: DataFrame, root: str, includes: Iterable[str] = ()) -> DataFrame:
         """Replace the whole table and return it as read back."""
-        self.write(rows, root)
+        self.write(rows, root, includes)
         return self.read(rows.sparkSession, root)
 
     def replace_folders(self, rows: DataFrame, root: str) -> None:
         """Replace the folders that ``rows`` fall into and leave the others as they are."""
         self._writer(rows, "dynamic").parquet(self.path(root))
 
+    def replace_branch(self, rows: DataFrame, root: str, numbers: Sequence[int]) -> None:
+        """Replace the upper folder that ``numbers`` lead to by those of ``rows`` that are in it."""
+        steps = [f"{column}={number:d}" for column, number in zip(self.folders, numbers)]
+        upper = self.folders[: len(steps)]
+        fields = tuple(field for field in self.fields if field.split()[0] not in upper)
+        branch = replace(self, fields=fields, folders=self.folders[len(steps) :])
+        writer = branch._writer(rows.where(" AND ".join(steps)), "static")
+        writer.parquet("/".join([self.path(root), *steps]))
+
     def append_once(self, rows: DataFrame, root: str, label: str) -> None:
         """Append ``rows`` exactly once, however often this is called with the same ``label``.
 
-        The files are written beside the table, marked complete and then moved into it. A rerun
-        starts over if there is no mark, and otherwise moves the files that are left.
+        The files are written to a hidden folder, marked complete and then moved into the table. A
+        rerun starts over if there is no mark, and otherwise moves the files that are left. A table
+        that is not there at all starts empty; an unfinished one is an error.
         """
         spark = rows.sparkSession
-        pending = f"{root}/_appends/{self.name}/{checked_label(label)}"
+        pending = f"{self.path(root)}/_appends/{checked_label(label)}"
+        if not self.exists(spark, root) and not files.names_in(spark, self.path(root)):
+            files.mark(spark, self._finish_mark(root))
+        if label in self._included(spark, root):
+            return
         if not files.exists(spark, f"{pending}/_COMPLETE"):
             self._writer(rows, "static").parquet(pending)
             files.mark(spark, f"{pending}/_COMPLETE")
-        files.publish(spark, pending, self.path(root))
+        files.publish(spark, pending, self.path(root), f"part-{label}@")
+
+    def appends(self, spark: SparkSession, root: str) -> list[str]:
+        """The labels of the appends that are complete, though some files may be left to move."""
+        folder = f"{self.path(root)}/_appends"
+        started = files.names_in(spark, folder)
+        complete = (name for name in started if files.exists(spark, f"{folder}/{name}/_COMPLETE"))
+        return sorted({*self._included(spark, root), *complete})
+
+    def finish_appends(self, spark: SparkSession, root: str, labels: Iterable[str]) -> None:
+        """Move the files that a stop has left of these complete appends."""
+        for label in labels:
+            self.append_once(self.empty(spark), root, label)
+
+    def read_appended(self, spark: SparkSession, root: str, labels: Sequence[str]) -> DataFrame:
+        """Scan only the files of these appends."""
+        if not labels:
+            return self.empty(spark)
+        return self.read(spark, root, pathGlobFilter=f"part-{{{','.join(labels)}}}@*")
+
+    def _finish_mark(self, root: str) -> str:
+        return f"{self.path(root)}/_SUCCESS"
+
+    def _included(self, spark: SparkSession, root: str) -> list[str]:
+        return files.note_of(spark, self.require(spark, root)._finish_mark(root)).split()
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
         rows = self._distribute(rows.selectExpr(*self.columns))
         if self.order:
             rows = rows.sortWithinPartitions(*self.folders, *self.order)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        options = {"partitionOverwriteMode": overwrite_mode, _COMMITTER_MARKS: "false"}
+        writer = rows.write.mode("overwrite").options(**options)
         return writer.partitionBy(*self.folders) if self.folders else writer
 
     def _distribute(self, rows: DataFrame) -> DataFrame:

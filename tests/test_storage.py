@@ -1,12 +1,13 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from starshelf.errors import QualityCheckError
+from starshelf.errors import QualityCheckError, UnfinishedTableError
 from starshelf.session import default_setting
 from starshelf.sources import files
 from starshelf.sources.keyed import KeyedTable
-from starshelf.sources.scratch import materialize, scratch_scope, shared_folder
+from starshelf.sources.scratch import materialize, release, scratch_scope, shared_folder
 from starshelf.sources.tables import Table
 from starshelf.warehouse.schema import CATEGORIES, TABLES
 from starshelf.warehouse.storage import build_warehouse
@@ -57,8 +58,8 @@ def test_an_append_that_stops_between_files_is_completed_once(spark, root, monke
     rows = categories(spark, "a", "b", "c")
     publish = files.publish
 
-    def publish_one_folder(spark, source, target):
-        publish(spark, source, target)
+    def publish_one_folder(*arguments):
+        publish(*arguments)
         stop()
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
@@ -71,6 +72,41 @@ def test_an_append_that_stops_between_files_is_completed_once(spark, root, monke
     assert bag(CATEGORIES.read(spark, root)) == bag(rows) + bag(rows)
 
 
+def test_the_folder_of_a_stopped_write_is_no_table(spark, root):
+    Path(PAIRS.path(root), "_temporary").mkdir(parents=True)
+    assert not PAIRS.exists(spark, root)
+    with pytest.raises(UnfinishedTableError):
+        PAIRS.append_once(pairs(spark, ("a", 1)), root, "first")
+
+
+def test_a_replaced_table_remembers_only_the_appends_that_it_includes(spark, root):
+    for label in ("a", "b"):
+        PAIRS.append_once(pairs(spark, (label, 1)), root, label)
+    assert bag(PAIRS.read_appended(spark, root, ["b"])) == {("b", 1): 1}
+    PAIRS.write(pairs(spark, ("a", 1)), root, includes=["a"])
+    for label in ("a", "b"):
+        PAIRS.append_once(pairs(spark, (label, 2)), root, label)
+    assert bag(PAIRS.read(spark, root)) == bag([("a", 1), ("b", 2)])
+
+
+def test_compaction_rewrites_only_busy_folders_and_releases_what_it_supersedes(spark, root):
+    table = KeyedTable(spark, root, PAIRS, ["name"], compact_after=1, folder="length(name)")
+    table.replace(pairs(spark, ("a", 0), ("idle", 0)), "start")
+    idle_files = table.read([4]).inputFiles()
+    for value in range(1, 6):
+        table.upsert(pairs(spark, ("a", value)), f"step-{value}")
+    assert bag(table.read()) == bag([("a", 5), ("idle", 0)])
+    assert table.read([4]).inputFiles() == idle_files
+    assert not set(idle_files) & set(table.rows_for(pairs(spark, ("a",))).inputFiles())
+    assert len(data_files(root)) <= 5 and table.has("step-1")
+
+
+def test_release_removes_only_intermediate_tables(spark, root):
+    own, other = materialize(spark.range(3)), PAIRS.store(pairs(spark, ("a", 1)), root)
+    release(own, other)
+    assert [files.exists(spark, rows.inputFiles()[0]) for rows in (own, other)] == [False, True]
+
+
 def test_a_label_cannot_leave_its_folder(spark, root):
     with pytest.raises(ValueError, match="label"):
         PAIRS.append_once(pairs(spark), root, "../elsewhere")
