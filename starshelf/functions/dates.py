@@ -1,5 +1,7 @@
 """Calendar arithmetic on ``timestamp_ntz``, independent of the session's time zone."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,8 @@ def midnight(moment: Column) -> Column:
 
 def day_of_epoch(seconds: Column, zone: str = "UTC") -> Column:
     """The midnight that starts the day in ``zone``; null outside the years 1 to 9999."""
-    whole = F.when((seconds >= _FIRST_SECOND) & (seconds < _END_SECOND), F.floor(seconds))
-    moment = F.expr(_EPOCH) + whole * F.expr("INTERVAL 1 SECOND")
+    in_range = F.when((seconds >= _FIRST_SECOND) & (seconds < _END_SECOND), seconds)
+    moment = F.expr(_EPOCH) + in_range * F.expr("INTERVAL 1 SECOND")
     if zone != "UTC":
         moment = F.convert_timezone(F.lit("UTC"), F.lit(zone), moment)
     return midnight(moment)
@@ -35,11 +37,38 @@ def with_calendar(reviews: DataFrame) -> DataFrame:
     )
 
 
-def span_of(rows: DataFrame, start: str, end: str) -> tuple[str, str]:
-    """SQL literals for the earliest ``start`` and the latest ``end``; null without rows.
+def day_number(moment: str) -> str:
+    """SQL for the days from 1970 to a moment, which name its folder in tables of events."""
+    return f"unix_date(date({moment}))"
+
+
+def days_from(first: int) -> range:
+    """All day numbers from one on."""
+    return range(first, 2**31)
+
+
+def days_until(last: int) -> range:
+    """All day numbers up to and including one."""
+    return range(-(2**31), last + 1)
+
+
+class Span(NamedTuple):
+    """A stretch of time: its ends as SQL literals, and the numbers of its days."""
+
+    first: str
+    last: str
+    days: range
+
+
+def span_of(rows: DataFrame, start: str, end: str) -> Span:
+    """From the earliest ``start`` to the latest ``end``; without rows, null ends and no days.
 
-    As literals they reach the Parquet reader, which then skips the files outside the span.
+    As literals the ends reach the Parquet reader, which then skips the files outside the span.
     """
-    bounds = rows.selectExpr(f"string(min({start}))", f"string(max({end}))").first()
-    first, last = (f"TIMESTAMP_NTZ '{bound}'" if bound else _NO_TIME for bound in bounds)
-    return first, last
+    ends = f"min({start})", f"max({end})"
+    bounds = rows.selectExpr(*(f"string({one})" for one in ends), *map(day_number, ends))
+    first, last, first_day, last_day = bounds.first()
+    if first is None:
+        return Span(_NO_TIME, _NO_TIME, range(0))
+    days = range(first_day, last_day + 1)
+    return Span(f"TIMESTAMP_NTZ '{first}'", f"TIMESTAMP_NTZ '{last}'", days)

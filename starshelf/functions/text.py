@@ -13,13 +13,34 @@ def has_content(text: Column | str) -> Column:
     return F.coalesce(F.rlike(text, F.lit(f"[^{_SPACE}]")), F.lit(False))
 
 
-def decimal_number(text: Column | str) -> Column:
-    """The double that a possibly padded decimal number spells, else null.
+def decimal_text(text: Column | str) -> Column:
+    """A possibly padded decimal number without its padding; empty for any other text.
 
     A bare cast would also accept ``NaN``, ``Infinity``, ``5f`` and hexadecimal.
     """
-    digits = F.regexp_extract(text, rf"\A[{_SPACE}]*+({_DECIMAL})[{_SPACE}]*+\z", 1)
-    return digits.try_cast("double")
+    return F.regexp_extract(text, rf"\A[{_SPACE}]*+({_DECIMAL})[{_SPACE}]*+\z", 1)
+
+
+def whole_part(number: str, round_down: bool = False) -> str:
+    """SQL for the bigint that a :func:`decimal_text` is cut to; null if there is none that fits.
+
+    It is cut toward zero, or else rounded down. A double is exact for up to 15 digits. Longer
+    numbers and those with an exponent are cut as text, so that nothing is rounded up.
+    """
+    mantissa = f"regexp_extract({number}, '[0-9.]+', 0)"
+    exponent = f"nvl(try_cast(regexp_extract({number}, '[eE](.*)', 1) AS double), 0)"
+    digits = f"ltrim('0', replace({mantissa}, '.', ''))"
+    places = f"length(regexp_extract({mantissa}, '[.](.*)', 1))"
+    # Twenty digits are too many for a bigint, as is any greater number of them.
+    width = f"int(greatest(least(length({digits}) - {places} + {exponent}, 20), 0))"
+    is_negative = f"startswith({number}, '-')"
+    cut = f"try_cast(IF({is_negative}, '-0', '0') || rpad({digits}, {width}, '0') AS bigint)"
+    short = f"try_cast({number} AS double)"
+    if round_down:
+        has_fraction = f"length(rtrim('0', {digits})) > {width}"
+        cut, short = f"try_subtract({cut}, int({is_negative} AND {has_fraction}))", f"floor({short})"
+    is_short = f"octet_length({number}) <= 15 AND NOT contains(lower({number}), 'e')"
+    return f"IF({is_short}, bigint({short}), {cut})"
 
 
 def words(text: Column | str) -> Column:

@@ -47,17 +47,20 @@ def stage_parquet(spark: SparkSession, data_dir: str, root: str | None = None) -
     return count_rows(dict(zip(names, stored)))
 
 
-def ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the delivered rating files as four text fields, before any typing."""
-    fields = ratings.split_fields(_from_text_files(spark, data_dir, RATING_LINES))
-    return fields.select(*ratings.FIELDS).dropna()
+def ingest_ratings(
+    spark: SparkSession, data_dir: str, root: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Read the delivered rating files as four text fields, and quarantine the shorter lines."""
+    lines = _from_text_files(spark, data_dir, RATING_LINES)
+    return staging.screen_rating_fields(lines, root or new_folder(spark), strict)
 
 
-def ingest_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every record of the delivered catalog file with the keys it has, before any filter."""
-    records = catalog.parse_records(_from_text_files(spark, data_dir, CATALOG_LINES))
-    keys = "array_sort(map_keys(record)) AS present_keys"
-    return catalog.project(records.where("record IS NOT NULL"), keys)
+def ingest_metadata(
+    spark: SparkSession, data_dir: str, root: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Read every delivered catalog record with the keys it has, and quarantine the other lines."""
+    lines = _from_text_files(spark, data_dir, CATALOG_LINES)
+    return staging.screen_records(lines, root or new_folder(spark), strict)
 
 
 def derive_review_date(spark: SparkSession, data_dir: str) -> DataFrame:

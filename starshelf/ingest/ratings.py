@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.functions.dates import day_of_epoch
-from starshelf.functions.text import decimal_number
+from starshelf.functions.text import decimal_text, whole_part
 from starshelf.operators.frames import evaluated_once
 
 FIELDS = ("user_id", "asin", "rating", "timestamp")
 
-_BIGINT_LIMIT = float(2**63)
 _FAULT = """
     CASE
         WHEN `timestamp` IS NULL THEN 'short'
@@ -34,8 +33,8 @@ def truncate_rating(fields: DataFrame) -> DataFrame:
 
     The result is null if the text is no number or does not fit 64 bits.
     """
-    whole = f"IF(rating < {_BIGINT_LIMIT}, try_cast(rating AS bigint), NULL)"
-    return fields.withColumn("rating", decimal_number("rating")).withColumn("rating", F.expr(whole))
+    numbers = fields.withColumn("rating", decimal_text("rating"))
+    return numbers.withColumn("rating", F.expr(whole_part("rating")))
 
 
 def derive_review_date(fields: DataFrame, zone: str = "UTC") -> DataFrame:
@@ -43,7 +42,8 @@ def derive_review_date(fields: DataFrame, zone: str = "UTC") -> DataFrame:
 
     The result is null if the text is no number of seconds within the years 1 to 9999.
     """
-    seconds = fields.withColumn("review_date", decimal_number("timestamp"))
+    numbers = fields.withColumn("review_date", decimal_text("timestamp"))
+    seconds = numbers.withColumn("review_date", F.expr(whole_part("review_date", round_down=True)))
     return seconds.withColumn("review_date", day_of_epoch(F.col("review_date"), zone))
 
 

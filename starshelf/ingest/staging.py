@@ -1,14 +1,20 @@
 """Loads delivered lines into the two staging tables and quarantines the rest."""
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from starshelf.errors import MalformedInputError
-from starshelf.ingest.catalog import parse_catalog_lines
-from starshelf.ingest.ratings import parse_rating_lines
+from starshelf.ingest.catalog import parse_catalog_lines, parse_records, project
+from starshelf.ingest.ratings import FIELDS, parse_rating_lines, split_fields
 from starshelf.operators.frames import cached, union_all
 from starshelf.sources.inputs import CATALOG_FIELDS, RATING_FIELDS
+from starshelf.sources.scratch import materialize
 from starshelf.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 _REJECT_FIELDS = ("source_file string", "line_no bigint", "reason string", "raw_line string")
 
 RATINGS_STAGING = Table("product_review_record_staging", RATING_FIELDS)
@@ -36,14 +42,30 @@ def screen(parsed: DataFrame, quarantine: Table, root: str, strict: bool = False
 
     With ``strict``, a malformed line fails the load before anything but the quarantine is written.
     """
-    quarantine.write(rejected(parsed), root)
-    if strict:
-        malformed = quarantine.read(parsed.sparkSession, root).where(_MALFORMED).count()
-        if malformed:
-            raise MalformedInputError(f"{malformed} malformed lines; see {quarantine.path(root)}")
+    tally = Observation()
+    quarantine.write(rejected(parsed).observe(tally, F.expr(f"count_if({_MALFORMED}) AS n")), root)
+    if malformed := tally.get["n"]:
+        message = f"{malformed} malformed lines; see {quarantine.path(root)}"
+        if strict:
+            raise MalformedInputError(message)
+        log.warning(message)
     return accepted(parsed)
 
 
+def screen_rating_fields(lines: DataFrame, root: str, strict: bool = False) -> DataFrame:
+    """The four fields of each line as text, before any typing. Shorter lines are quarantined."""
+    fields = split_fields(lines).selectExpr("*", "nvl2(`timestamp`, NULL, 'short') AS reason")
+    return screen(fields, RATING_QUARANTINE, root, strict).select(*FIELDS)
+
+
+def screen_records(lines: DataFrame, root: str, strict: bool = False) -> DataFrame:
+    """Every record with its ``present_keys``, complete or not. Other lines are quarantined."""
+    keys = "array_sort(map_keys(record)) AS present_keys"
+    reason = "nvl2(record, NULL, 'malformed') AS reason"
+    records = materialize(project(parse_records(lines), *lines.columns, reason, keys))
+    return screen(records, CATALOG_QUARANTINE, root, strict).drop(*lines.columns, "reason")
+
+
 def screen_ratings(
     lines: DataFrame, root: str, zone: str = "UTC", strict: bool = False
 ) -> DataFrame:

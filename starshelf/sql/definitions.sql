@@ -90,13 +90,14 @@ line_numbers AS (
     SELECT
         *,
         [
+            -- Decimals hold 19 digits on either side of the point, where a double would round.
             try_cast(regexp_extract(
                 field,
                 '^[\s\v\pZ\x85\x1c-\x1f]*'
                     || '([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)'
                     || '[\s\v\pZ\x85\x1c-\x1f]*$',
                 1
-            ) AS DOUBLE)
+            ) AS DECIMAL(38, 19))
             FOR field IN fields
         ] AS numbers
     FROM (SELECT *, string_split(raw_line, ',') AS fields FROM rating_lines)

@@ -6,8 +6,14 @@ import pytest
 from starshelf.errors import MalformedInputError
 from starshelf.ingest import queries
 from starshelf.ingest.ratings import parse_rating_lines
-from starshelf.ingest.staging import RATING_QUARANTINE, RATINGS_STAGING, stage_ratings
+from starshelf.ingest.staging import (
+    CATALOG_QUARANTINE,
+    RATING_QUARANTINE,
+    RATINGS_STAGING,
+    stage_ratings,
+)
 from starshelf.sources.deliveries import fingerprint, read_lines, read_numbered_lines
+from starshelf.sources.inputs import CATALOG_LINES, RATING_LINES
 from tests.support import bag, frame, select, settings, write_lines
 
 
@@ -28,6 +34,13 @@ def test_ratings_are_decimals_truncated_toward_zero(spark):
         "5.0e0": 5,
         "  10\t": 10,
         "9e18": 9 * 10**18,
+        "4.99999999999999999": 4,
+        "0.00049999999999999999999999999999999999999999e4": 4,
+        "123456789e10": 123456789 * 10**10,
+        "0e999": 0,
+        "9223372036854775807": 2**63 - 1,
+        "-9223372036854775808.9": -(2**63),
+        "-9223372036854775809": None,
         "9223372036854775808": None,
         "-1e19": None,
         "1e999": None,
@@ -42,6 +55,9 @@ def test_times_become_the_midnight_of_their_utc_day(spark):
     cases = {
         "1396310400": dt.datetime(2014, 4, 1),
         "1396310399.999": dt.datetime(2014, 3, 31),
+        "1396310399.9999999": dt.datetime(2014, 3, 31),
+        "-1e-400": dt.datetime(1969, 12, 31),
+        "-86400.00000000000000": dt.datetime(1969, 12, 31),
         "-0.001": dt.datetime(1969, 12, 31),
         "-62135596800": dt.datetime(1, 1, 1),
         "253402300799": dt.datetime(9999, 12, 31),
@@ -107,3 +123,18 @@ def test_a_fingerprint_ignores_order_but_not_repeats(spark):
         fingerprint(lines_of(spark, *lines)) for lines in ("ab", "ba", "abbb")
     )
     assert original == reordered != repeated
+
+
+@pytest.mark.parametrize(
+    ("query", "archive", "quarantine"),
+    [
+        (queries.ingest_ratings, RATING_LINES, RATING_QUARANTINE),
+        (queries.ingest_metadata, CATALOG_LINES, CATALOG_QUARANTINE),
+    ],
+)
+def test_an_untyped_read_accounts_for_every_line(spark, sample_dir, root, query, archive, quarantine):
+    returned = query(spark, sample_dir, root).count()
+    set_aside = quarantine.read(spark, root).count()
+    assert set_aside and returned + set_aside == archive.read(spark, sample_dir).count()
+    with pytest.raises(MalformedInputError, match=f"{set_aside} malformed"):
+        query(spark, sample_dir, root, strict=True)
