@@ -18,7 +18,7 @@ def compact_fact(spark: SparkSession, root: str) -> DataFrame:
 
     The copy is marked ``_VERIFIED`` once its row count and checksum match the original's.
     """
-    daily = FACT.read(spark, root)
+    daily = FACT.require(spark, root).read(spark, root)
     monthly, expected = concurrently(
         spark, lambda: MONTHLY_FACT.store(daily, root), lambda: _checksum(daily)
     )

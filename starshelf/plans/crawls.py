@@ -30,6 +30,13 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return first_per_group(updates.where(_is_usable()), ["asin"], newest_first)
 
 
+def crawled_catalog(catalog: DataFrame, updates: DataFrame) -> DataFrame:
+    """The catalog as it is after the updates, without storing it."""
+    latest = reusable(latest_updates(updates))
+    untouched = spread_join(catalog, latest.select("asin"), "asin", "left_anti")
+    return untouched.unionByName(latest.where("NOT delisted").select(*catalog.columns))
+
+
 def update_quarantine(spark: SparkSession, root: str) -> KeyedTable:
     """The updates that were set aside for lack of a brand, each once."""
     return KeyedTable(spark, root, UPDATE_QUARANTINE, ["update_id"])
@@ -42,8 +49,9 @@ def merge_updates(updates: DataFrame, products: KeyedTable, root: str, label: st
     """
     spark = updates.sparkSession
     version = "struct(crawled_at, update_id)"
-    stored = products.read().where("update_id IS NOT NULL").selectExpr("asin", f"{version} AS held")
-    newer = latest_updates(updates).join(stored, "asin", "left")
+    latest = reusable(latest_updates(updates))
+    stored = products.rows_for(latest).where("update_id IS NOT NULL")
+    newer = latest.join(stored.selectExpr("asin", f"{version} AS held"), "asin", "left")
     unusable = first_per_group(updates.where(~_is_usable()), ["update_id"], ["crawled_at"])
     concurrently(
         spark,

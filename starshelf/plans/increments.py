@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from starshelf.functions.reviews import merge_totals, review_stats
 from starshelf.ingest.staging import screen_ratings
 from starshelf.operators.frames import aggregate, union_all
+from starshelf.plans.ledger import Ledger
 from starshelf.sources.deliveries import fingerprint
 from starshelf.sources.keyed import KeyedTable
 from starshelf.sources.scratch import reusable
 from starshelf.sources.tables import Table, checked_label
-from starshelf.warehouse.model import Staging, review_fact, user_review_totals
+from starshelf.warehouse.model import Staging, user_review_totals
 from starshelf.warehouse.schema import DAY_FOLDERS, FACT, TOTALS_FIELDS
 
 USER_TOTALS = Table(
@@ -32,13 +33,15 @@ def append_to_fact(
 ) -> DataFrame:
     """Add the delivered reviews to their day folders, however late. No stored file is rewritten.
 
-    Returns each day's rows before and after.
+    The ratings are also recorded in staging, from where the next refresh takes them into the
+    dimensions. ``catalog`` serves only if none is stored. Returns each day's rows before and after.
     """
     spark = lines.sparkSession
-    delivery_id = delivery_id or fingerprint(lines)
+    ledger, delivery_id = Ledger(spark, root), delivery_id or fingerprint(lines)
     # A scan keeps to the files that it listed when it was opened.
-    before = aggregate(FACT.read(spark, root), DAY_FOLDERS, "count(*) AS old_count")
-    FACT.append_once(review_fact(_delivered(lines, catalog, root, delivery_id)), root, delivery_id)
+    stored = FACT.require(spark, root).read(spark, root)
+    before = aggregate(stored, DAY_FOLDERS, "count(*) AS old_count")
+    ledger.append(_delivered(lines, ledger.catalog_or(catalog), root, delivery_id), delivery_id)
     after = aggregate(
         FACT.read(spark, root),
         [*DAY_FOLDERS, "review_date"],

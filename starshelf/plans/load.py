@@ -7,13 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starshelf.ingest.staging import CATALOG_STAGING, RATINGS_STAGING, stage_catalog, stage_ratings
+from starshelf.plans.ledger import Ledger
 from starshelf.quality.checks import require_rows
 from starshelf.session import concurrently
 from starshelf.sources import files
 from starshelf.sources.deliveries import read_lines
 from starshelf.sources.tables import Table
-from starshelf.warehouse.model import Staging
-from starshelf.warehouse.storage import store_tables
+from starshelf.warehouse.model import Warehouse
 
 
 def load_from_text(
@@ -36,9 +36,9 @@ def load_from_text(
         lambda: stage(RATINGS_STAGING, rating_files, stage_ratings, zone=zone),
         lambda: stage(CATALOG_STAGING, catalog_files, stage_catalog),
     )
-    warehouse = store_tables(Staging(ratings, catalog), root)
+    Ledger(spark, root).rebuild()
     staged = {RATINGS_STAGING.name: ratings, CATALOG_STAGING.name: catalog}
-    return require_rows(staged | warehouse.by_name())
+    return require_rows(staged | Warehouse.load(spark, root).by_name())
 
 
 class _Files:

@@ -6,21 +6,43 @@ Each first stores the state that its job starts from, unless ``root`` holds it a
 from pyspark.sql import DataFrame, SparkSession
 
 from starshelf.ingest.staging import CATALOG_STAGING, RATINGS_STAGING
-from starshelf.plans import compaction, crawls, increments, refresh
+from starshelf.plans import compaction, crawls, erasure, increments, index_patch, refresh
+from starshelf.plans.ledger import Ledger
 from starshelf.plans.load import load_from_text
 from starshelf.session import concurrently
 from starshelf.sources.deliveries import restore_files
-from starshelf.sources.inputs import CATALOG_LINES, CATALOG_UPDATES, RATING_LINES, STAGED_CATALOG
+from starshelf.sources.inputs import (
+    CATALOG_LINES,
+    CATALOG_UPDATES,
+    ERASURE_REQUESTS,
+    RATING_LINES,
+    STAGED_CATALOG,
+)
 from starshelf.sources.scratch import new_folder
 from starshelf.warehouse.model import Staging
 from starshelf.warehouse.schema import FACT
-from starshelf.warehouse.storage import store_tables
+from starshelf.warehouse.storage import has_staging, store_missing
 
+_HISTORY = "history"
 
-def _root_with_fact(spark: SparkSession, data_dir: str, root: str | None) -> str:
+
+def _root_with_staging(spark: SparkSession, data_dir: str, root: str | None) -> str:
     root = root or new_folder(spark)
-    if not FACT.exists(spark, root):
-        store_tables(Staging.read(spark, data_dir), root, [FACT])
+    if has_staging(spark, root) or Ledger(spark, root).is_open():
+        return root
+    history = Staging.read(spark, data_dir)
+    if RATINGS_STAGING.exists(spark, root):
+        RATINGS_STAGING.append_once(history.ratings, root, _HISTORY)
+    else:
+        RATINGS_STAGING.write(history.ratings, root, includes=[_HISTORY])
+    if not CATALOG_STAGING.exists(spark, root):
+        CATALOG_STAGING.write(history.catalog, root)
+    return root
+
+
+def _root_with_fact(spark: SparkSession, data_dir: str, root: str | None) -> str:
+    root = _root_with_staging(spark, data_dir, root)
+    store_missing(spark, data_dir, root, [FACT])
     return root
 
 
@@ -36,17 +58,14 @@ def warehouse_from_text(spark: SparkSession, data_dir: str, root: str | None = N
 
 def refresh_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Apply the delivered ratings and catalog to the warehouse of the staged history."""
-    root = root or new_folder(spark)
-    if not RATINGS_STAGING.exists(spark, root):
-        history = Staging.read(spark, data_dir)
-        concurrently(
-            spark,
-            lambda: store_tables(history, root),
-            lambda: CATALOG_STAGING.write(history.catalog, root),
-        )
-        RATINGS_STAGING.write(history.ratings, root)
     lines = (table.read(spark, data_dir) for table in (RATING_LINES, CATALOG_LINES))
-    return refresh.refresh_warehouse(*lines, root)
+    return refresh.refresh_warehouse(*lines, _root_with_staging(spark, data_dir, root))
+
+
+def erase_reviewer(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Erase the ratings of the users who asked for it, and show what is left of each product."""
+    requests = ERASURE_REQUESTS.read(spark, data_dir)
+    return erasure.erase_reviewers(requests, _root_with_staging(spark, data_dir, root))
 
 
 def append_rating_delivery(
@@ -82,6 +101,14 @@ def related_link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawls.related_link_changes(*tables)
 
 
+def patch_related_index(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Bring the stored index of linked recommendations up to date with the crawls."""
+    root = root or new_folder(spark)
+    history = Staging.read(spark, data_dir)
+    index_patch.start_index(history, root)
+    return index_patch.patch_index(CATALOG_UPDATES.read(spark, data_dir), history.ratings, root)
+
+
 def compact_review_fact(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rewrite the stored fact into verified month folders, and summarise each folder."""
     monthly = compaction.compact_fact(spark, _root_with_fact(spark, data_dir, root))

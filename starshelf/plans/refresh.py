@@ -1,35 +1,43 @@
 """Applies a delivery of rating and catalog lines to a stored warehouse.
 
-Everything that depends on the old state is first worked out in the delivery's own folder. The
-live tables are then changed from that folder alone, by steps that can be repeated.
+New reviews are appended, and only the days that lose reviews are rewritten. The dimensions come
+from merged totals and the catalog. Old ratings are scanned once at most, and only if the delivery
+lists a product for the first time or replaces several records by one.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starshelf.functions.dates import with_calendar
+from starshelf.functions.reviews import review_totals
 from starshelf.ingest.catalog import parse_catalog_lines
 from starshelf.ingest.staging import (
     CATALOG_QUARANTINE,
     CATALOG_STAGING,
     RATINGS_STAGING,
     screen,
-    stage_ratings,
+    screen_ratings,
 )
-from starshelf.operators.frames import cached
+from starshelf.operators.frames import cached, distinct_values, union_all
 from starshelf.operators.joins import spread_join
 from starshelf.operators.ordering import first_per_group
+from starshelf.plans.ledger import Ledger, sum_of, totals_of
 from starshelf.quality.checks import count_rows, require_rows
 from starshelf.session import concurrently
-from starshelf.sources import files
 from starshelf.sources.deliveries import fingerprint
-from starshelf.sources.scratch import materialize, reusable
-from starshelf.sources.tables import Table, checked_label
-from starshelf.warehouse.model import Staging, Warehouse, review_fact
-from starshelf.warehouse.schema import FACT, TABLES
-from starshelf.warehouse.storage import store_tables, stored_staging
+from starshelf.sources.scratch import materialize
+from starshelf.sources.tables import Table
+from starshelf.warehouse.model import Staging, Totals, Warehouse, review_fact
+from starshelf.warehouse.schema import DAY_OF_FOLDER, FACT
+from starshelf.warehouse.storage import stored_staging
 
 _OLD_COUNTS = Table("old_counts", ("table_name string", "row_count bigint"))
-_TOUCHED_DAYS = Table("touched_days", ("review_date timestamp_ntz",))
+_ADDED_REVIEWS = Table("added_reviews", FACT.fields)
+REWRITTEN_DAYS = Table("rewritten_days", FACT.fields)
+# The tables in which a refresh leaves ratings behind in the ledger's work folder.
+WORK_TABLES = (RATINGS_STAGING, _ADDED_REVIEWS, REWRITTEN_DAYS)
 
 
 def refresh_warehouse(
@@ -41,53 +49,51 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Add the ratings, replace or add the products, and report row counts before and after.
 
-    Afterwards the tables equal a full build. ``catalog_lines`` must be numbered, because an
-    asin's last line wins. A delivery is applied once; by default it is recognised by its content.
+    Afterwards the tables equal a full build from staging, appended and streamed ratings included.
+    ``catalog_lines`` must be numbered, because an asin's last line wins. A delivery is applied once
+    per full load; by default it is recognised by its content.
     """
     spark = rating_lines.sparkSession
-    delivery_id = checked_label(delivery_id or fingerprint(rating_lines, catalog_lines))
-    folder = f"{root}/_refreshes/{delivery_id}"
-    if not files.exists(spark, f"{folder}/_PREPARED"):
-        _require_none_half_applied(spark, root)
-        _prepare(rating_lines, catalog_lines, root, folder, zone)
-        files.mark(spark, f"{folder}/_PREPARED")
-    if not files.exists(spark, f"{folder}/_APPLIED"):
-        _apply(spark, root, folder, delivery_id)
-        files.mark(spark, f"{folder}/_APPLIED")
-    before = _OLD_COUNTS.read(spark, folder).withColumnRenamed("row_count", "old_count")
+    ledger = Ledger(spark, root)
+    if not ledger.is_open():
+        ledger.rebuild()
+    change = f"refresh-{delivery_id or fingerprint(rating_lines, catalog_lines)}"
+    prepare = partial(_prepare, ledger, change, rating_lines, catalog_lines, zone)
+    ledger.change_once(change, prepare, partial(_apply, ledger, change))
+    before = _OLD_COUNTS.read(spark, ledger.folder_of(change)).toDF("table_name", "old_count")
     return before.join(require_rows(Warehouse.load(spark, root).by_name()), "table_name")
 
 
-def _require_none_half_applied(spark: SparkSession, root: str) -> None:
-    for delivery_id in files.names_in(spark, f"{root}/_refreshes"):
-        marks = files.names_in(spark, f"{root}/_refreshes/{delivery_id}")
-        if "_PREPARED" in marks and "_APPLIED" not in marks:
-            raise RuntimeError(f"delivery {delivery_id} was stopped midway; rerun it first")
-
-
 def _prepare(
-    rating_lines: DataFrame, catalog_lines: DataFrame, root: str, folder: str, zone: str
+    ledger: Ledger, change: str, rating_lines: DataFrame, catalog_lines: DataFrame, zone: str
 ) -> None:
-    spark = rating_lines.sparkSession
-    old = stored_staging(spark, root)
+    spark, root, work = ledger.spark, ledger.root, ledger.work
+    quarantine = f"{root}/deliveries/{change}"
+    old_counts = count_rows(Warehouse.as_found(spark, root).by_name())
     ratings, records, _ = concurrently(
         spark,
-        lambda: stage_ratings(rating_lines, folder, zone),
-        lambda: _last_records(catalog_lines, folder),
-        lambda: _OLD_COUNTS.write(count_rows(Warehouse.load(spark, root).by_name()), folder),
+        lambda: RATINGS_STAGING.store(screen_ratings(rating_lines, quarantine, zone), work),
+        lambda: _last_records(catalog_lines, quarantine),
+        lambda: _OLD_COUNTS.write(old_counts, ledger.folder_of(change)),
+    )
+    totals, appended = ledger.catch_up()
+    old = stored_staging(spark, root)
+    catalog = spread_join(old.catalog, records.select("asin"), "asin", "left_anti")
+    catalog, recounted = concurrently(
+        spark,
+        lambda: CATALOG_STAGING.store(catalog.unionByName(records), work),
+        lambda: _recounted_ratings(old, records),
+    )
+    new = Staging(ratings, catalog)
+    corrections = Totals(
+        totals.by_asin.limit(0), review_totals(recounted, "user_id", weight="(1 - records)")
     )
-    delivered = records.select("asin")
-    catalog = spread_join(old.catalog, delivered, "asin", "left_anti").unionByName(records)
-
-    # Old reviews change only where an asin didn't have exactly one record before.
-    listed_once = old.record_counts.where("records = 1")
-    reweighted = delivered.join(listed_once, "asin", "left_anti")
-    affected = spread_join(old.ratings, reusable(reweighted), "asin", "left_semi")
-    days = ratings.unionByName(affected).select("review_date").distinct()
     concurrently(
         spark,
-        lambda: CATALOG_STAGING.write(catalog, folder),
-        lambda: _TOUCHED_DAYS.write(days, folder),
+        lambda: _prepare_fact(ledger, review_fact(new), recounted),
+        lambda: ledger.prepare_totals(
+            sum_of(totals, totals_of(new), corrections), [*appended, change]
+        ),
     )
 
 
@@ -98,18 +104,39 @@ def _last_records(catalog_lines: DataFrame, folder: str) -> DataFrame:
         return materialize(last.select(*CATALOG_STAGING.columns))
 
 
-def _apply(spark: SparkSession, root: str, folder: str, delivery_id: str) -> None:
-    prepared = stored_staging(spark, folder)
+def _recounted_ratings(old: Staging, records: DataFrame) -> DataFrame:
+    """The old ratings that now count once, with the other number of ``records`` that they had."""
+    counts = records.select("asin").join(old.record_counts, "asin", "left").fillna({"records": 0})
+    changed = materialize(counts.where("records != 1"))
+    ratings = old.ratings.limit(0) if changed.isEmpty() else old.ratings
+    return materialize(with_calendar(spread_join(ratings, changed, "asin")))
+
+
+def _prepare_fact(ledger: Ledger, delivered: DataFrame, recounted: DataFrame) -> None:
+    """Split the new reviews into those to append and those of the days that lose others."""
+    thinned = recounted.where("records > 1")
+    loses_rows = F.expr(DAY_OF_FOLDER).isin(*distinct_values(thinned, DAY_OF_FOLDER))
+    stored = FACT.read(ledger.spark, ledger.root).where(loses_rows)
+    staying = spread_join(stored, thinned.select("asin").distinct(), "asin", "left_anti")
+    new = union_all([delivered, recounted])
     concurrently(
-        spark,
-        lambda: RATINGS_STAGING.append_once(prepared.ratings, root, delivery_id),
-        lambda: CATALOG_STAGING.write(prepared.catalog, root),
+        ledger.spark,
+        lambda: REWRITTEN_DAYS.write(union_all([staying, new.where(loses_rows)]), ledger.work),
+        lambda: _ADDED_REVIEWS.write(new.where(~loses_rows), ledger.work),
     )
-    staging = stored_staging(spark, root)
-    days = _TOUCHED_DAYS.read(spark, folder)
-    touched = spread_join(staging.ratings, days, "review_date", "left_semi")
+
+
+def _apply(ledger: Ledger, change: str) -> None:
+    spark, root, work = ledger.spark, ledger.root, ledger.work
+    prepared = stored_staging(spark, work)
+
+    def update_fact() -> None:
+        FACT.replace_folders(REWRITTEN_DAYS.read(spark, work), root)
+        FACT.append_once(_ADDED_REVIEWS.read(spark, work), root, change)
+
     concurrently(
         spark,
-        lambda: FACT.replace_folders(review_fact(Staging(touched, staging.catalog)), root),
-        lambda: store_tables(staging, root, [table for table in TABLES if table != FACT]),
+        lambda: RATINGS_STAGING.append_once(prepared.ratings, root, change),
+        lambda: CATALOG_STAGING.write(prepared.catalog, root),
     )
+    concurrently(spark, update_fact, ledger.apply_totals)

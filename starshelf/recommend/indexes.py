@@ -54,10 +54,14 @@ _GOALS_MET = """
     ) AS (goal, measure)"""
 
 
-def related_index(staging: Staging) -> DataFrame:
-    """Every link to a better-selling, better-rated or cheaper product, numbered per goal."""
+def related_index(staging: Staging, of: DataFrame | None = None) -> DataFrame:
+    """Every link to a better-selling, better-rated or cheaper product, numbered per goal.
+
+    With ``of``, only the lists of those asins are made.
+    """
     measures = profiles.product_profiles(staging, "sales_rank", "avg_rating", "price")
-    links = profiles.with_both_ends(reusable(flatten_related(staging.catalog).distinct()), measures)
+    records = (staging if of is None else staging.of_asins(of)).catalog
+    links = profiles.with_both_ends(reusable(flatten_related(records).distinct()), measures)
     picks = links.selectExpr(
         "asin", "relation_type", "related_asin AS recommended_asin", _GOALS_MET
     ).where("measure IS NOT NULL")

@@ -7,13 +7,14 @@ so an asin with two records has each rating twice. An asin is *known* if it has
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from starshelf.functions.dates import with_calendar
 from starshelf.functions.reviews import EXTREMES, review_stats, review_totals
 from starshelf.operators.frames import aggregate
-from starshelf.operators.joins import spread_join
+from starshelf.operators.joins import repeat_rows, spread_join
 from starshelf.sources.inputs import STAGED_CATALOG, STAGED_RATINGS
 from starshelf.sources.scratch import reusable
 from starshelf.sources.tables import Table
@@ -24,12 +25,23 @@ from starshelf.warehouse.flatten import flatten_categories, flatten_related, fla
 _FOLDER_CATEGORY = "nullif(product_category, '') AS product_category"
 
 
+class Totals(NamedTuple):
+    """The ratings summed up per asin, and the reviews per user. All dimensions follow from them."""
+
+    by_asin: DataFrame
+    by_user: DataFrame
+
+
 @dataclass(frozen=True)
 class Staging:
-    """The typed ratings and the nested catalog that everything else is derived from."""
+    """The typed ratings and the nested catalog that everything else is derived from.
+
+    If their ``totals`` are known, only the fact table has to read the ratings.
+    """
 
     ratings: DataFrame
     catalog: DataFrame
+    totals: Totals | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Staging":
@@ -39,7 +51,7 @@ class Staging:
     @cached_property
     def rating_totals(self) -> DataFrame:
         """The ratings summed up per asin. One pass over them serves all work on products."""
-        return reusable(review_totals(self.ratings, "asin"))
+        return self.totals.by_asin if self.totals else reusable(review_totals(self.ratings, "asin"))
 
     @cached_property
     def record_counts(self) -> DataFrame:
@@ -61,6 +73,11 @@ class Staging:
         """The asins that are both listed and rated."""
         return reusable(self.listed_asins.join(self.rated_asins, "asin"))
 
+    def of_asins(self, asins: DataFrame) -> "Staging":
+        """Only the ratings and the records of these asins."""
+        own = (spread_join(rows, asins, "asin", "left_semi") for rows in (self.ratings, self.catalog))
+        return Staging(*own)
+
 
 def weighted_ratings(staging: Staging) -> DataFrame:
     """The ratings of catalog products, each once, with its weight as ``records``."""
@@ -69,8 +86,7 @@ def weighted_ratings(staging: Staging) -> DataFrame:
 
 def review_fact(staging: Staging) -> DataFrame:
     """One row per review, with the calendar fields of its day."""
-    reviews = spread_join(staging.ratings, staging.catalog.select("asin"), "asin")
-    return with_calendar(reviews.select(*staging.ratings.columns))
+    return with_calendar(repeat_rows(staging.ratings, staging.record_counts, "asin", "records"))
 
 
 def product_review_totals(staging: Staging) -> DataFrame:
@@ -86,6 +102,8 @@ def product_review_totals(staging: Staging) -> DataFrame:
 
 def user_review_totals(staging: Staging) -> DataFrame:
     """Review totals per user."""
+    if staging.totals:
+        return staging.totals.by_user
     return review_totals(weighted_ratings(staging), "user_id", weight="records")
 
 
@@ -158,7 +176,13 @@ class Warehouse:
     best_ranks = _table_property(schema.BEST_RANKS)
     categories = _table_property(schema.CATEGORIES)
 
-    def __init__(self, open_table: Callable[[Table], DataFrame], staging: Staging | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_table: Callable[[Table], DataFrame],
+        staging: Staging | None = None,
+    ):
+        self.spark = spark
         self._open_table = open_table
         self._staging = staging
         self._opened: dict[Table, DataFrame] = {}
@@ -185,8 +209,13 @@ class Warehouse:
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "Warehouse":
-        """The tables stored under ``root``."""
-        return cls(lambda table: table.read(spark, root))
+        """The tables stored under ``root``. Using a missing or unfinished one is an error."""
+        return cls(spark, lambda table: table.require(spark, root).read(spark, root))
+
+    @classmethod
+    def as_found(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """The tables stored under ``root``, to be checked. A missing or unfinished one is empty."""
+        return cls(spark, lambda table: table.read_if_any(spark, root))
 
     @classmethod
     def from_staging(cls, staging: Staging) -> "Warehouse":
@@ -196,7 +225,7 @@ class Warehouse:
             rows = derive(table, staging, warehouse)
             return reusable(rows) if table == schema.PRODUCTS else rows
 
-        warehouse = cls(open_table, staging)
+        warehouse = cls(staging.ratings.sparkSession, open_table, staging)
         return warehouse
 
     @classmethod

@@ -7,7 +7,7 @@ from starshelf.sources.inputs import STAGED_CATALOG
 from starshelf.sources.scratch import new_folder
 from starshelf.sources.tables import Table
 from starshelf.warehouse import flatten, schema, storage
-from starshelf.warehouse.model import Staging, Warehouse
+from starshelf.warehouse.model import Staging
 
 REVIEWS_BY_BRAND = """
     WITH totals AS (
@@ -118,15 +118,16 @@ def write_by_category(spark: SparkSession, data_dir: str, root: str | None = Non
 
 def load_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Open the warehouse at ``root``, building the tables that it lacks, and count their rows."""
-    root = root or new_folder(spark)
-    missing = [table for table in schema.TABLES if not table.exists(spark, root)]
-    storage.store_tables(Staging.read(spark, data_dir), root, missing)
-    return count_rows(Warehouse.load(spark, root).by_name())
+    return count_rows(storage.open_warehouse(spark, data_dir, root or new_folder(spark)).by_name())
 
 
 def warehouse_sql(
-    spark: SparkSession, data_dir: str, category: str = "Cook's Pantry", year: int = 2014
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    category: str = "Cook's Pantry",
+    year: int = 2014,
 ) -> DataFrame:
     """Sum up one category's reviews of one year by brand, through parameterised SQL."""
-    parameters = {"category": category, "year": year}
-    return storage.run_sql(Warehouse.from_data(spark, data_dir), REVIEWS_BY_BRAND, parameters)
+    warehouse = storage.open_warehouse(spark, data_dir, root)
+    return storage.run_sql(warehouse, REVIEWS_BY_BRAND, {"category": category, "year": year})

@@ -4,6 +4,8 @@ from starshelf.sources.inputs import RATING_FIELDS
 from starshelf.sources.tables import Table
 
 DAY_FOLDERS = ("review_year", "review_month", "review_day")
+# SQL for a review's day as the number yyyymmdd. A filter on it prunes the fact's folders.
+DAY_OF_FOLDER = "review_year * 10000L + review_month * 100 + review_day"
 EXTREME_FIELDS = (
     "min_rating bigint",
     "max_rating bigint",
@@ -57,3 +59,4 @@ TABLES = (
     CATEGORY_RANKS,
     CATEGORIES,
 )
+DIMENSIONS = TABLES[1:]

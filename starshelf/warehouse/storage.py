@@ -1,6 +1,6 @@
 """Stores the warehouse, and opens it to SQL."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,24 +16,60 @@ from starshelf.warehouse.schema import TABLES
 
 def stored_staging(spark: SparkSession, root: str) -> Staging:
     """The staging tables of the warehouse at ``root``."""
-    return Staging(RATINGS_STAGING.read(spark, root), CATALOG_STAGING.read(spark, root))
+    tables = (RATINGS_STAGING, CATALOG_STAGING)
+    return Staging(*(table.require(spark, root).read(spark, root) for table in tables))
 
 
-def store_tables(staging: Staging, root: str, tables: Iterable[Table] = TABLES) -> Warehouse:
+def has_staging(spark: SparkSession, root: str) -> bool:
+    """Whether both staging tables are stored at ``root`` in full."""
+    return RATINGS_STAGING.exists(spark, root) and CATALOG_STAGING.exists(spark, root)
+
+
+def open_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> Warehouse:
+    """The warehouse stored at ``root``; without a ``root``, that of a data folder, on the fly."""
+    if root is None:
+        return Warehouse.from_data(spark, data_dir)
+    store_missing(spark, data_dir, root)
+    return Warehouse.load(spark, root)
+
+
+def store_missing(
+    spark: SparkSession, data_dir: str, root: str, tables: Iterable[Table] = TABLES
+) -> None:
+    """Build the tables that ``root`` lacks, from its own staging or else from the data folder's."""
+    missing = [table for table in tables if not table.exists(spark, root)]
+    if missing and has_staging(spark, root):
+        appended = finished_appends(spark, root)
+        store_tables(stored_staging(spark, root), root, missing, appended)
+    elif missing:
+        store_tables(Staging.read(spark, data_dir), root, missing)
+
+
+def finished_appends(spark: SparkSession, root: str) -> list[str]:
+    """Finish any stopped append to the ratings staging table, and name all that it holds."""
+    labels = RATINGS_STAGING.appends(spark, root)
+    RATINGS_STAGING.finish_appends(spark, root, labels)
+    return labels
+
+
+def store_tables(
+    staging: Staging, root: str, tables: Iterable[Table] = TABLES, includes: Sequence[str] = ()
+) -> Warehouse:
     """Replace ``tables`` under ``root``, and return a warehouse that reads them from there.
 
     The tables are written side by side. One that is derived from another waits for it and reads
-    the stored copy, so nothing is computed twice or held in memory.
+    the stored copy, so nothing is computed twice or held in memory. ``includes`` names the appends
+    whose ratings ``staging`` holds.
     """
-    wanted = set(tables)
+    spark, wanted = staging.ratings.sparkSession, set(tables)
     writes: dict[Table, Future] = {}
     unstored = Warehouse.from_staging(staging)
     warehouse = Warehouse(
-        lambda table: writes[table].result() if table in wanted else unstored[table]
+        spark, lambda table: writes[table].result() if table in wanted else unstored[table]
     )
-    with job_pool(staging.ratings.sparkSession) as submit:
+    with job_pool(spark) as submit:
         for table in sorted(wanted, key=TABLES.index):
-            writes[table] = submit(table.store, derive(table, staging, warehouse), root)
+            writes[table] = submit(table.store, derive(table, staging, warehouse), root, includes)
     for write in writes.values():
         write.result()
     return warehouse
@@ -49,9 +85,13 @@ def build_warehouse(staging: Staging, root: str, tables: Iterable[Table] = TABLE
 def run_sql(
     warehouse: Warehouse, statement: str, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
-    """Run SQL over the tables' full names. ``:name`` parameters are bound as values."""
-    _create_views(warehouse.by_name())
-    return warehouse.products.sparkSession.sql(statement, args=dict(parameters or {}))
+    """Run SQL over the tables' full names. ``:name`` parameters are bound as values.
+
+    Only the tables that the statement or a parameter mentions are opened.
+    """
+    mentioned = f"{statement} {parameters}".lower()
+    _create_views({table.name: warehouse[table] for table in TABLES if table.name in mentioned})
+    return warehouse.spark.sql(statement, args=dict(parameters or {}))
 
 
 def create_staging_views(staging: Staging) -> None:

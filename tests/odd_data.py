@@ -40,7 +40,7 @@ _ODD_RATING_LINES = [
 
 
 def tables(seed: int) -> dict[Table, list]:
-    """The rows of all seven input tables."""
+    """The rows of all eight input tables."""
     random = Random(seed)
     catalog = _catalog(random)
     requested = [*ASINS[:12], HOT_ASIN, None, "unknown", "x' OR '1'='1"]
@@ -52,6 +52,7 @@ def tables(seed: int) -> dict[Table, list]:
         inputs.RATING_FEED: _feed(random),
         inputs.CATALOG_UPDATES: _updates(random),
         inputs.PRODUCT_REQUESTS: list(enumerate(requested)),
+        inputs.ERASURE_REQUESTS: list(enumerate(["U1", "U1", "U7", "u2", "", None, "x' OR '1'='1"])),
     }
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from starshelf.analytics.dashboards import fill_category_dashboard
 from starshelf.errors import QualityCheckError
-from starshelf.plans import compaction, crawls, increments, load, queries, refresh
+from starshelf.plans import compaction, crawls, increments, ledger, load, queries, refresh
 from starshelf.sources import inputs
 from starshelf.sources.tables import Table
 from starshelf.specs import sql_for
@@ -58,7 +58,7 @@ def test_a_stopped_load_parses_only_what_has_changed(spark, tmp_path, root, monk
         return dict(load.load_from_text(spark, *patterns, root).drop("passed").collect())[FACT.name]
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(load, "store_tables", stop)
+        patch.setattr(ledger, "store_tables", stop)
         fact_rows()
     monkeypatch.setattr(load, "stage_catalog", stop)
     with monkeypatch.context() as patch:
@@ -81,7 +81,7 @@ def test_a_stopped_and_repeated_refresh_equals_a_full_build(
     report = bag((name, old[name], new[name], True) for name in old)
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(refresh, "store_tables", stop)
+        patch.setattr(ledger.Ledger, "apply_totals", stop)
         queries.refresh_warehouse(spark, odd_dir, root)
     no_lines = inputs.CATALOG_LINES.empty(spark)
     with pytest.raises(RuntimeError, match="stopped midway"):
@@ -150,7 +150,7 @@ def test_compaction_notices_a_faulty_copy(spark, odd_dir, root, monkeypatch):
     store_tables(Staging.read(spark, odd_dir), root, [FACT])
     write = Table.write
     monkeypatch.setattr(
-        Table, "write", lambda table, rows, root: write(table, rows.replace("U1", "U2"), root)
+        Table, "write", lambda table, rows, *rest: write(table, rows.replace("U1", "U2"), *rest)
     )
     with pytest.raises(QualityCheckError):
         compaction.compact_fact(spark, root)
