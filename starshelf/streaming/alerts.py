@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starshelf.functions.dates import span_of
-from starshelf.functions.reviews import POOR_UP_TO_STARS
+from starshelf.functions.dates import day_number, days_from, days_until, span_of
 from starshelf.operators.frames import aggregate, union_all
 from starshelf.operators.joins import spread_join
 from starshelf.operators.ordering import first_per_group, number_rows_within, top_per_group
@@ -20,6 +19,10 @@ ALERTS = Table(
     "poor_rating_alerts",
     ("event_id bigint", "asin string", "run_start timestamp_ntz", "alerted_at timestamp_ntz"),
 )
+TAILS = Table(
+    "rating_tails",
+    ("asin string", "tail array<struct<rated_at:timestamp_ntz,event_id:bigint,is_poor:boolean>>"),
+)
 ALTERNATIVES = Table(
     "better_alternatives",
     (
@@ -33,7 +36,10 @@ ALTERNATIVES = Table(
 
 RUN_LENGTH = 3
 
-_IS_POOR = f"rating <= {POOR_UP_TO_STARS}"
+# An accepted event is at most two days late, so it can reopen three days and needs the one before.
+_TAIL_LENGTH = 4 * RUN_LENGTH
+_EVENT = ("rated_at", "event_id", "is_poor")
+_IS_EARLIER = "date(rated_at) < date(since)"
 
 
 class PoorRatingAlerts(RatingJob):
@@ -41,6 +47,8 @@ class PoorRatingAlerts(RatingJob):
 
     An alert is written when its run becomes long enough and is then left alone, unless a late
     event breaks or shifts the run. A batch re-examines each product from its earliest new event.
+    It reads the log from that day on, and takes the events just before from the product's stored
+    *tail*: the last events of each of its latest days. Only a backfill has to look further.
     """
 
     name = "poor_rating_alerts"
@@ -48,28 +56,54 @@ class PoorRatingAlerts(RatingJob):
 
     @property
     def _alerts(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.root, ALERTS, ["event_id"])
+        by_day = day_number("alerted_at")
+        return KeyedTable(self.spark, self.root, ALERTS, ["event_id"], folder=by_day)
 
     def absorb(self, events: DataFrame, label: str) -> None:
-        reopened = reusable(aggregate(events, ["asin"], "min(rated_at) AS since"))
-        history = spread_join(self.history(), reopened, "asin")
-        earliest, _ = span_of(events, "rated_at", "rated_at")
-        recent = history.where(f"rated_at >= since AND rated_at >= {earliest}")
-        latest_first = [F.desc("rated_at"), F.desc("event_id")]
-        earlier = history.where("rated_at < since")
-        stretch = union_all([top_per_group(earlier, ["asin"], latest_first, RUN_LENGTH), recent])
-
+        reopened = materialize(aggregate(events, ["asin"], "min(rated_at) AS since"))
+        touched = span_of(reopened, "since", "since").days
+        if not touched:
+            return
+        days = days_from(touched.start)
+        tails = KeyedTable(self.spark, self.folder, TAILS, ["asin"])
+        reopened = materialize(reopened.join(tails.rows_for(reopened), "asin", "left"))
+        since = reopened.drop("tail")
+
+        recent = spread_join(self.history(days), since, "asin").where(f"NOT {_IS_EARLIER}")
+        stretch = union_all([self._just_before(reopened), recent])
         due = reusable(_alerts_in(stretch).where("alerted_at >= since"))
-        stored = spread_join(self._alerts.read(), reopened, "asin").where("alerted_at >= since")
+        stored = spread_join(self._alerts.read(days), since, "asin").where("alerted_at >= since")
         self._alerts.upsert(
             due.join(stored, ["event_id", "run_start"], "left_anti"),
             label,
             removed=stored.join(due, "event_id", "left_anti"),
         )
+        tails.upsert(_tails_of(union_all([events, reopened.select("asin", F.inline("tail"))])), label)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
+    def _just_before(self, reopened: DataFrame) -> DataFrame:
+        """Each product's last events before the day on which it is reopened."""
+        earlier = "size(filter(tail, event -> date(event.rated_at) < date(since)))"
+        falls_short = f"(array_size(tail) = {_TAIL_LENGTH} AND {earlier} < {RUN_LENGTH}) IS TRUE"
+        candidates = reopened.where(f"NOT ({falls_short})").select("*", F.inline("tail"))
+        backfilled = reopened.where(falls_short).drop("tail")
+        if days := span_of(backfilled, "since", "since").days:
+            logged = spread_join(self.history(days_until(days[-1])), backfilled, "asin")
+            candidates = union_all([candidates, logged])
+        return _latest(candidates.drop("tail").where(_IS_EARLIER), ["asin"], RUN_LENGTH)
+
+
+def _latest(events: DataFrame, keys: list[str], count: int) -> DataFrame:
+    return top_per_group(events, keys, [F.desc("rated_at"), F.desc("event_id")], count).drop("pos")
+
+
+def _tails_of(events: DataFrame) -> DataFrame:
+    by_day = events.selectExpr("asin", *_EVENT, "date(rated_at) AS day")
+    last = _latest(_latest(by_day, ["asin", "day"], RUN_LENGTH), ["asin"], _TAIL_LENGTH)
+    return aggregate(last, ["asin"], f"collect_list(struct({', '.join(_EVENT)})) AS tail")
+
 
 def _alerts_in(events: DataFrame) -> DataFrame:
     """The events that are poor like the ones just before, but unlike the one before those.
@@ -77,9 +111,9 @@ def _alerts_in(events: DataFrame) -> DataFrame:
     Each poor event reports to its own position and the next few, which needs no window over a
     product's events.
     """
-    columns = ("asin", "since", "event_id", "rated_at", "rating")
-    numbered = number_rows_within(events.select(*columns), ["asin"], ["rated_at", "event_id"])
-    reports = numbered.where(_IS_POOR).selectExpr("*", f"explode(sequence(0, {RUN_LENGTH})) AS lag")
+    events = events.select("asin", "since", *_EVENT)
+    numbered = number_rows_within(events, ["asin"], ["rated_at", "event_id"]).where("is_poor")
+    reports = numbered.selectExpr("*", f"explode(sequence(0, {RUN_LENGTH})) AS lag")
     positions = aggregate(
         reports.withColumn("pos", F.expr("pos + lag")),
         ["asin", "since", "pos"],
@@ -101,7 +135,7 @@ class BetterAlternatives(RatingJob):
         self._best_links = materialize(_best_rated_links(history))
 
     def absorb(self, events: DataFrame, label: str) -> None:
-        answers = spread_join(events.where(_IS_POOR), self._best_links, "asin", "left")
+        answers = spread_join(events.where("is_poor"), self._best_links, "asin", "left")
         ALTERNATIVES.append_once(answers, self.root, label)
 
     def result(self) -> DataFrame:

@@ -1,10 +1,14 @@
 """The intake that all jobs on live ratings share: drop repeats, and set unusable events aside."""
 
 from abc import abstractmethod
+from collections.abc import Container
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starshelf.functions.dates import day_number
+from starshelf.functions.reviews import POOR_UP_TO_STARS
+from starshelf.operators.frames import distinct_values
 from starshelf.operators.joins import spread_join
 from starshelf.sources.inputs import RATING_FEED
 from starshelf.sources.tables import Table
@@ -12,26 +16,32 @@ from starshelf.streaming.runner import StreamJob
 
 EVENT_LOG = Table(
     "event_log",
-    (*RATING_FEED.fields, "batch string", "received_week int", "outcome string"),
-    folders=("received_week", "outcome"),
+    (*RATING_FEED.fields, "batch string", "outcome string", "day int"),
+    folders=("day",),
     order=("rated_at",),
 )
 
 ACCEPTED = "accepted"
 TOO_LATE = {"too_late": "received_at > rated_at + INTERVAL 48 HOURS"}
+# For the jobs that have to store a single rating in a bigint column.
+TOO_LARGE = {"bad_rating": "NOT rating BETWEEN -9223372036854775808D AND 9223372036854774784D"}
 
-_ALWAYS_SET_ASIDE = {
-    "incomplete": "user_id IS NULL OR asin IS NULL OR rating IS NULL OR rated_at IS NULL",
-    "bad_rating": "try_cast(rating AS bigint) IS NULL",
+_INCOMPLETE = {
+    "incomplete": "user_id IS NULL OR asin IS NULL OR rating IS NULL OR rated_at IS NULL"
 }
-_WEEK = "int(unix_date(date(received_at)) DIV 7) AS received_week"
+
+
+def whole_sum(column: str) -> str:
+    """SQL for a sum of ratings that is null if it, or any part of it, does not fit 64 bits."""
+    return f"IF(count({column}) = count(*), try_sum({column}), NULL)"
 
 
 class RatingJob(StreamJob):
     """A job that sees each usable rating event exactly once.
 
-    Every distinct event is appended to a log, in a folder for its ``outcome``. A repeat has the
-    same ``received_at`` as the original, so only that week of the log is searched for it.
+    Every distinct event is appended to a log with its ``outcome``, in the folder of the day when it
+    was rated. A repeat has the same times as the original, so only that day is searched for it. An
+    accepted event's ``rating`` is null if it does not fit 64 bits; ``is_poor`` never is.
     """
 
     # Further outcomes, each with the SQL condition under which it sets an event aside.
@@ -42,29 +52,33 @@ class RatingJob(StreamJob):
         """Commit the effect of accepted events that no earlier batch had."""
 
     def process(self, batch: DataFrame, label: str) -> None:
-        events = batch.selectExpr("*", _WEEK)
-        weeks = [week for (week,) in events.select("received_week").distinct().collect()]
-        seen = self._log(weeks).select("event_id")
+        self.absorb(self.admit(batch, label), label)
+
+    def admit(self, batch: DataFrame, label: str) -> DataFrame:
+        """Log the events that no earlier batch had, and return the accepted ones."""
+        events = batch.selectExpr("*", f"{day_number('nvl(rated_at, received_at)')} AS day")
+        days = distinct_values(events, "day")
+        seen = self._log(days).select("event_id")
         unseen = spread_join(events.distinct(), seen, "event_id", "left_anti")
-        rules = _ALWAYS_SET_ASIDE | self.set_aside_rules
+        rules = _INCOMPLETE | self.set_aside_rules
         cases = " ".join(f"WHEN {test} THEN '{outcome}'" for outcome, test in rules.items())
         entries = unseen.withColumns(
             {"batch": F.lit(label), "outcome": F.expr(f"CASE {cases} ELSE '{ACCEPTED}' END")}
         )
         EVENT_LOG.append_once(entries, self.folder, label)
-        self.absorb(_accepted(self._log(weeks).where(F.col("batch") == label)), label)
+        return _accepted(self._log(days).where(F.col("batch") == label))
 
-    def history(self) -> DataFrame:
-        """All accepted events, those of the running batch included."""
-        return _accepted(EVENT_LOG.read_if_any(self.spark, self.folder))
+    def history(self, days: Container[int]) -> DataFrame:
+        """The accepted events of some days, those of the running batch included."""
+        return _accepted(self._log(days))
 
     def set_aside(self) -> DataFrame:
         """The events that were not accepted, each once, with their ``outcome``."""
         log = EVENT_LOG.read_if_any(self.spark, self.folder)
         return log.where(F.col("outcome") != ACCEPTED).select(*RATING_FEED.columns, "outcome")
 
-    def _log(self, weeks: list[int]) -> DataFrame:
-        return EVENT_LOG.read_folders(self.spark, self.folder, weeks)
+    def _log(self, days: Container[int]) -> DataFrame:
+        return EVENT_LOG.read_folders(self.spark, self.folder, days)
 
 
 def _accepted(log: DataFrame) -> DataFrame:
@@ -72,7 +86,8 @@ def _accepted(log: DataFrame) -> DataFrame:
         "event_id",
         "user_id",
         "asin",
-        "try_cast(rating AS bigint) AS rating",
+        f"IF({TOO_LARGE['bad_rating']}, NULL, try_cast(rating AS bigint)) AS rating",
+        f"rating < {POOR_UP_TO_STARS + 1} AS is_poor",
         "rated_at",
         "CAST(date(rated_at) AS timestamp_ntz) AS review_date",
     )

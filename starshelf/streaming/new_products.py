@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starshelf.functions.dates import span_of
+from starshelf.functions.dates import day_number, span_of
 from starshelf.operators.frames import aggregate, union_all
 from starshelf.operators.joins import spread_join
 from starshelf.operators.ordering import as_of_join
@@ -10,13 +10,11 @@ from starshelf.sources.inputs import RATING_FEED
 from starshelf.sources.keyed import KeyedTable
 from starshelf.sources.scratch import materialize, reusable
 from starshelf.sources.tables import Table
-from starshelf.streaming.events import RatingJob
+from starshelf.streaming.events import TOO_LARGE, RatingJob
 
 _CRAWL_FIELDS = ("update_id bigint", "crawled_at timestamp_ntz", "price double")
 
-CRAWL_LOG = Table(
-    "crawl_log", ("asin string", *_CRAWL_FIELDS, "batch string"), order=("crawled_at",)
-)
+CRAWL_LOG = Table("crawl_log", ("asin string", *_CRAWL_FIELDS, "day int"), folders=("day",))
 NEW_PRODUCT_REVIEWS = Table(
     "new_product_reviews",
     ("event_id bigint", "asin string", "rating bigint", "rated_at timestamp_ntz", *_CRAWL_FIELDS),
@@ -41,23 +39,26 @@ class NewProductReviews(RatingJob):
     """
 
     name = "new_product_reviews"
+    set_aside_rules = TOO_LARGE
 
     def __init__(self, spark: SparkSession, root: str, catalog: DataFrame):
         super().__init__(spark, root)
         self._listed = reusable(catalog.select("asin").distinct())
-        self._reviews = KeyedTable(spark, root, NEW_PRODUCT_REVIEWS, ["event_id"])
+        by_day = day_number("rated_at")
+        self._reviews = KeyedTable(spark, root, NEW_PRODUCT_REVIEWS, ["event_id"], folder=by_day)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        crawls = batch.where("update_id IS NOT NULL").selectExpr("*", f"'{label}' AS batch")
-        CRAWL_LOG.append_once(self._unlisted(crawls), self.folder, label)
-        super().process(batch.where("event_id IS NOT NULL").select(*RATING_FEED.columns), label)
+        crawls = batch.where("update_id IS NOT NULL")
+        crawls = crawls.selectExpr("*", f"{day_number('crawled_at')} AS day")
+        crawls = materialize(self._unlisted(crawls).select(*CRAWL_LOG.columns))
+        CRAWL_LOG.append_once(crawls, self.folder, label)
+        events = self.admit(batch.where("event_id IS NOT NULL").select(*RATING_FEED.columns), label)
+        self.absorb(union_all([self._unlisted(events), self._held_near(crawls)]), label)
 
     def absorb(self, events: DataFrame, label: str) -> None:
-        crawls = CRAWL_LOG.read(self.spark, self.folder)
-        reopened = self._held_near(crawls.where(f"batch = '{label}'"))
-        ratings = materialize(
-            union_all(rows.select(*_RATING) for rows in (self._unlisted(events), reopened))
-        )
+        ratings = materialize(events.select(*_RATING))
+        days = span_of(ratings, f"rated_at - {_BEFORE}", f"rated_at + {_AFTER}").days
+        crawls = CRAWL_LOG.read_folders(self.spark, self.folder, days)
         self._reviews.upsert(_matched(ratings, crawls), label)
 
     def result(self) -> DataFrame:
@@ -74,13 +75,13 @@ class NewProductReviews(RatingJob):
             f"min(crawled_at) - {_AFTER} AS earliest",
             f"max(crawled_at) + {_BEFORE} AS latest",
         )
-        held = spread_join(self._reviews.read(), reusable(reach), "asin")
+        stored = self._reviews.read(span_of(reach, "earliest", "latest").days)
+        held = spread_join(stored, reusable(reach), "asin")
         return held.where("rated_at BETWEEN earliest AND latest")
 
 
 def _matched(ratings: DataFrame, crawls: DataFrame) -> DataFrame:
-    first, last = span_of(ratings, f"rated_at - {_BEFORE}", f"rated_at + {_AFTER}")
-    records = crawls.where(f"crawled_at BETWEEN {first} AND {last}").selectExpr(
+    records = crawls.selectExpr(
         "asin", "crawled_at AS as_of", "struct(update_id, crawled_at, price) AS record"
     )
     probes = ratings.selectExpr("*", f"rated_at - {_BEFORE} AS as_of")

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starshelf.functions.dates import day_number
 from starshelf.functions.reviews import merge_totals, review_stats
 from starshelf.operators.frames import aggregate, union_all
 from starshelf.operators.joins import spread_join
 from starshelf.operators.ordering import top_per_group
+from starshelf.plans.ledger import Ledger
 from starshelf.sources.keyed import KeyedTable
 from starshelf.sources.scratch import reusable
 from starshelf.sources.tables import Table
-from starshelf.streaming.events import TOO_LATE, RatingJob
-from starshelf.warehouse.model import Staging, product_review_totals, review_fact
+from starshelf.streaming.events import TOO_LARGE, TOO_LATE, RatingJob, whole_sum
+from starshelf.warehouse.model import Staging, product_review_totals
 from starshelf.warehouse.schema import FACT, TOTALS_FIELDS
 
 # The fact table itself. Its other readers don't see the extra column.
@@ -33,17 +35,22 @@ def _with_their_records(events: DataFrame, catalog: DataFrame) -> Staging:
 
 
 class ReviewFact(RatingJob):
-    """Appends each live rating of a catalog product to the folder of its day."""
+    """Appends each live rating of a catalog product to the folder of its day.
+
+    All ratings are also recorded in staging. ``catalog`` serves only if none is stored at ``root``.
+    """
 
     name = "review_fact"
+    set_aside_rules = TOO_LARGE
 
     def __init__(self, spark: SparkSession, root: str, catalog: DataFrame):
         super().__init__(spark, root)
         self._catalog = catalog
 
     def absorb(self, events: DataFrame, label: str) -> None:
-        reviews = review_fact(_with_their_records(events, self._catalog))
-        TRACED_FACT.append_once(reviews, self.root, label)
+        ledger = Ledger(self.spark, self.root)
+        catalog = ledger.catalog_or(self._catalog)
+        ledger.append(_with_their_records(events, catalog), label, TRACED_FACT)
 
     def result(self) -> DataFrame:
         return TRACED_FACT.read_if_any(self.spark, self.root)
@@ -53,6 +60,7 @@ class ProductReviewStats(RatingJob):
     """Merges live ratings into per-product totals, which start from the staged history."""
 
     name = "product_review_stats"
+    set_aside_rules = TOO_LARGE
 
     def __init__(self, spark: SparkSession, root: str, history: Staging):
         super().__init__(spark, root)
@@ -82,11 +90,12 @@ class TrendingProducts(RatingJob):
         self._listed = reusable(catalog.select("asin").distinct())
         self._length = length
         self._key = ["window_start", "asin"]
-        self._counts = KeyedTable(spark, root, WINDOW_COUNTS, self._key)
+        by_day = day_number("window_start")
+        self._counts = KeyedTable(spark, root, WINDOW_COUNTS, self._key, folder=by_day)
 
     def absorb(self, events: DataFrame, label: str) -> None:
         window = F.window("rated_at", "24 hours", "6 hours")
-        sums = ("sum(rating_count) AS rating_count", "try_sum(rating_sum) AS rating_sum")
+        sums = ("sum(rating_count) AS rating_count", f"{whole_sum('rating_sum')} AS rating_sum")
         single = events.withColumn("window", window).selectExpr(
             "window.start AS window_start", "asin", "1L AS rating_count", "rating AS rating_sum"
         )

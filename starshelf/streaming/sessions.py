@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from starshelf.functions.dates import span_of
+from starshelf.functions.dates import day_number, days_from, span_of
 from starshelf.operators.frames import aggregate, union_all
 from starshelf.operators.joins import spread_join
 from starshelf.sources.keyed import KeyedTable
 from starshelf.sources.scratch import materialize
 from starshelf.sources.tables import Table
-from starshelf.streaming.events import TOO_LATE, RatingJob
+from starshelf.streaming.events import TOO_LATE, RatingJob, whole_sum
 
 SESSIONS = Table(
     "reviewer_sessions",
@@ -46,7 +46,8 @@ class ReviewerSessions(RatingJob):
 
     @property
     def _sessions(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.root, SESSIONS, ["user_id", "session_start"])
+        key, by_last_day = ["user_id", "session_start"], day_number("session_end")
+        return KeyedTable(self.spark, self.root, SESSIONS, key, folder=by_last_day)
 
     def absorb(self, events: DataFrame, label: str) -> None:
         spans = materialize(_chained(union_all([_slot_spans(events), self._stored_near(events)])))
@@ -59,14 +60,14 @@ class ReviewerSessions(RatingJob):
         slots = changed.selectExpr(
             "*", f"explode(sequence({_slot('session_start')}, {_slot('session_end')})) AS slot"
         )
-        first, last = span_of(spans, "session_start", "session_end")
-        recent = self.history().where(f"rated_at BETWEEN {first} AND {last}")
+        first, last, days = span_of(spans, "session_start", "session_end")
+        recent = self.history(days).where(f"rated_at BETWEEN {first} AND {last}")
         recounted = aggregate(
             spread_join(_with_slot(recent), slots, ["user_id", "slot"]),
             ["user_id", "session_start", "session_end"],
             "count(*) AS rating_count",
             "count(DISTINCT asin) AS product_count",
-            "try_sum(rating) AS rating_sum",
+            f"{whole_sum('rating')} AS rating_sum",
         )
         self._sessions.upsert(recounted, label, removed=spans.where("NOT is_new"))
 
@@ -74,10 +75,9 @@ class ReviewerSessions(RatingJob):
         return self._sessions.read()
 
     def _stored_near(self, events: DataFrame) -> DataFrame:
-        first, last = span_of(events, "rated_at", "rated_at")
-        near = self._sessions.read().where(
-            f"session_end >= {first} - {_GAP} AND session_start <= {last} + {_GAP}"
-        )
+        first, last, days = span_of(events, f"rated_at - {_GAP}", f"rated_at + {_GAP}")
+        stored = self._sessions.read(days and days_from(days.start))
+        near = stored.where(f"session_end >= {first} AND session_start <= {last}")
         theirs = near.join(events.select("user_id").distinct(), "user_id")
         return theirs.selectExpr("user_id", "session_start", "session_end", "false AS is_new")
 

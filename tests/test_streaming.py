@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from starshelf.ingest.staging import RATINGS_STAGING, stage_ratings
 from starshelf.sources import files, inputs
@@ -12,11 +13,12 @@ from starshelf.sources.deliveries import stream_lines
 from starshelf.specs import sql_for
 from starshelf.streaming import queries
 from starshelf.streaming.alerts import PoorRatingAlerts
+from starshelf.streaming.reviews import ReviewFact
 from starshelf.streaming.runner import read_feed
 from starshelf.streaming.sessions import ReviewerSessions
 from starshelf.streaming.staging import RatingFiles
 from tests.odd_data import LIVE_START
-from tests.support import bag, frame, run_duckdb, stop, write_lines, write_rows
+from tests.support import bag, frame, product, run_duckdb, stop, write_lines, write_rows
 
 FEEDS = (inputs.RATING_FEED, inputs.CATALOG_UPDATES)
 PARTS = 3
@@ -26,9 +28,10 @@ def stop_after_marks(patch, count):
     """Let the job get as far as its ``count``-th commit mark."""
     mark, made = files.mark, []
 
-    def mark_then_stop(spark, path):
-        mark(spark, path)
-        made.append(path)
+    def mark_then_stop(spark, path, note=""):
+        mark(spark, path, note)
+        if path.endswith("_COMPLETE") or "/_commits/" in path:
+            made.append(path)
         if len(made) >= count:
             stop()
 
@@ -137,10 +140,42 @@ def test_unusable_events_are_set_aside_once_with_the_reason(spark, root):
         event(1, 0, user=None),
         event(2, 0, delay_hours=49),
         event(3, 0, user=""),
-        event(4, 0, rating=1e300),
     ]
     assert feed(job, "first", *odd_ones).isEmpty()
     assert feed(job, "second", *odd_ones, event(5, 0, delay_hours=48)).count() == 1
     assert bag(job.set_aside().select("event_id", "outcome")) == bag(
-        enumerate(["incomplete", "too_late", "anonymous", "bad_rating"], start=1)
+        enumerate(["incomplete", "too_late", "anonymous"], start=1)
     )
+
+
+def test_a_rating_beyond_64_bits_is_set_aside_only_where_it_cannot_be_stored(spark, root):
+    def events(third):
+        return [event(n, n, rating) for n, rating in enumerate([1.0, 1.0, third, 1.0])]
+
+    assert feed(PoorRatingAlerts(spark, f"{root}/good"), "all", *events(1e19)).isEmpty()
+    assert feed(PoorRatingAlerts(spark, f"{root}/poor"), "all", *events(-1e19)).count() == 1
+    sessions = feed(ReviewerSessions(spark, root), "all", *events(1e19))
+    assert bag(sessions.select("rating_count", "rating_sum")) == {(4, None): 1}
+    fact = ReviewFact(spark, root, frame(spark, [product("P")], inputs.STAGED_CATALOG.schema))
+    assert feed(fact, "all", *events(2.0**63)).count() == 3
+    assert bag(fact.set_aside().select("event_id", "outcome")) == {(2, "bad_rating"): 1}
+
+
+@pytest.mark.parametrize("job_type", [PoorRatingAlerts, ReviewerSessions])
+def test_a_small_batch_reads_only_the_folders_of_its_own_days(spark, root, monkeypatch, job_type):
+    job = job_type(spark, root)
+    feed(job, "month", *(event(day, 1_440 * day + 600, float(day % 4 or 5)) for day in range(30)))
+    read, scanned = DataFrameReader.parquet, []
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda r, *p: scanned.extend(p) or read(r, *p))
+    job.process(frame(spark, [event(99, 1_440 * 29 + 610)], inputs.RATING_FEED.schema), "next")
+    last_day = (LIVE_START - dt.datetime(1970, 1, 1)).days + 29
+    own = [path for path in scanned if path.startswith(root) and "rating_tails" not in path]
+    assert own and all(path.endswith(f"={last_day}") for path in own)
+
+
+def test_a_run_is_continued_from_the_tail_and_a_backfill_from_the_log(spark, root):
+    job = PoorRatingAlerts(spark, root)
+    ratings = {day: 1.0 if day in (1, 2, 18, 19) else 5.0 for day in range(20) if day != 3}
+    assert feed(job, "past", *(event(d, 1_440 * d, r) for d, r in ratings.items())).isEmpty()
+    assert bag(feed(job, "next", event(25, 1_440 * 25)).select("event_id")) == {(25,): 1}
+    assert bag(feed(job, "back", event(3, 1_440 * 3)).select("event_id")) == {(25,): 1, (3,): 1}
