@@ -1,65 +1,94 @@
-"""Entry points that rank and summarise the staged history and the feeds in a data folder."""
+"""Entry points that rank and summarise the staged history and the feeds in a data folder.
+
+Given a ``root``, the rankings read the warehouse that is stored there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starshelf.analytics import assortment, dashboards, prices, products, rankings, sketches
-from starshelf.sources.inputs import CATALOG_UPDATES, RATING_FEED, STAGED_CATALOG, STAGED_RATINGS
+from starshelf.analytics import assortment, dashboards, prices, products, rankings, report, sketches
+from starshelf.sources.inputs import (
+    CATALOG_UPDATES,
+    PRODUCT_REQUESTS,
+    RATING_FEED,
+    STAGED_CATALOG,
+    STAGED_RATINGS,
+)
 from starshelf.sources.scratch import new_folder
-from starshelf.warehouse.model import Staging, Warehouse
+from starshelf.warehouse.model import Staging
+from starshelf.warehouse.storage import open_warehouse
 
 
-def best_rated_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_rated_products(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rank every product from the highest mean rating down."""
-    return rankings.best_rated_products(Warehouse.from_data(spark, data_dir))
+    return rankings.best_rated_products(open_warehouse(spark, data_dir, root))
 
 
-def worst_rated_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def worst_rated_products(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rank every product from the lowest mean rating up."""
-    return rankings.worst_rated_products(Warehouse.from_data(spark, data_dir))
+    return rankings.worst_rated_products(open_warehouse(spark, data_dir, root))
 
 
-def most_rated_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_rated_products(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rank every product by its number of reviews."""
-    return rankings.most_rated_products(Warehouse.from_data(spark, data_dir))
+    return rankings.most_rated_products(open_warehouse(spark, data_dir, root))
 
 
-def best_selling_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_selling_products(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rank every product with a sales rank, best seller first."""
-    return rankings.best_selling_products(Warehouse.from_data(spark, data_dir))
+    return rankings.best_selling_products(open_warehouse(spark, data_dir, root))
 
 
-def worst_selling_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def worst_selling_products(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Rank every product with a sales rank, worst seller first."""
-    return rankings.worst_selling_products(Warehouse.from_data(spark, data_dir))
+    return rankings.worst_selling_products(open_warehouse(spark, data_dir, root))
 
 
-def best_rated_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_rated_by_category(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Pick each browse category's best-rated product."""
-    return rankings.best_rated_by_category(Warehouse.from_data(spark, data_dir))
+    return rankings.best_rated_by_category(open_warehouse(spark, data_dir, root))
 
 
-def best_selling_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_selling_by_category(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Pick each browse category's best seller by overall rank."""
-    return rankings.best_selling_by_category(Warehouse.from_data(spark, data_dir))
+    return rankings.best_selling_by_category(open_warehouse(spark, data_dir, root))
 
 
-def most_active_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_active_reviewers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rank every user by their number of reviews."""
-    return rankings.most_active_reviewers(Warehouse.from_data(spark, data_dir))
+    return rankings.most_active_reviewers(open_warehouse(spark, data_dir, root))
 
 
 def best_rated_in_interval(
-    spark: SparkSession, data_dir: str, year: int = 2014, month: int = 4
+    spark: SparkSession, data_dir: str, root: str | None = None, year: int = 2014, month: int = 4
 ) -> DataFrame:
     """Rank products by their mean over the months from ``month`` on in years from ``year`` on."""
-    return rankings.best_rated_in_interval(Warehouse.from_data(spark, data_dir), year, month)
+    return rankings.best_rated_in_interval(open_warehouse(spark, data_dir, root), year, month)
 
 
 def most_reviewed_since(
-    spark: SparkSession, data_dir: str, year: int = 2014, month: int = 4
+    spark: SparkSession, data_dir: str, root: str | None = None, year: int = 2014, month: int = 4
 ) -> DataFrame:
     """Rank products by the reviews they have received since the start of a month."""
-    return rankings.most_reviewed_since(Warehouse.from_data(spark, data_dir), year, month)
+    return rankings.most_reviewed_since(open_warehouse(spark, data_dir, root), year, month)
+
+
+def stored_warehouse_report(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    length: int = 20,
+    year: int = 2014,
+    month: int = 4,
+) -> DataFrame:
+    """Serve the top of all six recommendations and nine rankings from a warehouse built once."""
+    warehouse = open_warehouse(spark, data_dir, root or new_folder(spark))
+    return report.top_lists(warehouse, PRODUCT_REQUESTS.read(spark, data_dir), length, year, month)
 
 
 def product_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

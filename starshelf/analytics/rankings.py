@@ -1,4 +1,7 @@
-"""Leaderboards over the warehouse. They are complete, and ``pos`` carries their order."""
+"""Leaderboards over the warehouse, in which ``pos`` carries the order.
+
+They are complete. With a ``limit``, only their first rows are picked, and nothing is stored.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +13,8 @@ from starshelf.warehouse.model import Warehouse
 from starshelf.warehouse.schema import PRODUCTS
 
 
-def _leaderboard(products: DataFrame, *order: Column | str) -> DataFrame:
-    return number_rows(products, [*order, "price", "asin", "brand", "title"])
+def _leaderboard(products: DataFrame, order: Order, limit: int | None) -> DataFrame:
+    return number_rows(products, [*order, "price", "asin", "brand", "title"], limit)
 
 
 def _with_reviews(warehouse: Warehouse) -> DataFrame:
@@ -23,10 +26,15 @@ def _with_rank(warehouse: Warehouse) -> DataFrame:
     return ranked.select("sales_rank", *PRODUCTS.columns)
 
 
-def _category_winners(warehouse: Warehouse, products: DataFrame, order: Order) -> DataFrame:
-    entrants = warehouse.categories.distinct().join(products, "asin")
+def _category_winners(
+    warehouse: Warehouse, products: DataFrame, order: Order, limit: int | None
+) -> DataFrame:
+    entrants = spread_join(warehouse.categories.distinct(), products, "asin")
     winners = first_per_group(entrants, ["product_category"], order)
-    return winners.select("product_category", *products.columns).orderBy("product_category")
+    winners = winners.select("product_category", *products.columns)
+    if limit is None:
+        return winners.orderBy("product_category")
+    return number_rows(winners, ["product_category"], limit)
 
 
 def _with_reviews_in(warehouse: Warehouse, period: Column) -> DataFrame:
@@ -36,51 +44,53 @@ def _with_reviews_in(warehouse: Warehouse, period: Column) -> DataFrame:
     return products.select(*figures.columns, "brand", "title", "price")
 
 
-def best_rated_products(warehouse: Warehouse) -> DataFrame:
+def best_rated_products(warehouse: Warehouse, limit: int | None = None) -> DataFrame:
     """All products by highest mean, then most reviews, then lowest price."""
-    return _leaderboard(_with_reviews(warehouse), F.desc("avg_rating"), F.desc("review_count"))
+    order = [F.desc("avg_rating"), F.desc("review_count")]
+    return _leaderboard(_with_reviews(warehouse), order, limit)
 
 
-def worst_rated_products(warehouse: Warehouse) -> DataFrame:
+def worst_rated_products(warehouse: Warehouse, limit: int | None = None) -> DataFrame:
     """All products by lowest mean, then most reviews, then lowest price."""
-    return _leaderboard(_with_reviews(warehouse), "avg_rating", F.desc("review_count"))
+    return _leaderboard(_with_reviews(warehouse), ["avg_rating", F.desc("review_count")], limit)
 
 
-def most_rated_products(warehouse: Warehouse) -> DataFrame:
+def most_rated_products(warehouse: Warehouse, limit: int | None = None) -> DataFrame:
     """All products by most reviews, then highest mean, then lowest price."""
-    return _leaderboard(_with_reviews(warehouse), F.desc("review_count"), F.desc("avg_rating"))
+    order = [F.desc("review_count"), F.desc("avg_rating")]
+    return _leaderboard(_with_reviews(warehouse), order, limit)
 
 
-def best_selling_products(warehouse: Warehouse) -> DataFrame:
+def best_selling_products(warehouse: Warehouse, limit: int | None = None) -> DataFrame:
     """All ranked products by their best rank, then lowest price."""
-    return _leaderboard(_with_rank(warehouse), "sales_rank")
+    return _leaderboard(_with_rank(warehouse), ["sales_rank"], limit)
 
 
-def worst_selling_products(warehouse: Warehouse) -> DataFrame:
+def worst_selling_products(warehouse: Warehouse, limit: int | None = None) -> DataFrame:
     """All ranked products, worst first. Each is still judged by its best rank."""
-    return _leaderboard(_with_rank(warehouse), F.desc("sales_rank"))
+    return _leaderboard(_with_rank(warehouse), [F.desc("sales_rank")], limit)
 
 
-def best_rated_by_category(warehouse: Warehouse) -> DataFrame:
+def best_rated_by_category(warehouse: Warehouse, limit: int | None = None) -> DataFrame:
     """Each browse category's product with the highest mean, then the most reviews."""
     order = [F.desc("avg_rating"), F.desc("review_count"), "asin", "brand", "title", "price"]
-    return _category_winners(warehouse, _with_reviews(warehouse), order)
+    return _category_winners(warehouse, _with_reviews(warehouse), order, limit)
 
 
-def best_selling_by_category(warehouse: Warehouse) -> DataFrame:
+def best_selling_by_category(warehouse: Warehouse, limit: int | None = None) -> DataFrame:
     """Each browse category's product with the best overall rank, then the lowest price."""
     order = ["sales_rank", "price", "asin", "brand", "title"]
-    return _category_winners(warehouse, _with_rank(warehouse), order)
+    return _category_winners(warehouse, _with_rank(warehouse), order, limit)
 
 
-def most_active_reviewers(warehouse: Warehouse) -> DataFrame:
+def most_active_reviewers(warehouse: Warehouse, limit: int | None = None) -> DataFrame:
     """All users by most reviews, then latest last review, then latest first review."""
     order = map(F.desc, ("review_count", "last_review_date", "first_review_date"))
-    return number_rows(warehouse.user_reviews, [*order, "user_id"])
+    return number_rows(warehouse.user_reviews, [*order, "user_id"], limit)
 
 
 def best_rated_in_interval(
-    warehouse: Warehouse, year: int, month: int, contiguous: bool = False
+    warehouse: Warehouse, year: int, month: int, contiguous: bool = False, limit: int | None = None
 ) -> DataFrame:
     """Products by their mean over the reviews from ``year`` on and from ``month`` on.
 
@@ -89,15 +99,29 @@ def best_rated_in_interval(
     """
     separate = (F.col("review_year") >= year) & (F.col("review_month") >= month)
     products = _with_reviews_in(warehouse, _since(year, month) if contiguous else separate)
-    return _leaderboard(products, F.desc("avg_rating"), F.desc("review_count"))
+    return _leaderboard(products, [F.desc("avg_rating"), F.desc("review_count")], limit)
 
 
-def most_reviewed_since(warehouse: Warehouse, year: int, month: int) -> DataFrame:
+def most_reviewed_since(
+    warehouse: Warehouse, year: int, month: int, limit: int | None = None
+) -> DataFrame:
     """Products by their number of reviews from the start of a month until now."""
     products = _with_reviews_in(warehouse, _since(year, month))
-    return _leaderboard(products, F.desc("review_count"), F.desc("avg_rating"))
+    return _leaderboard(products, [F.desc("review_count"), F.desc("avg_rating")], limit)
 
 
 def _since(year: int, month: int) -> Column:
     review_year = F.col("review_year")
     return (review_year > year) | ((review_year == year) & (F.col("review_month") >= month))
+
+
+ALL_TIME_RANKINGS = (
+    best_rated_products,
+    worst_rated_products,
+    most_rated_products,
+    best_rated_by_category,
+    best_selling_products,
+    worst_selling_products,
+    best_selling_by_category,
+    most_active_reviewers,
+)

@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from starshelf.analytics import rankings
 from starshelf.analytics.dashboards import fill_category_dashboard
 from starshelf.errors import DataError
-from starshelf.ingest.staging import RATINGS_STAGING
+from starshelf.plans.erasure import erase_reviewers
 from starshelf.plans.load import load_from_text
 from starshelf.plans.refresh import refresh_warehouse
+from starshelf.quality.audit import audit_warehouse
 from starshelf.quality.checks import integrity_checks, require_rows
 from starshelf.recommend import requests
 from starshelf.registry import entry_points
 from starshelf.sources.deliveries import read_lines, read_numbered_lines
 from starshelf.warehouse.model import Warehouse
-from starshelf.warehouse.storage import create_staging_views, run_sql, stored_staging
+from starshelf.warehouse.storage import create_staging_views, has_staging, run_sql, stored_staging
 
 Arguments = argparse.Namespace
 
@@ -37,24 +38,8 @@ def _by_name(*functions: Callable) -> dict[str, Callable]:
     return {function.__name__: function for function in functions}
 
 
-RECOMMENDATIONS = _by_name(
-    requests.better_selling_related,
-    requests.better_selling_same_category,
-    requests.better_rated_related,
-    requests.better_rated_same_category,
-    requests.cheaper_related,
-    requests.cheaper_same_category,
-)
-RANKINGS = _by_name(
-    rankings.best_rated_products,
-    rankings.worst_rated_products,
-    rankings.most_rated_products,
-    rankings.best_rated_by_category,
-    rankings.best_selling_products,
-    rankings.worst_selling_products,
-    rankings.best_selling_by_category,
-    rankings.most_active_reviewers,
-)
+RECOMMENDATIONS = _by_name(*requests.RECOMMENDATIONS)
+RANKINGS = _by_name(*rankings.ALL_TIME_RANKINGS)
 PERIOD_RANKINGS = _by_name(rankings.best_rated_in_interval, rankings.most_reviewed_since)
 
 
@@ -69,32 +54,48 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     return refresh_warehouse(ratings, catalog, args.root, args.delivery_id, args.zone)
 
 
+def _erase(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Erase all ratings of the users whose ids are the lines of a text file."""
+    return erase_reviewers(spark.read.text(args.users).toDF("user_id"), args.root)
+
+
+def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Compare every table, row for row, with a build from the stored staging tables."""
+    return audit_warehouse(args.root, stored_staging(spark, args.root), args.findings, args.strict)
+
+
 def _check(spark: SparkSession, args: Arguments) -> DataFrame:
     """Fail if a table is empty, and report broken keys, ranges and references."""
-    warehouse = Warehouse.load(spark, args.root)
+    warehouse = Warehouse.as_found(spark, args.root)
     require_rows(warehouse.by_name())
     return integrity_checks(warehouse, args.strict)
 
 
+def _limit(args: Arguments) -> int | None:
+    """A list that is only printed need not be made in full."""
+    return None if args.output else args.show
+
+
 def _recommend(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the alternatives to one or more products."""
     wanted = requests.requests_for(spark, *args.asins)
-    return RECOMMENDATIONS[args.kind](Warehouse.load(spark, args.root), wanted)
+    return RECOMMENDATIONS[args.kind](Warehouse.load(spark, args.root), wanted, _limit(args))
 
 
 def _rank(spark: SparkSession, args: Arguments) -> DataFrame:
     """Rank products or reviewers over all time."""
-    return RANKINGS[args.kind](Warehouse.load(spark, args.root))
+    return RANKINGS[args.kind](Warehouse.load(spark, args.root), _limit(args))
 
 
 def _rank_since(spark: SparkSession, args: Arguments) -> DataFrame:
     """Rank products by their reviews from a year and month on."""
-    return PERIOD_RANKINGS[args.kind](Warehouse.load(spark, args.root), args.year, args.month)
+    warehouse = Warehouse.load(spark, args.root)
+    return PERIOD_RANKINGS[args.kind](warehouse, args.year, args.month, limit=_limit(args))
 
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a SQL statement over the warehouse and staging tables."""
-    if RATINGS_STAGING.exists(spark, args.root):
+    if has_staging(spark, args.root):
         create_staging_views(stored_staging(spark, args.root))
     parameters = dict(args.text) | {name: json.loads(value) for name, value in args.number}
     return run_sql(Warehouse.load(spark, args.root), args.statement, parameters)
@@ -144,6 +145,12 @@ def _parser() -> argparse.ArgumentParser:
 
     command("check", _check)("--strict", action="store_true", help="fail on any violation")
 
+    option = command("audit", _audit)
+    option("--findings", required=True, help="folder for the missing and surplus rows")
+    option("--strict", action="store_true", help="fail if any table differs")
+
+    command("erase", _erase)("--users", required=True, help="path pattern of the files of user ids")
+
     option = command("recommend", _recommend)
     option("kind", choices=RECOMMENDATIONS)
     option("asins", nargs="+")

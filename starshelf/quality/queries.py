@@ -1,15 +1,46 @@
 """Entry points that check the warehouse of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starshelf.quality import checks, reconcile
-from starshelf.sources.inputs import STAGED_RATINGS
+from starshelf.operators.frames import union_all
+from starshelf.plans.crawls import crawled_catalog
+from starshelf.quality import audit, checks, reconcile
+from starshelf.sources import files
+from starshelf.sources.inputs import CATALOG_UPDATES, STAGED_RATINGS
+from starshelf.sources.scratch import materialize, new_folder
 from starshelf.warehouse.model import Staging, Warehouse
+from starshelf.warehouse.storage import store_tables
 
 
-def check_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows that each of the eight tables would get, and flag the empty ones."""
-    return checks.count_rows(Warehouse.from_data(spark, data_dir).by_name())
+def _stored_root(spark: SparkSession, data_dir: str, root: str | None) -> str:
+    """A folder to check. Only a new or empty one is built; any other is left as it is."""
+    root = root or new_folder(spark)
+    if not files.names_in(spark, root):
+        store_tables(Staging.read(spark, data_dir), root)
+    return root
+
+
+def check_non_empty(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Count the rows of the eight tables as stored, and flag the empty and unfinished ones."""
+    stored = Warehouse.as_found(spark, _stored_root(spark, data_dir, root))
+    return checks.count_rows(stored.by_name())
+
+
+def audit_stored_warehouse(
+    spark: SparkSession, data_dir: str, root: str | None = None, findings: str | None = None
+) -> DataFrame:
+    """Compare the stored tables with a build from the history, and from the crawled catalog."""
+    root, findings = _stored_root(spark, data_dir, root), findings or new_folder(spark, "audit")
+    history = Staging.read(spark, data_dir)
+    crawled = crawled_catalog(history.catalog, CATALOG_UPDATES.read(spark, data_dir))
+    bases = {"built": history, "crawled": Staging(history.ratings, materialize(crawled))}
+    return union_all(
+        audit.audit_warehouse(root, sources, f"{findings}/{basis}").select(
+            F.lit(basis).alias("basis"), "*"
+        )
+        for basis, sources in bases.items()
+    )
 
 
 def warehouse_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,45 +1,67 @@
-"""Entry points that recommend products from the staged history in a data folder."""
+"""Entry points that recommend products from the staged history in a data folder.
+
+Given a ``root``, requests are answered from the warehouse that is stored there.
+"""
+
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starshelf.recommend import associations, coverage, indexes, requests
+from starshelf.recommend import associations, backtest, coverage, documents, indexes, requests
 from starshelf.sources.inputs import PRODUCT_REQUESTS, STAGED_CATALOG
 from starshelf.sources.scratch import new_folder
 from starshelf.warehouse.model import Staging, Warehouse
+from starshelf.warehouse.storage import open_warehouse
+
 
+def _inputs(spark: SparkSession, data_dir: str, root: str | None) -> tuple[Warehouse, DataFrame]:
+    return open_warehouse(spark, data_dir, root), PRODUCT_REQUESTS.read(spark, data_dir)
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame]:
-    return Warehouse.from_data(spark, data_dir), PRODUCT_REQUESTS.read(spark, data_dir)
 
+def _linked_inputs(
+    spark: SparkSession, data_dir: str, root: str | None
+) -> tuple[Warehouse, DataFrame]:
+    if root is not None:
+        return _inputs(spark, data_dir, root)
+    wanted = PRODUCT_REQUESTS.read(spark, data_dir)
+    nearby = requests.neighbourhood(Staging.read(spark, data_dir), wanted)
+    return Warehouse.from_staging(nearby), wanted
 
-def better_selling_related(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def better_selling_related(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Answer each request with the linked products that sell better."""
-    return requests.better_selling_related(*_inputs(spark, data_dir))
+    return requests.better_selling_related(*_linked_inputs(spark, data_dir, root))
 
 
-def better_rated_related(spark: SparkSession, data_dir: str) -> DataFrame:
+def better_rated_related(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Answer each request with the linked products that are rated higher."""
-    return requests.better_rated_related(*_inputs(spark, data_dir))
+    return requests.better_rated_related(*_linked_inputs(spark, data_dir, root))
 
 
-def cheaper_related(spark: SparkSession, data_dir: str) -> DataFrame:
+def cheaper_related(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Answer each request with the linked products that cost less."""
-    return requests.cheaper_related(*_inputs(spark, data_dir))
+    return requests.cheaper_related(*_linked_inputs(spark, data_dir, root))
 
 
-def better_selling_same_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def better_selling_same_category(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Answer each request with the products that outrank it in its rank categories."""
-    return requests.better_selling_same_category(*_inputs(spark, data_dir))
+    return requests.better_selling_same_category(*_inputs(spark, data_dir, root))
 
 
-def better_rated_same_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def better_rated_same_category(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Answer each request with the higher-rated products of its browse categories."""
-    return requests.better_rated_same_category(*_inputs(spark, data_dir))
+    return requests.better_rated_same_category(*_inputs(spark, data_dir, root))
 
 
-def cheaper_same_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def cheaper_same_category(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Answer each request with the cheaper products of its browse categories."""
-    return requests.cheaper_same_category(*_inputs(spark, data_dir))
+    return requests.cheaper_same_category(*_inputs(spark, data_dir, root))
 
 
 def related_recommendation_index(
@@ -74,6 +96,23 @@ def cheaper_category_index(
     return indexes.CHEAPER_INDEX.store(index, root or new_folder(spark))
 
 
+def export_product_documents(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Export each product with its figures and six recommendation lists as a JSON document."""
+    return documents.export_documents(Staging.read(spark, data_dir), root or new_folder(spark))
+
+
+def backtest_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: dt.date = dt.date(2015, 4, 1),
+    length: int = indexes.LIST_LENGTH,
+) -> DataFrame:
+    """Replay history to see how often each kind of list names what a reviewer rated next."""
+    return backtest.backtest(Staging.read(spark, data_dir), cutoff, length)
+
+
 def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag, for each product, which of the six kinds of alternative exist at all."""
     return coverage.recommendation_coverage(Staging.read(spark, data_dir))

@@ -2,16 +2,18 @@
 
 Alternatives are either *related*, one outgoing link away, or in the *same category*. They sell
 better, are better rated or are cheaper. ``pos`` numbers each request's answers, best first.
+With a ``limit``, only each request's first answers are picked, and nothing is stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starshelf.operators.frames import aggregate
+from starshelf.operators.frames import aggregate, union_all
 from starshelf.operators.joins import spread_join
-from starshelf.operators.ordering import Order, number_rows_within
-from starshelf.sources.scratch import reusable
-from starshelf.warehouse.model import Warehouse
+from starshelf.operators.ordering import Order, number_rows_within, top_per_group
+from starshelf.sources.sizes import inline_if_few, is_small
+from starshelf.warehouse.flatten import flatten_related
+from starshelf.warehouse.model import Staging, Warehouse
 
 MAX_PUSHED_DOWN_IDS = 200
 
@@ -38,13 +40,28 @@ class _Requested:
         """The requests, joined by asin to each of the tables."""
         rows = self._requests
         for table in tables:
-            rows = rows.join(table.where(self._filter), "asin")
+            rows = spread_join(rows, table.where(self._filter), "asin")
         return rows
 
 
-def _numbered(answers: DataFrame, order: Order, *measures: str) -> DataFrame:
-    numbered = number_rows_within(answers, ["request_id"], [*order, *_TIE_BREAKS])
-    return numbered.select("request_id", "pos", *measures, *_PRODUCT)
+def neighbourhood(staging: Staging, requests: DataFrame) -> Staging:
+    """The requested and the linked products alone, which is all that related answers need."""
+    records = _Requested(requests).rows_of(staging.catalog.select("asin", "related"))
+    linked = flatten_related(records).selectExpr("related_asin AS asin")
+    return staging.of_asins(inline_if_few(union_all([requests.select("asin"), linked]).distinct()))
+
+
+def _known_in_advance(wanted: DataFrame) -> DataFrame:
+    return wanted if is_small(wanted) else inline_if_few(wanted)
+
+
+def _numbered(answers: DataFrame, order: Order, limit: int | None, *measures: str) -> DataFrame:
+    order = [*order, *_TIE_BREAKS]
+    if limit is None:
+        numbered = number_rows_within(answers, ["request_id"], order)
+    else:
+        numbered = top_per_group(answers, ["request_id"], order, limit)
+    return numbered.selectExpr("request_id", "bigint(pos) AS pos", *measures, *_PRODUCT)
 
 
 def _related(
@@ -55,43 +72,55 @@ def _related(
     wanted = links.selectExpr(
         "request_id", "relation_type", "related_asin AS asin", f"{measure} AS to_beat"
     )
-    return products.join(reusable(wanted), "asin")
+    return spread_join(products, _known_in_advance(wanted), "asin")
 
 
-def _category_peers(warehouse: Warehouse, requests: DataFrame, to_beat: DataFrame) -> DataFrame:
-    """The distinct asins that share a browse category with each request, with its ``to_beat``."""
+def _category_peers(
+    warehouse: Warehouse, requests: DataFrame, products: DataFrame, to_beat: DataFrame
+) -> DataFrame:
+    """The ``products`` that share a browse category with each request, with its ``to_beat``."""
     categories = warehouse.categories
     wanted = _Requested(requests).rows_of(to_beat, categories).drop("asin").distinct()
-    peers = spread_join(categories, reusable(wanted), "product_category")
-    return peers.select("request_id", "to_beat", "asin").distinct()
+    peers = spread_join(categories, _known_in_advance(wanted), "product_category")
+    return spread_join(peers.select("request_id", "to_beat", "asin").distinct(), products, "asin")
 
 
 def _rated_products(warehouse: Warehouse) -> DataFrame:
     ratings = warehouse.product_reviews.select("asin", "avg_rating", "review_count")
-    return warehouse.products.join(ratings, "asin")
+    return spread_join(warehouse.products, ratings, "asin")
 
 
-def better_selling_related(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+def better_selling_related(
+    warehouse: Warehouse, requests: DataFrame, limit: int | None = None
+) -> DataFrame:
     """Linked products with a lower best sales rank, by relation type, rank and price."""
-    ranked = warehouse.products.join(warehouse.best_ranks, "asin")
+    ranked = spread_join(warehouse.products, warehouse.best_ranks, "asin")
     answers = _related(warehouse, requests, ranked, "sales_rank").where("sales_rank < to_beat")
-    return _numbered(answers, ["relation_type", "sales_rank"], "relation_type", "sales_rank")
+    order = ["relation_type", "sales_rank"]
+    return _numbered(answers, order, limit, *order)
 
 
-def better_rated_related(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+def better_rated_related(
+    warehouse: Warehouse, requests: DataFrame, limit: int | None = None
+) -> DataFrame:
     """Linked products with a higher rounded mean, by relation type, mean, reviews and price."""
     linked = _related(warehouse, requests, _rated_products(warehouse), "avg_rating")
+    answers = linked.where("avg_rating > to_beat")
     order = ["relation_type", F.desc("avg_rating"), F.desc("review_count")]
-    return _numbered(linked.where("avg_rating > to_beat"), order, "relation_type", "avg_rating")
+    return _numbered(answers, order, limit, "relation_type", "avg_rating")
 
 
-def cheaper_related(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+def cheaper_related(
+    warehouse: Warehouse, requests: DataFrame, limit: int | None = None
+) -> DataFrame:
     """Linked products with a lower price, by relation type and price."""
     answers = _related(warehouse, requests, warehouse.products, "price").where("price < to_beat")
-    return _numbered(answers, ["relation_type"], "relation_type")
+    return _numbered(answers, ["relation_type"], limit, "relation_type")
 
 
-def better_selling_same_category(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+def better_selling_same_category(
+    warehouse: Warehouse, requests: DataFrame, limit: int | None = None
+) -> DataFrame:
     """Products that outrank the requested one in its rank categories, by category and rank.
 
     Rank and browse categories are different vocabularies and are never matched to each other,
@@ -104,21 +133,36 @@ def better_selling_same_category(warehouse: Warehouse, requests: DataFrame) -> D
         ["request_id", "product_category"],
         "max(sales_rank) AS to_beat",
     )
-    better = spread_join(ranks, reusable(wanted), "product_category").where("sales_rank < to_beat")
-    answers = better.distinct().join(warehouse.products, "asin")
-    return _numbered(answers, ["product_category", "sales_rank"], "product_category", "sales_rank")
+    peers = spread_join(ranks, _known_in_advance(wanted), "product_category")
+    better = peers.where("sales_rank < to_beat").distinct()
+    order = ["product_category", "sales_rank"]
+    return _numbered(spread_join(better, warehouse.products, "asin"), order, limit, *order)
 
 
-def better_rated_same_category(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+def better_rated_same_category(
+    warehouse: Warehouse, requests: DataFrame, limit: int | None = None
+) -> DataFrame:
     """Better-rated products that share any browse category, by mean, reviews and price."""
     to_beat = warehouse.product_reviews.selectExpr("asin", "avg_rating AS to_beat")
-    peers = _category_peers(warehouse, requests, to_beat).join(_rated_products(warehouse), "asin")
-    order = [F.desc("avg_rating"), F.desc("review_count")]
-    return _numbered(peers.where("avg_rating > to_beat"), order, "avg_rating", "review_count")
+    peers = _category_peers(warehouse, requests, _rated_products(warehouse), to_beat)
+    measures = ("avg_rating", "review_count")
+    return _numbered(peers.where("avg_rating > to_beat"), [*map(F.desc, measures)], limit, *measures)
 
 
-def cheaper_same_category(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+def cheaper_same_category(
+    warehouse: Warehouse, requests: DataFrame, limit: int | None = None
+) -> DataFrame:
     """Products that share any browse category and undercut some requested version, by price."""
     to_beat = aggregate(warehouse.products, ["asin"], "max(price) AS to_beat")
-    peers = _category_peers(warehouse, requests, to_beat).join(warehouse.products, "asin")
-    return _numbered(peers.where("price < to_beat"), [])
+    peers = _category_peers(warehouse, requests, warehouse.products, to_beat)
+    return _numbered(peers.where("price < to_beat"), [], limit)
+
+
+RECOMMENDATIONS = (
+    better_selling_related,
+    better_selling_same_category,
+    better_rated_related,
+    better_rated_same_category,
+    cheaper_related,
+    cheaper_same_category,
+)

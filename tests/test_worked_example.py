@@ -135,7 +135,7 @@ def test_means_round_halves_away_from_zero_and_never_overflow(spark):
 
 
 def test_a_period_reads_only_its_day_folders(stored, monkeypatch):
-    monkeypatch.setattr(rankings, "number_rows", lambda rows, order: rows)
+    monkeypatch.setattr(rankings, "number_rows", lambda rows, order, limit: rows)
     plan = plan_of(rankings.best_rated_in_interval(stored, 2014, 4))
     assert "PartitionFilters: [isnotnull(review_year" in plan
     assert "ReadSchema: struct<asin:string,rating:bigint>" in plan
