@@ -11,7 +11,7 @@ from tests.llm.corpus import DOCUMENT_FIELDS, SYLLABLES, prose
 from tests.support import arrow_table, frame
 
 PASSAGE = prose(Random(0), 60)
-CLASHING = ["score", "lang_pred", "row", "kept", "epoch", "domain", "fingerprint", "_record"]
+CLASHING = ["score", "lang_pred", "row", "kept", "epoch", "domain", "fingerprint", "pos"]
 
 
 @pytest.fixture(scope="module")

@@ -58,7 +58,7 @@ def test_exactly_one_row_of_each_group_stays(spark):
     one, other, third = (prose(Random(seed), 50) for seed in range(3))
     rows = [(5, one), (5, one), (None, one), (7, one.upper()), (5, other), *[(None, third)] * 2]
     docs = frame(spark, [*rows, (9, None), (8, " ")], "doc_id bigint, text string")
-    docs = docs.selectExpr("*", "1 AS node", "2 AS _row_key", "3 AS component")
+    docs = docs.selectExpr("*", "1 AS node", "2 AS _row_key", "3 AS pos")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     expected = [(5, one), (5, other), (None, third), (8, " ")]
