@@ -18,7 +18,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CHUNK_CHARS = 32_768
 
 # Unicode's White_Space characters, which the pattern's \s means. Python's \s has four more.
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # ASCII punctuation, and the commas and full stop of Chinese and Japanese.
 _PUNCTUATION = r"!-/:-@\[-`{-~、。，"
 # No match of the pattern spans these places or depends on what lies beyond them.

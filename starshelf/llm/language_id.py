@@ -144,7 +144,7 @@ def _readable(text: str) -> Column:
 
 
 def _windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes by (position, window), each text padded to whole windows; and each window's text."""
+    """All bytes by (position, window), padded to whole windows; and each window's text."""
     lengths = np.array([len(text) for text in texts])
     counts = -(-lengths // WINDOW_BYTES)
     owners = np.arange(len(texts)).repeat(counts)

@@ -101,7 +101,7 @@ class _Postings(NamedTuple):
 
 
 class LicenseIndex:
-    """The templates by their *pivot*, the rarest word of their key phrases, which no match lacks."""
+    """The templates by their *pivot*: their rarest mandatory word, which no match lacks."""
 
     def __init__(self, templates: Sequence[Template], idf: Mapping[bytes, float], min_score: float):
         self._min_score = min_score

@@ -35,7 +35,7 @@ class ProductQuantizer:
         return self.centroids.shape[1]
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per vector: its nearest lists, its own first; its residual's code; and the code's error."""
+        """Per vector: its nearest lists, its own first; its residual's code; the code's error."""
         lists = _squared_distances(vectors, self.centroids).argsort(axis=1)[:, : self.probes]
         residuals = _subspaces(vectors - self.centroids[lists[:, 0]])
         codes = np.array([_nearest(*subspace) for subspace in zip(residuals, self.codebooks)])

@@ -105,7 +105,8 @@ def _extended(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
     """Move both ends of all occurrences outwards, in growing steps, until they disagree."""
     finished, step = [], _FIRST_STEP
     while True:
-        before = f"reverse(hex(substr(data, greatest(start - {step}, 0) + 1, least(start, {step}))))"
+        reach = f"least(start, {step})"
+        before = f"reverse(hex(substr(data, start - {reach} + 1, {reach})))"
         after = f"hex(substr(data, end + 1, {step}))"
         extremes = aggregate(
             split_join(occurrences, texts, "text_key").selectExpr(

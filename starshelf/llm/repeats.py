@@ -51,7 +51,10 @@ class SuffixIndex(NamedTuple):
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = MIN_LENGTH, text: str = "text", bucket_rows: int = BUCKET_ROWS
+    docs: DataFrame,
+    min_length: int = MIN_LENGTH,
+    text: str = "text",
+    bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
     """Remove each byte of any ``min_length`` bytes that also stand elsewhere, in any document.
 
@@ -85,7 +88,9 @@ def build_index(texts: DataFrame, min_length: int, bucket_rows: int) -> SuffixIn
     wanted = _repeated_anchors(texts, min_length)
     # Copies are thinned out before the shuffle, so no key is hot in it or in the join.
     sources = first_per_group(texts, ["text_key"], ["text_key"]).join(wanted, "text_key")
-    fields = "text_key binary, copies bigint, place int, context binary, before binary, suffix binary"
+    fields = (
+        "text_key binary, copies bigint, place int, context binary, before binary, suffix binary"
+    )
     places = stored(expand_rows(sources, "data", _cut_contexts, fields))
     release(wanted)
     contexts = aggregate(places, ["context", "before", "suffix"], "sum(copies) AS copies")

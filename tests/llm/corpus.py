@@ -27,7 +27,7 @@ ODD_TEXTS = [
     "12345 678",
     "ÉCOLE École école İstanbul ß",
     "日本語のテキスト、句読点。" * 20,
-    "😀👩‍👩‍👧 á no break\x1cfield\x85line ",
+    "😀👩\u200d👩\u200d👧 á no break\x1cfield\x85line ",
     "nul\x00byte",
     "it's I'll they've don't 'quoted' ''s",
     "before<|endoftext|>after <|endoftext|> x  <|endoftext|>",
@@ -38,7 +38,8 @@ ODD_TEXTS = [
 
 def prose(random: Random, words: int, lang: str = "en") -> str:
     syllables = SYLLABLES[lang]
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words))
+    parts = (random.choices(syllables, k=random.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, parts))
 
 
 def reworded(random: Random, text: str) -> str:

@@ -20,10 +20,12 @@ from tests.support import bag, frame, plan_of
 def library():
     lines = map(bytes.split, read_vocabulary(RANK_FILE).splitlines())
     ranks = {b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("x", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "whole", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
-@given(text=st.text("als're19 \n\t.,_é²字。\x1c\x85\xa0́", max_size=60), size=st.integers(1, 9))
+@given(text=st.text("als're19 \n\t.,_é²字。\x1c\x85\xa0\u0301", max_size=60), size=st.integers(1, 9))
 def test_chunks_at_safe_boundaries_give_the_ids_of_the_whole(library, text, size):
     chunks = list(bpe.safe_chunks(text, size))
     assert "".join(chunks) == text

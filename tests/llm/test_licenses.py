@@ -67,4 +67,5 @@ def test_the_query_finds_every_place_of_the_family_names(spark, sample_dir, tmp_
         rows = license_findings(spark, data_dir).collect()
         expected = stated_rows("license_family_mentions", data_dir, "documents")
         assert bag(row[:6] for row in rows) == bag(expected)
-        assert all(set(row.base_labels.split(",")) - {""} <= set(row.labels.split(",")) for row in rows)
+        for row in rows:
+            assert set(row.base_labels.split(",")) - {""} <= set(row.labels.split(","))

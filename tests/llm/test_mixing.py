@@ -89,4 +89,5 @@ def test_the_query_meets_the_domain_weights(spark, sample_dir):
     shares = Counter()
     for row in source_mixture(spark, sample_dir).collect():
         shares[row.domain] += row.n_tokens / total
-    assert shares == pytest.approx({"web": 0.5, "books": 0.2, "news": 0.15, "science": 0.15}, abs=0.01)
+    targets = {"web": 0.5, "books": 0.2, "news": 0.15, "science": 0.15}
+    assert shares == pytest.approx(targets, abs=0.01)

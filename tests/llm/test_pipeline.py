@@ -31,7 +31,8 @@ def planted():
         131: (prose(random, 12_000, "fr"), "fr"),
         None: (prose(random, 100, "fr"), "fr"),
     }
-    rows = [(n, text, lang, random.choice(["src0", "src1", None]), None) for n, (text, lang) in texts.items()]
+    sources = ["src0", "src1", None]
+    rows = [(n, text, lang, random.choice(sources), None) for n, (text, lang) in texts.items()]
     return [*rows, rows[5], rows[-1]]
 
 

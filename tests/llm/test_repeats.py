@@ -54,7 +54,8 @@ def test_the_stack_scan_finds_nested_intervals_bottom_up():
 
 def test_a_repeat_has_all_its_occurrences_and_not_only_neighbours():
     befores, suffixes = [b"xy1", b"z", b"xy2", b"x3"], [b"aa1", b"aa2", b"aa3", b"aa4"]
-    found = [repeat._replace(members=sorted(repeat.members)) for repeat in maximal_repeats(befores, suffixes, 3)]
+    repeats = maximal_repeats(befores, suffixes, 3)
+    found = [repeat._replace(members=sorted(repeat.members)) for repeat in repeats]
     assert sorted(found) == [Repeat(1, 2, [0, 2, 3]), Repeat(2, 2, [0, 2])]
 
 
@@ -125,5 +126,6 @@ def test_the_query_digests_every_document(spark, sample_dir):
     expected = []
     for row, (spans, kept) in zip(rows, plain_removal([row["text"] for row in rows], 200)):
         size = len(row["text"].encode())
-        expected.append((row["doc_id"], size, size - len(kept), len(spans), sha256(kept).hexdigest()))
+        digest = sha256(kept).hexdigest()
+        expected.append((row["doc_id"], size, size - len(kept), len(spans), digest))
     assert bag(repeated_passages(spark, sample_dir)) == bag(expected)

@@ -54,5 +54,6 @@ def test_repeated_rows_and_other_columns_are_kept(spark):
 
 def test_the_query_counts_every_document(spark, sample_dir):
     count = whole_text_count()
-    rows = [(r["doc_id"], len(r["text"].encode()), count(r["text"])) for r in sample_rows(sample_dir)]
+    docs = sample_rows(sample_dir)
+    rows = [(doc["doc_id"], len(doc["text"].encode()), count(doc["text"])) for doc in docs]
     assert bag(token_counts(spark, sample_dir)) == bag((*row, row[2] > 512) for row in rows)
