@@ -5,17 +5,17 @@ a node of a smaller graph. Unlike a plain majority vote, this doesn't let a hub'
 graph. Labels travel only along edges, so unconnected nodes never share one.
 """
 
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from starshelf.operators.frames import aggregate, union_all
-from starshelf.operators.joins import spread_join
-from starshelf.sources.scratch import materialize, materialize_and_measure, reusable
+from starshelf.operators.joins import split_join
+from starshelf.sources.scratch import materialize, materialize_and_measure, release
 
-_SWEEPS_PER_LEVEL = 4
-# One node in this many sits out a sweep, so that neighbours don't swap places forever.
-_RESTING = 6
+# The other nodes sit out a sweep, so that neighbours don't swap places forever.
+_MOVING_SHARE = 5 / 6
 
 
 class _Graph(NamedTuple):
@@ -27,74 +27,96 @@ class _Graph(NamedTuple):
     modularity: float
 
 
-def find_communities(links: DataFrame, min_gain: float = 0.1, max_levels: int = 10) -> DataFrame:
+def find_communities(links: DataFrame, min_gain: float = 0.05) -> DataFrame:
     """``(node, label)`` for the ends of ``(source, target)`` links, taken as undirected.
 
-    Stops after a level that contributes less than ``min_gain`` of the modularity reached.
+    Both a level's sweeps and the levels stop after one that contributes less than ``min_gain`` of
+    the modularity reached.
     """
     both_ways = links.selectExpr("stack(2, source, target, target, source) AS (source, target)")
     graph = _graph(both_ways.distinct().selectExpr("*", "1L AS weight"))
     labels = graph.nodes.selectExpr("node", "node AS label")
     if not graph.total_degree:
         return labels
-    for level in range(max_levels):
-        moved = _move_nodes(graph, level)
-        merged = _graph(_contract(graph.edges, moved))
-        gain = merged.modularity - graph.modularity
-        if gain > 0:
-            relabelled = spread_join(labels, moved.toDF("label", "community"), "label")
-            labels = reusable(relabelled.selectExpr("node", "community AS label"))
-        if gain <= min_gain * abs(merged.modularity):
-            break
+    for level in count():
+        moved = _move_nodes(graph, level, min_gain)
+        communities = moved.select("node", "community")
+        merged = _graph(_contract(graph.edges, communities))
+        relabelled = split_join(labels, communities.toDF("label", "community"), "label")
+        superseded = labels
+        labels = materialize(relabelled.selectExpr("node", "community AS label"))
+        release(superseded, moved, graph.edges, graph.nodes)
+        if merged.modularity - graph.modularity <= min_gain * abs(merged.modularity):
+            release(merged.edges, merged.nodes)
+            return labels
         graph = merged
-    return labels
 
 
 def _graph(edges: DataFrame) -> _Graph:
     """The graph, with the modularity of leaving each node on its own."""
     edges = materialize(edges)
     inside = "sum(IF(source = target, weight, 0)) AS inside"
+    degrees = aggregate(edges, ["source"], "sum(weight) AS degree", inside)
     nodes, sums = materialize_and_measure(
-        aggregate(edges, ["source"], "sum(weight) AS degree", inside),
+        degrees.withColumnRenamed("source", "node"),
         "sum(degree) AS total",
         "sum(inside) / sum(degree) - sum(pow(degree, 2)) / pow(sum(degree), 2) AS modularity",
     )
-    nodes = nodes.selectExpr("source AS node", "degree")
     return _Graph(edges, nodes, sums["total"], sums["modularity"])
 
 
-def _move_nodes(graph: _Graph, level: int) -> DataFrame:
-    """``(node, community)`` after a few sweeps that start from one community per node."""
-    neighbours = graph.edges.where("source != target")
-    state = graph.nodes.selectExpr("*", "node AS community")
-    for sweep in range(_SWEEPS_PER_LEVEL):
-        volumes = aggregate(state, ["community"], "sum(degree) AS volume")
-        placed = spread_join(state, volumes, "community")
-        targets = placed.selectExpr("node AS target", "community", "volume")
-        offers = spread_join(neighbours, targets, "target")
-        # Only a node's own row has a degree, which takes the node out of its community's volume.
-        options = aggregate(
-            union_all([offers.withColumnRenamed("source", "node"), placed]),
-            ["node", "community"],
-            "nvl(sum(weight), 0) AS ties",
-            "max(volume) - nvl(max(degree), 0) AS volume",
-        )
-        may_move = f"pmod(xxhash64(node, {level}, {sweep}), {_RESTING}) != 0"
-        gain = f"ties - double(degree) * volume / {graph.total_degree}"
-        choices = spread_join(options, state.withColumnRenamed("community", "home"), "node")
-        state = materialize(
-            aggregate(
-                choices.where(f"community = home OR {may_move}"),
-                ["node", "degree"],
-                f"max(struct({gain}, community = home, community)).community AS community",
-            )
-        )
-    return state.select("node", "community")
+def _move_nodes(graph: _Graph, level: int, min_gain: float) -> DataFrame:
+    """Each node's ``community`` after the sweeps that pay, starting from one community per node."""
+    state = graph.nodes.selectExpr("node", "degree", "node AS community")
+    best, gained, moving_share = state, 0.0, _MOVING_SHARE
+    for sweep in count():
+        may_move = f"abs(xxhash64(node, {level}, {sweep}) / {2.0**63}) < {moving_share}"
+        following, measured = _sweep(graph, state, may_move)
+        gain = measured["gained"] - gained
+        if gain > 0:
+            release(best)
+            best, gained = state, measured["gained"]
+        elif sweep:
+            release(state)
+            moving_share /= 2
+        if not measured["restless"] or gained and gain <= min_gain * abs(graph.modularity + gained):
+            release(following)
+            return best
+        state = following
+
+
+def _sweep(graph: _Graph, state: DataFrame, may_move: str) -> tuple[DataFrame, dict]:
+    """The next state, the modularity that this one has ``gained``, and its ``restless`` nodes."""
+    volumes = aggregate(state, ["community"], "sum(degree) AS volume")
+    state = state.select("node", "degree", "community")
+    placed = split_join(state, volumes, "community")
+    targets = placed.selectExpr("node AS target", "community", "volume")
+    offers = split_join(graph.edges.where("source != target"), targets, "target")
+    # Only a node's own row has a degree, which takes the node out of its community's volume.
+    options = aggregate(
+        union_all([offers.withColumnRenamed("source", "node"), placed]),
+        ["node", "community"],
+        "nvl(sum(weight), 0) AS ties",
+        "max(volume) - nvl(max(degree), 0) AS volume",
+    )
+    gain = f"(ties - double(degree) * volume / {graph.total_degree}) / {graph.total_degree} AS gain"
+    choices = split_join(options, state.withColumnRenamed("community", "home"), "node")
+    allowed = f"IF(community = home OR {may_move}, struct(gain, community = home, community), NULL)"
+    following = aggregate(
+        choices.selectExpr("*", gain),
+        ["node", "degree"],
+        f"max({allowed}).community AS community",
+        "max(IF(community = home, gain, NULL)) AS at_home",
+        "max(gain) AS at_best",
+    )
+    return materialize_and_measure(
+        following, "sum(at_home) AS gained", "count_if(at_best > at_home) AS restless"
+    )
 
 
 def _contract(edges: DataFrame, communities: DataFrame) -> DataFrame:
     """The edges between communities; those inside one become its self-loop."""
     for end in ("source", "target"):
-        joined = spread_join(edges, communities.withColumnRenamed("node", end), end)
+        joined = split_join(edges, communities.withColumnRenamed("node", end), end)
         edges = joined.drop(end).withColumnRenamed("community", end)
     return aggregate(edges, ["source", "target"], "sum(weight) AS weight")

@@ -7,7 +7,7 @@ edges never multiply.
 from pyspark.sql import DataFrame
 
 from starshelf.operators.frames import aggregate
-from starshelf.operators.joins import spread_join
+from starshelf.operators.joins import split_join
 from starshelf.sources.scratch import materialize, release
 
 
@@ -37,7 +37,7 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
     smallest = aggregate(edges, ["high"], "min(low) AS smallest").withColumnRenamed("high", "low")
-    return spread_join(edges, smallest, "low", "left").selectExpr(
+    return split_join(edges, smallest, "low", "left").selectExpr(
         "high", "nvl(smallest, low) AS low"
     )
 
@@ -45,6 +45,6 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node's smaller neighbours over to the smallest of them."""
     smallest = aggregate(edges, ["high"], "min(low) AS smallest")
-    return spread_join(edges, smallest, "high").selectExpr(
+    return split_join(edges, smallest, "high").selectExpr(
         "IF(low = smallest, high, low) AS high", "smallest AS low"
     )

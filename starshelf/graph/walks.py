@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starshelf.operators.frames import aggregate, union_all
 from starshelf.operators.joins import PackedRows, spread_join
 from starshelf.operators.ordering import number_rows, top_per_group
-from starshelf.sources.scratch import materialize, materialize_and_measure
+from starshelf.sources.scratch import materialize, materialize_and_measure, release
 
 DAMPING = 0.85
 WALKS_PER_PASS = 16
@@ -117,7 +117,7 @@ def _is_precise(progress: _Progress, score: float, tolerance: float) -> bool:
 
 def _transitions(links: DataFrame) -> PackedRows:
     shares = aggregate(links, ["source"], f"{DAMPING}D / count(*) AS share")
-    return PackedRows(materialize(spread_join(links, shares, "source")), "source")
+    return PackedRows(spread_join(links, shares, "source"), "source")
 
 
 def _walk(
@@ -133,7 +133,7 @@ def _walk(
         return moves.selectExpr("target AS node", *each("{0} * share AS {0}"))
 
     visits = starts = materialize(starts)
-    leaps, unsettled = True, math.inf
+    leaps, unsettled, superseded = True, math.inf, []
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT - 1):
             visits = aggregate(followed(visits).union(starts), ["node"], *each("sum({0}) AS {0}"))
@@ -147,6 +147,8 @@ def _walk(
             *each("nvl(sum({0}), 0) - nvl(sum({0}_before), 0) AS {0}_change"),
         )
         state, sums = materialize_and_measure(last_step, *each(_PROGRESS))
+        release(*superseded)
+        superseded = [state]
         progress = [_Progress(*sums[walk]) for walk in walks]
         yield state, progress
 

@@ -5,13 +5,15 @@ averaged back and forth between products and contexts, which is subspace iterati
 leading singular vectors of that matrix. Reviewers place the products that have no links.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.operators.frames import aggregate, union_all
-from starshelf.operators.joins import spread_join
+from starshelf.operators.joins import split_join, spread_join
 from starshelf.operators.ordering import number_rows, top_per_group
 from starshelf.sources.scratch import materialize, materialize_and_measure
 from starshelf.sources.sizes import across_cores
@@ -22,6 +24,7 @@ from starshelf.warehouse.model import Staging
 PRODUCT_VECTORS = Table("product_vectors", ("asin string", "vector array<float>"))
 
 DIMENSIONS = 32
+RECALL_PROBES = 200
 
 _AXES = [f"x{axis}" for axis in range(DIMENSIONS)]
 
@@ -34,8 +37,8 @@ def product_vectors(staging: Staging, passes: int = 3) -> DataFrame:
     signs = (f"2 * getbit(context, {bit}) - 1 AS {axis}" for bit, axis in enumerate(_AXES))
     vectors = aggregate(contexts.selectExpr("asin", *signs), ["asin"], *means)
     for _ in range(passes):
-        context_vectors = aggregate(spread_join(contexts, vectors, "asin"), ["context"], *means)
-        vectors = aggregate(spread_join(contexts, context_vectors, "context"), ["asin"], *means)
+        context_vectors = aggregate(split_join(contexts, vectors, "asin"), ["context"], *means)
+        vectors = aggregate(split_join(contexts, context_vectors, "context"), ["asin"], *means)
 
     vectors, centre = materialize_and_measure(vectors, *(f"avg({a}) AS {a}" for a in _AXES))
     centred = vectors.selectExpr("asin", *(f"{a} - {centre[a] or 0!r}D AS {a}" for a in _AXES))
@@ -101,3 +104,37 @@ def nearest_neighbours(
     pairs = aggregate(found, ["asin", "similar_asin"], "max(similarity) AS similarity")
     best = top_per_group(pairs, ["asin"], [F.desc("similarity"), "similar_asin"], length)
     return best.select("asin", "pos", "similar_asin", "similarity")
+
+
+def measure_recall(vectors: DataFrame, neighbours: DataFrame, length: int = 10) -> DataFrame:
+    """An ``EVALUATION`` row with the share of the exact nearest that ``neighbours`` has.
+
+    Up to ``RECALL_PROBES`` products, chosen by a hash, are compared with all vectors in blocks.
+    """
+    probes = vectors.orderBy(F.xxhash64("asin")).take(RECALL_PROBES)
+    asins = np.array([probe.asin for probe in probes], dtype=object)
+    matrix = np.array([probe.vector for probe in probes])
+
+    def nearest_in(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = np.empty((len(asins), 0))
+        for block in blocks:
+            cosines = (matrix @ np.stack(block["vector"]).astype("float64").T).round(6)
+            cosines[asins[:, None] == block["asin"].to_numpy()] = -np.inf
+            best = np.sort(np.hstack([best, cosines]))[:, -length:]
+        if best.size:
+            yield pd.DataFrame({"asin": asins.repeat(best.shape[1]), "cosine": best.ravel()})
+
+    cosines = vectors.mapInPandas(nearest_in, "asin string, cosine double").where("cosine >= -2")
+    exact = top_per_group(cosines, ["asin"], [F.desc("cosine")], length)
+    bars = aggregate(exact, ["asin"], "min(cosine) AS lowest", "count(*) AS wanted")
+    found = aggregate(
+        bars.join(neighbours, "asin", "left"),
+        ["asin", "wanted"],
+        "count_if(similarity >= lowest - 1e-6) AS found",
+    )
+    return found.selectExpr(
+        "'recall' AS metric",
+        "sum(found) / sum(wanted) AS model",
+        "1D AS baseline",
+        "count(*) AS held_out",
+    )

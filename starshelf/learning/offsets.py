@@ -14,7 +14,7 @@ from starshelf.learning import evaluation
 from starshelf.operators.frames import aggregate
 from starshelf.operators.joins import PackedRows, spread_join
 from starshelf.session import concurrently
-from starshelf.sources.scratch import materialize, materialize_and_measure
+from starshelf.sources.scratch import materialize, materialize_and_measure, release
 from starshelf.sources.tables import Table
 from starshelf.warehouse.model import Staging
 
@@ -76,6 +76,7 @@ def fit_offsets(opinions: DataFrame, tolerance: float = 0.0009) -> OffsetModel:
     products = aggregate(
         opinions, ["asin"], f"sum(surplus) / (sum(ratings) + {PENALTY}) AS product_offset"
     )
+    superseded = []
     while True:
         for _ in range(_SWEEPS_PER_CHECKPOINT - 1):
             products = sweep(products)
@@ -86,6 +87,8 @@ def fit_offsets(opinions: DataFrame, tolerance: float = 0.0009) -> OffsetModel:
             f"nvl(min(abs({mean!r}D + product_offset)), 0) AS lowest_rating",
             "(sum(user_offsets) - sum(product_offset)) / sum(1 + user_response) AS shift",
         )
+        release(*superseded)
+        superseded = [fitted]
         if progress["error_bound"] <= max(tolerance * progress["lowest_rating"], _NEGLIGIBLE_ERROR):
             users = _best_user_offsets(by_product, fitted).select(*USER_OFFSETS.columns)
             return OffsetModel(mean, users, fitted.select(*PRODUCT_OFFSETS.columns))

@@ -10,10 +10,12 @@ from starshelf.learning import evaluation
 from starshelf.operators.frames import aggregate
 from starshelf.sources.scratch import materialize, materialize_and_measure
 
-HASHED_FEATURES = 2**16
 PENALTY = 5.0
+TOLERANCE = 1e-3
 
-_MAX_ITERATIONS = 20
+_SLOTS_PER_TOKEN = 16
+_MIN_SLOTS = 4_096
+_UNTIL_CONVERGED = 2**31 - 1
 _CATEGORY_TOKENS = """
     transform(
         array_compact(flatten(array_compact(nvl(categories, array())))),
@@ -27,22 +29,18 @@ def model_path(root: str) -> str:
 
 
 def product_features(catalog: DataFrame) -> DataFrame:
-    """Each asin's lowest positive ``actual_price``, and the ``features`` of its fullest record."""
+    """Each asin's lowest positive ``actual_price``, and the pooled ``tokens`` of its records."""
     tokens = F.concat(
         F.expr(_CATEGORY_TOKENS),
         F.expr("array(concat('brand:', lower(trim(brand))))"),
         words("title"),
     )
-    products = aggregate(
-        catalog.where("asin IS NOT NULL").withColumn("tokens", tokens),
+    return aggregate(
+        catalog.where("asin IS NOT NULL").select("asin", "price", F.explode(tokens).alias("token")),
         ["asin"],
         "min(IF(price > 0, price, NULL)) AS actual_price",
-        "max(struct(array_size(tokens), tokens)).tokens AS tokens",
+        "sort_array(collect_set(token)) AS tokens",
     )
-    hashing = HashingTF(
-        inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
-    )
-    return hashing.transform(products).drop("tokens")
 
 
 def score_prices(features: DataFrame, root: str) -> DataFrame:
@@ -50,8 +48,13 @@ def score_prices(features: DataFrame, root: str) -> DataFrame:
     return _score(features, LinearRegressionModel.load(model_path(root)))
 
 
+def _hashed(features: DataFrame, slots: int) -> DataFrame:
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=slots, binary=True)
+    return hashing.transform(features)
+
+
 def _score(features: DataFrame, model: LinearRegressionModel) -> DataFrame:
-    return model.transform(features).selectExpr(
+    return model.transform(_hashed(features, model.numFeatures)).selectExpr(
         *features.columns, "exp(prediction) AS predicted_price"
     )
 
@@ -59,7 +62,8 @@ def _score(features: DataFrame, model: LinearRegressionModel) -> DataFrame:
 def estimate_missing_prices(catalog: DataFrame, root: str) -> DataFrame:
     """Store a model, and price the held-out products and those without a price.
 
-    The baseline in the stored evaluation always guesses the median price.
+    The features are sized from the training vocabulary, and the fit runs until it is within
+    ``TOLERANCE``. The baseline in the stored evaluation always guesses the median price.
     """
     trains = F.isnotnull("actual_price") & ~evaluation.is_held_out_product()
     teaches = "trains AND actual_price < double('inf')"
@@ -76,9 +80,12 @@ def estimate_missing_prices(catalog: DataFrame, root: str) -> DataFrame:
         regParam=PENALTY / training["size"],
         standardization=False,
         solver="l-bfgs",
-        maxIter=_MAX_ITERATIONS,
+        tol=TOLERANCE,
+        maxIter=_UNTIL_CONVERGED,
     )
-    model = regression.fit(products.where(teaches).withColumn("label", F.log("actual_price")))
+    examples = products.where(teaches).withColumn("label", F.log("actual_price"))
+    vocabulary = examples.select(F.explode("tokens")).distinct().count()
+    model = regression.fit(_hashed(examples, max(_SLOTS_PER_TOKEN * vocabulary, _MIN_SLOTS)))
     model.write().overwrite().save(model_path(root))
     predictions = materialize(
         _score(unpriced, model).select("asin", "actual_price", "predicted_price")

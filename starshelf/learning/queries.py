@@ -5,8 +5,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from starshelf.learning import categories, embeddings, offsets, prices, segments, tastes
+from starshelf.learning.evaluation import report
 from starshelf.sources.inputs import STAGED_CATALOG
-from starshelf.sources.scratch import new_folder
+from starshelf.sources.scratch import materialize, new_folder
 from starshelf.warehouse.model import Staging
 
 HELD_OUT_FROM = dt.date(2015, 4, 1)
@@ -35,10 +36,13 @@ def learned_user_recommendations(
 def learned_similar_products(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Store a vector per product and list each one's ten nearest neighbours."""
+    """Store a vector per product, list each one's ten nearest, and store the measured recall."""
+    root = root or new_folder(spark)
     vectors = embeddings.product_vectors(Staging.read(spark, data_dir))
-    stored = embeddings.PRODUCT_VECTORS.store(vectors, root or new_folder(spark))
-    return embeddings.nearest_neighbours(stored)
+    stored = embeddings.PRODUCT_VECTORS.store(vectors, root)
+    neighbours = materialize(embeddings.nearest_neighbours(stored))
+    report(embeddings.measure_recall(stored, neighbours), root)
+    return neighbours
 
 
 def predict_root_category(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -1,8 +1,9 @@
 """Personal recommendations from a learned mixture of shelves.
 
-A *shelf* is the first two levels of a product's browse path. A user picks a shelf by taste, and
-then a product by its popularity on that shelf. A taste is the user's own counts per shelf,
-smoothed toward everybody's; how strongly is learned by leave-one-out likelihood.
+A *shelf* holds the products with the same categories, over every level of every path of all their
+records. A user picks a shelf by taste, and then a product by its popularity on that shelf. A taste
+is the user's own counts per shelf, smoothed toward everybody's; how strongly is learned by
+leave-one-out likelihood.
 """
 
 import datetime as dt
@@ -18,6 +19,7 @@ from starshelf.sources.scratch import materialize, reusable
 from starshelf.sources.sizes import across_cores
 from starshelf.sources.tables import Table
 from starshelf.warehouse.model import Staging
+from starshelf.warehouse.profiles import category_sets
 
 USER_RECOMMENDATIONS = Table(
     "user_recommendations",
@@ -26,9 +28,8 @@ USER_RECOMMENDATIONS = Table(
     clustered=True,
 )
 
-SMOOTHING_CHOICES = (0.25, 0.5, 1, 2, 4, 8)
+SMOOTHING_CHOICES = (0.25, 0.5, 1, 2, 4, 8, 16, 32)
 
-_SHELF = "nvl(min(to_json(slice(get(categories, 0), 1, 2))), '[]') AS shelf"
 _WHOLE_STORE = "*"
 
 
@@ -72,7 +73,8 @@ def recommend_and_evaluate(
 def _popularity(rated: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each product's shelf and ``fans``, and that shelf's fans and share of all fans."""
     fans = aggregate(rated, ["asin"], "count(*) AS fans")
-    products = reusable(fans.join(aggregate(catalog, ["asin"], _SHELF), "asin"))
+    shelved = fans.join(category_sets(catalog), "asin", "left")
+    products = reusable(shelved.selectExpr("asin", "fans", "nvl(category_set, '[]') AS shelf"))
     shelves = aggregate(products, ["shelf"], "sum(fans) AS shelf_fans")
     shares = with_totals(shelves, rated, all_fans="count(*)").selectExpr(
         "shelf", "shelf_fans", "shelf_fans / all_fans AS shelf_share"

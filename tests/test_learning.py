@@ -130,6 +130,17 @@ def test_a_user_who_rated_nearly_everything_gets_the_rest(spark, root):
     assert {row.asin for row in lists.where("user_id = 'most'").collect()} == {"P27", "P28", "P29"}
 
 
+def test_a_second_path_or_record_changes_what_is_recommended(spark, root):
+    toys, kites, tops = ["Toys"], ["Outdoor", "Wind", "Kites"], ["Outdoor", "Wind", "Tops"]
+    catalog = [product(f"kite{n}", categories=[toys, kites]) for n in range(3)]
+    catalog += [product(f"top{n}", categories=[path]) for n in range(3) for path in (toys, tops)]
+    owned = {"kite fan": ["kite0", "kite1"], "top fan": ["top0", "top1"], "both": ["kite2", "top2"]}
+    ratings = [(user, asin, 5, EARLY) for user, asins in owned.items() for asin in asins]
+    lists = tastes.recommend_and_evaluate(staging_of(spark, ratings, catalog), CUTOFF.date(), root)
+    firsts = dict(lists.where("pos = 1").select("user_id", "asin").collect())
+    assert (firsts["kite fan"], firsts["top fan"]) == ("kite2", "top2")
+
+
 def test_similar_products_are_nearly_exact_and_share_a_root(spark, sample_dir, root):
     result = queries.learned_similar_products(spark, sample_dir, root).collect()
     asins, vectors = zip(*embeddings.PRODUCT_VECTORS.read(spark, root).collect())
@@ -139,7 +150,9 @@ def test_similar_products_are_nearly_exact_and_share_a_root(spark, sample_dir, r
     roots = dict(select(sample_dir, "SELECT asin, min(path[1]) FROM listed_paths GROUP BY asin"))
 
     assert bag(zip(asins)) == bag(select(sample_dir, "SELECT asin FROM known"))
-    assert len(exact & {(row.asin, row.similar_asin) for row in result}) > 0.9 * len(exact)
+    recall = len(exact & {(row.asin, row.similar_asin) for row in result}) / len(exact)
+    assert recall > 0.9
+    assert EVALUATION.read(spark, root).first().model == pytest.approx(recall, abs=0.02)
     assert mean(roots.get(row.asin) == roots.get(row.similar_asin) for row in result) > 0.7
 
 
@@ -232,9 +245,12 @@ def test_prices_follow_the_category_and_ignore_held_out_prices(spark, root):
         product("piano", price=0.0, categories=[["Pianos"]]),
         product("bare", price=-1.0, title=None, brand="New", categories=None),
         product(None, price=None),
+        product("pooled", price=None, title="Thing in more words than the other record"),
+        product("pooled", price=None, categories=[["Pianos"]]),
     ]
     result = prices.estimate_missing_prices(staging_of(spark, [], priced + unpriced).catalog, root)
     estimates = dict(result.where("actual_price IS NULL").drop("actual_price").collect())
+    assert estimates.pop("pooled") > 5 * estimates["bare"]
     assert 2 < estimates.pop("bare") < 900
     assert estimates == pytest.approx({"pin": 2, "piano": 900}, rel=0.1)
 
