@@ -38,7 +38,8 @@ def whole_part(number: str, round_down: bool = False) -> str:
     short = f"try_cast({number} AS double)"
     if round_down:
         has_fraction = f"length(rtrim('0', {digits})) > {width}"
-        cut, short = f"try_subtract({cut}, int({is_negative} AND {has_fraction}))", f"floor({short})"
+        cut = f"try_subtract({cut}, int({is_negative} AND {has_fraction}))"
+        short = f"floor({short})"
     is_short = f"octet_length({number}) <= 15 AND NOT contains(lower({number}), 'e')"
     return f"IF({is_short}, bigint({short}), {cut})"
 

@@ -82,7 +82,8 @@ def tiled_join(
         )
         return placed.repartition(shuffle_partitions(rows), *tile)
 
-    return dealt(left, "_row", "_column").join(dealt(right, "_column", "_row"), tile).drop(*tile[1:])
+    joined = dealt(left, "_row", "_column").join(dealt(right, "_column", "_row"), tile)
+    return joined.drop("_row", "_column")
 
 
 def repeat_rows(rows: DataFrame, counts: DataFrame, key: str, times: str) -> DataFrame:

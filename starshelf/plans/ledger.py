@@ -53,7 +53,8 @@ class Ledger:
         appended = finished_appends(self.spark, self.root)
         staging = stored_staging(self.spark, self.root)
         totals = Totals(*map(materialize, totals_of(staging)))
-        store_tables(Staging(staging.ratings, staging.catalog, totals), self.root, includes=appended)
+        summed = Staging(staging.ratings, staging.catalog, totals)
+        store_tables(summed, self.root, includes=appended)
         self._write_totals(totals, self._folder, appended)
         release(*totals)
         files.mark(self.spark, f"{self._folder}/_OPEN")

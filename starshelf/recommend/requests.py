@@ -146,7 +146,8 @@ def better_rated_same_category(
     to_beat = warehouse.product_reviews.selectExpr("asin", "avg_rating AS to_beat")
     peers = _category_peers(warehouse, requests, _rated_products(warehouse), to_beat)
     measures = ("avg_rating", "review_count")
-    return _numbered(peers.where("avg_rating > to_beat"), [*map(F.desc, measures)], limit, *measures)
+    answers = peers.where("avg_rating > to_beat")
+    return _numbered(answers, [*map(F.desc, measures)], limit, *measures)
 
 
 def cheaper_same_category(

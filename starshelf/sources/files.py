@@ -22,7 +22,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def mark(spark: SparkSession, path: str, note: str = "") -> None:
-    """Create a file that records a finished step. It appears with its whole ``note`` or not at all."""
+    """Create a file that records a finished step. It never appears with half its ``note``."""
     system, location = resolve(spark, path)
     draft = resolve(spark, f"{path.rpartition('/')[0]}/_draft")[1] if note else location
     stream = system.create(draft, True)

@@ -31,7 +31,9 @@ def inline_if_few(rows: DataFrame) -> DataFrame:
     Spark then knows their size beforehand, and needn't shuffle the table that they are joined to.
     """
     few = rows.limit(MAX_INLINE_ROWS + 1).toArrow()
-    return rows if len(few) > MAX_INLINE_ROWS else rows.sparkSession.createDataFrame(few, rows.schema)
+    if len(few) > MAX_INLINE_ROWS:
+        return rows
+    return rows.sparkSession.createDataFrame(few, rows.schema)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -78,7 +78,8 @@ class PoorRatingAlerts(RatingJob):
             label,
             removed=stored.join(due, "event_id", "left_anti"),
         )
-        tails.upsert(_tails_of(union_all([events, reopened.select("asin", F.inline("tail"))])), label)
+        kept_so_far = reopened.select("asin", F.inline("tail"))
+        tails.upsert(_tails_of(union_all([events, kept_so_far])), label)
 
     def result(self) -> DataFrame:
         return self._alerts.read()

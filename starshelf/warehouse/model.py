@@ -75,7 +75,8 @@ class Staging:
 
     def of_asins(self, asins: DataFrame) -> "Staging":
         """Only the ratings and the records of these asins."""
-        own = (spread_join(rows, asins, "asin", "left_semi") for rows in (self.ratings, self.catalog))
+        tables = (self.ratings, self.catalog)
+        own = (spread_join(rows, asins, "asin", "left_semi") for rows in tables)
         return Staging(*own)
 
 

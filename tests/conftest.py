@@ -1,14 +1,15 @@
 import os
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from operator import itemgetter
 from pathlib import Path
 from typing import NamedTuple
 
 import pytest
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrameWriter, Row, SparkSession
 
 from tests import odd_data
-from tests.support import settings, write_data_folder
+from tests.support import plan_of, settings, write_data_folder
 
 # Nothing counts as small and no partitions are merged, as with large inputs.
 LARGE_INPUT_SETTINGS = {
@@ -16,6 +17,7 @@ LARGE_INPUT_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+_RECORDED_QUERY = "tests.recordedQuery"
 _CASE = itemgetter("query", "data", "session")
 
 
@@ -23,6 +25,7 @@ class QueryRun(NamedTuple):
     data_dir: str
     columns: list[str]
     rows: list[Row]
+    plans: list[str]
 
 
 @pytest.fixture(scope="session")
@@ -71,20 +74,38 @@ def large_input_session(spark):
 
 @pytest.fixture(scope="module")
 def started_queries(request):
-    """Starts the queries of a module's tests side by side; each keeps only one core busy."""
+    """Starts the queries of a module's tests side by side; each keeps only one core busy.
+
+    For large inputs, the plans of the result and of all tables written on the way are recorded.
+    """
+    plans, write = defaultdict(list), DataFrameWriter.parquet
+
+    def record(rows):
+        if name := rows.sparkSession.sparkContext.getLocalProperty(_RECORDED_QUERY):
+            plans[name].append(plan_of(rows))
+
+    def record_and_write(writer, path):
+        record(writer._df)
+        write(writer, path)
 
     def run(query, data_dir, session):
+        is_large = session.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+        name = query.__name__ if is_large else None
+        session.sparkContext.setLocalProperty(_RECORDED_QUERY, name)
         result = query(session, data_dir)
-        return QueryRun(data_dir, result.columns, result.collect())
+        record(result)
+        return QueryRun(data_dir, result.columns, result.collect(), plans[name])
 
     tests = (test for test in request.session.items if test.module is request.module)
     cases = [_CASE(test.callspec.params) for test in tests if "outcome" in test.fixturenames]
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {
-        (query, *names): pool.submit(run, query, *map(request.getfixturevalue, names))
-        for query, *names in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record_and_write)
+        yield {
+            (query, *names): pool.submit(run, query, *map(request.getfixturevalue, names))
+            for query, *names in dict.fromkeys(cases)
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
@@ -101,6 +122,8 @@ def either_plan(request):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

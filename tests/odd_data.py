@@ -44,6 +44,7 @@ def tables(seed: int) -> dict[Table, list]:
     random = Random(seed)
     catalog = _catalog(random)
     requested = [*ASINS[:12], HOT_ASIN, None, "unknown", "x' OR '1'='1"]
+    erased = ["U1", "U1", "U7", "u2", "", None, "x' OR '1'='1"]
     return {
         inputs.STAGED_CATALOG: catalog,
         inputs.STAGED_RATINGS: _ratings(random),
@@ -52,7 +53,7 @@ def tables(seed: int) -> dict[Table, list]:
         inputs.RATING_FEED: _feed(random),
         inputs.CATALOG_UPDATES: _updates(random),
         inputs.PRODUCT_REQUESTS: list(enumerate(requested)),
-        inputs.ERASURE_REQUESTS: list(enumerate(["U1", "U1", "U7", "u2", "", None, "x' OR '1'='1"])),
+        inputs.ERASURE_REQUESTS: list(enumerate(erased)),
     }
 
 

@@ -37,8 +37,9 @@ def test_exactly_four_of_five_ahead_is_undersold_and_a_mean_of_three_is_not_poor
 
 def test_an_even_median_is_the_mean_of_the_middle_ratings_within_range(spark):
     ratings = rated("even", [1, 2, 5, 5, 6]) + rated("none", [0])
-    histogram = products.rating_histogram(staging_of(spark, ratings, map(product, ("even", "none"))))
-    assert bag(histogram) == bag([("even", 1, 1, 0, 0, 2, 1, 3.5), ("none", 0, 0, 0, 0, 0, 1, None)])
+    staging = staging_of(spark, ratings, [product("even"), product("none")])
+    expected = [("even", 1, 1, 0, 0, 2, 1, 3.5), ("none", 0, 0, 0, 0, 0, 1, None)]
+    assert bag(products.rating_histogram(staging)) == bag(expected)
 
 
 def shelf(spark):

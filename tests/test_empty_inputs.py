@@ -11,6 +11,8 @@ REPORTS = {
     "load_warehouse": 8,
     "check_non_empty": 8,
     "warehouse_integrity_checks": 8,
+    "audit_stored_warehouse": 16,
+    "backtest_recommendations": 7,
 }
 UNCHECKED = {"flatten_related", "flatten_sales_rank", "flatten_categories", "warehouse_sql"}
 BUILDS = {*entry_points("warehouse"), "warehouse_from_text", "refresh_warehouse"}
@@ -28,4 +30,5 @@ def test_empty_inputs(query, outcome):
         assert isinstance(outcome.exception(), QualityCheckError)
     else:
         rows = outcome.result().rows
-        assert [row[1] for row in rows] == [0] * REPORTS.get(query.__name__, 0)
+        counts = [next(value for value in row if not isinstance(value, str)) for row in rows]
+        assert counts == [0] * REPORTS.get(query.__name__, 0)

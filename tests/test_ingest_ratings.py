@@ -132,7 +132,7 @@ def test_a_fingerprint_ignores_order_but_not_repeats(spark):
         (queries.ingest_metadata, CATALOG_LINES, CATALOG_QUARANTINE),
     ],
 )
-def test_an_untyped_read_accounts_for_every_line(spark, sample_dir, root, query, archive, quarantine):
+def test_an_untyped_read_loses_no_line(spark, sample_dir, root, query, archive, quarantine):
     returned = query(spark, sample_dir, root).count()
     set_aside = quarantine.read(spark, root).count()
     assert set_aside and returned + set_aside == archive.read(spark, sample_dir).count()

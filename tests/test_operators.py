@@ -111,7 +111,7 @@ def test_many_copies_of_few_rows_are_made_by_all_tasks(spark):
     with settings(spark, SMALL_PARTITIONS):
         repeated = repeat_rows(rows, counts, "key", "copies")
         loads = rows_per_task(repeated)
-    assert dict(repeated.groupBy("key").count().collect()) == {k: 20 * n for k, n in counts.collect()}
+    assert bag(repeated.groupBy("key").count()) == bag(counts.selectExpr("key", "20 * copies"))
     assert max(loads) < 2 * sum(loads) / 16
 
 

@@ -1,4 +1,4 @@
-"""The jobs that serve, audit and export a warehouse, against the SQL of the queries they combine."""
+"""The jobs that serve, audit and export a warehouse, against the SQL of their parts."""
 
 import datetime as dt
 import re
@@ -31,7 +31,8 @@ def stated(data_dir, name):
 
 def stated_lists(data_dir):
     """The six lists of each asin."""
-    entries = [(f"{r['goal']}_related", r) for r in stated(data_dir, "related_recommendation_index")]
+    linked = stated(data_dir, "related_recommendation_index")
+    entries = [(f"{row['goal']}_related", row) for row in linked]
     for name in ("better_selling_category", "better_rated_category", "cheaper_category"):
         entries += [(name, row) for row in stated(data_dir, f"{name}_index")]
     lists = defaultdict(list)
@@ -120,7 +121,7 @@ def test_the_audit_exposes_damaged_and_unfinished_tables(spark, odd_dir, root, t
     assert [table.name in failed for table in (PRODUCTS, LINKS, BEST_RANKS)] == [True, True, False]
     found = differences_of(PRODUCTS).read(spark, str(tmp_path))
     assert bag(found.select("stored", "expected")) == {(2, 1): 1}
-    assert dict(QUERIES["check_non_empty"](spark, odd_dir, root).drop("passed").collect())[LINKS.name] == 0
+    assert (LINKS.name, 0, False) in bag(QUERIES["check_non_empty"](spark, odd_dir, root))
 
 
 def test_the_patched_index_is_that_of_the_crawled_catalog(spark, odd_dir, crawled_dir, root):
@@ -142,7 +143,8 @@ def test_exported_documents_hold_details_figures_and_lists(spark, odd_dir):
         FROM products p JOIN known USING (asin)
         QUALIFY row_number() OVER (PARTITION BY p.asin ORDER BY p.price, brand, title) = 1"""
     names = documents.columns[-6:]
-    expected = [(*row, *(lists[name, row[0]] for name in names)) for row in select(odd_dir, details)]
+    rows = select(odd_dir, details)
+    expected = [(*row, *(lists[name, row[0]] for name in names)) for row in rows]
     assert bag(documents) == bag(expected)
 
 
@@ -151,7 +153,8 @@ def test_the_backtest_replays_every_reviewer(spark, odd_dir, odd_tables, tmp_pat
     earlier = [rating for rating in ratings if rating[3] < CUTOFF]
     past_dir = write_data_folder(tmp_path, odd_tables | {inputs.STAGED_RATINGS: earlier})
     lists, counts = stated_lists(past_dir), Counter(rating[1] for rating in earlier)
-    chart = sorted((a for (a,) in select(past_dir, "SELECT asin FROM known")), key=lambda a: (-counts[a], a))
+    known = (asin for (asin,) in select(past_dir, "SELECT asin FROM known"))
+    chart = sorted(known, key=lambda asin: (-counts[asin], asin))
     trials = []
     for user in {rating[0] for rating in ratings} - {""}:
         own = [(CUTOFF - day, asin) for by, asin, _, day in ratings if by == user and asin in chart]

@@ -98,7 +98,8 @@ def test_load_append_stream_refresh_and_all_that_again(spark, tmp_path, root):
 
     load_and_append()
     events = [(1, "streamed", "P1", 1.0, DAY, DAY), (2, "waiting", "PX", 2.0, DAY, DAY)]
-    ReviewFact(spark, root, no_catalog).process(frame(spark, events, inputs.RATING_FEED.schema), "a")
+    batch = frame(spark, events, inputs.RATING_FEED.schema)
+    ReviewFact(spark, root, no_catalog).process(batch, "a")
     landed = lines(spark, f"landed,P2,4,{DAY_SECONDS}").selectExpr("*", "'b.csv' AS source_file")
     RatingFiles(spark, root).process(landed, "b")
     assert refresh() == ["appended", "landed", "refreshed", "streamed", "waiting"]

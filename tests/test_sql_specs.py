@@ -1,4 +1,6 @@
-"""Every query that SQL can state returns exactly the rows of that statement."""
+"""Every query returns exactly the rows of its SQL statement, by plans that suit a large input."""
+
+import re
 
 import pytest
 
@@ -7,6 +9,8 @@ from starshelf.specs import has_sql, sql_for
 from tests.support import bag, run_duckdb
 
 QUERIES = [pytest.param(query, id=name) for name, query in entry_points().items() if has_sql(query)]
+ALL_PAIRS_OR_ROW_BY_ROW = r"CartesianProduct|NestedLoopJoin|BatchEvalPython"
+SORT_IN_ONE_TASK = r"Sort \[.*\n.*Exchange SinglePartition"
 
 
 @pytest.mark.parametrize("query", QUERIES)
@@ -19,3 +23,13 @@ def test_the_query_returns_the_rows_of_its_sql(query, outcome):
     assert expected
     assert run.columns == columns
     assert bag(run.rows) == bag(expected)
+
+
+@pytest.mark.parametrize("query", entry_points().values())
+@pytest.mark.parametrize(("data", "session"), [("odd_dir", "large_input_session")])
+def test_nothing_is_paired_broadcast_or_sorted_in_one_task(query, outcome):
+    plans = "".join(outcome.result().plans)
+    assert plans
+    assert not re.findall(f"{ALL_PAIRS_OR_ROW_BY_ROW}|{SORT_IN_ONE_TASK}", plans)
+    # All that is ever broadcast by request is one row per slice of a sort.
+    assert all("_slice" in join for join in re.findall("BroadcastHashJoin .*", plans))
