@@ -107,6 +107,7 @@ class PackedRows:
     """Rows that every step of an iteration joins to a state with one row per ``key``.
 
     They are stored once as short arrays per key, so that a step sorts arrays instead of rows.
+    If that table is small enough to broadcast, all steps share the one broadcast.
     """
 
     def __init__(self, rows: DataFrame, key: str):
@@ -115,7 +116,10 @@ class PackedRows:
 
     def join(self, state: DataFrame) -> DataFrame:
         """The inner join of the rows and ``state``."""
-        joined = split_join(self._packs, state, self._key)
+        if is_broadcast(self._packs):
+            joined = state.join(self._packs.hint("broadcast"), self._key)
+        else:
+            joined = split_join(self._packs, state, self._key)
         return joined.selectExpr(*state.columns, "inline(_rows)")
 
     @cached_property

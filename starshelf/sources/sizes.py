@@ -1,4 +1,4 @@
-"""Size checks for the choices that Spark cannot make. Whether to broadcast is left to Spark."""
+"""Size checks for the few choices of plan that Spark cannot make itself."""
 
 from pyspark.sql import DataFrame
 

@@ -70,7 +70,7 @@ def assert_most_visited(rows, starts, nodes, links, limit):
 
 @on_sample_and_odd_rows(queries.product_link_importance)
 def test_link_importance_is_within_a_thousandth(outcome):
-    data_dir, _, result = outcome.result()
+    data_dir, _, result, _ = outcome.result()
     nodes, links = graph_of(data_dir)
     visits = visits_from_each_start(nodes, links).sum(axis=1)
     exact = dict(zip(nodes, visits / visits.sum()))
@@ -90,7 +90,7 @@ def test_page_rank_with_a_cycle_a_dead_end_and_an_unlinked_node(spark):
 
 @on_sample_and_odd_rows(queries.requested_product_affinity)
 def test_affinity_is_within_a_hundredth(outcome):
-    data_dir, _, rows = outcome.result()
+    data_dir, _, rows, _ = outcome.result()
     requested = select(data_dir, "SELECT asin FROM known SEMI JOIN product_requests USING (asin)")
     assert_most_visited(rows, [asin for (asin,) in requested], *graph_of(data_dir), limit=20)
 
@@ -107,7 +107,7 @@ def test_walks_in_several_passes_list_only_what_they_can_reach(spark, monkeypatc
 
 @on_sample_and_odd_rows(queries.product_families)
 def test_families_are_the_connected_components(outcome):
-    data_dir, _, rows = outcome.result()
+    data_dir, _, rows, _ = outcome.result()
     groups = components_of(*graph_of(data_dir, "relation_type = 'bought_together'"))
     assert bag(rows) == bag((asin, min(group), len(group)) for asin, group in groups.items())
 
@@ -122,7 +122,7 @@ def test_a_long_chain_and_a_large_star_are_two_components(spark):
 
 @on_sample_and_odd_rows(queries.product_communities)
 def test_communities_come_close_to_the_browse_roots(outcome):
-    data_dir, _, result = outcome.result()
+    data_dir, _, result, _ = outcome.result()
     nodes, links = graph_of(data_dir)
     roots = "SELECT asin, min(nullif(path[1], '')) FROM listed_paths GROUP BY asin"
     by_root = defaultdict(lambda: None, select(data_dir, roots))

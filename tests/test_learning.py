@@ -227,7 +227,7 @@ def test_estimated_prices_beat_the_median(spark, sample_dir, root):
         (error, baseline), rel=0.01
     )
     features = prices.product_features(Staging.read(spark, sample_dir).catalog)
-    assert bag(result) <= bag(prices.score_prices(features, root).drop("features"))
+    assert bag(result) <= bag(prices.score_prices(features, root).drop("tokens"))
 
 
 def test_prices_follow_the_category_and_ignore_held_out_prices(spark, root):
