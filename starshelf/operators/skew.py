@@ -58,8 +58,9 @@ class HotKeys:
         return rows.selectExpr("*", f"explode(sequence(0, {self._salts} - 1)) AS {SALT}")
 
     def _is_from_files(self) -> bool:
-        source = self._rows._jdf.queryExecution().analyzed().collectLeaves().head()
-        return source.nodeName() == "LogicalRelation" and source.metadataOutput().nonEmpty()
+        plan = self._rows._jdf.queryExecution().analyzed()
+        is_file_scan = plan.collectLeaves().head().nodeName() == "LogicalRelation"
+        return is_file_scan and plan.metadataOutput().nonEmpty()
 
     @cached_property
     def _hash(self) -> str:

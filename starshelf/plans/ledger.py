@@ -46,7 +46,8 @@ class Ledger:
 
     def is_open(self) -> bool:
         """Whether the stored tables were built from the stored staging, and so can be updated."""
-        return files.exists(self.spark, f"{self._folder}/_OPEN")
+        is_in_step = all(files.exists(self.spark, mark) for mark in self._in_step_marks())
+        return is_in_step or self.stopped_change() is not None
 
     def rebuild(self) -> None:
         """Build all eight tables and the totals from the stored staging."""
@@ -57,7 +58,7 @@ class Ledger:
         store_tables(summed, self.root, includes=appended)
         self._write_totals(totals, self._folder, appended)
         release(*totals)
-        files.mark(self.spark, f"{self._folder}/_OPEN")
+        self._mark_in_step()
 
     def catalog_or(self, fallback: DataFrame) -> DataFrame:
         """The catalog that new ratings must be matched to: the stored one, if there is one."""
@@ -104,6 +105,7 @@ class Ledger:
             number = len(files.names_in(self.spark, f"{self._folder}/begun"))
             files.mark(self.spark, f"{self._folder}/begun/{number:010d}-{change}")
         apply()
+        self._mark_in_step()
         files.mark(self.spark, f"{self.folder_of(change)}/_APPLIED")
 
     def stopped_change(self) -> str | None:
@@ -128,6 +130,15 @@ class Ledger:
         self._write_totals(totals, self._folder, _BY_ASIN.appends(self.spark, self.work))
         store_tables(Staging(staging.ratings, staging.catalog, totals), self.root, DIMENSIONS)
 
+    def _in_step_marks(self) -> list[str]:
+        """One in each table that the totals depend on, so that replacing any of them shows."""
+        tables = (RATINGS_STAGING, CATALOG_STAGING, FACT)
+        return [f"{table.path(self.root)}/_IN_STEP" for table in tables]
+
+    def _mark_in_step(self) -> None:
+        for mark in self._in_step_marks():
+            files.mark(self.spark, mark)
+
     def _require_settled(self) -> None:
         if change := self.stopped_change():
             raise RuntimeError(f"{change} was stopped midway; rerun it first")

@@ -77,6 +77,9 @@ def _prepare(
         lambda: _OLD_COUNTS.write(old_counts, ledger.folder_of(change)),
     )
     totals, appended = ledger.catch_up()
+    # After a rebuild from staging, the ledger is new although staging may have the delivery.
+    if change in appended:
+        ratings, records = ratings.limit(0), records.limit(0)
     old = stored_staging(spark, root)
     catalog = spread_join(old.catalog, records.select("asin"), "asin", "left_anti")
     catalog, recounted = concurrently(
@@ -134,9 +137,6 @@ def _apply(ledger: Ledger, change: str) -> None:
         FACT.replace_folders(REWRITTEN_DAYS.read(spark, work), root)
         FACT.append_once(_ADDED_REVIEWS.read(spark, work), root, change)
 
-    concurrently(
-        spark,
-        lambda: RATINGS_STAGING.append_once(prepared.ratings, root, change),
-        lambda: CATALOG_STAGING.write(prepared.catalog, root),
-    )
+    CATALOG_STAGING.write(prepared.catalog, root)
+    RATINGS_STAGING.append_once(prepared.ratings, root, change)
     concurrently(spark, update_fact, ledger.apply_totals)

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starshelf.errors import UnfinishedTableError
-from starshelf.ingest.staging import RATINGS_STAGING
+from starshelf.ingest.staging import CATALOG_STAGING, RATINGS_STAGING
 from starshelf.plans import queries
 from starshelf.plans.compaction import compact_fact
 from starshelf.plans.erasure import erase_reviewers
@@ -83,6 +83,14 @@ def test_a_refresh_rewrites_only_the_day_that_loses_reviews(spark, small_dir, ro
     require_full_build(spark, root)
 
 
+def test_a_refresh_notices_that_staging_was_replaced_and_adds_nothing_twice(spark, small_dir, root):
+    queries.refresh_warehouse(spark, small_dir, root)
+    CATALOG_STAGING.write(frame(spark, [product("B")] * 2, CATALOG_STAGING.schema), root)
+    queries.refresh_warehouse(spark, small_dir, root)
+    assert users_in_fact(spark, root).count("U4") == 2
+    require_full_build(spark, root)
+
+
 def test_load_append_stream_refresh_and_all_that_again(spark, tmp_path, root):
     patterns, no_catalog = example.write_delivery(tmp_path), inputs.STAGED_CATALOG.empty(spark)
     newly_listed = lines(spark, example.CATALOG[1].replace("P2", "PX"))
