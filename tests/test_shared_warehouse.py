@@ -85,7 +85,8 @@ def test_a_refresh_rewrites_only_the_day_that_loses_reviews(spark, small_dir, ro
 
 def test_a_refresh_notices_that_staging_was_replaced_and_adds_nothing_twice(spark, small_dir, root):
     queries.refresh_warehouse(spark, small_dir, root)
-    CATALOG_STAGING.write(frame(spark, [product("B")] * 2, CATALOG_STAGING.schema), root)
+    only_b = inputs.STAGED_CATALOG.read(spark, small_dir).where("asin = 'B'")
+    CATALOG_STAGING.write(only_b.union(only_b), root)
     queries.refresh_warehouse(spark, small_dir, root)
     assert users_in_fact(spark, root).count("U4") == 2
     require_full_build(spark, root)
