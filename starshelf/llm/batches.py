@@ -63,15 +63,19 @@ def _as_list(values: pa.Array) -> list:
 
 
 def expand_rows(
-    rows: DataFrame, sized_by: str, compute: Callable[[pa.RecordBatch], Columns], returns: str
+    rows: DataFrame,
+    sized_by: str,
+    compute: Callable[[pa.RecordBatch], Iterable[Columns]],
+    returns: str,
 ) -> DataFrame:
-    """The rows that ``compute`` makes from each slice of ``rows``, cut by a binary column."""
+    """The rows that ``compute`` yields for each slice of ``rows``, cut by a binary column."""
     schema = to_arrow_schema(StructType.fromDDL(returns))
 
     def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch[sized_by]):
-                yield pa.record_batch(list(compute(batch[part])), schema=schema)
+                for columns in compute(batch[part]):
+                    yield pa.record_batch(list(columns), schema=schema)
 
     return rows.mapInArrow(expand_batches, returns)
 

@@ -66,11 +66,11 @@ def license_word_idf(
     in_templates = Counter(word for entry in templates for word in set(_words_of(entry.text)))
     vocabulary = frozenset(in_templates)
 
-    def count_documents(texts: pa.RecordBatch) -> Columns:
+    def count_documents(texts: pa.RecordBatch) -> Iterator[Columns]:
         counts = Counter({_EVERY_DOCUMENT: len(texts)})
         for data in texts["data"].to_pylist():
             counts.update(vocabulary.intersection(split_words(data)))
-        return list(counts), list(counts.values())
+        yield list(counts), list(counts.values())
 
     texts = docs.select(utf8(text).alias("data"))
     partial_counts = expand_rows(texts, "data", count_documents, "word binary, documents bigint")

@@ -50,8 +50,10 @@ def repeat_groups(
     index = build_index(texts.drop("doc_id"), min_length, bucket_rows)
     fields = "piece binary, context binary, back int, ahead int"
     pieces = map_groups(index.entries, ["bucket"], partial(_pieces, min_length), fields)
+    every_place = "explode(sequence(place, place + (times - 1) * period, period)) AS place"
+    places = index.places.selectExpr("text_key", "copies", "context", every_place)
     occurrences = stored(
-        split_join(index.places, pieces, "context").selectExpr(
+        split_join(places, pieces, "context").selectExpr(
             "piece", "text_key", "copies", "place - back AS start", "place + ahead AS end"
         )
     )

@@ -4,7 +4,8 @@ The corpus's suffix array (see ``suffix_array``) is never in one place. It is bu
 
 1. Only hashes are shuffled to find the anchors whose seed occurs again.
 2. Each of those is cut out as a *context*: the bytes of the windows that chose it. Copies of a
-   text are cut once, and equal contexts become one entry with a count.
+   text are cut once, as are the periods of a periodic stretch, and equal contexts become one entry
+   with a count.
 3. Contexts are bucketed by seed. A crowded bucket is divided by ever longer substrings that its
    windows contain, until each part is small or holds nothing but copies.
 4. Each bucket is sorted and scanned for maximal repeats, which are joined back to their places.
@@ -22,7 +23,13 @@ from pyspark.sql import functions as F
 
 from starshelf.llm.batches import Columns, expand_rows, map_groups, per_row
 from starshelf.llm.frames import digest, stored, utf8, with_fields
-from starshelf.llm.suffix_array import Repeat, find_anchors, maximal_repeats, seed_length
+from starshelf.llm.suffix_array import (
+    Repeat,
+    find_anchors,
+    find_echoes,
+    maximal_repeats,
+    seed_length,
+)
 from starshelf.operators.frames import aggregate, union_all, unused_name
 from starshelf.operators.joins import split_join
 from starshelf.operators.ordering import first_per_group
@@ -33,6 +40,7 @@ BUCKET_ROWS = 512
 
 _MAX_MIN_LENGTH = 30_000
 _BANDS_PER_SPLIT = 12
+_CONTEXTS_PER_STEP = 16_384
 _SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -40,7 +48,8 @@ class SuffixIndex(NamedTuple):
     """The repeated anchors of a corpus.
 
     Attributes:
-        places: ``(text_key, copies, place, context)`` for each anchor of each distinct text.
+        places: ``(text_key, copies, place, times, period, context)`` for the anchors of each
+            distinct text. A row stands for ``times`` anchors, one every ``period`` bytes.
         entries: ``(bucket, context, copies, before, suffix)``, in buckets of a bounded size.
         tables: the stored tables behind both.
     """
@@ -89,11 +98,12 @@ def build_index(texts: DataFrame, min_length: int, bucket_rows: int) -> SuffixIn
     # Copies are thinned out before the shuffle, so no key is hot in it or in the join.
     sources = first_per_group(texts, ["text_key"], ["text_key"]).join(wanted, "text_key")
     fields = (
-        "text_key binary, copies bigint, place int, context binary, before binary, suffix binary"
+        "text_key binary, copies bigint, place int, times int, period int,"
+        " context binary, before binary, suffix binary"
     )
-    places = stored(expand_rows(sources, "data", _cut_contexts, fields))
+    places = stored(expand_rows(sources, "data", partial(_cut_contexts, min_length), fields))
     release(wanted)
-    contexts = aggregate(places, ["context", "before", "suffix"], "sum(copies) AS copies")
+    contexts = aggregate(places, ["context", "before", "suffix"], "sum(copies * times) AS copies")
     entries, tables = _in_bounded_buckets(contexts, min_length, bucket_rows)
     return SuffixIndex(places.drop("before", "suffix"), entries, [places, *tables])
 
@@ -126,30 +136,41 @@ def _repeated_anchors(texts: DataFrame, min_length: int) -> DataFrame:
     return by_text
 
 
-def _list_anchors(min_length: int, texts: pa.RecordBatch) -> Columns:
-    """An anchor is packed as its place, and its context's reach to the left and to the right."""
+def _list_anchors(min_length: int, texts: pa.RecordBatch) -> Iterator[Columns]:
+    """An anchor is packed as its place, its context's reach to either side, and whether it echoes.
+
+    Of consecutive echoes only the last is listed. It stands for all since the anchor before them.
+    """
     found = [np.empty((3, 0), np.int64)]
     for row, data in enumerate(texts["data"].to_pylist()):
-        for place, seed, start, end in find_anchors(data, min_length):
-            packed = place << 32 | (place - start) << 16 | (end - place)
-            found.append([np.full(len(seed), row), seed, packed])
-    rows, seeds, anchors = np.concatenate(found, axis=1)
-    return texts["text_key"].take(rows), seeds, anchors
-
-
-def _cut_contexts(sources: pa.RecordBatch) -> Columns:
-    texts = sources["data"].to_pylist()
-    anchors = np.asarray(sources["anchors"].flatten())
+        for anchors in find_anchors(data, min_length):
+            place, seed, start, end = anchors
+            is_echo = find_echoes(data, anchors)
+            packed = place << 32 | (place - start) << 16 | (end - place) << 1 | is_echo
+            is_listed = np.append(~(is_echo[:-1] & is_echo[1:]), True)
+            found.append(np.array([np.full(len(seed), row), seed, packed])[:, is_listed])
+    rows, seeds, packed = np.ascontiguousarray(np.concatenate(found, axis=1))
+    yield texts["text_key"].take(rows), seeds, packed
+
+
+def _cut_contexts(min_length: int, sources: pa.RecordBatch) -> Iterator[Columns]:
+    texts, owners = sources["data"].to_pylist(), sources.select(["text_key", "copies"])
+    packed = np.asarray(sources["anchors"].flatten())
     rows = np.arange(len(texts)).repeat(sources["anchors"].value_lengths())
-    places = anchors >> 32
-    cuts = np.array([rows, places - (anchors >> 16 & 0xFFFF), places, places + (anchors & 0xFFFF)])
-    names, befores, suffixes = [], [], []
-    for row, start, place, end in cuts.T.tolist():
-        names.append(blake2b(texts[row][start:end], digest_size=16).digest())
-        befores.append(texts[row][start:place][::-1])
-        suffixes.append(texts[row][place:end])
-    owners = sources.select(["text_key", "copies"]).take(rows).columns
-    return *owners, places.astype(np.int32), names, befores, suffixes
+    places, back, ahead = packed >> 32, packed >> 16 & 0xFFFF, packed >> 1 & 0x7FFF
+    # The windows of consecutive anchors adjoin, so an echo's period is its number of windows.
+    periods = back + ahead - min_length + 1
+    times = np.where(packed & 1, np.diff(places, prepend=0) // periods, 1)
+    runs = np.array([places - (times - 1) * periods, times, periods], np.int32)
+    cuts = np.column_stack([rows, places - back, places, places + ahead])
+    for first in range(0, len(cuts), _CONTEXTS_PER_STEP):
+        step = slice(first, first + _CONTEXTS_PER_STEP)
+        names, befores, suffixes = [], [], []
+        for row, start, place, end in cuts[step].tolist():
+            names.append(blake2b(texts[row][start:end], digest_size=16).digest())
+            befores.append(texts[row][start:place][::-1])
+            suffixes.append(texts[row][place:end])
+        yield *owners.take(rows[step]).columns, *runs[:, step], names, befores, suffixes
 
 
 def _in_bounded_buckets(
@@ -229,7 +250,7 @@ def _repeated_spans(texts: DataFrame, min_length: int, bucket_rows: int) -> Data
     reaches = map_groups(index.entries, ["bucket"], scan, "context binary, back int, ahead int")
     reaches = stored(aggregate(reaches, ["context"], "max(back) AS back", "max(ahead) AS ahead"))
     pieces = split_join(index.places, reaches, "context").selectExpr(
-        "text_key", "place - back AS start", "place + ahead AS end"
+        "text_key", "place - back AS start", "place + (times - 1) * period + ahead AS end"
     )
     earlier = "PARTITION BY text_key ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING AND"
     runs = pieces.selectExpr("*", f"start > max(end) OVER ({earlier} 1 PRECEDING) AS after_gap")

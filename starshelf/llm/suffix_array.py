@@ -9,6 +9,7 @@ The scan of common-prefix intervals follows Abouelhoda, Kurtz and Ohlebusch (JDA
 
 from collections.abc import Iterator, Sequence
 from itertools import pairwise, starmap
+from operator import eq
 from typing import NamedTuple
 
 import numpy as np
@@ -59,6 +60,20 @@ def find_anchors(data: bytes, min_length: int) -> Iterator[Anchors]:
         yield Anchors(offset + place, seed, offset + first, offset + last + min_length)
 
 
+def find_echoes(data: bytes, anchors: Anchors) -> np.ndarray:
+    """Which anchors have the very same context as the one before, as in a periodic text."""
+    place, seed, start, end = anchors
+    is_echo = np.append(False, seed[1:] == seed[:-1])
+    alike = np.flatnonzero(is_echo)
+    if len(alike):
+        own, earlier = (
+            [(data[low:cut], data[cut:high]) for low, cut, high in cuts.T.tolist()]
+            for cuts in (np.array([start[at], place[at], end[at]]) for at in (alike, alike - 1))
+        )
+        is_echo[alike] = list(map(eq, own, earlier))
+    return is_echo
+
+
 def _doublings(width: int) -> Iterator[tuple[int, int]]:
     """The widths reached, and the shifts to combine them at, on the way from 1 to ``width``."""
     reach = 1

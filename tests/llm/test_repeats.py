@@ -85,6 +85,28 @@ def test_no_bucket_grows_with_a_passage_that_all_documents_share(spark):
     assert max(bag(index.entries.select("bucket")).values()) <= 20
 
 
+@pytest.mark.parametrize("length", [7, 200])
+def test_periodic_stretches_are_removed_to_the_byte(spark, length):
+    random = Random(length)
+
+    def stretch(size):
+        unit = "".join(random.choices("ab\0é", k=random.choice([1, 2, 3, 7, 66, 134, 135, 140])))
+        return (unit * size)[:size] + prose(random, random.randrange(3))
+
+    texts = ["".join(stretch(random.randrange(700)) for _ in range(4)) for _ in range(40)]
+    texts += [stretch(size) for size in (65_535 + length, 65_536 + length, 140_000)]
+    result = remove_repeats(documents(spark, texts), length)
+    expected = ((number, *row) for number, row in enumerate(plain_removal(texts, length)))
+    assert bag(result.drop("text")) == bag(expected)
+
+
+def test_a_periodic_text_takes_few_places_that_count_every_window(spark):
+    index = build_index(keyed_texts(documents(spark, ["a" * 1_000_000]), "text"), 200, 512)
+    places = index.places.collect()
+    assert len(places) < 50
+    assert sum(row.times for row in places) == 1_000_000 - 199
+
+
 def test_groups_are_maximal_complete_and_cover_the_removed_bytes(spark):
     texts = repetitive_texts()
     data = [(text or "").encode() for text in texts]
