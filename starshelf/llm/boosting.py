@@ -8,6 +8,8 @@ import numpy as np
 _BINS = 32
 _RIDGE = 1.0
 _MIN_GAIN = 1e-3
+# Where one class is rare the loss is nearly flat, and a full Newton step would overshoot.
+_MAX_STEP = 4.0
 
 
 class _Split(NamedTuple):
@@ -35,13 +37,18 @@ class BoostedTrees(NamedTuple):
 
 
 def fit_boosted_trees(
-    features: np.ndarray, labels: np.ndarray, n_trees: int, depth: int, learning_rate: float
+    features: np.ndarray,
+    labels: np.ndarray,
+    weights: np.ndarray,
+    n_trees: int,
+    depth: int,
+    learning_rate: float,
 ) -> BoostedTrees:
-    """Minimise the logistic loss by Newton steps, splitting on histograms of quantile bins.
+    """Minimise the weighted logistic loss by Newton steps, splitting on histograms of quantiles.
 
     The first tree is the smoothed prior, so without any rows every probability is one half.
     """
-    prior = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
+    prior = float(np.log((weights @ labels + 1) / (weights @ (1 - labels) + 1)))
     if not len(labels):
         return BoostedTrees([prior])
     cuts = np.quantile(features, np.arange(_BINS - 1) / (_BINS - 1), axis=0, method="lower").T
@@ -55,7 +62,8 @@ def fit_boosted_trees(
 
     def grow(rows: np.ndarray, levels: int) -> _Split | float:
         predicted = 1 / (1 + np.exp(-log_odds[rows]))
-        residuals, curvatures = labels[rows] - predicted, predicted * (1 - predicted)
+        residuals = weights[rows] * (labels[rows] - predicted)
+        curvatures = weights[rows] * predicted * (1 - predicted)
         residual, curvature = residuals.sum(), curvatures.sum()
         if levels:
             low, low_curvature = up_to_each_cut(rows, residuals), up_to_each_cut(rows, curvatures)
@@ -69,7 +77,8 @@ def fit_boosted_trees(
                 is_low = bins[rows, feature] <= cut
                 branches = grow(rows[is_low], levels - 1), grow(rows[~is_low], levels - 1)
                 return _Split(feature, float(cuts[feature, cut]), *branches)
-        step = float(learning_rate * residual / (curvature + _RIDGE))
+        newton_step = np.clip(residual / (curvature + _RIDGE), -_MAX_STEP, _MAX_STEP)
+        step = float(learning_rate * newton_step)
         log_odds[rows] += step
         return step
 

@@ -106,7 +106,8 @@ def fit_url_model(
     """Learn from the rows whose ``verdict`` is ``allow`` or ``block``.
 
     Suffix statistics cover all of them. The trees are fitted on at most ``sample_per_verdict``
-    distinct URLs of each verdict.
+    distinct URLs of each verdict. Those are weighted by the verdict's share of all rows, so the
+    probabilities mean the same whether or not the bound is reached.
     """
     examples = labelled.where(F.col(verdict).isin(ALLOW, BLOCK)).select(
         _text_of(url).alias("url"), (F.col(verdict) == BLOCK).alias("blocked")
@@ -120,8 +121,12 @@ def fit_url_model(
     described = _with_features(examples, "url", counts, "features")
     sample = training_sample(described, "blocked", sample_per_verdict, seed)
     features = np.array([row.features for row in sample], dtype=float)
-    labels = np.array([row.blocked for row in sample], dtype=float)
-    return UrlModel(fit_boosted_trees(features, labels, n_trees, depth, learning_rate), counts)
+    labels = np.array([row.blocked for row in sample], dtype=int)
+    blocked_share = counts.selectExpr("nvl(sum(blocked) / sum(urls), 0)").first()[0]
+    shares = np.where(labels, blocked_share, 1 - blocked_share)
+    weights = len(labels) * shares / np.bincount(labels)[labels]
+    trees = fit_boosted_trees(features, labels, weights, n_trees, depth, learning_rate)
+    return UrlModel(trees, counts)
 
 
 def lexical_features(url: Column) -> dict[str, Column]:

@@ -73,6 +73,21 @@ def test_the_trees_judge_held_out_urls(spark):
     assert sum((row.block_probability > 0.5) == (row.verdict == "block") for row in scored) >= 294
 
 
+def test_the_bound_of_the_sample_does_not_shift_the_probabilities(spark):
+    random = Random(2)
+
+    def example():
+        suffix, risk = random.choices([("org", 0.05), ("zip", 0.9)], [19, 1])[0]
+        url = f"http://{''.join(random.sample('abcdefjklmn', 6))}.{suffix}/"
+        return url, "block" if random.random() < risk else "allow"
+
+    known = frame(spark, [example() for _ in range(8_000)], "url string, verdict string")
+    model = fit_url_model(known, sample_per_verdict=500)
+    usual, risky = model.score(urls(spark, ["http://abcdef.org/", "http://abcdef.zip/"])).collect()
+    assert usual.block_probability == pytest.approx(0.05, abs=0.02)
+    assert risky.block_probability > 0.7
+
+
 def test_every_odd_row_gets_a_verdict_without_python(spark):
     values = [*(case[0] for case in CASES), None, "http://a.org/" + "ab1/" * 50_000]
     pages = urls(spark, values).selectExpr("*", "7 AS host", "8 AS verdict", "9 AS _features")
