@@ -8,10 +8,14 @@ The axes are divided among ``max_distance // 2 + 1`` grids. Points within the di
 one step apart in one of the grids, so the range join meets a point with those of its own cell and
 of the cells one step above. Pairs that pass the Manhattan bound are verified bit by bit. No link
 is missed. Documents with equal fingerprints are joined as one point.
+
+Billions of points would crowd those cells, so a grid can take in some blocks of the other axes too
+(see :func:`grid_axes`). That changes which strangers meet, and never which links are found.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +35,10 @@ MAX_DISTANCE = 3
 
 _AXES = BITS // 2
 _LOW_BITS = 0x5555_5555_5555_5555
+# The chance that two random segments of two bits have the same count.
+_SAME_COUNT = 3 / 8
+# Shuffling a point into a cell costs very roughly as much as this many meetings there.
+_MEETINGS_PER_PROBE = 200
 # A point holds each count in unary (00, 01, 11), so the Manhattan distance is a popcount of XOR.
 _POINT = (
     f"((node | shiftrightunsigned(node, 1)) & {_LOW_BITS})"
@@ -82,19 +90,46 @@ def shingle_fingerprint(data: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return simhash(map(b" ".join, zip(*shifted)))
 
 
+def grid_axes(max_distance: int, extra_blocks: int = 0) -> list[list[int]]:
+    """The axes of each grid. Points within the distance are at most one step apart in one of them.
+
+    That holds for one of the ``max_distance // 2 + 1`` parts of the axes. The other axes are cut
+    into blocks, and leaving out the right ``max_distance - 1`` of those leaves one step at most.
+    So a part has one grid for each choice of the ``extra_blocks`` that remain.
+    """
+    if not 0 <= max_distance < BITS:
+        raise ValueError(f"the distance must be from 0 to {BITS - 1} bits")
+    axes, grids = np.arange(_AXES), set()
+    for part in np.array_split(axes, max_distance // 2 + 1):
+        blocks = np.array_split(np.setdiff1d(axes, part), max(max_distance - 1, 1) + extra_blocks)
+        for chosen in combinations(blocks, extra_blocks):
+            grids.add(frozenset(map(int, chain(part, *chosen))))
+    return sorted(map(sorted, grids))
+
+
+def extra_blocks_for(n_points: int, max_distance: int) -> int:
+    """Refine the grids for as long as the meetings saved outweigh the further probes."""
+
+    def cost(extra_blocks: int) -> float:
+        sizes = map(len, grid_axes(max_distance, extra_blocks))
+        return sum(size * (_MEETINGS_PER_PROBE + n_points * _SAME_COUNT**size) for size in sizes)
+
+    extra_blocks = 0
+    while cost(extra_blocks + 1) < cost(extra_blocks):
+        extra_blocks += 1
+    return extra_blocks
+
+
 def link_fingerprints(
-    fingerprints: DataFrame, max_distance: int, tile_rows: int = TILE_ROWS
+    fingerprints: DataFrame, max_distance: int, tile_rows: int = TILE_ROWS, extra_blocks: int = 0
 ) -> DataFrame:
     """``(source, target)`` links that connect the distinct ``node`` values within the distance.
 
     Each tile reduces its verified pairs to one link per fingerprint.
     """
-    if not 0 <= max_distance < BITS:
-        raise ValueError(f"the distance must be from 0 to {BITS - 1} bits")
-    grids = np.array_split(np.arange(_AXES), max_distance // 2 + 1)
     probes = []
-    for grid, axes in enumerate(grids):
-        bits = range(2 * axes[0], 2 * axes[-1] + 2)
+    for grid, axes in enumerate(grid_axes(max_distance, extra_blocks)):
+        bits = [2 * axis + half for axis in axes for half in (0, 1)]
         mask = signed(sum(1 << bit for bit in bits))
         for step in (0, *(signed(1 << bit) for bit in bits)):
             probes.append(f"struct({grid} AS grid, {mask}L AS mask, {step}L AS step)")
@@ -133,6 +168,8 @@ def _groups(
     members = docs.select(F.col(doc_id).alias("doc_id"), fingerprint.alias("node"), *carried)
     members = stored(members)
     distinct = stored(members.select("node").distinct())
-    groups = with_components(members, link_fingerprints(distinct, max_distance), "doc_id")
+    extra_blocks = extra_blocks_for(distinct.count(), max_distance)
+    links = link_fingerprints(distinct, max_distance, extra_blocks=extra_blocks)
+    groups = with_components(members, links, "doc_id")
     release(members, distinct)
     return groups

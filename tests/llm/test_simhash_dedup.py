@@ -1,6 +1,7 @@
 """Fingerprints and groups against a bit-by-bit vote and a comparison of all pairs."""
 
 import re
+from itertools import combinations_with_replacement
 from random import Random
 
 import numpy as np
@@ -11,6 +12,8 @@ from starshelf.llm.queries import simhash_groups
 from starshelf.llm.simhash import signed
 from starshelf.llm.simhash_dedup import (
     drop_near_duplicates,
+    extra_blocks_for,
+    grid_axes,
     link_fingerprints,
     near_duplicate_groups,
 )
@@ -34,10 +37,27 @@ def plain_groups(texts):
     return list(zip(range(len(texts)), fingerprints, smallest))
 
 
-@pytest.mark.parametrize("distance, tile_rows", [(0, 512), (1, 512), (3, 2), (3, 512), (6, 5)])
-def test_the_grid_join_loses_and_invents_no_link(spark, distance, tile_rows):
+@pytest.mark.parametrize("distance", [1, 2, 3, 4])
+@pytest.mark.parametrize("extra_blocks", [0, 1, 3])
+def test_wherever_the_steps_fall_one_grid_sees_at_most_one(distance, extra_blocks):
+    steps = np.array(list(combinations_with_replacement(range(32), distance)))
+    seen = [np.isin(steps, axes).sum(axis=1) for axes in grid_axes(distance, extra_blocks)]
+    assert np.min(seen, axis=0).max() <= 1
+
+
+def test_the_grids_get_finer_as_the_corpus_grows():
+    assert [extra_blocks_for(10**power, 3) for power in (0, 8, 10, 11, 13)] == [0, 0, 1, 1, 3]
+    assert extra_blocks_for(10**13, 1) == 0
+
+
+@pytest.mark.parametrize(
+    "distance, tile_rows, extra_blocks",
+    [(0, 512, 0), (1, 512, 0), (3, 2, 0), (3, 512, 0), (6, 5, 0), (3, 512, 1)],
+)
+def test_the_grid_join_loses_and_invents_no_link(spark, distance, tile_rows, extra_blocks):
     values = clustered_fingerprints(distance)
-    links = link_fingerprints(frame(spark, zip(values), "node bigint"), distance, tile_rows)
+    nodes = frame(spark, zip(values), "node bigint")
+    links = link_fingerprints(nodes, distance, tile_rows, extra_blocks)
     found = np.zeros((len(values), len(values)), bool)
     for link in links.collect():
         found[tuple(np.searchsorted(values, link))] = True
