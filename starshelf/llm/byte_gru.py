@@ -1,6 +1,7 @@
 """A small bidirectional GRU (Cho et al., 2014) that labels every byte of a window, in numpy.
 
 Arrays have the sequences along their last axis, and both directions run in the same operations.
+Padding holds the update gate shut, so a sequence's labels don't depend on how far it is padded.
 """
 
 from collections.abc import Callable
@@ -97,6 +98,7 @@ class ByteGru(NamedTuple):
             gates += recurrent[:, :-hidden]
             _sigmoid_in_place(gates)
             update, reset, recalled = gates[:, :hidden], gates[:, hidden:], recurrent[:, -hidden:]
+            np.maximum(update, (symbol == PADDING)[:, None].astype(update.dtype), out=update)
             candidate += reset * recalled
             np.tanh(candidate, out=candidate)
             np.subtract(previous, candidate, out=state)

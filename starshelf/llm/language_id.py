@@ -1,13 +1,15 @@
 """Language identification by a bidirectional GRU over bytes.
 
-A text is read whole, in consecutive windows. The network gives every byte a probability for each
-language from the bytes on both sides, and the mean over all bytes is the document's. Prediction
-sees only the text and shuffles nothing.
+A text is read whole, in overlapping windows. The network gives every byte a probability for each
+language from the bytes on both sides, and the mean over all bytes is the document's. A window's
+margins only warm up the state: each byte is labelled once, in the window that holds it inside.
+Prediction sees only the text and shuffles nothing.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -18,12 +20,14 @@ from starshelf.llm.byte_gru import PADDING, ByteGru, train
 from starshelf.llm.frames import training_sample, utf8, with_fields
 
 UNDETERMINED = "und"
-WINDOW_BYTES = 64
+WINDOW_BYTES = 128
+MARGIN_BYTES = 8
 SAMPLE_PER_LANGUAGE = 1_000
 EXCERPT_BYTES = 1_024
 
 _WINDOWS_PER_STEP = 1_024
 _TRAINING_BATCH = 128
+_TRAINING_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -36,8 +40,8 @@ class LanguageModel:
     def predict(self, texts: list[bytes]) -> list[tuple[str, float]]:
         """Each text's most probable language and its mean probability over all bytes."""
         sums = np.zeros((len(texts), len(self.languages)))
-        for owners, is_byte, probabilities in self._read(texts):
-            np.add.at(sums, owners, (probabilities * is_byte[:, None]).sum(axis=0).T)
+        for owners, is_own, probabilities in self._read(texts):
+            np.add.at(sums, owners, (probabilities * is_own[:, None]).sum(axis=0).T)
         return [
             (self.languages[row.argmax()], round(row.max() / row.sum(), 4))
             if row.any()
@@ -47,7 +51,7 @@ class LanguageModel:
 
     def spans(self, texts: list[bytes]) -> list[list[tuple[int, int, str]]]:
         """Each text's runs of bytes with the same most probable language."""
-        steps = [found.argmax(axis=1).T[is_byte.T] for _, is_byte, found in self._read(texts)]
+        steps = [found.argmax(axis=1).T[is_own.T] for _, is_own, found in self._read(texts)]
         labels = np.concatenate([np.empty(0, int), *steps])
         result = []
         for own in np.split(labels, np.cumsum([len(text) for text in texts])[:-1]):
@@ -57,14 +61,15 @@ class LanguageModel:
         return result
 
     def _read(self, texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For some windows at a time: their texts' numbers, their real bytes, and the output."""
+        """For some windows at a time: their texts' numbers, their own bytes, and the output."""
         if not self.languages:
             return
-        windows, owners = _windows(texts)
-        for start in range(0, len(owners), _WINDOWS_PER_STEP):
-            step = slice(start, start + _WINDOWS_PER_STEP)
-            part = np.ascontiguousarray(windows[:, step])
-            yield owners[step], part != PADDING, self.network.probabilities(part)
+        windows, positions = _windows(texts), np.arange(WINDOW_BYTES)[:, None]
+        while step := list(islice(windows, _WINDOWS_PER_STEP)):
+            owners, pieces, firsts, ends = zip(*step)
+            is_own = (np.array(firsts) <= positions) & (positions < np.array(ends))
+            symbols = _padded(pieces, WINDOW_BYTES)
+            yield np.array(owners), is_own, self.network.probabilities(symbols)
 
 
 def fit_language_model(
@@ -98,11 +103,12 @@ def fit_language_model(
     def crop(label: int, which: float, where: float) -> bytes:
         choices = by_language[languages[label]]
         excerpt = choices[int(which * len(choices))]
-        return excerpt[int(where * len(excerpt)) :][:WINDOW_BYTES]
+        return excerpt[int(where * len(excerpt)) :][:_TRAINING_BYTES]
 
     def next_batch() -> tuple[np.ndarray, np.ndarray]:
         labels = random.integers(len(languages), size=_TRAINING_BATCH)
-        return _windows(list(map(crop, labels, *random.random((2, len(labels))))))[0], labels
+        crops = list(map(crop, labels, *random.random((2, len(labels)))))
+        return _padded(crops, _TRAINING_BYTES), labels
 
     network = ByteGru.random(len(languages), hidden, random)
     return LanguageModel(languages, train(network, next_batch, steps if languages else 0))
@@ -143,13 +149,20 @@ def _readable(text: str) -> Column:
     return utf8(F.when(_has_letter(text), F.col(text)))
 
 
-def _windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes by (position, window), padded to whole windows; and each window's text."""
-    lengths = np.array([len(text) for text in texts])
-    counts = -(-lengths // WINDOW_BYTES)
-    owners = np.arange(len(texts)).repeat(counts)
-    before = (np.arange(len(owners)) - (counts.cumsum() - counts)[owners]) * WINDOW_BYTES
-    is_byte = np.arange(WINDOW_BYTES) < (lengths[owners] - before)[:, None]
-    windows = np.full(is_byte.shape, PADDING, np.int16)
-    windows[is_byte] = np.frombuffer(b"".join(texts), np.uint8)
-    return windows.T, owners
+def _windows(texts: list[bytes]) -> Iterator[tuple[int, bytes, int, int]]:
+    """Each window's text number and bytes, and from where up to where it labels them."""
+    inner_end = WINDOW_BYTES - MARGIN_BYTES
+    for owner, text in enumerate(texts):
+        starts = range(0, max(len(text) - 2 * MARGIN_BYTES, 1), inner_end - MARGIN_BYTES)
+        for start in starts if text else ():
+            piece = text[start : start + WINDOW_BYTES]
+            end = len(piece) if start == starts[-1] else inner_end
+            yield owner, piece, min(start, MARGIN_BYTES), end
+
+
+def _padded(pieces: Sequence[bytes], width: int) -> np.ndarray:
+    """The bytes by (position, piece), with ``PADDING`` after the end of each."""
+    is_byte = np.arange(width) < np.array([len(piece) for piece in pieces])[:, None]
+    symbols = np.full(is_byte.shape, PADDING, np.int16)
+    symbols[is_byte] = np.frombuffer(b"".join(pieces), np.uint8)
+    return np.ascontiguousarray(symbols.T)

@@ -8,6 +8,7 @@ import pytest
 
 from starshelf.llm.byte_gru import PADDING, ByteGru
 from starshelf.llm.language_id import (
+    WINDOW_BYTES,
     fit_language_model,
     identify_languages,
     is_accepted,
@@ -42,6 +43,27 @@ def test_backpropagation_agrees_with_finite_differences():
         assert (up - down) / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-4), name
 
 
+def test_padding_does_not_change_a_label():
+    random = np.random.default_rng(2)
+    network, windows = ByteGru.random(3, 4, random), random.integers(256, size=(9, 5))
+    padded = np.pad(windows, [(0, 30), (0, 0)], constant_values=PADDING)
+    assert network.probabilities(padded)[:9] == pytest.approx(network.probabilities(windows))
+
+
+def test_each_byte_is_labelled_once_at_every_length(model):
+    data = prose(Random(5), 200, "de").encode()
+    lengths = range(1, 3 * WINDOW_BYTES)
+    assert [spans[-1][1] for spans in model.spans([data[:n] for n in lengths])] == list(lengths)
+
+
+def test_windows_label_a_mixed_text_like_one_unbroken_pass(model):
+    random = Random(6)
+    data = " ".join(prose(random, 60, lang) for lang in [*SYLLABLES] * 3).encode()
+    unbroken = model.network.probabilities(np.frombuffer(data, np.uint8)[:, None]).argmax(axis=1)
+    labels = [lang for start, end, lang in model.spans([data])[0] for _ in range(start, end)]
+    assert np.mean(np.array(model.languages)[unbroken[:, 0]] == labels) > 0.95
+
+
 def test_the_whole_text_decides_and_every_byte_is_labelled(spark, model):
     start, rest = prose(Random(2), 2_000, "en"), prose(Random(3), 200_000, "fr")
     docs = documents(spark, [f"{start} {rest}"])
