@@ -24,8 +24,7 @@ def _linked_inputs(
     if root is not None:
         return _inputs(spark, data_dir, root)
     wanted = PRODUCT_REQUESTS.read(spark, data_dir)
-    nearby = requests.neighbourhood(Staging.read(spark, data_dir), wanted)
-    return Warehouse.from_staging(nearby), wanted
+    return requests.neighbourhood(Staging.read(spark, data_dir), wanted), wanted
 
 
 def better_selling_related(

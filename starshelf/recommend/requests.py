@@ -8,10 +8,11 @@ With a ``limit``, only each request's first answers are picked, and nothing is s
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starshelf.operators.frames import aggregate, union_all
+from starshelf.operators.frames import aggregate
 from starshelf.operators.joins import spread_join
 from starshelf.operators.ordering import Order, number_rows_within, top_per_group
 from starshelf.sources.sizes import inline_if_few, is_small
+from starshelf.warehouse import schema
 from starshelf.warehouse.flatten import flatten_related
 from starshelf.warehouse.model import Staging, Warehouse
 
@@ -44,11 +45,15 @@ class _Requested:
         return rows
 
 
-def neighbourhood(staging: Staging, requests: DataFrame) -> Staging:
-    """The requested and the linked products alone, which is all that related answers need."""
+def neighbourhood(staging: Staging, requests: DataFrame) -> Warehouse:
+    """The links of the requested products and the products at their ends, for related answers.
+
+    The links of an unknown product are in it too, but yield nothing, as it has no measure to beat.
+    """
     records = _Requested(requests).rows_of(staging.catalog.select("asin", "related"))
-    linked = flatten_related(records).selectExpr("related_asin AS asin")
-    return staging.of_asins(inline_if_few(union_all([requests.select("asin"), linked]).distinct()))
+    links = inline_if_few(flatten_related(records).distinct())
+    ends = inline_if_few(links.selectExpr("explode(array(asin, related_asin)) AS asin").distinct())
+    return Warehouse.from_staging(staging.of_asins(ends)).with_table(schema.LINKS, links)
 
 
 def _known_in_advance(wanted: DataFrame) -> DataFrame:

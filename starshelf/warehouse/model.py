@@ -193,6 +193,12 @@ class Warehouse:
             self._opened[table] = self._open_table(table)
         return self._opened[table]
 
+    def with_table(self, replaced: Table, rows: DataFrame) -> "Warehouse":
+        """The same tables, except that one of them has the given rows."""
+        return Warehouse(
+            self.spark, lambda table: rows if table == replaced else self[table], self._staging
+        )
+
     def by_name(self) -> dict[str, DataFrame]:
         """All eight tables under their full names."""
         return {table.name: self[table] for table in schema.TABLES}

@@ -2,10 +2,12 @@
 
 import datetime as dt
 
-from starshelf.analytics import assortment, products, queries
+from starshelf.analytics import assortment, prices, products, queries
 from starshelf.plans.crawls import related_link_changes
-from starshelf.recommend import indexes
+from starshelf.quality import reconcile
+from starshelf.recommend import indexes, requests
 from starshelf.recommend.associations import link_follow_through
+from starshelf.recommend.coverage import recommendation_coverage
 from starshelf.sources import inputs
 from tests.support import bag, frame, product, staging_of, write_data_folder
 
@@ -96,3 +98,114 @@ def test_a_crawl_exactly_at_the_time_of_a_rating_gives_its_price(spark, tmp_path
     priced = queries.price_at_rating_time(spark, write_data_folder(tmp_path, tables))
     expected = [(0, "catalog", 1.0, None), (1, "crawl", 8.0, 8)]
     assert bag(priced.drop("asin", "rated_at")) == bag(expected)
+
+
+def test_an_equal_product_fills_no_recommendation_list(spark):
+    cheapest = [(asin, *[True, True, False] * 2) for asin in "ABD"]
+    expected = [*cheapest, ("C", *[True] * 6), ("E", *[False, False, True] * 2)]
+    assert bag(recommendation_coverage(shelf(spark))) == bag(expected)
+
+
+def test_a_link_is_recommended_once_and_only_between_reviewed_products(spark):
+    links = {"price": 9.0, "related": {"x": ["cheap", "cheap", "new", None]}}
+    catalog = [product("dear", **links), product("unrated", **links), product("cheap")]
+    ratings = rated("dear", [3]) + rated("cheap", [3])
+    staging = staging_of(spark, ratings, [*catalog, product("new")])
+    wanted = requests.requests_for(spark, "unrated", "dear")
+    answers = requests.cheaper_related(requests.neighbourhood(staging, wanted), wanted)
+    assert bag(answers.select("request_id", "pos", "asin")) == {(2, 1, "cheap"): 1}
+
+
+def untidy_staging(spark):
+    """A has three records, one of them without a price. X, Y and Z have none."""
+    related = {"x": ["X", "Y", "Y", ""], "y": ["Y"]}
+    catalog = [product("A", price=price, related=related) for price in (1.0, 1.0, None)]
+    catalog += [product("B"), *[product(None, related={"x": ["Z"]})] * 2]
+    ratings = rated("A", [4, 4]) + rated("X", [1], 29) + rated("B", [5], 30)
+    return staging_of(spark, ratings, catalog)
+
+
+def test_lost_and_multiplied_ratings_are_booked_to_their_own_month(spark):
+    months = reconcile.review_count_reconciliation(untidy_staging(spark))
+    assert bag(months) == bag([(2015, 5, 1, 0, 0, 1), (2015, 6, 3, 1, 4, 6)])
+
+
+def test_a_missing_price_is_a_version_of_its_own(spark):
+    conflicts = reconcile.conflicting_catalog_records(untidy_staging(spark))
+    assert bag(conflicts) == bag([("A", 3, 2, ["price"], 4)])
+
+
+def test_a_product_links_once_and_a_record_without_an_id_not_at_all(spark):
+    missing = reconcile.missing_catalog_products(untidy_staging(spark))
+    expected = [("X", 1, dt.datetime(2015, 6, 1), 1), ("Y", 0, None, 1), ("Z", 0, None, 0)]
+    assert bag(missing) == bag(expected)
+
+
+def test_the_highest_rating_of_the_last_day_is_the_latest_opinion(spark):
+    ratings = rated("A", [5], 3) + rated("A", [1, 2, 2]) + rated("A", [4], user="")
+    latest = reconcile.latest_rating_per_reviewer(staging_of(spark, ratings, []).ratings)
+    assert bag(latest) == {("U", "A", 2, TODAY, dt.datetime(2015, 6, 27), 4): 1}
+
+
+def test_the_month_after_a_gap_has_no_previous_reviews(spark):
+    ratings = rated("A", [5], 91) + rated("A", [4, 4], 90) + rated("A", [1])
+    expected = [
+        ("A", dt.date(2015, 3, 1), 1, 5.0, 1, 5.0, 0),
+        ("A", dt.date(2015, 4, 1), 2, 4.0, 3, 4.33, 1),
+        ("A", dt.date(2015, 6, 1), 1, 1.0, 4, 3.5, 0),
+    ]
+    assert bag(products.monthly_trend(staging_of(spark, ratings, [product("A")]))) == bag(expected)
+
+
+def test_exactly_ten_times_the_mean_is_a_burst_and_day_29_is_not_counted(spark):
+    days = {"exact": range(1, 30), "less": [*range(1, 29), 28]}
+    ratings = [rated(asin, [1], day)[0] for asin in days for day in days[asin]]
+    ratings += rated("exact", [5] * 10) + rated("less", [5] * 10) + rated("few", [5] * 9)
+    staging = staging_of(spark, ratings, [product(asin) for asin in (*days, "few")])
+    assert bag(products.review_bursts(staging)) == {("exact", TODAY, 10, 28, 1, 5.0): 1}
+
+
+def test_a_brands_median_takes_each_reviewed_products_lowest_price(spark):
+    records = [("A", "Acme", 1.0), ("A", " ACME ", 9.0), ("B", "acme", 2.0), ("C", "acme", None)]
+    catalog = [product(asin, brand=brand, price=price) for asin, brand, price in records]
+    ratings = rated("A", [5]) + rated("B", [2], user="") + rated("C", [3])
+    staging = staging_of(spark, ratings, [*catalog, product("unrated", price=50.0)])
+    assert bag(assortment.brand_scorecard(staging)) == {("acme", 3, 4, 2, 3.75, 1.5): 1}
+
+
+def test_a_product_counts_once_per_node_and_a_path_ends_at_an_empty_name(spark):
+    catalog = [
+        product("A", categories=[["T", "X"], ["T", "", "Z"], None]),
+        product("B", categories=[["U", "X"], ["T"]]),
+    ]
+    staging = staging_of(spark, rated("A", [5, 5]) + rated("B", [2]), catalog)
+    expected = [
+        (["T"], 1, 2, 3, 4.0),
+        (["T", "X"], 2, 1, 2, 5.0),
+        (["U"], 1, 1, 1, 2.0),
+        (["U", "X"], 2, 1, 1, 2.0),
+    ]
+    assert bag(assortment.category_tree_rollup(staging)) == bag(expected)
+
+
+def test_many_good_reviews_outweigh_one_perfect_review(spark):
+    ratings = rated("once", [5]) + rated("often", [5] * 9 + [4]) + rated("poor", [2] * 5)
+    catalog = [product(asin, categories=[["T"]]) for asin in ("once", "often", "poor")]
+    ranking = assortment.weighted_category_ranking(staging_of(spark, ratings, catalog), length=2)
+    assert bag(ranking) == bag([("T", 1, "often", 10, 89 / 20), ("T", 2, "once", 1, 45 / 11)])
+
+
+def test_a_price_that_returns_after_a_delisting_opens_a_new_period(spark):
+    day = [TODAY + dt.timedelta(days) for days in range(4)]
+    crawls = [(0, False, 1.0), (1, False, 9.0), (1, False, 1.0), (2, True, 1.0), (3, False, 1.0)]
+    updates = [
+        (number, day[days], delisted, *product("A", price=price))
+        for number, (days, delisted, price) in enumerate(crawls)
+    ]
+    history = prices.price_history(frame(spark, updates, inputs.CATALOG_UPDATES.schema))
+    expected = [
+        ("A", day[0], day[2], False, 1.0, 2),
+        ("A", day[2], day[3], True, None, 1),
+        ("A", day[3], None, False, 1.0, 1),
+    ]
+    assert bag(history) == bag(expected)
