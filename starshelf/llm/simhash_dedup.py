@@ -76,7 +76,7 @@ def drop_near_duplicates(
     It is the row with the smallest id. Null ids come last, and a digest of the text breaks ties.
     """
     key = unused_name("row_key", docs)
-    keyed = docs.withColumn(key, digest(F.concat_ws(":", F.col(doc_id).cast("string"), text)))
+    keyed = docs.withColumn(key, digest(F.concat_ws("", F.to_json(F.array(doc_id)), text)))
     groups = _groups(keyed, shingle_words, max_distance, doc_id, text, key)
     winners = first_per_group(groups, ["component"], [F.asc_nulls_last("doc_id"), key])
     # Repeated rows are thinned out before the one shuffle of the texts, so no key is hot in it.

@@ -85,6 +85,11 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert bag(kept) == bag((*row, 1, 2, 3) for row in expected)
 
 
+def test_a_text_without_an_id_is_not_taken_for_the_row_that_it_spells(spark):
+    rows = [(5, None), (None, "5"), (12, "30 sharp"), (None, "12:30 sharp")]
+    assert bag(drop_near_duplicates(frame(spark, rows, "doc_id bigint, text string"))) == bag(rows)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
