@@ -42,8 +42,9 @@ def map_tiles(
         f"int(ceil(_points / {tile_rows:d})) AS _width",
     )
     carried = [name for name in points.columns if name != "is_resident"]
+    # Spark sizes both sides as if a point had one cell, and so would broadcast millions of rows.
     tiles = (
-        split_join(points, grids, cell)
+        split_join(points, grids.hint("merge"), cell)
         .selectExpr("*", "explode(IF(is_resident, array(false, true), array(true))) AS is_visiting")
         .selectExpr("*", "explode(sequence(0, IF(is_visiting, _height, _width) - 1)) AS _across")
         .selectExpr(

@@ -5,7 +5,8 @@ import numpy as np
 from starshelf.llm.batches import map_groups
 from starshelf.llm.frames import training_sample
 from starshelf.llm.tiles import map_tiles, meetings, spanning_stars
-from tests.support import bag, settings
+from starshelf.sources.scratch import materialize
+from tests.support import bag, plan_of, settings
 
 
 def test_a_group_stays_whole_across_arrow_batches(spark):
@@ -28,6 +29,12 @@ def test_a_crowded_cell_is_cut_into_small_tiles_that_hold_every_meeting(spark):
     assert sum(row.met for row in rows) == 1_000 * 3_000
 
 
+def test_the_many_cells_of_a_small_table_of_points_are_not_broadcast(spark):
+    nodes = materialize(spark.range(100).toDF("node"))
+    points = nodes.selectExpr("*", "true AS is_resident", "explode(sequence(1, 50000)) AS cell")
+    assert "Broadcast" not in plan_of(map_tiles(points, ["cell"], lambda *_: [], "node bigint"))
+
+
 def test_a_chain_becomes_one_star():
     order = np.random.default_rng(1).permutation(500)
     nodes, roots = spanning_stars(np.r_[order[:-1], 700], np.r_[order[1:], 600])
