@@ -17,9 +17,10 @@ from starshelf.llm.simhash_dedup import (
     link_fingerprints,
     near_duplicate_groups,
 )
+from starshelf.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, prose, reworded, sample_rows
 from tests.llm.links import clustered_fingerprints, hamming_distances, smallest_reachable
-from tests.support import bag, frame
+from tests.support import bag, frame, plan_of
 
 
 def plain_fingerprint(text):
@@ -101,3 +102,8 @@ def test_the_query_groups_every_document(spark, sample_dir):
         for number, fingerprint, smallest in plain_groups([row["text"] for row in rows])
     ]
     assert bag(simhash_groups(spark, sample_dir)) == bag(expected)
+
+
+def test_the_probes_of_stored_fingerprints_are_not_broadcast(spark):
+    fingerprints = materialize(spark.range(1_000).selectExpr("xxhash64(id) AS node"))
+    assert "Broadcast" not in plan_of(link_fingerprints(fingerprints, 3))
