@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starshelf.operators.frames import aggregate, union_all
 from starshelf.operators.joins import split_join, spread_join
 from starshelf.operators.ordering import number_rows, top_per_group
-from starshelf.sources.scratch import materialize, materialize_and_measure
+from starshelf.sources.scratch import freeing_shuffles, materialize, release
 from starshelf.sources.sizes import across_cores
 from starshelf.sources.tables import Table
 from starshelf.warehouse.flatten import flatten_related
@@ -30,17 +30,22 @@ _AXES = [f"x{axis}" for axis in range(DIMENSIONS)]
 
 
 def product_vectors(staging: Staging, passes: int = 3) -> DataFrame:
-    """A unit ``vector`` for each known asin. More ``passes`` favour coarser similarity."""
-    contexts = _contexts(staging)
-    means = [f"float(sum({axis}) / count(*)) AS {axis}" for axis in _AXES]
+    """A unit ``vector`` for each known asin. More ``passes`` favour coarser similarity.
 
+    Each averaging is stored and the one before it freed, so the disk holds one at a time.
+    """
+    means = [f"float(sum({axis}) / count(*)) AS {axis}" for axis in _AXES]
     signs = (f"2 * getbit(context, {bit}) - 1 AS {axis}" for bit, axis in enumerate(_AXES))
-    vectors = aggregate(contexts.selectExpr("asin", *signs), ["asin"], *means)
-    for _ in range(passes):
-        context_vectors = aggregate(split_join(contexts, vectors, "asin"), ["context"], *means)
-        vectors = aggregate(split_join(contexts, context_vectors, "context"), ["asin"], *means)
-
-    vectors, centre = materialize_and_measure(vectors, *(f"avg({a}) AS {a}" for a in _AXES))
+    with freeing_shuffles(staging.catalog.sparkSession):
+        contexts = _contexts(staging)
+        vectors = materialize(aggregate(contexts.selectExpr("asin", *signs), ["asin"], *means))
+        for source, target in [("asin", "context"), ("context", "asin")] * passes:
+            joined = split_join(contexts, vectors, source)
+            superseded, vectors = vectors, materialize(aggregate(joined, [target], *means))
+            release(superseded)
+    release(contexts)
+
+    centre = vectors.selectExpr(*(f"avg({a}) AS {a}" for a in _AXES)).first()
     centred = vectors.selectExpr("asin", *(f"{a} - {centre[a] or 0!r}D AS {a}" for a in _AXES))
     length = f"greatest(sqrt({' + '.join(f'{a} * {a}' for a in _AXES)}), 1e-12) AS length"
     unit = ", ".join(f"float({axis} / length)" for axis in _AXES)

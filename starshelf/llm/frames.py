@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 
 from starshelf.operators.frames import unused_name
 from starshelf.operators.ordering import top_per_group
-from starshelf.session import default_setting
-from starshelf.sources.scratch import materialize
+from starshelf.sources.scratch import freeing_shuffles, materialize
 
 MAX_STRATA = 1_000
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _OVERDRAW = 1.5
 _REDRAW_FACTOR = 16
 
@@ -45,7 +43,7 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, and free the shuffle files that led to them at once."""
-    with default_setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows)
 
 

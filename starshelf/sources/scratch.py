@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from functools import cache
 from weakref import WeakKeyDictionary
@@ -11,11 +11,13 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starshelf.session import default_setting
 from starshelf.sources import files
 from starshelf.sources.sizes import is_small
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 _own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -79,6 +81,11 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, a job's shuffle files go when it ends, not at some garbage collection."""
+    return default_setting(spark, _SHUFFLE_CLEANUP, "true")
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On exit, remove the tables that :func:`materialize` itself created inside the block."""

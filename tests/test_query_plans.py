@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from starshelf.learning import embeddings
 from starshelf.registry import entry_points
+from starshelf.warehouse.model import Staging
 from tests.support import plan_of
 
 NAMES = [
@@ -56,3 +58,9 @@ def test_unnesting_reads_only_its_own_collection(spark, odd_dir):
     plan = plan_of(entry_points()["flatten_sales_rank"](spark, odd_dir))
     assert "ReadSchema: struct<asin:string,sales_ranks:map<string,bigint>>" in plan
     assert "Exchange" not in plan
+
+
+def test_product_vectors_are_averaged_once_per_job(spark, odd_dir, written_plans):
+    embeddings.product_vectors(Staging.read(spark, odd_dir), passes=1)
+    averagings = [plan.count("partial_sum(x0#") for plan in written_plans]
+    assert [count for count in averagings if count] == [1, 1, 1]
