@@ -10,12 +10,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from starshelf.operators.frames import aggregate, union_all
+from starshelf.graph.bundles import BundledEdges
+from starshelf.operators.frames import aggregate
 from starshelf.operators.joins import split_join
 from starshelf.sources.scratch import materialize, materialize_and_measure, release
 
 # The other nodes sit out a sweep, so that neighbours don't swap places forever.
 _MOVING_SHARE = 5 / 6
+_OF_NODE = "OVER (PARTITION BY block, node)"
 
 
 class _Graph(NamedTuple):
@@ -27,21 +29,25 @@ class _Graph(NamedTuple):
     modularity: float
 
 
-def find_communities(links: DataFrame, min_gain: float = 0.05) -> DataFrame:
+def find_communities(
+    links: DataFrame, min_gain: float = 0.05, names: DataFrame | None = None
+) -> DataFrame:
     """``(node, label)`` for the ends of ``(source, target)`` links, taken as undirected.
 
     Both a level's sweeps and the levels stop after one that contributes less than ``min_gain`` of
-    the modularity reached.
+    the modularity reached. Nodes may be numbers that stand for names in the same order; given
+    these ``(name, node)`` as ``names``, the communities are those that the names would get.
     """
     both_ways = links.selectExpr("stack(2, source, target, target, source) AS (source, target)")
-    graph = _graph(both_ways.distinct().selectExpr("*", "1L AS weight"))
+    graph = _graph(both_ways.distinct().selectExpr("*", "1L AS weight"), names)
     labels = graph.nodes.selectExpr("node", "node AS label")
     if not graph.total_degree:
         return labels
     for level in count():
-        moved = _move_nodes(graph, level, min_gain)
+        with BundledEdges(graph.edges) as edges:
+            moved = _move_nodes(graph, edges, level, min_gain)
+            merged = _graph(_contract(edges, moved), names)
         communities = moved.select("node", "community")
-        merged = _graph(_contract(graph.edges, communities))
         relabelled = split_join(labels, communities.toDF("label", "community"), "label")
         superseded = labels
         labels = materialize(relabelled.selectExpr("node", "community AS label"))
@@ -52,26 +58,27 @@ def find_communities(links: DataFrame, min_gain: float = 0.05) -> DataFrame:
         graph = merged
 
 
-def _graph(edges: DataFrame) -> _Graph:
+def _graph(edges: DataFrame, names: DataFrame | None) -> _Graph:
     """The graph, with the modularity of leaving each node on its own."""
     edges = materialize(edges)
     inside = "sum(IF(source = target, weight, 0)) AS inside"
     degrees = aggregate(edges, ["source"], "sum(weight) AS degree", inside)
+    degrees = degrees.withColumnRenamed("source", "node")
     nodes, sums = materialize_and_measure(
-        degrees.withColumnRenamed("source", "node"),
+        degrees.selectExpr("*", "node AS name") if names is None else degrees.join(names, "node"),
         "sum(degree) AS total",
         "sum(inside) / sum(degree) - sum(pow(degree, 2)) / pow(sum(degree), 2) AS modularity",
     )
     return _Graph(edges, nodes, sums["total"], sums["modularity"])
 
 
-def _move_nodes(graph: _Graph, level: int, min_gain: float) -> DataFrame:
+def _move_nodes(graph: _Graph, edges: BundledEdges, level: int, min_gain: float) -> DataFrame:
     """Each node's ``community`` after the sweeps that pay, starting from one community per node."""
-    state = graph.nodes.selectExpr("node", "degree", "node AS community")
+    state = graph.nodes.selectExpr("*", "node AS community")
     best, gained, moving_share = state, 0.0, _MOVING_SHARE
     for sweep in count():
-        may_move = f"abs(xxhash64(node, {level}, {sweep}) / {2.0**63}) < {moving_share}"
-        following, measured = _sweep(graph, state, may_move)
+        may_move = f"abs(xxhash64(name, {level}, {sweep}) / {2.0**63}) < {moving_share}"
+        following, measured = _sweep(graph, edges, state, may_move)
         gain = measured["gained"] - gained
         if gain > 0:
             release(best)
@@ -85,38 +92,49 @@ def _move_nodes(graph: _Graph, level: int, min_gain: float) -> DataFrame:
         state = following
 
 
-def _sweep(graph: _Graph, state: DataFrame, may_move: str) -> tuple[DataFrame, dict]:
+def _sweep(
+    graph: _Graph, edges: BundledEdges, state: DataFrame, may_move: str
+) -> tuple[DataFrame, dict]:
     """The next state, the modularity that this one has ``gained``, and its ``restless`` nodes."""
     volumes = aggregate(state, ["community"], "sum(degree) AS volume")
-    state = state.select("node", "degree", "community")
-    placed = split_join(state, volumes, "community")
-    targets = placed.selectExpr("node AS target", "community", "volume")
-    offers = split_join(graph.edges.where("source != target"), targets, "target")
-    # Only a node's own row has a degree, which takes the node out of its community's volume.
-    options = aggregate(
-        union_all([offers.withColumnRenamed("source", "node"), placed]),
-        ["node", "community"],
-        "nvl(sum(weight), 0) AS ties",
-        "max(volume) - nvl(max(degree), 0) AS volume",
+    placed = split_join(state.select(*graph.nodes.columns, "community"), volumes, "community")
+    # Only a node's own community has a degree, which takes the node out of its volume.
+    expected = f"double(max(degree) {_OF_NODE}) * (volume - nvl(degree, 0)) / {graph.total_degree}"
+    gain = f"(ties - {expected}) / {graph.total_degree} AS gain"
+    choices = aggregate(
+        _ties(edges, placed, "volume").selectExpr("*", gain),
+        ["block", "node"],
+        *(f"max({name}) AS {name}" for name in graph.nodes.columns if name != "node"),
+        "max(IF(degree IS NULL, NULL, struct(gain, community))) AS home",
+        "max(struct(gain, degree IS NOT NULL AS is_home, community)) AS best",
     )
-    gain = f"(ties - double(degree) * volume / {graph.total_degree}) / {graph.total_degree} AS gain"
-    choices = split_join(options, state.withColumnRenamed("community", "home"), "node")
-    allowed = f"IF(community = home OR {may_move}, struct(gain, community = home, community), NULL)"
-    following = aggregate(
-        choices.selectExpr("*", gain),
-        ["node", "degree"],
-        f"max({allowed}).community AS community",
-        "max(IF(community = home, gain, NULL)) AS at_home",
-        "max(gain) AS at_best",
+    following = choices.selectExpr(
+        *graph.nodes.columns,
+        f"IF({may_move}, best.community, home.community) AS community",
+        "home.gain AS at_home",
+        "best.gain > home.gain AS is_restless",
     )
     return materialize_and_measure(
-        following, "sum(at_home) AS gained", "count_if(at_best > at_home) AS restless"
+        following, "sum(at_home) AS gained", "count_if(is_restless) AS restless"
     )
 
 
-def _contract(edges: DataFrame, communities: DataFrame) -> DataFrame:
+def _ties(edges: BundledEdges, state: DataFrame, *shown: str) -> DataFrame:
+    """Each node's ``ties`` to its own and to each neighbouring community.
+
+    The columns of ``state`` that aren't ``shown`` to neighbours are null for all but its own.
+    """
+    keys = ["block", "node", "community"]
+    carried = (f"max({name}) AS {name}" for name in state.columns if name not in keys)
+    rows = edges.neighbours(state, "community", *shown)
+    return aggregate(rows, keys, "sum(weight) AS ties", *carried)
+
+
+def _contract(edges: BundledEdges, state: DataFrame) -> DataFrame:
     """The edges between communities; those inside one become its self-loop."""
-    for end in ("source", "target"):
-        joined = split_join(edges, communities.withColumnRenamed("node", end), end)
-        edges = joined.drop(end).withColumnRenamed("community", end)
-    return aggregate(edges, ["source", "target"], "sum(weight) AS weight")
+    between = _ties(edges, state.select("node", "community", "inside")).selectExpr(
+        f"max(IF(inside IS NULL, NULL, community)) {_OF_NODE} AS source",
+        "community AS target",
+        "ties + nvl(inside, 0) AS weight",
+    )
+    return aggregate(between.where("weight > 0"), ["source", "target"], "sum(weight) AS weight")

@@ -9,7 +9,7 @@ from starshelf.operators.frames import aggregate, union_all
 from starshelf.operators.joins import spread_join
 from starshelf.sources.scratch import materialize, reusable
 from starshelf.warehouse.model import Staging
-from starshelf.warehouse.profiles import known_links
+from starshelf.warehouse.profiles import known_links, numbered_asins
 
 
 def link_importance(staging: Staging) -> DataFrame:
@@ -44,9 +44,11 @@ def families(staging: Staging) -> DataFrame:
 
 def communities(staging: Staging) -> DataFrame:
     """Each product's community of densely linked products."""
-    known = staging.known_asins
-    labels = find_communities(known_links(staging))
-    return _groups(known, labels).toDF("asin", "community_id", "community_size")
+    nodes = numbered_asins(staging)
+    found = find_communities(known_links(staging, nodes=nodes), names=nodes.toDF("name", "node"))
+    named = spread_join(nodes.join(found, "node"), nodes.toDF("name", "label"), "label")
+    labels = named.select("asin", "name")
+    return _groups(nodes.select("asin"), labels).toDF("asin", "community_id", "community_size")
 
 
 def _groups(known: DataFrame, labels: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """Size checks for the few choices of plan that Spark cannot make itself."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 MAX_INLINE_ROWS = 10_000
 
 _MAX_TASKS_FOR_SMALL_INPUT = 64
+_MIN_ROWS_PER_TASK = 10_000
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -41,6 +44,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame, count: int, per_task: int) -> int:
+    """The tasks for ``count`` rows: one per core if that pays, and more to stay in ``per_task``."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(2, min(cores, count // _MIN_ROWS_PER_TASK), math.ceil(count / per_task))
+
+
 def across_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input out to all cores ahead of costly work. A large one is split already."""
     if not is_small(rows):

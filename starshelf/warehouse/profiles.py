@@ -1,12 +1,13 @@
 """The catalog seen per asin, with the records of an asin pooled."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.functions.reviews import mean_rating
 from starshelf.operators.frames import aggregate
 from starshelf.operators.joins import spread_join
-from starshelf.sources.scratch import reusable
+from starshelf.operators.ordering import number_rows
+from starshelf.sources.scratch import materialize, reusable
 from starshelf.warehouse.flatten import flatten_categories, flatten_related, flatten_sales_rank
 from starshelf.warehouse.model import Staging
 
@@ -51,16 +52,64 @@ def with_both_ends(links: DataFrame, profiles: DataFrame) -> DataFrame:
 
     The target's are prefixed with ``related_``.
     """
+    return _with_target(spread_join(links, profiles, "asin"), profiles)
+
+
+def _with_target(links: DataFrame, profiles: DataFrame) -> DataFrame:
     targets = profiles.toDF(*(f"related_{name}" for name in profiles.columns))
-    from_known = spread_join(links, profiles, "asin")
-    return spread_join(from_known, targets, "related_asin")
+    return spread_join(links, targets, "related_asin")
+
+
+def links_between(
+    staging: Staging,
+    profiles: DataFrame,
+    of: DataFrame | None = None,
+    related: Column | str = "related",
+) -> DataFrame:
+    """The catalog's distinct links :func:`with_both_ends`; with ``of``, those of these asins.
+
+    A record meets its profile before it is unnested, and an asin's only record loses its repeats
+    in place. So most links are shuffled just once, to their target.
+    """
+    ends = materialize(profiles.join(staging.record_counts, "asin"))
+    sources = ends if of is None else materialize(ends.join(of, "asin", "left_semi"))
+    listing = staging.catalog.select("asin", related).toDF("asin", "related")
+    lists = "array_compact(filter(map_entries(related), entry -> entry.key = relation_type).value)"
+
+    def links(listers: DataFrame) -> DataFrame:
+        typed = spread_join(listing, listers, "asin").selectExpr(
+            "*", "explode(array_distinct(map_keys(related))) AS relation_type"
+        )
+        listed = f"explode(array_distinct(flatten({lists}))) AS related_asin"
+        return typed.selectExpr(*profiles.columns, "relation_type", listed)
+
+    alone = links(sources.where("records = 1"))
+    pooled = links(reusable(sources.where("records > 1")))
+    return _with_target(alone.union(pooled.distinct()), ends.select(*profiles.columns))
+
+
+def known_links(
+    staging: Staging, relation_type: str | None = None, nodes: DataFrame | None = None
+) -> DataFrame:
+    """The distinct directed ``(source, target)`` links between two different known asins.
+
+    With the ``nodes`` of :func:`numbered_asins`, the ends are given by their numbers.
+    """
+    if nodes is None:
+        nodes = staging.known_asins.selectExpr("asin", "asin AS node")
+    lists = F.col("related")
+    if relation_type is not None:
+        lists = F.map_filter(lists, lambda name, _: name == relation_type)
+    one_list = F.create_map(F.lit("any"), F.flatten(F.array_compact(F.map_values(lists))))
+    links = links_between(staging, nodes, related=one_list).where("node != related_node")
+    return links.selectExpr("node AS source", "related_node AS target")
 
 
-def known_links(staging: Staging, relation_type: str | None = None) -> DataFrame:
-    """The distinct directed ``(source, target)`` links between two different known asins."""
-    links = listed_links(staging.catalog, relation_type).where("asin != related_asin")
-    between_known = with_both_ends(reusable(links), staging.known_asins)
-    return between_known.selectExpr("asin AS source", "related_asin AS target")
+def numbered_asins(staging: Staging) -> DataFrame:
+    """Each known ``asin`` with a ``node``: a number that sorts alike and is cheaper to shuffle."""
+    numbered = number_rows(staging.known_asins, ["asin"])
+    width = "int" if numbered.count() < 2**31 else "bigint"
+    return numbered.selectExpr("asin", f"{width}(pos) AS node")
 
 
 def browse_categories(catalog: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from starshelf.graph.communities import find_communities
 from starshelf.learning import embeddings
 from starshelf.registry import entry_points
 from starshelf.warehouse.model import Staging
-from tests.support import plan_of
+from tests.support import bag, frame, plan_of
 
 NAMES = [
     "related_product_edges",
@@ -20,6 +21,7 @@ NAMES = [
     "co_reviewed_products",
 ]
 FORBIDDEN = r"CartesianProduct|NestedLoopJoin|Broadcast|SinglePartition|EvalPython"
+SHUFFLED_CACHE = r"Exchange .*\n(.*(Filter|Project) .*\n)*.*InMemoryTableScan"
 
 
 @pytest.fixture
@@ -64,3 +66,13 @@ def test_product_vectors_are_averaged_once_per_job(spark, odd_dir, written_plans
     embeddings.product_vectors(Staging.read(spark, odd_dir), passes=1)
     averagings = [plan.count("partial_sum(x0#") for plan in written_plans]
     assert [count for count in averagings if count] == [1, 1, 1]
+
+
+def test_community_sweeps_leave_the_edges_in_place(large_input_session, written_plans):
+    triangles = [(a, b) for a in range(6) for b in range(a) if a // 3 == b // 3]
+    labels = find_communities(frame(large_input_session, triangles, "source int, target int"))
+    assert sorted(bag(labels.selectExpr("node DIV 3", "label")).values()) == [3, 3]
+    sweeps = [plan for plan in written_plans if "at_home" in plan]
+    assert sweeps
+    assert all("InMemoryTableScan" in plan for plan in sweeps)
+    assert not re.search(SHUFFLED_CACHE, "".join(sweeps))
