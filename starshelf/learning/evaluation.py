@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starshelf.functions.text import code_point_sum
 from starshelf.operators.frames import aggregate
-from starshelf.operators.joins import spread_join
+from starshelf.operators.joins import covered_rows
 from starshelf.sources.scratch import materialize
 from starshelf.sources.tables import Table
 from starshelf.warehouse.model import Staging
@@ -30,7 +30,7 @@ def is_held_out_product() -> Column:
 
 def _opinions(staging: Staging, **more_keys: Column) -> DataFrame:
     valid = staging.ratings.where("user_id != '' AND rating BETWEEN 1 AND 5")
-    listed = spread_join(valid, staging.listed_asins, "asin", "left_semi")
+    listed = covered_rows(valid, staging.listed_asins, "asin")
     keys = ["user_id", "asin", *more_keys]
     return materialize(aggregate(listed.withColumns(more_keys), keys, *_TOTALS))
 

@@ -4,6 +4,10 @@ A *shelf* holds the products with the same categories, over every level of every
 records. A user picks a shelf by taste, and then a product by its popularity on that shelf. A taste
 is the user's own counts per shelf, smoothed toward everybody's; how strongly is learned by
 leave-one-out likelihood.
+
+Each shelf has a *chart* of its products by popularity, and so has the whole store. A *reader* is a
+``user_id`` and a ``chart``, with the number of products ``rated_there`` and a bit in ``seen`` for
+each of them in the chart's *head*, its first entries.
 """
 
 import datetime as dt
@@ -15,8 +19,8 @@ from starshelf.learning import evaluation
 from starshelf.operators.frames import aggregate, union_all, with_totals
 from starshelf.operators.joins import spread_join
 from starshelf.operators.ordering import leading_rows, number_rows_within, top_per_group
-from starshelf.sources.scratch import materialize, reusable
-from starshelf.sources.sizes import across_cores
+from starshelf.sources.scratch import materialize
+from starshelf.sources.sizes import tasks_for
 from starshelf.sources.tables import Table
 from starshelf.warehouse.model import Staging
 from starshelf.warehouse.profiles import category_sets
@@ -30,7 +34,11 @@ USER_RECOMMENDATIONS = Table(
 
 SMOOTHING_CHOICES = (0.25, 0.5, 1, 2, 4, 8, 16, 32)
 
-_WHOLE_STORE = "*"
+_WHOLE_STORE = -1
+# As many entries as a bigint has bits.
+_HEAD = 64
+_READERS_PER_TASK = 200_000
+_ENTRY = "struct(asin, fans, shelf_fans, shelf_share)"
 
 
 def recommend_and_evaluate(
@@ -44,28 +52,34 @@ def recommend_and_evaluate(
     rated = training.select("user_id", "asin")
     products = _popularity(rated, staging.catalog)
     charts = _charts(products)
-    choices = materialize(spread_join(rated, products, "asin"))
-    tastes = reusable(aggregate(choices, ["user_id", "shelf"], "count(*) AS on_shelf"))
-    users = reusable(aggregate(choices, ["user_id"], "count(*) AS in_total"))
-    smoothing = _learn_smoothing(choices, tastes, users)
-
-    def unrated_leaders(readers: DataFrame, chart: str, rated_there: str) -> DataFrame:
-        # Reading past all that a user has rated in a chart is sure to leave enough.
-        depths = across_cores(readers, "user_id").selectExpr(
-            "*", f"{chart} AS chart", f"{length:d} + {rated_there} AS depth"
-        )
-        leaders = leading_rows(depths.drop("shelf"), charts, "chart")
-        return leaders.join(rated, ["user_id", "asin"], "left_anti")
-
-    popular = unrated_leaders(users, f"'{_WHOLE_STORE}'", "in_total")
-    familiar = unrated_leaders(spread_join(tastes, users, "user_id"), "shelf", "on_shelf")
-    candidates = union_all([familiar, popular.join(tastes, ["user_id", "shelf"], "left_anti")])
+    heads = _heads(charts)
+    tastes, users = _readers(rated, charts)
+    smoothing = _learn_smoothing(union_all([tastes, users]), products)
+
+    familiar, popular = (
+        _unrated_leaders(readers, charts, heads, rated, length) for readers in (tastes, users)
+    )
+    offers = union_all(
+        rows.withColumnRenamed("rated_there", name)
+        for rows, name in ((familiar, "on_shelf"), (popular, "in_total"))
+    )
+    # Offers travel as arrays, and are unnested only where their user's list is made.
+    tasks = tasks_for(offers, tastes.count() + users.count(), _READERS_PER_TASK)
+    candidates = (
+        offers.repartition(tasks, "user_id")
+        .withColumn("in_total", F.expr("max(in_total) OVER (PARTITION BY user_id)"))
+        .selectExpr("user_id", "on_shelf", "in_total", "inline(leaders)")
+    )
     taste = f"(nvl(on_shelf, 0) + {smoothing} * shelf_share) / (in_total + {smoothing})"
     scored = candidates.selectExpr("user_id", "asin", f"{taste} * fans / shelf_fans AS score")
-    best = top_per_group(scored, ["user_id"], [F.desc("score"), "asin"], length)
-    lists = USER_RECOMMENDATIONS.store(best, root)
-
-    baseline = top_per_group(popular, ["user_id"], [F.desc("fans"), "asin"], length)
+    # A popular product on a familiar shelf may be offered twice; its score is the higher one.
+    order = [F.desc("score"), "asin"]
+    shortlists = top_per_group(scored, ["user_id"], order, 2 * length)
+    distinct = aggregate(shortlists, ["user_id", "asin"], "max(score) AS score")
+    lists = USER_RECOMMENDATIONS.store(top_per_group(distinct, ["user_id"], order, length), root)
+
+    best_sellers = popular.selectExpr("user_id", "inline(leaders)")
+    baseline = top_per_group(best_sellers, ["user_id"], [F.desc("fans"), "asin"], length)
     evaluation.report(_compare(lists, baseline, held_out), root)
     return lists
 
@@ -74,30 +88,98 @@ def _popularity(rated: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each product's shelf and ``fans``, and that shelf's fans and share of all fans."""
     fans = aggregate(rated, ["asin"], "count(*) AS fans")
     shelved = fans.join(category_sets(catalog), "asin", "left")
-    products = reusable(shelved.selectExpr("asin", "fans", "nvl(category_set, '[]') AS shelf"))
-    shelves = aggregate(products, ["shelf"], "sum(fans) AS shelf_fans")
+    products = materialize(shelved.fillna({"category_set": "[]"}))
+    shelves = aggregate(products, ["category_set"], "sum(fans) AS shelf_fans")
     shares = with_totals(shelves, rated, all_fans="count(*)").selectExpr(
-        "shelf", "shelf_fans", "shelf_fans / all_fans AS shelf_share"
+        "category_set",
+        "monotonically_increasing_id() AS shelf",
+        "shelf_fans",
+        "shelf_fans / all_fans AS shelf_share",
     )
-    return materialize(spread_join(products, shares, "shelf"))
+    numbered = spread_join(products, materialize(shares), "category_set")
+    return materialize(numbered.drop("category_set"))
 
 
 def _charts(products: DataFrame) -> DataFrame:
     """The products in order of popularity: one ``chart`` per shelf and one for the whole store."""
-    entries = products.selectExpr("*", f"explode(array(shelf, '{_WHOLE_STORE}')) AS chart")
-    return number_rows_within(entries, ["chart"], [F.desc("fans"), "asin"])
-
-
-def _learn_smoothing(choices: DataFrame, tastes: DataFrame, users: DataFrame) -> float:
-    """The smoothing under which each choice of a shelf is best predicted by the user's others."""
-    shares = reusable(choices.select("shelf", "shelf_share").distinct())
-    counts = spread_join(spread_join(tastes, shares, "shelf"), users, "user_id")
-    likelihoods = counts.selectExpr(
-        *(
-            f"nvl(sum(on_shelf * ln((on_shelf - 1 + {s} * shelf_share) / (in_total - 1 + {s}))), 0)"
-            for s in SMOOTHING_CHOICES
-        )
-    ).first()
+    entries = products.selectExpr("*", f"explode(array(shelf, {_WHOLE_STORE})) AS chart")
+    return materialize(number_rows_within(entries, ["chart"], [F.desc("fans"), "asin"]))
+
+
+def _heads(charts: DataFrame) -> DataFrame:
+    """Each chart's ``head`` as an array, and its ``chart_size``."""
+    head = f"sort_array(collect_list(struct(pos, {_ENTRY} AS entry))).entry AS head"
+    leading = charts.where(f"pos <= {_HEAD}")
+    return materialize(aggregate(leading, ["chart"], head, "max(group_size) AS chart_size"))
+
+
+def _readers(rated: DataFrame, charts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The readers of the shelves' charts, and those of the whole store's."""
+    bit = f"IF(pos <= {_HEAD}, shiftleft(1L, int(pos - 1)), 0L)"
+    bits = aggregate(
+        charts,
+        ["asin", "shelf"],
+        f"bit_or(IF(chart = shelf, {bit}, 0L)) AS shelf_bit",
+        f"bit_or(IF(chart = shelf, 0L, {bit})) AS store_bit",
+    )
+    choices = spread_join(rated, materialize(bits), "asin").withColumnRenamed("shelf", "chart")
+    sums = "count(*) AS rated_there", "bit_or(shelf_bit) AS seen", "bit_or(store_bit) AS in_store"
+    tastes = materialize(aggregate(choices, ["user_id", "chart"], *sums))
+    users = aggregate(
+        tastes,
+        ["user_id"],
+        f"bigint({_WHOLE_STORE}) AS chart",
+        "sum(rated_there) AS rated_there",
+        "bit_or(in_store) AS seen",
+    )
+    return tastes.drop("in_store"), materialize(users)
+
+
+def _unrated_leaders(
+    readers: DataFrame, charts: DataFrame, heads: DataFrame, rated: DataFrame, length: int
+) -> DataFrame:
+    """Arrays of ``leaders`` that hold each reader's first ``length`` unrated entries, ties too.
+
+    The few readers who need more than the head go down the chart itself, row by row.
+    """
+    # Reading past all that a user has rated in a chart is sure to leave enough.
+    readers = readers.selectExpr("*", f"{length:d} + rated_there AS depth")
+    unrated = f"filter(slice(head, 1, int(least(depth, {_HEAD}))), (e, i) -> getbit(seen, i) = 0)"
+    head_suffices = f"least(depth, chart_size) <= {_HEAD} OR bar > element_at(head, -1).fans"
+
+    def with_head(some: DataFrame) -> DataFrame:
+        joined = spread_join(some, heads, "chart").selectExpr("*", f"{unrated} AS unrated")
+        return joined.selectExpr("*", f"nvl(get(unrated, {length - 1:d}).fans, 0) AS bar")
+
+    near = with_head(readers).where(head_suffices)
+    near = near.selectExpr("*", "filter(unrated, entry -> entry.fans >= bar) AS leaders")
+
+    deep = with_head(readers.where(f"depth > {_HEAD}")).where(f"NOT ({head_suffices})")
+    deep = materialize(deep.select(*readers.columns))
+    if deep.isEmpty():
+        return near.select("user_id", "rated_there", "leaders")
+    theirs = spread_join(rated, deep.select("user_id"), "user_id", "left_semi")
+    # Few readers can want very many rows, which Spark would broadcast.
+    far = leading_rows(deep, charts.hint("merge"), "chart")
+    far = far.join(theirs, ["user_id", "asin"], "left_anti")
+    far = far.selectExpr("*", f"array({_ENTRY}) AS leaders")
+    return union_all(rows.select("user_id", "rated_there", "leaders") for rows in (near, far))
+
+
+def _learn_smoothing(readers: DataFrame, products: DataFrame) -> float:
+    """The smoothing under which each choice of a shelf is best predicted by the user's others.
+
+    A choice's probability is a term of its shelf's reader over one of the whole store's, so the
+    logarithms are summed without joining the two.
+    """
+    shares = products.selectExpr("shelf AS chart", "shelf_share").distinct()
+    counts = aggregate(readers, ["chart", "rated_there"], "sum(rated_there) AS choices")
+    weight = f"IF(chart = {_WHOLE_STORE}, -choices, choices)"
+    sums = (
+        f"nvl(round(sum({weight} * ln((rated_there - 1) / {s}D + nvl(shelf_share, 1))), 9), 0)"
+        for s in SMOOTHING_CHOICES
+    )
+    likelihoods = counts.join(shares, "chart", "left").selectExpr(*sums).first()
     return max(zip(likelihoods, SMOOTHING_CHOICES))[1]
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from starshelf.operators.frames import aggregate, unused_name
 from starshelf.operators.skew import SALT, HotKeys
 from starshelf.sources.scratch import materialize, materialize_and_measure, release
-from starshelf.sources.sizes import is_broadcast, shuffle_partitions
+from starshelf.sources.sizes import is_broadcast, is_small, shuffle_partitions
 
 PAIRS_PER_TILE = 1_000_000
 
@@ -54,6 +54,18 @@ def spread_join(
     return split_join(rows, lookup, keys, how)
 
 
+def covered_rows(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The ``left_semi`` join with ``keys`` that cover most of ``rows``, which are read twice.
+
+    The keys that are missing can often be broadcast where the others cannot. If they are too many
+    as well, the rows are shuffled as in any join.
+    """
+    if is_small(rows) or is_broadcast(keys):
+        return spread_join(rows, keys, key, "left_semi")
+    missing = materialize(rows.select(key).distinct().join(keys, key, "left_anti"))
+    return spread_join(rows.where(f"{key} IS NOT NULL"), missing, key, "left_anti")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, key: str, pairs_per_tile: int = PAIRS_PER_TILE
 ) -> DataFrame:

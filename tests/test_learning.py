@@ -130,6 +130,38 @@ def test_a_user_who_rated_nearly_everything_gets_the_rest(spark, root):
     assert {row.asin for row in lists.where("user_id = 'most'").collect()} == {"P27", "P28", "P29"}
 
 
+def test_lists_are_exact_although_only_avid_users_read_whole_charts(spark, root, monkeypatch):
+    random = Random(3)
+    shelves = {f"P{n:03d}": "Toys" if n < 90 else f"Shelf {n % 3}" for n in range(120)}
+    rated = {f"U{n}": set(random.sample(sorted(shelves), n % 9 + 1)) for n in range(60)}
+    rated["avid"] = set(shelves) - set(sorted(shelves)[::11])
+    ratings = [(user, asin, 5, EARLY) for user, own in rated.items() for asin in own]
+    catalog = [product(asin, categories=[[shelf]]) for asin, shelf in shelves.items()]
+    fans = Counter(asin for _, asin, *_ in ratings)
+    shelf_fans = Counter(shelves[asin] for asin in fans.elements())
+
+    def score(own, asin):
+        shelf = shelves[asin]
+        taste = sum(shelves[a] == shelf for a in own) + 2 * shelf_fans[shelf] / len(ratings)
+        return taste / (len(own) + 2) * fans[asin] / shelf_fans[shelf]
+
+    def recording(readers, *args, leading_rows=tastes.leading_rows):
+        deep.update(row.user_id for row in readers.collect())
+        return leading_rows(readers, *args)
+
+    deep = set()
+    monkeypatch.setattr(tastes, "leading_rows", recording)
+    monkeypatch.setattr(tastes, "SMOOTHING_CHOICES", (2,))
+    lists = tastes.recommend_and_evaluate(staging_of(spark, ratings, catalog), CUTOFF.date(), root)
+    rows = sorted(lists.collect())
+    assert deep == {"avid"}
+    assert all(row.asin not in rated[row.user_id] for row in rows)
+    assert [r.score for r in rows] == pytest.approx([score(rated[r.user_id], r.asin) for r in rows])
+    for user, own in rated.items():
+        best = sorted((score(own, asin) for asin in set(fans) - own), reverse=True)[:10]
+        assert [row.score for row in rows if row.user_id == user] == pytest.approx(best)
+
+
 def test_a_second_path_or_record_changes_what_is_recommended(spark, root):
     toys, kites, tops = ["Toys"], ["Outdoor", "Wind", "Kites"], ["Outdoor", "Wind", "Tops"]
     catalog = [product(f"kite{n}", categories=[toys, kites]) for n in range(3)]
