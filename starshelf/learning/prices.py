@@ -1,6 +1,8 @@
 """Estimates prices by ridge regression of their logarithm on categories, brand and title words."""
 
-from pyspark.ml.feature import HashingTF
+from dataclasses import dataclass
+
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, HashingTF
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ TOLERANCE = 1e-3
 _SLOTS_PER_TOKEN = 16
 _MIN_SLOTS = 4_096
 _UNTIL_CONVERGED = 2**31 - 1
+_ALL_SLOTS = 2**31 - 1
 _CATEGORY_TOKENS = """
     transform(
         array_compact(flatten(array_compact(nvl(categories, array())))),
@@ -28,6 +31,38 @@ def model_path(root: str) -> str:
     return f"{root}/price_model"
 
 
+@dataclass(frozen=True)
+class _Encoder:
+    """Hashes tokens to slots, and makes a feature of each slot that training has filled.
+
+    Most slots stay empty so that few tokens collide. As features they would teach nothing, yet be
+    part of every gradient that the fit sums up.
+    """
+
+    hashing: HashingTF
+    filled: CountVectorizerModel
+
+    @classmethod
+    def fit(cls, examples: DataFrame) -> "_Encoder":
+        vocabulary = examples.select(F.explode("tokens")).distinct().count()
+        slots = max(_SLOTS_PER_TOKEN * vocabulary, _MIN_SLOTS)
+        hashing = HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=slots, binary=True)
+        counting = CountVectorizer(inputCol="slots", outputCol="features", vocabSize=_ALL_SLOTS)
+        return cls(hashing, counting.fit(_hashed(examples, hashing)))
+
+    @classmethod
+    def load(cls, root: str) -> "_Encoder":
+        path = model_path(root)
+        return cls(HashingTF.load(f"{path}/hashing"), CountVectorizerModel.load(f"{path}/slots"))
+
+    def save(self, root: str) -> None:
+        self.hashing.save(f"{model_path(root)}/hashing")
+        self.filled.save(f"{model_path(root)}/slots")
+
+    def encode(self, features: DataFrame) -> DataFrame:
+        return self.filled.transform(_hashed(features, self.hashing))
+
+
 def product_features(catalog: DataFrame) -> DataFrame:
     """Each asin's lowest positive ``actual_price``, and the pooled ``tokens`` of its records."""
     tokens = F.concat(
@@ -45,16 +80,17 @@ def product_features(catalog: DataFrame) -> DataFrame:
 
 def score_prices(features: DataFrame, root: str) -> DataFrame:
     """Add ``predicted_price`` to :func:`product_features` with the model stored under ``root``."""
-    return _score(features, LinearRegressionModel.load(model_path(root)))
+    return _score(features, _Encoder.load(root), LinearRegressionModel.load(model_path(root)))
 
 
-def _hashed(features: DataFrame, slots: int) -> DataFrame:
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=slots, binary=True)
-    return hashing.transform(features)
+def _hashed(features: DataFrame, hashing: HashingTF) -> DataFrame:
+    # All rows share the slot -1, so that there is a feature even without any token.
+    slots = F.array_append(F.unwrap_udt("hashed")["indices"], -1).cast("array<string>")
+    return hashing.transform(features).withColumn("slots", slots)
 
 
-def _score(features: DataFrame, model: LinearRegressionModel) -> DataFrame:
-    return model.transform(_hashed(features, model.numFeatures)).selectExpr(
+def _score(features: DataFrame, encoder: _Encoder, model: LinearRegressionModel) -> DataFrame:
+    return model.transform(encoder.encode(features)).selectExpr(
         *features.columns, "exp(prediction) AS predicted_price"
     )
 
@@ -84,11 +120,12 @@ def estimate_missing_prices(catalog: DataFrame, root: str) -> DataFrame:
         maxIter=_UNTIL_CONVERGED,
     )
     examples = products.where(teaches).withColumn("label", F.log("actual_price"))
-    vocabulary = examples.select(F.explode("tokens")).distinct().count()
-    model = regression.fit(_hashed(examples, max(_SLOTS_PER_TOKEN * vocabulary, _MIN_SLOTS)))
+    encoder = _Encoder.fit(examples)
+    model = regression.fit(encoder.encode(examples))
     model.write().overwrite().save(model_path(root))
+    encoder.save(root)
     predictions = materialize(
-        _score(unpriced, model).select("asin", "actual_price", "predicted_price")
+        _score(unpriced, encoder, model).select("asin", "actual_price", "predicted_price")
     )
     metrics = predictions.selectExpr(
         "'mean_absolute_log_error' AS metric",

@@ -7,6 +7,7 @@ from statistics import mean, median
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
 from starshelf.learning import categories, embeddings, offsets, prices, queries, segments, tastes
@@ -287,6 +288,13 @@ def test_prices_follow_the_category_and_ignore_held_out_prices(spark, root):
     assert estimates == pytest.approx({"pin": 2, "piano": 900}, rel=0.1)
 
 
+def test_the_price_model_has_no_weights_for_empty_slots(spark, root):
+    catalog = [product(f"P{n}", price=1.0 + n % 3, brand=f"Brand {n % 3}") for n in range(30)]
+    prices.estimate_missing_prices(staging_of(spark, [], catalog).catalog, root)
+    # Three brands, one word of the titles, and the slot that all rows share.
+    assert LinearRegressionModel.load(prices.model_path(root)).numFeatures == 5
+
+
 def test_five_segments_explain_most_of_the_spread(spark, sample_dir, root):
     result = queries.reviewer_segments(spark, sample_dir, root).collect()
     figures = """
