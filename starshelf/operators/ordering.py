@@ -5,6 +5,7 @@ and order instead, so a large group is cut into consecutive slices. Each slice i
 own, and only one summary row per group and slice connects it to the others.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -21,6 +22,7 @@ Order = Sequence[Column | str]
 # monotonically_increasing_id holds the partition above, and the row's index below, this bit.
 _PARTITION_BIT = 33
 _POSITIONS_PER_ARRAY = 10_000
+_ROWS_PER_WINDOW = 500_000
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int) -> DataFrame:
@@ -68,13 +70,16 @@ def number_rows(rows: DataFrame, order: Order, limit: int | None = None) -> Data
     return sliced.selectExpr(f"{start} + _place AS pos", *rows.columns)
 
 
-def number_rows_within(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+def number_rows_within(
+    rows: DataFrame, keys: Sequence[str], order: Order, largest_group: float = math.inf
+) -> DataFrame:
     """Add ``pos``, which numbers each group's rows from 1, and ``group_size``. No key is null.
 
-    A plain window is used only if the whole input passes the size check.
+    A plain window is used only if the whole input passes the size check, or if the caller knows
+    that even the ``largest_group`` is short.
     """
     group = f"PARTITION BY {', '.join(keys)}"
-    if is_small(rows):
+    if largest_group <= _ROWS_PER_WINDOW or is_small(rows):
         position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         numbered = rows.withColumn("pos", position.cast("bigint"))
         return numbered.selectExpr("*", f"count(*) OVER ({group}) AS group_size")

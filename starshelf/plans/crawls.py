@@ -76,7 +76,7 @@ def upsert_catalog(updates: DataFrame, root: str) -> DataFrame:
     """Apply the updates in one atomic commit and return the listed products."""
     catalog = merged_catalog(updates.sparkSession, root)
     merge_updates(updates, catalog, root, uuid.uuid4().hex)
-    return catalog.read().where("NOT delisted").drop("delisted")
+    return catalog.read(reused=True).where("NOT delisted").drop("delisted")
 
 
 def related_link_changes(catalog: DataFrame, updates: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from starshelf.operators.frames import union_all
 from starshelf.operators.joins import spread_join
 from starshelf.plans import crawls
 from starshelf.recommend.indexes import RELATED_INDEX, related_index
+from starshelf.session import default_setting
 from starshelf.sources.deliveries import fingerprint
 from starshelf.sources.keyed import KeyedTable, bucket_of
 from starshelf.sources.scratch import materialize, scratch_scope
@@ -14,10 +15,16 @@ from starshelf.warehouse.flatten import flatten_related
 from starshelf.warehouse.model import Staging
 
 LIVE_INDEX = Table(
-    "live_related_index", (*RELATED_INDEX.fields, "old_pos int"), order=RELATED_INDEX.order
+    "live_related_index",
+    (*RELATED_INDEX.fields, "old_pos int"),
+    order=RELATED_INDEX.order,
+    gathered=False,
 )
 
 _ENTRY = ["asin", "goal", "relation_type", "recommended_asin"]
+# From this share of the products on, merging changes on every read costs more than a snapshot.
+_SNAPSHOT_SHARE = 0.25
+_JOIN_ON_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 
 
 def live_index(spark: SparkSession, root: str) -> KeyedTable:
@@ -46,12 +53,24 @@ def patch_index(updates: DataFrame, ratings: DataFrame, root: str) -> DataFrame:
         catalog = crawls.upsert_catalog(updates, root)
         with scratch_scope(spark):
             affected = _with_their_listers(crawls.latest_updates(updates).select("asin"), catalog)
-            stored = spread_join(index.read(), affected, "asin", "left_semi")
             lists = related_index(Staging(ratings, catalog), of=affected)
-            index.upsert(lists.join(stored.drop("pos", "measure"), _ENTRY, "left"), label, stored)
+            stored = index.read()
+            if affected.count() < _SNAPSHOT_SHARE * catalog.count():
+                stale = spread_join(stored, affected, "asin", "left_semi")
+                index.upsert(_with_old_positions(lists, stale), label, stale)
+            else:
+                others = stored.select("asin").distinct().join(affected, "asin", "left_anti")
+                carried = spread_join(stored, materialize(others), "asin", "left_semi")
+                # The old entries go to where the lists were numbered, and the new ones stay there.
+                with default_setting(spark, _JOIN_ON_ALL_KEYS, "false"):
+                    index.replace(union_all([carried, _with_old_positions(lists, stored)]), label)
     return index.read()
 
 
+def _with_old_positions(lists: DataFrame, stored: DataFrame) -> DataFrame:
+    return lists.join(stored.drop("pos", "measure"), _ENTRY, "left")
+
+
 def _with_their_listers(asins: DataFrame, catalog: DataFrame) -> DataFrame:
     links = flatten_related(catalog)
     listers = spread_join(links, asins.toDF("related_asin"), "related_asin", "left_semi")

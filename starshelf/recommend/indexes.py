@@ -7,6 +7,7 @@ first in their category's ranking, so its best ones are all on that category's s
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starshelf.operators.frames import aggregate
 from starshelf.operators.joins import spread_join
 from starshelf.operators.ordering import Order, number_rows_within, top_per_group
 from starshelf.sources.scratch import reusable
@@ -60,14 +61,15 @@ def related_index(staging: Staging, of: DataFrame | None = None) -> DataFrame:
     With ``of``, only the lists of those asins are made.
     """
     measures = profiles.product_profiles(staging, "sales_rank", "avg_rating", "price")
-    records = (staging if of is None else staging.of_asins(of)).catalog
-    links = profiles.with_both_ends(reusable(flatten_related(records).distinct()), measures)
+    links = profiles.links_between(staging, measures, of)
     picks = links.selectExpr(
         "asin", "relation_type", "related_asin AS recommended_asin", _GOALS_MET
     ).where("measure IS NOT NULL")
     best_first = F.expr("IF(goal = 'better_rated', -measure, measure)")
+    sizes = aggregate(flatten_related(staging.catalog), ["asin"], "count(asin) AS links")
+    longest = sizes.selectExpr("nvl(max(links), 0)").first()[0]
     numbered = number_rows_within(
-        picks, ["asin", "goal"], ["relation_type", best_first, "recommended_asin"]
+        picks, ["asin", "goal"], ["relation_type", best_first, "recommended_asin"], longest
     )
     return numbered.withColumn("pos", F.expr("int(pos)")).select(*RELATED_INDEX.columns)
 

@@ -13,6 +13,7 @@ from starshelf.operators.frames import distinct_values, union_all
 from starshelf.operators.joins import split_join
 from starshelf.operators.ordering import first_per_group
 from starshelf.sources import files
+from starshelf.sources.scratch import reusable
 from starshelf.sources.tables import Table, checked_label
 
 BUCKETS = 16
@@ -64,8 +65,12 @@ class KeyedTable:
         """Whether a commit with this label has completed."""
         return files.exists(self._spark, self._receipt(label)) or self._state().label == label
 
-    def read(self, folders: Container[int] | None = None) -> DataFrame:
-        """The current rows, of all folders or of some. They stay readable for one compaction."""
+    def read(self, folders: Container[int] | None = None, reused: bool = False) -> DataFrame:
+        """The current rows, of all folders or of some. They stay readable for one compaction.
+
+        For rows that are ``reused``, the changed keys are stored first. Spark then knows if they
+        are few, and needn't shuffle the snapshots on every use.
+        """
         layers = {
             folder: [f"{self._layer(number).path(self._path)}/folder={folder}" for number in own]
             for folder, own in self._state().layers.items()
@@ -78,7 +83,8 @@ class KeyedTable:
         if later := [path for paths in layers.values() for path in paths[1:]]:
             changes, key = reader.parquet(*later), [*self._key, "_folder"]
             newest = first_per_group(changes, key, [F.desc("_commit"), "_removed"])
-            rows = union_all([split_join(rows, changes.select(*key), key, "left_anti"), newest])
+            changed = reusable(changes.select(*key)) if reused else changes.select(*key)
+            rows = union_all([split_join(rows, changed, key, "left_anti"), newest])
         return rows.where("NOT _removed").selectExpr(*self._table.columns)
 
     def rows_for(self, keys: DataFrame) -> DataFrame:

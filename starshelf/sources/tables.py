@@ -35,6 +35,8 @@ class Table:
         folders: the columns that the files are partitioned by.
         order: the columns that rows are sorted by within a file.
         clustered: give each file its own range of ``order``, so that a lookup reads one file.
+        gathered: shuffle a large input by folder first. With few folders, each task can instead
+            write a file to every one.
     """
 
     name: str
@@ -42,6 +44,7 @@ class Table:
     folders: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
     clustered: bool = False
+    gathered: bool = True
 
     @property
     def schema(self) -> str:
@@ -178,4 +181,4 @@ class Table:
             return rows
         if is_small(rows):
             return across_cores(rows, *self.folders)
-        return rows.hint("rebalance", *self.folders)
+        return rows.hint("rebalance", *self.folders) if self.gathered else rows

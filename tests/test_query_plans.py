@@ -1,5 +1,6 @@
 """What the queries must never do to a large input, read from the plans that they execute."""
 
+import datetime as dt
 import re
 
 import pytest
@@ -7,10 +8,13 @@ from pyspark.sql import DataFrameWriter
 
 from starshelf.graph.communities import find_communities
 from starshelf.learning import embeddings
+from starshelf.plans import index_patch
 from starshelf.registry import entry_points
+from starshelf.sources import inputs
 from starshelf.warehouse.model import Staging
-from tests.support import bag, frame, plan_of
+from tests.support import bag, frame, plan_of, product, staging_of
 
+DAY = dt.datetime(2015, 1, 1)
 NAMES = [
     "related_product_edges",
     "user_review_stats",
@@ -76,3 +80,18 @@ def test_community_sweeps_leave_the_edges_in_place(large_input_session, written_
     assert sweeps
     assert all("InMemoryTableScan" in plan for plan in sweeps)
     assert not re.search(SHUFFLED_CACHE, "".join(sweeps))
+
+
+@pytest.mark.parametrize("bystanders", [0, 20])
+def test_a_wide_patch_leaves_nothing_to_merge_on_reading(spark, root, bystanders):
+    catalog = [product(asin, price=9.0, related={"also_bought": [asin.lower()]}) for asin in "AB"]
+    catalog += [product(asin) for asin in ("a", "b", *map(str, range(bystanders)))]
+    history = staging_of(spark, [("U", row[0], 3, DAY) for row in catalog], catalog)
+    crawl = frame(spark, [(1, DAY, False, *product("a", price=2.0))], inputs.CATALOG_UPDATES.schema)
+    index_patch.start_index(history, root)
+    patched = index_patch.patch_index(crawl, history.ratings, root)
+    assert ("Join" in plan_of(patched)) == bool(bystanders)
+    assert bag(patched) == bag(
+        (asin, "cheaper", 1, "also_bought", asin.lower(), price, 1)
+        for asin, price in (("A", 2.0), ("B", 1.0))
+    )
