@@ -14,17 +14,18 @@ from starshelf.warehouse.profiles import known_links, numbered_asins
 
 def link_importance(staging: Staging) -> DataFrame:
     """Each product's PageRank, with its numbers of incoming and outgoing links."""
-    known = staging.known_asins
-    links = materialize(known_links(staging))
-    scores = page_rank(known.toDF("node"), links).toDF("asin", "score")
-    ends = links.selectExpr("stack(2, source, true, target, false) AS (asin, is_outgoing)")
-    return aggregate(
+    nodes = numbered_asins(staging)
+    links = materialize(known_links(staging, nodes=nodes))
+    scores = page_rank(nodes.select("node"), links)
+    ends = links.selectExpr("stack(2, source, true, target, false) AS (node, is_outgoing)")
+    figures = aggregate(
         union_all([scores, ends]),
-        ["asin"],
+        ["node"],
         "max(score) AS score",
         "count_if(NOT is_outgoing) AS in_links",
         "count_if(is_outgoing) AS out_links",
     )
+    return nodes.join(figures, "node").drop("node")
 
 
 def requested_affinity(staging: Staging, requests: DataFrame, length: int = 20) -> DataFrame:

@@ -56,12 +56,13 @@ def page_rank(nodes: DataFrame, links: DataFrame, tolerance: float = 0.0009) ->
     """
     if nodes.isEmpty():
         return nodes.selectExpr("node", "0D AS score")
-    walk = _walk(_transitions(links), nodes.selectExpr("node", "1D AS visits"), ["visits"])
-    while True:
-        state, (progress,) = next(walk)
-        # Every node starts one walk, so the largest change bounds every relative error.
-        if progress.largest_change + progress.scale_error <= tolerance:
-            return state.select("node", (F.col("visits") / progress.visits).alias("score"))
+    with _transitions(links) as transitions:
+        walk = _walk(transitions, nodes.selectExpr("node", "1D AS visits"), ["visits"])
+        while True:
+            state, (progress,) = next(walk)
+            # Every node starts one walk, so the largest change bounds every relative error.
+            if progress.largest_change + progress.scale_error <= tolerance:
+                return state.select("node", (F.col("visits") / progress.visits).alias("score"))
 
 
 def most_visited(
@@ -71,18 +72,18 @@ def most_visited(
 
     Up to ``WALKS_PER_PASS`` walks are columns of the same rows, so they share their joins.
     """
-    transitions = _transitions(links)
     numbered = number_rows(starts, ["start"])
     count = numbered.count()
     results = [starts.selectExpr("start", "0 AS pos", "start AS node", "0D AS score").limit(0)]
-    for done in range(0, count, WALKS_PER_PASS):
-        width = min(WALKS_PER_PASS, count - done)
-        lanes = numbered.selectExpr("start", f"int(pos - {done + 1}) AS lane")
-        lanes = lanes.where(F.col("lane").between(0, width - 1))
-        leaders = _leaders(transitions, lanes, width, limit + 1, tolerance)
-        others = leaders.join(lanes, "lane").where("node != start")
-        best = top_per_group(others, ["start"], [F.desc("score"), "node"], limit)
-        results.append(best.select("start", "pos", "node", "score"))
+    with _transitions(links) as transitions:
+        for done in range(0, count, WALKS_PER_PASS):
+            width = min(WALKS_PER_PASS, count - done)
+            lanes = numbered.selectExpr("start", f"int(pos - {done + 1}) AS lane")
+            lanes = lanes.where(F.col("lane").between(0, width - 1))
+            leaders = _leaders(transitions, lanes, width, limit + 1, tolerance)
+            others = leaders.join(lanes, "lane").where("node != start")
+            best = top_per_group(others, ["start"], [F.desc("score"), "node"], limit)
+            results.append(best.select("start", "pos", "node", "score"))
     return union_all(results)
 
 
@@ -116,7 +117,7 @@ def _is_precise(progress: _Progress, score: float, tolerance: float) -> bool:
 
 
 def _transitions(links: DataFrame) -> PackedRows:
-    shares = aggregate(links, ["source"], f"{DAMPING}D / count(*) AS share")
+    shares = materialize(aggregate(links, ["source"], f"{DAMPING}D / count(*) AS share"))
     return PackedRows(spread_join(links, shares, "source"), "source")
 
 
@@ -137,8 +138,8 @@ def _walk(
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT - 1):
             visits = aggregate(followed(visits).union(starts), ["node"], *each("sum({0}) AS {0}"))
-        # The join implies this filter. Stating it lets both uses below share one shuffle.
-        visits = visits.where("node IS NOT NULL")
+        # It is used twice, and Spark shares no shuffle that comes from a cache.
+        visits = materialize(visits)
         before = visits.selectExpr("node", *each("{0} AS {0}_before"))
         last_step = aggregate(
             union_all([followed(visits), starts, before]),
@@ -147,7 +148,7 @@ def _walk(
             *each("nvl(sum({0}), 0) - nvl(sum({0}_before), 0) AS {0}_change"),
         )
         state, sums = materialize_and_measure(last_step, *each(_PROGRESS))
-        release(*superseded)
+        release(visits, *superseded)
         superseded = [state]
         progress = [_Progress(*sums[walk]) for walk in walks]
         yield state, progress

@@ -8,18 +8,19 @@ gives the join shuffles of its own, so it can always be split.
 """
 
 from collections.abc import Sequence
-from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame
 
 from starshelf.operators.frames import aggregate, unused_name
 from starshelf.operators.skew import SALT, HotKeys
 from starshelf.sources.scratch import materialize, materialize_and_measure, release
-from starshelf.sources.sizes import is_broadcast, is_small, shuffle_partitions
+from starshelf.sources.sizes import is_broadcast, is_small, shuffle_partitions, tasks_for
 
 PAIRS_PER_TILE = 1_000_000
 
 _ROWS_PER_PACK = 1_000
+_PACKED_ROWS_PER_TASK = 3_000_000
 _COPIES_IN_PLACE = 16
 
 
@@ -116,34 +117,51 @@ def repeat_rows(rows: DataFrame, counts: DataFrame, key: str, times: str) -> Dat
 
 
 class PackedRows:
-    """Rows that every step of an iteration joins to a state with one row per ``key``.
+    """Distinct rows that every step of an iteration joins to a state with one row per ``key``.
 
-    They are stored once as short arrays per key, so that a step sorts arrays instead of rows.
-    If that table is small enough to broadcast, all steps share the one broadcast.
+    Inside a ``with`` block they are cached as short arrays per key, partitioned and sorted for that
+    join, so a step shuffles only the state. The arrays of a crowded key are spread over all tasks.
+    If the cache is small enough to broadcast, all steps share the one broadcast.
     """
 
     def __init__(self, rows: DataFrame, key: str):
-        self._rows = rows
-        self._key = key
+        sizes, found = materialize_and_measure(
+            aggregate(rows, [key], "count(*) AS _size"),
+            "nvl(sum(_size), 0) AS rows",
+            f"count_if(_size > {_ROWS_PER_PACK}) AS crowded",
+        )
+        others = ", ".join(name for name in rows.columns if name != key)
+        self._key, self._pack, self._crowded = key, [key], None
+        if found["crowded"]:
+            counts = sizes.selectExpr(key, f"int(ceil(_size / {_ROWS_PER_PACK})) AS _packs")
+            self._pack, self._crowded = [key, "_pack"], materialize(counts.where("_packs > 1"))
+            rows = self._placed(rows, f"pmod(hash({others}), nvl(_packs, 1))")
+        release(sizes)
+        self._tasks = tasks_for(rows, found["rows"], _PACKED_ROWS_PER_TASK)
+        dealt = rows.repartition(self._tasks, *self._pack)
+        packs = aggregate(dealt, self._pack, f"collect_list(struct({others})) AS _rows")
+        self._packs = packs.sortWithinPartitions(*self._pack)
+
+    def __enter__(self) -> Self:
+        # Spark relies on the size and the partitioning of a cache only once that is filled.
+        self._packs.persist().count()
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self._packs.unpersist()
 
     def join(self, state: DataFrame) -> DataFrame:
         """The inner join of the rows and ``state``."""
         if is_broadcast(self._packs):
             joined = state.join(self._packs.hint("broadcast"), self._key)
         else:
-            joined = split_join(self._packs, state, self._key)
+            copies = state
+            if self._crowded is not None:
+                copies = self._placed(state, "explode(sequence(0, nvl(_packs, 1) - 1))")
+            dealt = copies.repartition(self._tasks, *self._pack)
+            joined = self._packs.join(dealt.hint("merge"), self._pack)
         return joined.selectExpr(*state.columns, "inline(_rows)")
 
-    @cached_property
-    def _packs(self) -> DataFrame:
-        others = [name for name in self._rows.columns if name != self._key]
-        runs = (
-            self._rows.hint("rebalance", self._key)
-            .sortWithinPartitions(self._key)
-            .selectExpr("*", f"monotonically_increasing_id() DIV {_ROWS_PER_PACK} AS _pack")
-        )
-        packed = f"collect_list(struct({', '.join(others)})) AS _rows"
-        numbered = materialize(runs)
-        packs = materialize(aggregate(numbered, [self._key, "_pack"], packed).drop("_pack"))
-        release(numbered)
-        return packs
+    def _placed(self, rows: DataFrame, pack: str) -> DataFrame:
+        sized = split_join(rows, self._crowded, self._key, "left")
+        return sized.selectExpr(*rows.columns, f"{pack} AS _pack")

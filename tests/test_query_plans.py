@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from starshelf.graph.communities import find_communities
 from starshelf.learning import embeddings
+from starshelf.operators.joins import PackedRows
 from starshelf.plans import index_patch
 from starshelf.registry import entry_points
 from starshelf.sources import inputs
@@ -95,3 +96,14 @@ def test_a_wide_patch_leaves_nothing_to_merge_on_reading(spark, root, bystanders
         (asin, "cheaper", 1, "also_bought", asin.lower(), price, 1)
         for asin, price in (("A", 2.0), ("B", 1.0))
     )
+
+
+@pytest.mark.parametrize("crowd", [0, 2_500])
+def test_a_step_over_packed_rows_shuffles_only_the_state(large_input_session, crowd):
+    rows = large_input_session.range(3_000).selectExpr(f"IF(id < {crowd}, 0, id % 50) AS key", "id")
+    state = large_input_session.range(40).toDF("key").groupBy("key").count()
+    with PackedRows(rows, "key") as packed:
+        joined = packed.join(state)
+        assert "InMemoryTableScan" in plan_of(joined)
+        assert not re.search(SHUFFLED_CACHE, plan_of(joined))
+        assert bag(joined) == bag(state.join(rows, "key"))
