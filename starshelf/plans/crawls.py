@@ -33,7 +33,7 @@ def latest_updates(updates: DataFrame) -> DataFrame:
 def crawled_catalog(catalog: DataFrame, updates: DataFrame) -> DataFrame:
     """The catalog as it is after the updates, without storing it."""
     latest = reusable(latest_updates(updates))
-    untouched = spread_join(catalog, latest.select("asin"), "asin", "left_anti")
+    untouched = spread_join(catalog, reusable(latest.select("asin")), "asin", "left_anti")
     return untouched.unionByName(latest.where("NOT delisted").select(*catalog.columns))
 
 

@@ -10,8 +10,10 @@ from starshelf.graph.communities import find_communities
 from starshelf.learning import embeddings
 from starshelf.operators.joins import PackedRows
 from starshelf.plans import index_patch
+from starshelf.quality import audit
 from starshelf.registry import entry_points
 from starshelf.sources import inputs
+from starshelf.warehouse import schema
 from starshelf.warehouse.model import Staging
 from tests.support import bag, frame, plan_of, product, staging_of
 
@@ -107,3 +109,24 @@ def test_a_step_over_packed_rows_shuffles_only_the_state(large_input_session, cr
         assert "InMemoryTableScan" in plan_of(joined)
         assert not re.search(SHUFFLED_CACHE, plan_of(joined))
         assert bag(joined) == bag(state.join(rows, "key"))
+
+
+@pytest.mark.parametrize("is_damaged", [False, True])
+def test_an_audit_shuffles_only_the_asins_that_differ(
+    large_input_session, root, monkeypatch, is_damaged
+):
+    def recording(rows, keys, *sums, aggregate=audit.aggregate):
+        if keys == schema.LINKS.columns:
+            compared.append(rows.count())
+        return aggregate(rows, keys, *sums)
+
+    compared, intact = [], [("A", str(n % 40), "t") for n in range(50)]
+    expected = [("B", "x", None), ("C", "x", "t"), ("C", "x", "t"), (None, "x", "t")]
+    damaged = [("B", None, "x"), ("C", "y", "t"), ("C", "y", "t")]
+    sides = (
+        frame(large_input_session, intact + rows, schema.LINKS.schema)
+        for rows in (damaged if is_damaged else expected, expected)
+    )
+    monkeypatch.setattr(audit, "aggregate", recording)
+    counts = audit._audit(schema.LINKS, *sides, root).first()[1:]
+    assert (counts, compared) == (((53, 54, 4, 3), [7]) if is_damaged else ((54, 54, 0, 0), [0]))
