@@ -7,7 +7,7 @@ aggregate on the join key and are then grouped by it again. Joining on a hash of
 gives the join shuffles of its own, so it can always be split.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,8 @@ from starshelf.operators.skew import SALT, HotKeys
 from starshelf.sources.scratch import materialize, materialize_and_measure, release
 from starshelf.sources.sizes import is_broadcast, is_small, shuffle_partitions, tasks_for
 
+KeysOfRows = Callable[[], DataFrame] | None
+
 PAIRS_PER_TILE = 1_000_000
 
 _ROWS_PER_PACK = 1_000
@@ -67,6 +69,22 @@ def covered_rows(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return spread_join(rows.where(f"{key} IS NOT NULL"), missing, key, "left_anti")
 
 
+def with_counts(
+    rows: DataFrame, counts: DataFrame, key: str, times: str, keys_of_rows: KeysOfRows = None
+) -> DataFrame:
+    """The inner join with ``counts``, whose one row per key has ``times``, mostly 1 and never 0.
+
+    As in :func:`covered_rows`, only the exceptions are looked up. ``keys_of_rows`` can supply the
+    distinct keys of ``rows``, which are otherwise read twice.
+    """
+    if is_small(rows) or is_broadcast(counts):
+        return spread_join(rows, counts, key)
+    keys = keys_of_rows() if keys_of_rows else rows.select(key).distinct()
+    unusual = materialize(keys.join(counts, key, "left").fillna({times: 0}).where(f"{times} != 1"))
+    joined = spread_join(rows.where(f"{key} IS NOT NULL"), unusual, key, "left")
+    return joined.fillna({times: 1}).where(f"{times} > 0")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, key: str, pairs_per_tile: int = PAIRS_PER_TILE
 ) -> DataFrame:
@@ -99,13 +117,15 @@ def tiled_join(
     return joined.drop("_row", "_column")
 
 
-def repeat_rows(rows: DataFrame, counts: DataFrame, key: str, times: str) -> DataFrame:
+def repeat_rows(
+    rows: DataFrame, counts: DataFrame, key: str, times: str, keys_of_rows: KeysOfRows = None
+) -> DataFrame:
     """Each row as often as the one row of ``counts`` for its ``key`` says in the column ``times``.
 
     A large number of copies is cut into √n ranges, which are dealt out to all tasks and only then
     expanded. Spark skips that branch when no key needs it.
     """
-    counted = spread_join(rows, counts, key)
+    counted = with_counts(rows, counts, key, times, keys_of_rows)
     few, many = (counted.where(f"{times} {test} {_COPIES_IN_PLACE}") for test in ("<=", ">"))
     step = f"ceil(sqrt({times}))"
     ranges = many.selectExpr("*", f"explode(sequence(1, {times}, {step})) AS _from")

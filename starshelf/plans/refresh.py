@@ -27,7 +27,7 @@ from starshelf.plans.ledger import Ledger, sum_of, totals_of
 from starshelf.quality.checks import count_rows, require_rows
 from starshelf.session import concurrently
 from starshelf.sources.deliveries import fingerprint
-from starshelf.sources.scratch import materialize
+from starshelf.sources.scratch import materialize, reusable
 from starshelf.sources.tables import Table
 from starshelf.warehouse.model import Staging, Totals, Warehouse, review_fact
 from starshelf.warehouse.schema import DAY_OF_FOLDER, FACT
@@ -81,7 +81,7 @@ def _prepare(
     if change in appended:
         ratings, records = ratings.limit(0), records.limit(0)
     old = stored_staging(spark, root)
-    catalog = spread_join(old.catalog, records.select("asin"), "asin", "left_anti")
+    catalog = spread_join(old.catalog, reusable(records.select("asin")), "asin", "left_anti")
     catalog, recounted = concurrently(
         spark,
         lambda: CATALOG_STAGING.store(catalog.unionByName(records), work),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from starshelf.functions.dates import with_calendar
 from starshelf.functions.reviews import EXTREMES, review_stats, review_totals
 from starshelf.operators.frames import aggregate
-from starshelf.operators.joins import repeat_rows, spread_join
+from starshelf.operators.joins import repeat_rows, spread_join, with_counts
 from starshelf.sources.inputs import STAGED_CATALOG, STAGED_RATINGS
 from starshelf.sources.scratch import reusable
 from starshelf.sources.tables import Table
@@ -82,12 +82,17 @@ class Staging:
 
 def weighted_ratings(staging: Staging) -> DataFrame:
     """The ratings of catalog products, each once, with its weight as ``records``."""
-    return spread_join(staging.ratings, staging.record_counts, "asin")
+    return with_counts(
+        staging.ratings, staging.record_counts, "asin", "records", lambda: staging.rated_asins
+    )
 
 
 def review_fact(staging: Staging) -> DataFrame:
     """One row per review, with the calendar fields of its day."""
-    return with_calendar(repeat_rows(staging.ratings, staging.record_counts, "asin", "records"))
+    reviews = repeat_rows(
+        staging.ratings, staging.record_counts, "asin", "records", lambda: staging.rated_asins
+    )
+    return with_calendar(reviews)
 
 
 def product_review_totals(staging: Staging) -> DataFrame:

@@ -13,9 +13,9 @@ from starshelf.plans import index_patch
 from starshelf.quality import audit
 from starshelf.registry import entry_points
 from starshelf.sources import inputs
-from starshelf.warehouse import schema
+from starshelf.warehouse import model, schema
 from starshelf.warehouse.model import Staging
-from tests.support import bag, frame, plan_of, product, staging_of
+from tests.support import bag, frame, plan_of, product, settings, staging_of, write_data_folder
 
 DAY = dt.datetime(2015, 1, 1)
 NAMES = [
@@ -44,6 +44,18 @@ def written_plans(monkeypatch):
     return plans
 
 
+@pytest.fixture
+def mostly_matched(spark, tmp_path):
+    """A history whose asins are too many to broadcast, unlike the few that lack a simple match."""
+    asins = [f"P{n}" for n in range(5_000)]
+    catalog = [product(asin, related={"also_bought": ["P0", "P0"]}) for asin in asins]
+    catalog += [catalog[1], product("unrated", related={"also_bought": ["P0", "unlisted"]})]
+    ratings = [("U", asin, 5, DAY) for asin in (*asins, "unlisted", None)]
+    tables = {inputs.STAGED_RATINGS: ratings, inputs.STAGED_CATALOG: catalog}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5k"}):
+        yield Staging.read(spark, write_data_folder(tmp_path, tables))
+
+
 @pytest.mark.parametrize("name", NAMES)
 def test_nothing_is_paired_broadcast_or_sent_through_one_task(
     large_input_session, odd_dir, written_plans, name
@@ -130,3 +142,11 @@ def test_an_audit_shuffles_only_the_asins_that_differ(
     monkeypatch.setattr(audit, "aggregate", recording)
     counts = audit._audit(schema.LINKS, *sides, root).first()[1:]
     assert (counts, compared) == (((53, 54, 4, 3), [7]) if is_damaged else ((54, 54, 0, 0), [0]))
+
+
+def test_ratings_become_reviews_without_a_shuffle_by_asin(mostly_matched):
+    reviews, weighted = model.review_fact(mostly_matched), model.weighted_ratings(mostly_matched)
+    assert "hashpartitioning" not in plan_of(reviews) + plan_of(weighted)
+    copies = {(f"P{n}",): 1 + (n == 1) for n in range(5_000)}
+    assert bag(reviews.select("asin")) == copies
+    assert bag(weighted.select("asin", "records")) == bag((*key, n) for key, n in copies.items())
