@@ -3,6 +3,7 @@
 The input is always the distinct ``(item, member)`` rows. Only an item's hubs are gathered.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -11,12 +12,14 @@ from pyspark.sql import functions as F
 from starshelf.operators.frames import aggregate, union_all
 from starshelf.operators.joins import spread_join, tiled_join
 from starshelf.operators.ordering import number_rows, number_rows_within, top_per_group
-from starshelf.sources.scratch import materialize, reusable
-from starshelf.sources.sizes import across_tasks
+from starshelf.sources.scratch import materialize, materialize_and_measure, reusable
+from starshelf.sources.sizes import across_tasks, tasks_for
 
 HUB_DEGREE = 2_000
 TILE_SIZE = 500
 
+_WHOLE_BASKET_TILES = 4
+_MEETINGS_PER_TASK = 2_000_000
 _SHARED_HUBS = "array_size(array_intersect(hubs, other_hubs))"
 _SIMILARITY = "shared / (size + other_size - shared) AS similarity"
 
@@ -36,9 +39,11 @@ def top_overlaps(
 
     marked = spread_join(memberships, hubs.selectExpr("member", "pos AS hub"), "member", "left")
     items = aggregate(marked, ["item"], "count(*) AS size", "sort_array(collect_list(hub)) AS hubs")
-    items = materialize(items.where("size > 1").withColumn("id", F.monotonically_increasing_id()))
+    # Ids rise with size, so a pair is counted at its rarer item and a best seller gathers none.
+    items = items.where("size > 1").orderBy("size", "item")
+    items = materialize(items.withColumn("id", F.monotonically_increasing_id()))
 
-    pairs = _pairs_with_ordinary_member(marked.where("hub IS NULL"), items, tile_size)
+    pairs = _pairs_with_ordinary_member(marked.where("hub IS NULL"), items, hub_degree, tile_size)
     if not hubs.isEmpty():
         pairs = aggregate(
             union_all([pairs, _best_pairs_by_hubs(items, limit, tile_size)]),
@@ -113,11 +118,14 @@ def _futile_members(prefixes: DataFrame, threshold: Fraction, crowd: int) -> Dat
     return materialize(members.where(f"items > {crowd:d} AND NOT needed").select("member"))
 
 
-def _meetings(entries: DataFrame, tile_size: int) -> DataFrame:
+def _meetings(entries: DataFrame, tile_size: int, largest_basket: float = math.inf) -> DataFrame:
     """The ``(one, two)`` of ``entry`` structs that share a ``basket``, with ``one.id < two.id``.
 
-    A basket is cut into tiles of about ``tile_size`` entries, and two tiles are a unit of work.
+    That lower id is ``low_id`` too. Unless even the ``largest_basket`` is short, a basket is cut
+    into tiles of about ``tile_size`` entries, and two tiles are a unit of work.
     """
+    if largest_basket <= _WHOLE_BASKET_TILES * tile_size:
+        return _meetings_in_short_baskets(entries)
     entries = reusable(entries)
     baskets = aggregate(entries, ["basket"], "count(*) AS entries").where("entries > 1")
     tiled = spread_join(entries, baskets, "basket").selectExpr(
@@ -134,17 +142,44 @@ def _meetings(entries: DataFrame, tile_size: int) -> DataFrame:
         .selectExpr("across", "a", "explode(others) AS b")
         .where("across OR a.id < b.id")
         .selectExpr("IF(a.id < b.id, a, b) AS one", "IF(a.id < b.id, b, a) AS two")
+        .selectExpr("one.id AS low_id", "*")
     )
 
 
-def _pairs_with_ordinary_member(ordinary: DataFrame, items: DataFrame, tile_size: int) -> DataFrame:
+def _meetings_in_short_baskets(entries: DataFrame) -> DataFrame:
+    """Send each entry its later partners as arrays, which cost far less than a row per pair.
+
+    The pairs come out partitioned by ``low_id``, so they are counted without another shuffle.
+    """
+    fields = entries.schema["entry"].dataType.names
+    by_id = "sort_array(collect_list(entry)) AS entries"
+    gathered = aggregate(entries.repartition("basket"), ["basket"], by_id)
+    baskets, found = materialize_and_measure(
+        gathered.where("array_size(entries) > 1").select(*(f"entries.{name}" for name in fields)),
+        "nvl(sum(bigint(array_size(id)) * (array_size(id) - 1)), 0) DIV 2 AS meetings",
+    )
+    places = baskets.selectExpr("*", "explode(sequence(0, array_size(id) - 2)) AS place")
+    partners = places.selectExpr(
+        "id[place] AS low_id",
+        f"struct({', '.join(f'{name}[place] AS {name}' for name in fields)}) AS one",
+        *(f"slice({name}, place + 2, array_size({name})) AS {name}" for name in fields),
+    )
+    tasks = tasks_for(partners, found["meetings"], _MEETINGS_PER_TASK)
+    return partners.repartition(tasks, "low_id").selectExpr(
+        "low_id", "one", f"explode(arrays_zip({', '.join(fields)})) AS two"
+    )
+
+
+def _pairs_with_ordinary_member(
+    ordinary: DataFrame, items: DataFrame, hub_degree: int, tile_size: int
+) -> DataFrame:
     """Both directions of the pairs that share a member other than a hub, hubs counted in."""
     # Items whose sketches have no bit in common share no hub, which rules out most pairs cheaply.
     sketch = "aggregate(hubs, 0L, (bits, hub) -> bits | shiftleft(1L, int(hub % 64))) AS sketch"
     sketched = items.selectExpr("item", f"struct(id, {sketch}) AS entry")
     entries = spread_join(ordinary, sketched, "item").selectExpr("member AS basket", "entry")
-    meetings = _meetings(entries, tile_size).selectExpr(
-        "one.id AS id", "two.id AS other_id", "one.sketch & two.sketch != 0 AS may_share_hub"
+    meetings = _meetings(entries, tile_size, hub_degree).selectExpr(
+        "low_id AS id", "two.id AS other_id", "one.sketch & two.sketch != 0 AS may_share_hub"
     )
     counts = aggregate(
         meetings, ["id", "other_id"], "count(*) AS shared", "max(may_share_hub) AS may_share_hub"
@@ -174,7 +209,7 @@ def _best_pairs_by_hubs(items: DataFrame, limit: int, tile_size: int) -> DataFra
         "explode(slice(hubs, 2, array_size(hubs))) AS basket", "struct(hub_set AS id) AS entry"
     )
     both_ways = "stack(2, one.id, two.id, two.id, one.id) AS (hub_set, other_set)"
-    met = _meetings(entries, tile_size).distinct().selectExpr(both_ways)
+    met = _meetings(entries, tile_size).select("one", "two").distinct().selectExpr(both_ways)
     matches = union_all([met, sets.selectExpr("hub_set", "hub_set AS other_set")])
     matches = spread_join(
         spread_join(matches, sets, "hub_set"), sets.toDF("other_hubs", "other_set"), "other_set"

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from starshelf.operators.frames import aggregate, union_all
-from starshelf.operators.joins import spread_join, tiled_join
+from starshelf.operators.joins import covered_rows, tiled_join
 from starshelf.operators.overlap import similar_pairs, top_overlaps
 from starshelf.operators.paths import top_two_step_targets
 from starshelf.sources.scratch import materialize, reusable
@@ -24,7 +24,7 @@ def _also_bought(staging: Staging) -> DataFrame:
 def _signed_ratings(staging: Staging) -> DataFrame:
     """The ratings of catalog products that name their user, each once."""
     signed = staging.ratings.where("user_id != ''")
-    return spread_join(signed, staging.listed_asins, "asin", "left_semi")
+    return covered_rows(signed, staging.listed_asins, "asin")
 
 
 def two_hop_recommendations(staging: Staging, length: int = 20) -> DataFrame:

@@ -150,3 +150,11 @@ def test_ratings_become_reviews_without_a_shuffle_by_asin(mostly_matched):
     copies = {(f"P{n}",): 1 + (n == 1) for n in range(5_000)}
     assert bag(reviews.select("asin")) == copies
     assert bag(weighted.select("asin", "records")) == bag((*key, n) for key, n in copies.items())
+
+
+def test_pairs_of_products_are_counted_where_they_are_made(
+    large_input_session, odd_dir, written_plans
+):
+    entry_points()["co_reviewed_products"](large_input_session, odd_dir)
+    (counting,) = (plan for plan in written_plans if "partial_max(may_share_hub" in plan)
+    assert not re.search(r"Exchange .*other_id", counting)
