@@ -5,17 +5,18 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from starshelf.operators.frames import aggregate, union_all
-from starshelf.operators.joins import covered_rows, tiled_join
+from starshelf.operators.joins import covered_rows, split_join, tiled_join
 from starshelf.operators.overlap import similar_pairs, top_overlaps
 from starshelf.operators.paths import top_two_step_targets
 from starshelf.sources.scratch import materialize, reusable
 from starshelf.warehouse import profiles
-from starshelf.warehouse.flatten import flatten_related
 from starshelf.warehouse.model import Staging
 
 ALSO_BOUGHT = "also_bought"
 LIKED_FROM_STARS = 4
 
+_SKETCH_WORDS = 4
+
 
 def _also_bought(staging: Staging) -> DataFrame:
     return materialize(profiles.known_links(staging, ALSO_BOUGHT))
@@ -85,8 +86,7 @@ def link_follow_through(staging: Staging) -> DataFrame:
     reviewers = reusable(
         aggregate(union_all([firsts, staging.known_asins]), ["asin"], "count(user_id) AS reviewers")
     )
-    listed = flatten_related(staging.catalog).where("asin != related_asin").distinct()
-    links = reusable(profiles.with_both_ends(reusable(listed), reviewers))
+    links = reusable(profiles.links_between(staging, reviewers).where("asin != related_asin"))
 
     reach = links.selectExpr("relation_type", "true AS is_link", "reviewers AS exposures")
     return aggregate(
@@ -103,7 +103,8 @@ def _followed_links(links: DataFrame, firsts: DataFrame) -> DataFrame:
     """One row per link and user who reviewed its source and, on a later day, its target.
 
     Users are listed from the end with fewer reviewers and looked up at the other, so the links
-    of a best seller don't each fan out to all its reviewers.
+    of a best seller don't each fan out to all its reviewers. Each user carries a bit for every
+    asin that they reviewed, which rules out most of those lookups before they are shuffled.
     """
     from_source = "reviewers <= related_reviewers"
     oriented = links.selectExpr(
@@ -115,7 +116,18 @@ def _followed_links(links: DataFrame, firsts: DataFrame) -> DataFrame:
     far_reviews = firsts.selectExpr(
         "user_id", "asin AS far_asin", "review_date AS far_date", "rating AS far_rating"
     )
-    both = tiled_join(firsts, oriented, "asin").join(far_reviews, ["user_id", "far_asin"])
+    word, bit = _place_in_sketch("asin")
+    words = (f"bit_or(IF({word} = {index}, {bit}, 0L))" for index in range(_SKETCH_WORDS))
+    sketches = aggregate(firsts, ["user_id"], f"array({', '.join(words)}) AS sketch")
+    exposed = tiled_join(split_join(firsts, sketches, "user_id", "left"), oriented, "asin")
+    word, bit = _place_in_sketch("far_asin")
+    both = exposed.where(f"sketch[{word}] & {bit} != 0").join(far_reviews, ["user_id", "far_asin"])
     return both.where("IF(is_forward, far_date > review_date, review_date > far_date)").selectExpr(
         "relation_type", "IF(is_forward, far_rating > rating, rating > far_rating) AS is_higher"
     )
+
+
+def _place_in_sketch(asin: str) -> tuple[str, str]:
+    """SQL for the word of a sketch that an asin falls into, and for its bit in that word."""
+    place = f"pmod(hash({asin}), {64 * _SKETCH_WORDS})"
+    return f"shiftright({place}, 6)", f"shiftleft(1L, {place} % 64)"

@@ -158,3 +158,8 @@ def test_pairs_of_products_are_counted_where_they_are_made(
     entry_points()["co_reviewed_products"](large_input_session, odd_dir)
     (counting,) = (plan for plan in written_plans if "partial_max(may_share_hub" in plan)
     assert not re.search(r"Exchange .*other_id", counting)
+
+
+def test_most_reviewers_of_a_link_are_ruled_out_before_the_shuffle(large_input_session, odd_dir):
+    plan = plan_of(entry_points()["link_follow_through"](large_input_session, odd_dir))
+    assert re.search(r"Exchange .*user_id.*far_asin.*\n.*Project .*\n.*Join .*sketch", plan)
