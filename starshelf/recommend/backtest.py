@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.operators.frames import aggregate, union_all, with_totals
-from starshelf.operators.joins import spread_join
+from starshelf.operators.joins import covered_rows, spread_join
 from starshelf.operators.ordering import first_per_group, number_rows
 from starshelf.recommend.documents import LIST_NAMES, recommendation_lists
 from starshelf.recommend.indexes import LIST_LENGTH
@@ -32,21 +32,22 @@ def backtest(staging: Staging, cutoff: dt.date, length: int = LIST_LENGTH) -> Da
     trials = materialize(targets.select("user_id", "asin").distinct())
 
     lists = recommendation_lists(past, max(length, LIST_LENGTH))
-    shown = lists.selectExpr("asin", "list_name", "posexplode(picks) AS (place, target)")
-    shown = shown.where(F.col("place") < length).selectExpr("*", "place + 1L AS pos")
+    shown = lists.withColumn("picks", F.slice("picks", 1, max(length, 0)))
+    shown = shown.where("array_size(picks) > 0")
     counts = past.rating_totals.join(past.listed_asins, "asin")
     chart = number_rows(counts, [F.desc("review_count"), "asin"], length)
     chart = chart.selectExpr(f"'{BASELINE}' AS list_name", "asin AS target", "pos")
 
     served = union_all(
         [
-            spread_join(trials, shown.where("pos = 1"), "asin"),
+            spread_join(trials, shown.drop("picks"), "asin"),
             trials.where(F.lit(length > 0)).withColumn("list_name", F.lit(BASELINE)),
         ]
     )
-    found = union_all(
-        [spread_join(targets, shown, ["asin", "target"]), spread_join(targets, chart, "target")]
+    placed = spread_join(targets, shown, "asin").selectExpr(
+        "list_name", "user_id", "array_position(picks, target) AS pos"
     )
+    found = union_all([placed.where("pos > 0"), spread_join(targets, chart, "target")])
     names = trials.sparkSession.range(1).select(F.explode(F.lit([*LIST_NAMES, BASELINE])))
     outcomes = [
         names.toDF("list_name"),
@@ -71,7 +72,7 @@ def backtest(staging: Staging, cutoff: dt.date, length: int = LIST_LENGTH) -> Da
 
 def _targets(ratings: DataFrame, known: DataFrame, is_earlier: Column) -> DataFrame:
     """``(user_id, asin, target)`` for each target of each trial, with the seed as ``asin``."""
-    signed = spread_join(ratings.where("user_id != ''"), known, "asin", "left_semi")
+    signed = covered_rows(ratings.where("user_id != ''"), known, "asin")
     last_earlier = F.max(F.when(is_earlier, F.col("review_date"))).alias("last_earlier")
     rated = materialize(signed.groupBy("user_id", "asin").agg(last_earlier))
     earlier = rated.where("last_earlier IS NOT NULL")

@@ -27,7 +27,9 @@ def recommendation_lists(staging: Staging, length: int = indexes.LIST_LENGTH) ->
         in_order = f"sort_array(collect_list(struct({', '.join(order)}, recommended_asin)))"
         picks = f"array_distinct({in_order}.recommended_asin) AS picks"
         named = index.selectExpr("*", f"{name} AS list_name")
-        return materialize(aggregate(named, ["asin", "list_name"], picks))
+        # An index with goals is partitioned by them already, so naming them saves a shuffle.
+        keys = [key for key in ("asin", "goal", "list_name") if key in named.columns]
+        return materialize(aggregate(named, keys, picks).drop("goal"))
 
     by_rank = indexes.better_selling_index(staging, length)
     sources = [

@@ -163,3 +163,9 @@ def test_pairs_of_products_are_counted_where_they_are_made(
 def test_most_reviewers_of_a_link_are_ruled_out_before_the_shuffle(large_input_session, odd_dir):
     plan = plan_of(entry_points()["link_follow_through"](large_input_session, odd_dir))
     assert re.search(r"Exchange .*user_id.*far_asin.*\n.*Project .*\n.*Join .*sketch", plan)
+
+
+def test_a_backtest_searches_the_lists_without_unnesting_them(spark, odd_dir):
+    plan = plan_of(entry_points()["backtest_recommendations"](spark, odd_dir))
+    assert "picks" in plan
+    assert not re.search(r"Generate .*picks", plan)
