@@ -66,10 +66,18 @@ class OffsetModel:
 def fit_offsets(opinions: DataFrame, tolerance: float = 0.0009) -> OffsetModel:
     """Fit until the mean plus any product's offset is within a relative ``tolerance``."""
     mean = opinions.selectExpr("sum(stars) / sum(ratings)").first()[0] or NEUTRAL_RATING
-    opinions = opinions.selectExpr("*", f"stars - {mean!r}D * ratings AS surplus")
-    by_product = PackedRows(opinions, "asin")
-    by_user = PackedRows(opinions, "user_id")
-
+    surplus = f"stars - {mean!r}D * ratings AS surplus"
+    opinions = opinions.selectExpr("user_id", "asin", "ratings", "stars", surplus)
+    with (
+        PackedRows(opinions.drop("stars"), "asin") as by_product,
+        PackedRows(opinions, "user_id") as by_user,
+    ):
+        return _alternate(opinions, by_product, by_user, mean, tolerance)
+
+
+def _alternate(
+    opinions: DataFrame, by_product: PackedRows, by_user: PackedRows, mean: float, tolerance: float
+) -> OffsetModel:
     def sweep(products: DataFrame) -> DataFrame:
         return _best_product_offsets(by_user, _best_user_offsets(by_product, products))
 
@@ -80,6 +88,8 @@ def fit_offsets(opinions: DataFrame, tolerance: float = 0.0009) -> OffsetModel:
     while True:
         for _ in range(_SWEEPS_PER_CHECKPOINT - 1):
             products = sweep(products)
+        # They are used twice, and Spark shares no shuffle that comes from a cache.
+        products = materialize(products.select("asin", "product_offset"))
         before = products.selectExpr("asin", "product_offset AS offset_before")
         fitted, progress = materialize_and_measure(
             sweep(products).join(before, "asin"),
@@ -87,7 +97,7 @@ def fit_offsets(opinions: DataFrame, tolerance: float = 0.0009) -> OffsetModel:
             f"nvl(min(abs({mean!r}D + product_offset)), 0) AS lowest_rating",
             "(sum(user_offsets) - sum(product_offset)) / sum(1 + user_response) AS shift",
         )
-        release(*superseded)
+        release(products, *superseded)
         superseded = [fitted]
         if progress["error_bound"] <= max(tolerance * progress["lowest_rating"], _NEGLIGIBLE_ERROR):
             users = _best_user_offsets(by_product, fitted).select(*USER_OFFSETS.columns)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starshelf.graph.communities import find_communities
-from starshelf.learning import embeddings
+from starshelf.learning import embeddings, offsets
 from starshelf.operators.joins import PackedRows
 from starshelf.plans import index_patch
 from starshelf.quality import audit
@@ -169,3 +169,13 @@ def test_a_backtest_searches_the_lists_without_unnesting_them(spark, odd_dir):
     plan = plan_of(entry_points()["backtest_recommendations"](spark, odd_dir))
     assert "picks" in plan
     assert not re.search(r"Generate .*picks", plan)
+
+
+def test_sweeps_of_offsets_leave_the_ratings_in_place(large_input_session, written_plans):
+    ratings = [(f"U{n % 3}", f"P{n % 4}", 1 + n % 5, DAY) for n in range(12)]
+    catalog = [product(f"P{n}") for n in range(4)]
+    offsets.debiased_product_ratings(staging_of(large_input_session, ratings, catalog))
+    sweeps = [plan for plan in written_plans if "offset_before" in plan]
+    assert sweeps
+    assert all("InMemoryTableScan" in plan for plan in sweeps)
+    assert not re.search(SHUFFLED_CACHE, "".join(sweeps))
