@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starshelf.graph.communities import find_communities
-from starshelf.learning import embeddings, offsets
+from starshelf.learning import embeddings, evaluation, offsets
 from starshelf.operators.joins import PackedRows
 from starshelf.plans import index_patch
 from starshelf.quality import audit
@@ -179,3 +179,10 @@ def test_sweeps_of_offsets_leave_the_ratings_in_place(large_input_session, writt
     assert sweeps
     assert all("InMemoryTableScan" in plan for plan in sweeps)
     assert not re.search(SHUFFLED_CACHE, "".join(sweeps))
+
+
+def test_ratings_are_shuffled_once_to_split_them_for_training(mostly_matched, written_plans):
+    training, held_out = evaluation.split_opinions(mostly_matched, dt.date(2015, 4, 1))
+    assert written_plans[-1].count("Exchange hashpartitioning") == 1
+    assert bag(training.select("asin", "ratings")) == bag((f"P{n}", 1) for n in range(5_000))
+    assert held_out.isEmpty()
