@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+# SQL for whether a record names each of its relation types once, which a stored map need not.
+HAS_DISTINCT_TYPES = "array_distinct(map_keys(related)) <=> map_keys(related)"
+
 
 def flatten_related(catalog: DataFrame) -> DataFrame:
     """One ``(asin, related_asin, relation_type)`` per listed product."""

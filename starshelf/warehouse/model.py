@@ -14,12 +14,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from starshelf.functions.dates import with_calendar
 from starshelf.functions.reviews import EXTREMES, review_stats, review_totals
 from starshelf.operators.frames import aggregate
-from starshelf.operators.joins import repeat_rows, spread_join, with_counts
+from starshelf.operators.joins import covered_rows, repeat_rows, spread_join, with_counts
 from starshelf.sources.inputs import STAGED_CATALOG, STAGED_RATINGS
-from starshelf.sources.scratch import reusable
+from starshelf.sources.scratch import materialize, reusable
+from starshelf.sources.sizes import is_small
 from starshelf.sources.tables import Table
 from starshelf.warehouse import schema
-from starshelf.warehouse.flatten import flatten_categories, flatten_related, flatten_sales_rank
+from starshelf.warehouse.flatten import (
+    HAS_DISTINCT_TYPES,
+    flatten_categories,
+    flatten_related,
+    flatten_sales_rank,
+)
 
 # A folder cannot tell an empty name from null, so the tables don't either.
 _FOLDER_CATEGORY = "nullif(product_category, '') AS product_category"
@@ -116,16 +122,34 @@ def user_review_totals(staging: Staging) -> DataFrame:
 def product_dimension(staging: Staging) -> DataFrame:
     """The distinct versions of each known asin."""
     versions = staging.catalog.select(*schema.PRODUCTS.columns)
-    return spread_join(versions, staging.rated_asins, "asin", "left_semi").distinct()
+    return covered_rows(versions, staging.rated_asins, "asin").distinct()
 
 
 def related_product_edges(staging: Staging) -> DataFrame:
     """The distinct links with a known asin at either end.
 
+    The only record of a rated asin loses its repeats in place, so most links are never shuffled.
+    """
+    records = staging.catalog.select("asin", "related")
+    if is_small(records):
+        return _edges_of(records, staging)
+    rated = staging.rated_asins.selectExpr("asin", "true AS is_rated")
+    unusual = staging.record_counts.join(rated, "asin", "left")
+    unusual = unusual.where("records > 1 OR is_rated IS NULL").select("asin", "records")
+    marked = spread_join(records, materialize(unusual), "asin", "left")
+    is_plain = f"asin IS NOT NULL AND records IS NULL AND {HAS_DISTINCT_TYPES}"
+    thinned = "transform_values(related, (name, listed) -> array_distinct(listed)) AS related"
+    plain = flatten_related(marked.where(is_plain).selectExpr("asin", thinned))
+    others = materialize(marked.where(f"NOT ({is_plain})").drop("records"))
+    return plain.unionByName(_edges_of(others, staging))
+
+
+def _edges_of(records: DataFrame, staging: Staging) -> DataFrame:
+    """The distinct links of these records with a known asin at either end.
+
     An ``OR`` join would be a nested loop. The records are split by their own asin instead, and
     only the links of unrated ones need their targets looked up.
     """
-    records = staging.catalog.select("asin", "related")
     outgoing = flatten_related(spread_join(records, staging.rated_asins, "asin", "left_semi"))
     others = flatten_related(spread_join(records, staging.rated_asins, "asin", "left_anti"))
     targets = staging.known_asins.toDF("related_asin")

@@ -186,3 +186,12 @@ def test_ratings_are_shuffled_once_to_split_them_for_training(mostly_matched, wr
     assert written_plans[-1].count("Exchange hashpartitioning") == 1
     assert bag(training.select("asin", "ratings")) == bag((f"P{n}", 1) for n in range(5_000))
     assert held_out.isEmpty()
+
+
+def test_the_links_of_sole_records_are_stored_without_a_shuffle(mostly_matched):
+    links = model.related_product_edges(mostly_matched)
+    before_catalog, _, after_catalog = plan_of(links).partition("staged_catalog")
+    assert "Exchange" not in before_catalog
+    assert "staged_catalog" not in after_catalog
+    listers = [*(f"P{n}" for n in range(5_000)), "unrated"]
+    assert bag(links) == bag((asin, "P0", "also_bought") for asin in listers)
