@@ -1,7 +1,8 @@
 """Connected components by alternating large and small stars (Kiveris et al., SoCC 2014).
 
 The number of passes grows with the logarithm of the longest chain, not with its length, and the
-edges never multiply.
+edges never multiply. They are never broadcast either: stored edges look small to Spark, but take
+many times that size as a hash table, and again in every pass.
 """
 
 from pyspark.sql import DataFrame
@@ -37,7 +38,7 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
     smallest = aggregate(edges, ["high"], "min(low) AS smallest").withColumnRenamed("high", "low")
-    return split_join(edges, smallest, "low", "left").selectExpr(
+    return split_join(edges, smallest.hint("merge"), "low", "left").selectExpr(
         "high", "nvl(smallest, low) AS low"
     )
 
@@ -45,6 +46,6 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node's smaller neighbours over to the smallest of them."""
     smallest = aggregate(edges, ["high"], "min(low) AS smallest")
-    return split_join(edges, smallest, "high").selectExpr(
+    return split_join(edges, smallest.hint("merge"), "high").selectExpr(
         "IF(low = smallest, high, low) AS high", "smallest AS low"
     )

@@ -79,8 +79,9 @@ def drop_near_duplicates(
     keyed = docs.withColumn(key, digest(F.concat_ws("", F.to_json(F.array(doc_id)), text)))
     groups = _groups(keyed, shingle_words, max_distance, doc_id, text, key)
     winners = first_per_group(groups, ["component"], [F.asc_nulls_last("doc_id"), key])
+    kept = stored(winners.select(key)).hint("merge")
     # Repeated rows are thinned out before the one shuffle of the texts, so no key is hot in it.
-    return first_per_group(keyed, [key], [key]).join(stored(winners.select(key)), key).drop(key)
+    return first_per_group(keyed, [key], [key]).join(kept, key).drop(key)
 
 
 def shingle_fingerprint(data: bytes, shingle_words: int = SHINGLE_WORDS) -> int:

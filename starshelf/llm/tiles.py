@@ -89,11 +89,12 @@ def with_components(members: DataFrame, links: DataFrame, id_column: str) -> Dat
 
     ``links`` has ``source`` and ``target`` nodes. ``members`` is read twice.
     """
-    labels = connected_components(links)
+    # Spark sizes stored ids by their compressed files, and so would broadcast a row per member.
+    labels = connected_components(links).hint("merge")
     labelled = stored(
         split_join(members, labels, "node", "left").selectExpr(
             *members.columns, "coalesce(label, node) AS component"
         )
     )
     smallest = aggregate(labelled, ["component"], f"min({id_column}) AS component_id")
-    return split_join(labelled, smallest, "component")
+    return split_join(labelled, smallest.hint("merge"), "component")

@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from xxhash import xxh64_intdigest
 
 from starshelf.llm.queries import simhash_groups
@@ -17,6 +18,7 @@ from starshelf.llm.simhash_dedup import (
     link_fingerprints,
     near_duplicate_groups,
 )
+from starshelf.llm.tiles import with_components
 from starshelf.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, prose, reworded, sample_rows
 from tests.llm.links import clustered_fingerprints, hamming_distances, smallest_reachable
@@ -107,3 +109,19 @@ def test_the_query_groups_every_document(spark, sample_dir):
 def test_the_probes_of_stored_fingerprints_are_not_broadcast(spark):
     fingerprints = materialize(spark.range(1_000).selectExpr("xxhash64(id) AS node"))
     assert "Broadcast" not in plan_of(link_fingerprints(fingerprints, 3))
+
+
+def test_no_documents_links_or_groups_pass_through_a_broadcast(spark, monkeypatch):
+    def record_and_write(writer, path, write=DataFrameWriter.parquet):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    plans = []
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    kept = drop_near_duplicates(documents(spark, ["a b c", "A B C", "d e f"]))
+    members = materialize(spark.range(4).selectExpr("id AS node", "9 - id AS doc_id"))
+    chain = spark.range(3).selectExpr("id AS source", "id + 1 AS target")
+    groups = with_components(members, chain, "doc_id")
+    assert "Broadcast" not in "".join([*plans, plan_of(kept), plan_of(groups)])
+    assert bag(kept.select("doc_id")) == bag([(0,), (2,)])
+    assert bag(groups.select("doc_id", "component_id")) == bag((n, 6) for n in range(6, 10))
