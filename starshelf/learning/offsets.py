@@ -1,7 +1,8 @@
 """Explains a rating as the overall mean plus an offset for the user and one for the product.
 
 The offsets minimise the squared error plus ``PENALTY`` times their own squares. Each side has a
-closed form given the other, so the fit alternates between two grouped sums.
+closed form given the other, so the fit alternates between two grouped sums. The ratings stay
+grouped by user, so only the products' offsets and sums move in a sweep.
 """
 
 import datetime as dt
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starshelf.learning import evaluation
 from starshelf.operators.frames import aggregate
-from starshelf.operators.joins import PackedRows, spread_join
+from starshelf.operators.joins import GroupedRows, spread_join
 from starshelf.session import concurrently
 from starshelf.sources.scratch import materialize, materialize_and_measure, release
 from starshelf.sources.tables import Table
@@ -68,18 +69,15 @@ def fit_offsets(opinions: DataFrame, tolerance: float = 0.0009) -> OffsetModel:
     mean = opinions.selectExpr("sum(stars) / sum(ratings)").first()[0] or NEUTRAL_RATING
     surplus = f"stars - {mean!r}D * ratings AS surplus"
     opinions = opinions.selectExpr("user_id", "asin", "ratings", "stars", surplus)
-    with (
-        PackedRows(opinions.drop("stars"), "asin") as by_product,
-        PackedRows(opinions, "user_id") as by_user,
-    ):
-        return _alternate(opinions, by_product, by_user, mean, tolerance)
+    with GroupedRows(opinions, "asin", "user_id") as by_user:
+        return _alternate(opinions, by_user, mean, tolerance)
 
 
 def _alternate(
-    opinions: DataFrame, by_product: PackedRows, by_user: PackedRows, mean: float, tolerance: float
+    opinions: DataFrame, by_user: GroupedRows, mean: float, tolerance: float
 ) -> OffsetModel:
     def sweep(products: DataFrame) -> DataFrame:
-        return _best_product_offsets(by_user, _best_user_offsets(by_product, products))
+        return _best_product_offsets(_best_user_offsets(by_user, products))
 
     products = aggregate(
         opinions, ["asin"], f"sum(surplus) / (sum(ratings) + {PENALTY}) AS product_offset"
@@ -100,23 +98,26 @@ def _alternate(
         release(products, *superseded)
         superseded = [fitted]
         if progress["error_bound"] <= max(tolerance * progress["lowest_rating"], _NEGLIGIBLE_ERROR):
-            users = _best_user_offsets(by_product, fitted).select(*USER_OFFSETS.columns)
+            rated = _best_user_offsets(by_user, fitted)
+            # They are stored while the ratings are still cached.
+            users = materialize(aggregate(rated, ["user_id"], "min(user_offset) AS user_offset"))
             return OffsetModel(mean, users, fitted.select(*PRODUCT_OFFSETS.columns))
         # Both sides' offsets have the same sum at the minimum. Sweeps alone get there slowly.
         shifted = f"product_offset + {progress['shift']!r}D AS product_offset"
         products = fitted.selectExpr("asin", shifted)
 
 
-def _best_user_offsets(by_product: PackedRows, products: DataFrame) -> DataFrame:
-    return aggregate(
-        by_product.join(products.select("asin", "product_offset")),
-        ["user_id"],
-        "sum(ratings) AS user_ratings",
-        f"sum(surplus - ratings * product_offset) / (sum(ratings) + {PENALTY}) AS user_offset",
+def _best_user_offsets(by_user: GroupedRows, products: DataFrame) -> DataFrame:
+    """Every opinion with its user's offset and number of ratings."""
+    rated = by_user.join(
+        products.select("asin", "product_offset"),
+        user_ratings="ratings",
+        user_surplus="surplus - ratings * product_offset",
     )
+    return rated.selectExpr("*", f"user_surplus / (user_ratings + {PENALTY}) AS user_offset")
 
 
-def _best_product_offsets(by_user: PackedRows, users: DataFrame) -> DataFrame:
+def _best_product_offsets(rated: DataFrame) -> DataFrame:
     """The offsets, and three figures that steer the fit.
 
     ``contraction`` is the share of an error common to all products that one sweep removes here.
@@ -125,7 +126,7 @@ def _best_product_offsets(by_user: PackedRows, users: DataFrame) -> DataFrame:
     """
     response = f"sum(ratings / (user_ratings + {PENALTY}))"
     return aggregate(
-        by_user.join(users),
+        rated,
         ["asin"],
         "sum(ratings) AS rating_count",
         "sum(stars) / sum(ratings) AS raw_rating",

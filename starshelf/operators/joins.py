@@ -8,11 +8,12 @@ gives the join shuffles of its own, so it can always be split.
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from typing import Self
 
 from pyspark.sql import DataFrame
 
-from starshelf.operators.frames import aggregate, unused_name
+from starshelf.operators.frames import aggregate, cached, unused_name
 from starshelf.operators.skew import SALT, HotKeys
 from starshelf.sources.scratch import materialize, materialize_and_measure, release
 from starshelf.sources.sizes import is_broadcast, is_small, shuffle_partitions, tasks_for
@@ -23,6 +24,7 @@ PAIRS_PER_TILE = 1_000_000
 
 _ROWS_PER_PACK = 1_000
 _PACKED_ROWS_PER_TASK = 3_000_000
+_GROUPED_ROWS_PER_BLOCK = 2_000_000
 _COPIES_IN_PLACE = 16
 
 
@@ -63,7 +65,8 @@ def covered_rows(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     The keys that are missing can often be broadcast where the others cannot. If they are too many
     as well, the rows are shuffled as in any join.
     """
-    if is_small(rows) or is_broadcast(keys):
+    # The join adds a hash to the keys, and Spark broadcasts them only if they fit with it.
+    if is_small(rows) or is_broadcast(keys.selectExpr(key, f"hash({key})")):
         return spread_join(rows, keys, key, "left_semi")
     missing = materialize(rows.select(key).distinct().join(keys, key, "left_anti"))
     return spread_join(rows.where(f"{key} IS NOT NULL"), missing, key, "left_anti")
@@ -185,3 +188,56 @@ class PackedRows:
     def _placed(self, rows: DataFrame, pack: str) -> DataFrame:
         sized = split_join(rows, self._crowded, self._key, "left")
         return sized.selectExpr(*rows.columns, f"{pack} AS _pack")
+
+
+class GroupedRows:
+    """Stored rows that an iteration keeps joining to a state by ``key`` and summing by ``group``.
+
+    Inside a ``with`` block they are cached in blocks of whole groups. A step sends a row of the
+    state to each block that has its key, and shuffles neither the rows nor their sums. Only a hot
+    group is divided among the blocks, which then exchange its sums. No group is null.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, group: str):
+        self._key, self._group, self._hot = key, group, HotKeys(rows, group)
+        self._blocks = tasks_for(rows, rows.count(), _GROUPED_ROWS_PER_BLOCK)
+        block = f"pmod(hash({group}, {SALT}), {self._blocks}) AS _block"
+        placed = self._hot.divided().selectExpr(*rows.columns, block)
+        self._rows = self._dealt(placed).sortWithinPartitions(group, "_block")
+
+    def __enter__(self) -> Self:
+        with ExitStack() as caches:
+            # Spark relies on the partitioning and the order of a cache only once that is filled.
+            caches.enter_context(cached(self._rows)).count()
+            routes = self._rows.select(self._key, "_block").distinct()
+            self._routes = caches.enter_context(PackedRows(routes, self._key))
+            self._caches = caches.pop_all()
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self._caches.close()
+
+    def join(self, state: DataFrame, **terms: str) -> DataFrame:
+        """The inner join with ``state``, in which a row has its group's sums of the SQL ``terms``.
+
+        ``state`` has one row per key.
+        """
+        joined = self._look_up(self._rows, self._routes.join(state), self._key, "inner")
+        columns = joined.drop("_block").columns
+        in_block = f"OVER (PARTITION BY {self._group}, _block)"
+        sums = {name: f"sum({term}) {in_block}" for name, term in terms.items()}
+        if self._hot:
+            overall = (f"sum({term}) AS _hot_{name}" for name, term in terms.items())
+            copies = aggregate(self._hot.only(joined), [self._group], *overall).selectExpr(
+                "*", f"explode(sequence(0, {self._blocks - 1})) AS _block"
+            )
+            joined = self._look_up(joined, copies, self._group, "left")
+            sums = {name: f"coalesce(_hot_{name}, {total})" for name, total in sums.items()}
+        return joined.selectExpr(*columns, *(f"{total} AS {name}" for name, total in sums.items()))
+
+    def _look_up(self, rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+        # A hash join keeps the order of the groups, and the size of a block bounds its table.
+        return rows.join(self._dealt(lookup).hint("shuffle_hash"), [key, "_block"], how)
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self._blocks, "_block")

@@ -57,6 +57,10 @@ class HotKeys:
         """Repeat each row for every ``SALT`` of its key."""
         return rows.selectExpr("*", f"explode(sequence(0, {self._salts} - 1)) AS {SALT}")
 
+    def only(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is hot."""
+        return rows.where(f"{self._salts} > 1")
+
     def _is_from_files(self) -> bool:
         plan = self._rows._jdf.queryExecution().analyzed()
         is_file_scan = plan.collectLeaves().head().nodeName() == "LogicalRelation"

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrameWriter
 
 from starshelf.graph.communities import find_communities
 from starshelf.learning import embeddings, evaluation, offsets
-from starshelf.operators.joins import PackedRows
+from starshelf.operators.joins import GroupedRows, PackedRows, covered_rows
 from starshelf.plans import index_patch
 from starshelf.quality import audit
 from starshelf.registry import entry_points
 from starshelf.sources import inputs
+from starshelf.sources.scratch import materialize
+from starshelf.sources.sizes import input_bytes
 from starshelf.warehouse import model, schema
 from starshelf.warehouse.model import Staging
 from tests.support import bag, frame, plan_of, product, settings, staging_of, write_data_folder
@@ -181,6 +183,44 @@ def test_sweeps_of_offsets_leave_the_ratings_in_place(large_input_session, writt
     assert not re.search(SHUFFLED_CACHE, "".join(sweeps))
 
 
+def test_user_offsets_are_not_shuffled_in_sweeps_nor_fitted_again(
+    large_input_session, written_plans
+):
+    rows = [(f"U{n % 3}", f"P{n % 4}", 1, 1 + n % 5) for n in range(12)]
+    columns = "user_id string, asin string, ratings bigint, stars bigint"
+    fitted = offsets.fit_offsets(frame(large_input_session, rows, columns), tolerance=0.05)
+    sweeps = [plan for plan in written_plans if "offset_before" in plan]
+    assert sweeps
+    assert not re.search(r"Exchange .*user_id", "".join(sweeps))
+    assert "Exchange" not in plan_of(fitted.users)
+    assert bag(fitted.users.select("user_id")) == bag(zip(["U0", "U1", "U2"]))
+
+
+@pytest.mark.parametrize("crowd", [0, 20_000])
+def test_grouped_rows_are_summed_in_place_and_a_hot_group_is_divided(large_input_session, crowd):
+    rows = materialize(
+        large_input_session.range(30_000).selectExpr(
+            "id % 50 AS key", f"IF(id < {crowd}, 0, id % 997) AS owner"
+        )
+    )
+    state = large_input_session.range(40).selectExpr("id AS key", "id * id AS value")
+    expected = rows.join(state, "key").selectExpr("*", "sum(value) OVER (PARTITION BY owner)")
+    with GroupedRows(rows, "key", "owner") as grouped:
+        joined = grouped.join(state, total="value")
+        assert not re.search(SHUFFLED_CACHE, plan_of(joined))
+        assert bag(joined) == bag(expected)
+        tasks = bag(joined.selectExpr("owner", "spark_partition_id()").where("owner = 0"))
+        assert (len(tasks) > 1) == bool(crowd)
+
+
+def test_keys_that_barely_fit_a_broadcast_cause_no_shuffle_of_the_rows(spark):
+    keys, rows = (materialize(spark.range(n).toDF("key")) for n in (20_000, 21_000))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(input_bytes(keys))}):
+        covered = covered_rows(rows, keys, "key")
+        assert "hashpartitioning" not in plan_of(covered)
+        assert bag(covered) == bag(keys)
+
+
 def test_ratings_are_shuffled_once_to_split_them_for_training(mostly_matched, written_plans):
     training, held_out = evaluation.split_opinions(mostly_matched, dt.date(2015, 4, 1))
     assert written_plans[-1].count("Exchange hashpartitioning") == 1
